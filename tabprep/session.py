@@ -22,6 +22,7 @@ LOCAL_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -39,6 +40,9 @@ def build_session(
     if master:
         builder = builder.master(master)
     settings = dict(LOCAL_DEFAULTS)
+    if master and master.startswith("local"):
+        # In local mode the driver JVM runs every task.
+        settings["spark.driver.memory"] = os.environ.get("TABPREP_DRIVER_MEMORY", "12g")
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf or {})

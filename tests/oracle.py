@@ -5,12 +5,9 @@ from __future__ import annotations
 import glob
 import math
 import os
-from collections import Counter
 
 import duckdb
 
-TABLES = ("passenger_manifest", "loan_applications", "manifest_lines", "voyages")
-
 
 def duckdb_rows(folder: str, sql: str):
     con = duckdb.connect()
@@ -22,34 +19,53 @@ def duckdb_rows(folder: str, sql: str):
     return cols, rel.fetchall()
 
 
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        if v == 0:
-            return 0.0
-        return float(f"{v:.9g}")
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
+def _plain(v):
+    if hasattr(v, "item") and not isinstance(v, (str, bytes, list, tuple)):
         try:
-            return _norm(v.item())
+            return v.item()
         except (ValueError, AttributeError):
-            pass
+            return v
     return v
 
 
-def normalised(rows):
-    return Counter(tuple(_norm(v) for v in r) for r in rows)
+def _key(v):
+    v = _plain(v)
+    if v is None:
+        return (0, "")
+    if isinstance(v, float):
+        if math.isnan(v):
+            return (1, "nan")
+        return (2, f"{v:.6g}")
+    if isinstance(v, (list, tuple)):
+        return (3, tuple(_key(x) for x in v))
+    return (4, str(v))
+
+
+def _close(a, b) -> bool:
+    a, b = _plain(a), _plain(b)
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is None and b is None
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_rows_match(got, expected):
+    """Same multiset of rows; floats equal to a relative 1e-9."""
+    assert len(got) == len(expected), f"{len(got)} rows against {len(expected)}"
+    a = sorted(got, key=lambda r: tuple(_key(v) for v in r))
+    b = sorted(expected, key=lambda r: tuple(_key(v) for v in r))
+    for x, y in zip(a, b):
+        if not all(_close(u, v) for u, v in zip(x, y)):
+            raise AssertionError(f"row differs: {x} against {y}")
 
 
 def assert_matches(df, folder: str, sql: str):
-    """Same column names and the same multiset of rows (floats to 9 significant digits)."""
+    """The DataFrame has the SQL's column names and rows."""
     cols, expected = duckdb_rows(folder, sql)
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols], (df.columns, cols)
-    got = [tuple(r) for r in df.collect()]
-    a, b = normalised(got), normalised(expected)
-    if a != b:
-        missing = list((b - a).items())[:5]
-        extra = list((a - b).items())[:5]
-        raise AssertionError(f"rows differ: {len(got)} vs {len(expected)}; missing {missing}; extra {extra}")
+    assert_rows_match([tuple(r) for r in df.collect()], expected)
