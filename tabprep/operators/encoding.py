@@ -9,6 +9,7 @@ are at most ``1 / threshold`` per column whatever the column's cardinality.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from typing import Any
 
@@ -239,7 +240,26 @@ class RareEncoderModel(FittedModel):
 
 
 def dummy_name(column: str, value: Any) -> str:
-    return f"{column}_{value}"
+    """``<column>_<value>``; whole floats print as integers, and characters a
+    column reference cannot hold unquoted (dots, spaces, quotes) become ``_``."""
+    if isinstance(value, float) and value.is_integer():
+        value = int(value)
+    return f"{column}_{re.sub(r'[^0-9A-Za-z_]', '_', str(value))}"
+
+
+def dummy_names(column: str, levels: Sequence[Any]) -> list[str]:
+    """Dummy names for ``levels``, numbered when two levels print alike."""
+    seen: dict[str, int] = {}
+    out = []
+    for level in levels:
+        name = dummy_name(column, level)
+        if name in seen:
+            seen[name] += 1
+            name = f"{name}_{seen[name]}"
+        else:
+            seen[name] = 1
+        out.append(name)
+    return out
 
 
 def one_hot_encode(
@@ -260,8 +280,10 @@ def one_hot_encode(
         if c not in levels:
             continue
         v = present_value(df, c)
-        for level in levels[c][1 if drop_first else 0 :]:
-            dummies.append(F.coalesce(v == F.lit(level), F.lit(False)).cast("long").alias(dummy_name(c, level)))
+        names = dummy_names(c, levels[c])
+        start = 1 if drop_first else 0
+        for level, name in list(zip(levels[c], names))[start:]:
+            dummies.append(F.coalesce(v == F.lit(level), F.lit(False)).cast("long").alias(name))
     return df.select(*kept, *dummies)
 
 

@@ -213,16 +213,32 @@ class OutlierCapper(ColumnsEstimator):
     relativeError = Param(
         Params._dummy(), "relativeError", "0 for exact quantiles, else the rank error", TypeConverters.toFloat
     )
+    minDistinct = Param(
+        Params._dummy(), "minDistinct", "cap only columns with at least this many distinct values", TypeConverters.toInt
+    )
 
     @keyword_only
-    def __init__(self, *, columns: list[str] | None = None, exclude: list[str] | None = None, relativeError: float = 0.0):
+    def __init__(
+        self,
+        *,
+        columns: list[str] | None = None,
+        exclude: list[str] | None = None,
+        relativeError: float = 0.0,
+        minDistinct: int = 0,
+    ):
         super().__init__()
         self._init_defaults()
-        self._setDefault(relativeError=0.0)
+        self._setDefault(relativeError=0.0, minDistinct=0)
         self._set(**{k: v for k, v in self._input_kwargs.items() if v is not None})
 
     def _fit(self, dataset: DataFrame) -> "OutlierCapperModel":
+        from tabprep.operators.profile import column_profile
+
         cols = self.getColumns() or numeric_columns(dataset, exclude=self.getExclude())
+        least = self.getOrDefault(self.minDistinct)
+        if cols and least > 0:
+            counts = {r["column"]: r["n_distinct"] for r in column_profile(dataset, cols).collect()}
+            cols = [c for c in cols if counts[c] >= least]
         err = self.getOrDefault(self.relativeError) or None
         fences = fit_fences(dataset, cols, relative_error=err) if cols else {}
         return OutlierCapperModel.from_stats({c: list(f) for c, f in fences.items()})

@@ -81,9 +81,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at shared storage before running jobs"
         )
     folder = tempfile.mkdtemp(prefix="tabprep-local-")
-    spark.conf.set("spark.checkpoint.dir", folder)
     sc.setCheckpointDir(folder)
-    return folder
+    return os.path.dirname(sc.getCheckpointDir().rstrip("/"))
 
 
 def work_folder(spark: SparkSession, *parts: str) -> str:
