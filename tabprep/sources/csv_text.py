@@ -126,7 +126,8 @@ def parse_csv_lines(
     values = F.transform(raw, lambda v: _missing_to_null(_unquote(v)))
 
     closed = line.rlike(QUOTES_CLOSED)
-    count_ok = F.array_size(raw) == F.array_size(names)
+    # A line whose delivery has no header line cannot match a field count.
+    count_ok = F.coalesce(F.array_size(raw) == F.array_size(names), F.lit(False))
 
     typed: dict[str, Column] = {}
     number_checks: list[Column] = []
