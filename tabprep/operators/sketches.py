@@ -10,7 +10,7 @@ they have few values.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
-from pyspark.sql.types import MapType
+from pyspark.sql.types import DoubleType, FloatType, MapType
 
 from tabprep.operators.profile import present_value
 
@@ -19,6 +19,17 @@ EXACT_BELOW = 64
 RELATIVE_SD = 0.01
 
 
+def _comparable_text(df: DataFrame, name: str) -> F.Column:
+    """The value as text that is equal exactly when the values are equal.
+
+    Floating point -0.0 and 0.0 are one value; NaN is null.
+    """
+    v = present_value(df, name)
+    if isinstance(df.schema[name].dataType, (DoubleType, FloatType)):
+        v = F.when(v == 0, F.lit(0.0)).otherwise(v)
+    return v.cast("string")
+
+
 def approx_distinct_counts(
     df: DataFrame,
     table_name: str,
@@ -30,10 +41,15 @@ def approx_distinct_counts(
     NaN counts as null; text is compared exactly. Small counts are exact.
     """
     cols = [f.name for f in df.schema.fields if not isinstance(f.dataType, MapType)]
-    est = df.agg(
-        *[F.approx_count_distinct(present_value(df, c), rsd).alias(f"__a{i}") for i, c in enumerate(cols)]
-    ).first()
-    estimates = {c: est[f"__a{i}"] for i, c in enumerate(cols)}
+    # One sketch per column as a grouped aggregate: a tight error needs
+    # thousands of registers per sketch, too many to hold side by side in
+    # one aggregation row for a wide table.
+    long_form = df.select(*[_comparable_text(df, c).alias(c) for c in cols]).unpivot(
+        [], cols, "column", "value"
+    )
+    est = long_form.groupBy("column").agg(F.approx_count_distinct("value", rsd).alias("n")).collect()
+    estimates = {c: 0 for c in cols}
+    estimates.update({r["column"]: r["n"] for r in est})
     small = [c for c in cols if estimates[c] <= exact_below]
     if small:
         exact = df.agg(*[F.count_distinct(present_value(df, c)).alias(f"__e{i}") for i, c in enumerate(small)]).first()
