@@ -731,6 +731,27 @@ FROM voyages v LEFT JOIN s ON v.voyage_id = s.voyage_id
 """
 
 
+def deck_survival_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per deck letter of the cabin code: passengers, labeled ones and survival rate.
+
+    Repeats count once; passengers without a deck letter form the null deck.
+    """
+    people = distinct_passengers(_p(spark, folder).select(KEY, "cabin", PASSENGER_TARGET))
+    return people.groupBy(S.leading_code("cabin").alias("deck")).agg(
+        F.count(F.lit(1)).alias("n_passengers"),
+        F.count(PASSENGER_TARGET).alias("n_labeled"),
+        F.avg(PASSENGER_TARGET).alias("survival_rate"),
+    )
+
+
+DECK_SURVIVAL_PROFILE_SQL = """
+WITH p AS (SELECT DISTINCT passenger_id, cabin, survived FROM passenger_manifest)
+SELECT nullif(regexp_extract(cabin, '^([A-Za-z])', 1), '') AS deck, count(*) AS n_passengers,
+       count(survived) AS n_labeled, avg(survived) AS survival_rate
+FROM p GROUP BY 1
+"""
+
+
 # ---------------------------------------------------------------------------
 # Encoding and binning
 
