@@ -120,40 +120,60 @@ def parse_csv_lines(
     count that differs from the header's, or an integer or decimal field that
     is neither a number nor a missing token.
     """
+    # Each step is its own projection so that the split arrays are computed
+    # once per line, not once per field that reads them.
     line = strip_line_end(F.col(line_col))
-    names = header_names(F.col(header_col))
-    raw = F.split(line, FIELD_SEPARATOR, -1)
-    values = F.transform(raw, lambda v: _missing_to_null(_unquote(v)))
-
-    closed = line.rlike(QUOTES_CLOSED)
-    # A line whose delivery has no header line cannot match a field count.
-    count_ok = F.coalesce(F.array_size(raw) == F.array_size(names), F.lit(False))
+    step1 = lines.select(
+        *keep,
+        line.rlike(QUOTES_CLOSED).alias("__closed"),
+        header_names(F.col(header_col)).alias("__names"),
+        F.split(line, FIELD_SEPARATOR, -1).alias("__raw"),
+    )
+    step2 = step1.select(
+        *keep,
+        "__closed",
+        # A line whose delivery has no header line cannot match a field count.
+        F.coalesce(F.array_size("__raw") == F.array_size("__names"), F.lit(False)).alias("__count_ok"),
+        *[F.array_position("__names", F.lit(f.header)).cast("int").alias(f"__pos_{i}") for i, f in enumerate(fields)],
+        F.transform("__raw", lambda v: _missing_to_null(_unquote(v))).alias("__values"),
+    )
+    step3 = step2.select(
+        *keep,
+        "__closed",
+        "__count_ok",
+        *[
+            F.when(F.col(f"__pos_{i}") > 0, F.try_element_at("__values", F.col(f"__pos_{i}"))).alias(f"__t{i}")
+            for i in range(len(fields))
+        ],
+    )
 
     typed: dict[str, Column] = {}
     number_checks: list[Column] = []
-    for field in fields:
-        pos = F.array_position(names, F.lit(field.header))
-        text = F.when(pos > 0, F.try_element_at(values, pos.cast("int")))
+    for i, field in enumerate(fields):
+        text = F.col(f"__t{i}")
         if field.kind == "long":
             value = F.when(text.rlike(INTEGER_TEXT), F.trim(text).try_cast("long"))
         elif field.kind == "double":
             value = F.when(text.rlike(DECIMAL_TEXT), F.trim(text).try_cast("double"))
         else:
             value = text
-        if field.kind in ("long", "double"):
-            number_checks.append(text.isNull() | value.isNotNull())
         typed[field.column] = value
+        if field.kind in ("long", "double"):
+            number_checks.append(text.isNull() | F.col(field.column).isNotNull())
 
+    number_texts = [f"__t{i}" for i, f in enumerate(fields) if f.kind in ("long", "double")]
+    step4 = step3.select(
+        *keep, "__closed", "__count_ok", *number_texts, *[c.alias(n) for n, c in typed.items()]
+    )
     numbers_ok = F.lit(True)
     for check in number_checks:
         numbers_ok = numbers_ok & check
-
     reason = (
-        F.when(~closed, F.lit(REASON_UNCLOSED_QUOTE))
-        .when(~count_ok, F.lit(REASON_FIELD_COUNT))
+        F.when(~F.col("__closed"), F.lit(REASON_UNCLOSED_QUOTE))
+        .when(~F.col("__count_ok"), F.lit(REASON_FIELD_COUNT))
         .when(~numbers_ok, F.lit(REASON_BAD_NUMBER))
     )
-    staged = lines.select(*keep, reason.alias("reason"), *[c.alias(n) for n, c in typed.items()])
+    staged = step4.select(*keep, reason.alias("reason"), *typed)
     return staged.select(
         *keep,
         F.col("reason").isNull().alias("valid"),
