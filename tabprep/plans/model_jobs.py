@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -81,8 +82,11 @@ def six_feature_forest(spark: SparkSession, folder: str) -> PipelineModel:
     """The six-feature forest fitted on training passengers (saved and reused)."""
 
     def fit() -> PipelineModel:
-        train = _six_feature_split(spark, folder).where(~F.col("is_test"))
-        return Pipeline(stages=[modeling.forest("label")]).fit(train)
+        train = _six_feature_split(spark, folder).where(~F.col("is_test")).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return Pipeline(stages=[modeling.forest("label")]).fit(train)
+        finally:
+            train.unpersist()
 
     return modeling.fit_or_load(spark, modeling.model_path(spark, "six-feature-forest", folder), fit)
 
@@ -157,14 +161,19 @@ def fit_recipe_forest(train: DataFrame, spec: RecipeSpec) -> PipelineModel:
     measures such as scores in [0, 1] that the trees can split on.
     """
     prep = recipes.fit_recipe(train, replace(spec, truncate=False))
-    matrix = prep.transform(train)
-    names = recipes.feature_names(matrix, spec)
-    head = modeling.forest_on_columns(names, spec.target).fit(matrix)
+    matrix = prep.transform(train).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        names = recipes.feature_names(matrix, spec)
+        head = modeling.forest_on_columns(names, spec.target).fit(matrix)
+    finally:
+        matrix.unpersist()
     return PipelineModel(stages=[prep, head])
 
 
 def _model_report(spark: SparkSession, folder: str, df: DataFrame, spec: RecipeSpec, name: str, with_auc: bool):
-    rows = modeling.with_split(_labeled_once(df, spec), spec.key)
+    # Every fit step reads these rows; cut the de-duplication shuffle from
+    # their lineage once (a reliable checkpoint survives losing executors).
+    rows = modeling.with_split(_labeled_once(df, spec), spec.key).checkpoint()
     train = rows.where(~F.col("is_test")).drop("is_test")
     test = rows.where(F.col("is_test")).drop("is_test")
     model = modeling.fit_or_load(
@@ -217,7 +226,7 @@ def passenger_survival_scoring(spark: SparkSession, folder: str) -> DataFrame:
     model = modeling.fit_or_load(
         spark,
         modeling.model_path(spark, "passenger-scoring", folder),
-        lambda: fit_recipe_forest(_labeled_once(df, spec), spec),
+        lambda: fit_recipe_forest(_labeled_once(df, spec).checkpoint(), spec),
     )
     unlabeled = df.where(F.col(spec.target).isNull()).dropDuplicates([spec.key])
     scored = modeling.with_probability(model.transform(unlabeled))

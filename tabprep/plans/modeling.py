@@ -46,6 +46,8 @@ def forest(label: str, features: str = "features", seed: int = FOREST_SEED, max_
         subsamplingRate=1.0,
         bootstrap=True,
         seed=seed,
+        # More node statistics per pass over the data means fewer passes.
+        maxMemoryInMB=1024,
     )
 
 
@@ -113,8 +115,11 @@ def area_under_roc(scored: DataFrame, label: str) -> float | None:
 
 
 def model_path(spark: SparkSession, name: str, source: str) -> str:
-    """Where a model fitted on ``source`` is kept: keyed by the source path."""
-    tag = hashlib.md5(os.path.abspath(source).encode()).hexdigest()[:12]
+    """Where a model fitted on ``source`` is kept: keyed by the source path and
+    the library version, so a model saved by another version is never reused."""
+    from tabprep import __version__
+
+    tag = hashlib.md5(f"{__version__}:{os.path.abspath(source)}".encode()).hexdigest()[:12]
     return work_folder(spark, "models", f"{name}-{tag}")
 
 
