@@ -101,29 +101,18 @@ def preview(df: DataFrame, order_by: Sequence[str], n: int = 5) -> DataFrame:
     return df.orderBy(*[col(c) for c in order_by]).limit(n)
 
 
-def column_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Per column: Spark type name, distinct non-null values and missing count.
-
-    NaN counts as missing and is not a distinct value; text is compared
-    exactly. One aggregate job for all columns. Columns that cannot be
-    compared (maps) get a null distinct count.
-    """
+def missing_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Per column: position, name, Spark type name and missing count, plus the row count."""
     columns = list(columns or df.columns)
     aggs = [F.count(F.lit(1)).alias("__n")]
     for i, name in enumerate(columns):
-        dtype = dtype_of(df, name)
-        if _is_countable(dtype):
-            aggs.append(F.count_distinct(present_value(df, name)).alias(f"__d{i}"))
-        else:
-            aggs.append(F.lit(None).cast("long").alias(f"__d{i}"))
-        aggs.append(F.count_if(is_missing(col(name), dtype)).alias(f"__m{i}"))
+        aggs.append(F.count_if(is_missing(col(name), dtype_of(df, name))).alias(f"__m{i}"))
     rows = F.array(
         *[
             F.struct(
                 F.lit(i).cast("int").alias("position"),
                 F.lit(name).alias("column"),
                 F.lit(dtype_of(df, name).simpleString()).alias("dtype"),
-                F.col(f"__d{i}").cast("long").alias("n_distinct"),
                 F.col(f"__m{i}").cast("long").alias("n_miss"),
             )
             for i, name in enumerate(columns)
@@ -132,6 +121,58 @@ def column_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
     return df.agg(*aggs).select(F.col("__n").alias("n_rows"), F.inline(rows))
 
 
+def column_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Per column: Spark type name, distinct non-null values and missing count.
+
+    NaN counts as missing and is not a distinct value; text is compared
+    exactly. Missing counts are one aggregate, distinct counts one unpivoted
+    grouped count, for all columns at once; the two small results are
+    joined by column name. Columns that cannot be compared (maps) get a
+    null distinct count.
+    """
+    columns = list(columns or df.columns)
+    missing = missing_profile(df, columns)
+    distinct = distinct_counts(df, [c for c in columns if _is_countable(dtype_of(df, c))])
+    countable = {c for c in columns if _is_countable(dtype_of(df, c))}
+    n_distinct = F.when(
+        F.col("column").isin(*countable) if countable else F.lit(False),
+        F.coalesce(F.col("n_distinct"), F.lit(0)),
+    ).cast("long")
+    return missing.join(distinct, "column", "left").select(
+        "n_rows", "position", "column", "dtype", n_distinct.alias("n_distinct"), "n_miss"
+    )
+
+
+def comparable_text(df: DataFrame, name: str) -> Column:
+    """The value as text that is equal exactly when the values are equal.
+
+    NaN becomes null and floating-point -0.0 the same text as 0.0; text is
+    kept as it is, so case and spaces count.
+    """
+    v = present_value(df, name)
+    if is_float_type(dtype_of(df, name)):
+        v = F.when(v == 0, F.lit(0.0)).otherwise(v)
+    return v.cast("string")
+
+
+def distinct_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """(column, n_distinct) for columns with at least one value.
+
+    All columns are unpivoted into (column, value) rows and counted with two
+    grouped aggregates; partial aggregation removes repeats before each
+    shuffle. Several ``count_distinct`` calls side by side would instead
+    copy every row once per column through an ``Expand`` with one
+    projection per column, which is several times slower on wide tables.
+    """
+    if not columns:
+        return df.sparkSession.createDataFrame([], "column string, n_distinct long")
+    long_form = df.select(*[comparable_text(df, c).alias(c) for c in columns]).unpivot(
+        [], list(columns), "column", "value"
+    )
+    pairs = long_form.where(F.col("value").isNotNull()).distinct()
+    return pairs.groupBy("column").agg(F.count(F.lit(1)).cast("long").alias("n_distinct"))
+
+
 def role_expr(
     dtype: DataType,
     n_distinct: Column,
@@ -228,7 +269,7 @@ def missing_summary(df: DataFrame, columns: Sequence[str] | None = None, places:
     A value is missing when null, or NaN in a floating-point column; empty
     strings are values. The ratio is rounded half to even.
     """
-    profile = column_profile(df, columns)
+    profile = missing_profile(df, columns)
     return (
         profile.where(F.col("n_miss") > 0)
         .select(

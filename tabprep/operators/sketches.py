@@ -10,26 +10,15 @@ they have few values.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
-from pyspark.sql.types import DoubleType, FloatType, MapType
+from pyspark.sql.types import MapType
 
-from tabprep.operators.profile import present_value
+from tabprep.operators.profile import comparable_text, present_value
 
 # Estimates at or below this are replaced by exact counts.
 EXACT_BELOW = 64
 RELATIVE_SD = 0.01
 
 
-def _comparable_text(df: DataFrame, name: str) -> F.Column:
-    """The value as text that is equal exactly when the values are equal.
-
-    Floating point -0.0 and 0.0 are one value; NaN is null.
-    """
-    v = present_value(df, name)
-    if isinstance(df.schema[name].dataType, (DoubleType, FloatType)):
-        v = F.when(v == 0, F.lit(0.0)).otherwise(v)
-    return v.cast("string")
-
-
 def approx_distinct_counts(
     df: DataFrame,
     table_name: str,
@@ -44,7 +33,7 @@ def approx_distinct_counts(
     # One sketch per column as a grouped aggregate: a tight error needs
     # thousands of registers per sketch, too many to hold side by side in
     # one aggregation row for a wide table.
-    long_form = df.select(*[_comparable_text(df, c).alias(c) for c in cols]).unpivot(
+    long_form = df.select(*[comparable_text(df, c).alias(c) for c in cols]).unpivot(
         [], cols, "column", "value"
     )
     est = long_form.groupBy("column").agg(F.approx_count_distinct("value", rsd).alias("n")).collect()
