@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabprep.session import fresh_work_folder, work_folder
+from tabprep.session import fresh_work_folder, output_folder
 from tabprep.sources import deliveries
 from tabprep.sources.sinks import read_table_folder, write_table
 from tabprep.sources.tables import PASSENGER_SCHEMA, manifest_lines, passengers, table_path
@@ -41,7 +41,7 @@ def manifest_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def manifest_table_write(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
     """Write the typed register to a folder (replacing its contents) and read it back."""
-    out = work_folder(spark, "tables", f"passenger_manifest-{fmt}")
+    out = output_folder(spark, f"passenger_manifest-{fmt}", folder)
     write_table(passengers(spark, folder), out, fmt)
     return read_table_folder(spark, out, PASSENGER_SCHEMA, fmt)
 

@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tabprep.plans import modeling, recipes
 from tabprep.plans.recipes import APPLICATION_RECIPE, PASSENGER_RECIPE, RecipeSpec
+from tabprep.session import output_folder
+from tabprep.sources.sinks import write_table
 from tabprep.sources.tables import (
     APPLICATION_KEY,
     APPLICATION_TARGET,
@@ -229,12 +231,14 @@ def passenger_survival_scoring(spark: SparkSession, folder: str) -> DataFrame:
         lambda: fit_recipe_forest(_labeled_once(df, spec).checkpoint(), spec),
     )
     unlabeled = df.where(F.col(spec.target).isNull()).dropDuplicates([spec.key])
-    scored = modeling.with_probability(model.transform(unlabeled))
-    return scored.select(
+    scored = modeling.with_probability(model.transform(unlabeled)).select(
         spec.key,
         F.col("p1").alias("probability"),
         (F.col("p1") > 0.5).cast("long").alias("prediction"),
     )
+    out = output_folder(spark, "passenger_survival_scores", folder)
+    write_table(scored, out)
+    return spark.read.parquet(out)
 
 
 def application_model(spark: SparkSession, folder: str) -> PipelineModel:

@@ -432,12 +432,16 @@ FROM c WHERE title IS NOT NULL GROUP BY title
 
 def fitted_transform_apply(spark: SparkSession, folder: str) -> DataFrame:
     """Fences, title age medians and the port mode learned on labeled rows, applied to unlabeled ones."""
+    from tabprep.plans.modeling import fit_or_load, model_path
     from tabprep.plans.recipes import fit_passenger_cleaning
 
     df = _titled(_p(spark, folder))
     labeled = df.where(F.col(PASSENGER_TARGET).isNotNull())
     unlabeled = df.where(F.col(PASSENGER_TARGET).isNull())
-    model = fit_passenger_cleaning(labeled)
+    # The fitted statistics are saved, so other tables can be cleaned alike.
+    model = fit_or_load(
+        spark, model_path(spark, "passenger-cleaning", folder), lambda: fit_passenger_cleaning(labeled)
+    )
     return model.transform(unlabeled).select(KEY, "age", "fare", "embarked")
 
 
@@ -648,13 +652,20 @@ def proportion_ztest(spark: SparkSession, folder: str) -> DataFrame:
 # Keys, copies and groups
 
 
+def dedup_with_counts(df: DataFrame, key: str = KEY) -> DataFrame:
+    """One row per key (copies are identical) with ``n_copies``, the rows it stood for."""
+    others = [c for c in df.columns if c != key]
+    return df.groupBy(key).agg(*[F.any_value(c).alias(c) for c in others], F.count(F.lit(1)).alias("n_copies"))
+
+
 def manifest_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per passenger with the number of copies in the register."""
-    df = _p(spark, folder)
-    others = [c for c in df.columns if c != KEY]
-    return df.groupBy(KEY).agg(
-        *[F.any_value(c).alias(c) for c in others], F.count(F.lit(1)).alias("n_copies")
-    )
+    """One row per passenger with the number of copies, written as a table and read back."""
+    from tabprep.session import output_folder
+    from tabprep.sources.sinks import write_table
+
+    out = output_folder(spark, "passenger_manifest_dedup", folder)
+    write_table(dedup_with_counts(_p(spark, folder)), out)
+    return spark.read.parquet(out)
 
 
 MANIFEST_DEDUP_SQL = """

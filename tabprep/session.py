@@ -8,6 +8,7 @@ session that has none configured.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -91,6 +92,14 @@ def work_folder(spark: SparkSession, *parts: str) -> str:
     return "/".join([root, "tabprep", *[p.strip("/") for p in parts]])
 
 
+def output_folder(spark: SparkSession, name: str, source: str) -> str:
+    """A work folder for ``name`` computed from ``source``: one per source path and library version."""
+    from tabprep import __version__
+
+    tag = hashlib.md5(f"{__version__}:{os.path.abspath(source)}".encode()).hexdigest()[:12]
+    return work_folder(spark, "tables", f"{name}-{tag}")
+
+
 def fresh_work_folder(spark: SparkSession, *parts: str) -> str:
     """A work folder with a unique last part, for one run's output."""
     return work_folder(spark, *parts, uuid.uuid4().hex[:12])
