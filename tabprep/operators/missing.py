@@ -95,7 +95,7 @@ def group_medians(
         df.select(g.alias("__g"), v.alias("__v"))
         .where(F.col("__g").isNotNull())
         .groupBy("__g")
-        .agg(med.cast("double").alias("median"))
+        .agg(med.cast("double").alias("median"), F.count(F.lit(1)).alias("__rows"))
     )
 
 
@@ -109,12 +109,15 @@ def impute_group_median(
 
     A row keeps its own value when present; it stays missing when its group
     key is missing or its group has no value. The median table has one row
-    per group, so adaptive execution broadcasts it when small.
+    per group; groups holding a large share of rows are joined by broadcast
+    so that no task receives all of a hot group's rows.
     """
+    from tabprep.operators.joins import salted_join
+
     g = col(group) if isinstance(group, str) else group
     medians = group_medians(df, value, g, relative_error)
     keyed = df.withColumn("__g", g)
-    joined = keyed.join(medians, "__g", "left")
+    joined = salted_join(keyed, medians, "__g", "__rows", row_count(df))
     filled = F.coalesce(present_value(df, value).cast("double"), F.col("median"))
     return joined.select(*[filled.alias(c) if c == value else col(c) for c in df.columns])
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tabprep.functions import scalars as S
 from tabprep.functions.stats import hash_split_is_test, nan_to_null
 from tabprep.operators import encoding, missing, outliers, profile, scaling
+from tabprep.operators.joins import salted_join
 from tabprep.plans.features import DERIVED_FEATURES, derive_passenger_features
 from tabprep.sources.tables import PASSENGER_KEY, PASSENGER_TARGET, passengers, voyages
 
@@ -686,15 +687,18 @@ def distinct_passengers(df: DataFrame) -> DataFrame:
 def ticket_group_size(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct passengers per ticket and the fare per person.
 
-    Sizes come from a grouped count joined back on the ticket; a hot ticket
-    is one row on the size side, so adaptive skew handling can split its
-    passenger side across tasks.
+    Sizes come from a grouped count (partial counts per task, so a ticket
+    shared by a third of the register costs one row per task) and are
+    joined back on the ticket; tickets holding a large share of passengers
+    are joined by broadcast so no single task receives all their rows.
     """
     people = distinct_passengers(_p(spark, folder).select(KEY, "ticket", "fare"))
     sizes = people.where(F.col("ticket").isNotNull()).groupBy("ticket").agg(
         F.count(F.lit(1)).alias("ticket_group_size")
     )
-    joined = people.join(sizes, "ticket", "left")
+    joined = salted_join(
+        people, sizes, "ticket", "ticket_group_size", profile.row_count(people), salt_by=[KEY]
+    )
     size = F.coalesce(F.col("ticket_group_size"), F.lit(1)).cast("long")
     return joined.select(
         KEY, "ticket", size.alias("ticket_group_size"), (nan_to_null("fare") / size).alias("fare_per_person")

@@ -195,6 +195,22 @@ def test_split_is_stable_and_partition_free(spark):
     assert 0.25 < share < 0.35
 
 
+def test_salted_join_equals_plain_join_with_a_hot_key(spark):
+    from tabprep.operators.joins import salted_join
+
+    # One key holds a third of the rows; another key has no statistics; one row has no key.
+    keys = ["hot" if i % 3 == 0 else f"k{i % 50}" for i in range(3000)] + [None, "lonely"]
+    rows = spark.createDataFrame([(i, k) for i, k in enumerate(keys)], "id long, k string")
+    stats = rows.where(F.col("k").isNotNull() & (F.col("k") != "lonely")).groupBy("k").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    got = salted_join(rows, stats, "k", "n", rows.count(), salt_by=["id"], hot_share=0.1, salt_buckets=8)
+    plain = rows.join(stats, "k", "left")
+    assert sorted(map(tuple, got.select("id", "k", "n").collect()), key=lambda r: r[0]) == sorted(
+        map(tuple, plain.select("id", "k", "n").collect()), key=lambda r: r[0]
+    )
+
+
 @pytest.mark.parametrize("parts", [1, 5])
 def test_reports_survive_repartitioning(spark, parts):
     rows = [(i % 7, float(i % 13), f"v{i % 4}") for i in range(300)]
