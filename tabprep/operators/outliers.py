@@ -172,8 +172,11 @@ def grouped_fences(df: DataFrame, column: str, group: str) -> DataFrame:
 
     Fences come from a grouped aggregate (partial quantile buffers merge per
     group, so a hot group does not gather its rows in one task) and are
-    joined back on the group key; the fence table has one row per group.
+    joined back on the group key with hot groups salted across tasks.
     """
+    from tabprep.operators.joins import salted_join
+    from tabprep.operators.profile import row_count
+
     v = present_value(df, column).cast("double")
     base = df.select(col(group).alias("__g"), v.alias("__v")).where(F.col("__g").isNotNull())
     q = base.groupBy("__g").agg(
@@ -191,7 +194,7 @@ def grouped_fences(df: DataFrame, column: str, group: str) -> DataFrame:
         F.col("__v")
     )
     stats = (
-        base.join(fences.select("__g", "low", "up"), "__g")
+        salted_join(base, fences.select("__g", "n", "low", "up"), "__g", "n", row_count(base), how="inner")
         .groupBy("__g")
         .agg(
             F.count_if(F.col("__v") < F.col("low")).cast("long").alias("n_below"),
