@@ -191,20 +191,25 @@ def mode_fill_plan(
     at most ``max_levels`` and it has a value. The mode is the most frequent
     value, ties to the smallest in code-point order. One aggregate job.
     """
+    from tabprep.operators.profile import bounded_distinct_counts
+
     if not columns:
         return {}
+    counts = bounded_distinct_counts(df, columns, max_levels)
+    small = [c for c in columns if counts.get(c) is not None and 0 < counts[c] <= max_levels]
+    if not small:
+        return {}
     aggs = []
-    for i, c in enumerate(columns):
+    for i, c in enumerate(small):
         aggs += [
-            F.count_distinct(col(c)).alias(f"__d{i}"),
             F.max(col(c).isNull().cast("int")).alias(f"__n{i}"),
             F.mode(col(c), deterministic=True).alias(f"__m{i}"),
         ]
     row = df.agg(*aggs).first()
     plan = {}
-    for i, c in enumerate(columns):
-        levels = row[f"__d{i}"] + (row[f"__n{i}"] or 0)
-        if row[f"__d{i}"] > 0 and levels <= max_levels and row[f"__m{i}"] is not None:
+    for i, c in enumerate(small):
+        levels = counts[c] + (row[f"__n{i}"] or 0)
+        if levels <= max_levels and row[f"__m{i}"] is not None:
             plan[c] = row[f"__m{i}"]
     return plan
 
@@ -260,6 +265,8 @@ class MedianImputer(ColumnsEstimator):
         from tabprep.operators.profile import numeric_columns
 
         cols = self.getColumns() or numeric_columns(dataset, exclude=self.getExclude())
+        # Medians only for columns that have gaps: a cheap count first.
+        cols = columns_with_gaps(dataset, cols) if cols else []
         if not cols:
             return ValueFillerModel.from_stats({})
         row = dataset.agg(*[F.median(present_value(dataset, c).cast("double")).alias(c) for c in cols]).first()

@@ -235,13 +235,13 @@ class OutlierCapper(ColumnsEstimator):
         self._set(**{k: v for k, v in self._input_kwargs.items() if v is not None})
 
     def _fit(self, dataset: DataFrame) -> "OutlierCapperModel":
-        from tabprep.operators.profile import column_profile
+        from tabprep.operators.profile import bounded_distinct_counts
 
         cols = self.getColumns() or numeric_columns(dataset, exclude=self.getExclude())
         least = self.getOrDefault(self.minDistinct)
         if cols and least > 0:
-            counts = {r["column"]: r["n_distinct"] for r in column_profile(dataset, cols).collect()}
-            cols = [c for c in cols if counts[c] >= least]
+            counts = bounded_distinct_counts(dataset, cols, least)
+            cols = [c for c in cols if counts[c] is None or counts[c] >= least]
         err = self.getOrDefault(self.relativeError) or None
         fences = fit_fences(dataset, cols, relative_error=err) if cols else {}
         return OutlierCapperModel.from_stats({c: list(f) for c, f in fences.items()})

@@ -173,6 +173,30 @@ def distinct_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return pairs.groupBy("column").agg(F.count(F.lit(1)).cast("long").alias("n_distinct"))
 
 
+def bounded_distinct_counts(df: DataFrame, columns: Sequence[str], limit: int) -> dict[str, int | None]:
+    """{column: exact distinct count} for columns with at most about ``limit`` values.
+
+    Columns that clearly hold more get ``None``. A HyperLogLog sketch per
+    column (one grouped pass) screens them first, so only columns that may
+    be small have their values counted exactly; the distinct values of
+    continuous columns are never shuffled. Decisions against thresholds up
+    to ``limit`` are therefore exact.
+    """
+    columns = [c for c in columns if _is_countable(dtype_of(df, c))]
+    if not columns:
+        return {}
+    long_form = df.select(*[comparable_text(df, c).alias(c) for c in columns]).unpivot(
+        [], list(columns), "column", "value"
+    )
+    estimates = {c: 0 for c in columns}
+    for r in long_form.groupBy("column").agg(F.approx_count_distinct("value", 0.05).alias("n")).collect():
+        estimates[r["column"]] = r["n"]
+    # The sketch's error is far below this margin for small counts.
+    small = [c for c in columns if estimates[c] <= 2 * limit + 16]
+    exact = {r["column"]: r["n_distinct"] for r in distinct_counts(df, small).collect()} if small else {}
+    return {c: (exact.get(c, 0) if c in small else None) for c in columns}
+
+
 def role_expr(
     dtype: DataType,
     n_distinct: Column,

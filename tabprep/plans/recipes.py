@@ -26,7 +26,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark import keyword_only
+from pyspark import StorageLevel, keyword_only
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.sql import DataFrame, functions as F
@@ -35,7 +35,7 @@ from pyspark.sql.types import BooleanType, NumericType, StringType
 from tabprep.operators import encoding, missing, outliers
 from tabprep.operators.encoding import LabelEncoderModel, OneHotEncoderModel, sorted_levels
 from tabprep.operators.fitted import ColumnsEstimator, HasColumns, StatelessTransformer
-from tabprep.operators.profile import col, column_profile, present_value
+from tabprep.operators.profile import bounded_distinct_counts, col, present_value
 from tabprep.plans.features import AgeFeatures, PassengerFeatures
 from tabprep.sources.tables import APPLICATION_KEY, APPLICATION_TARGET, PASSENGER_KEY, PASSENGER_TARGET
 
@@ -107,7 +107,13 @@ class BinaryTextEncoder(ColumnsEstimator):
         self._set(**{k: v for k, v in self._input_kwargs.items() if v is not None})
 
     def _fit(self, dataset: DataFrame) -> LabelEncoderModel:
-        cols = [r["column"] for r in encoding.binary_columns(dataset, exclude=self.getExclude()).collect()]
+        candidates = [
+            f.name
+            for f in dataset.schema.fields
+            if not isinstance(f.dataType, NumericType) and f.name not in self.getExclude()
+        ]
+        counts = bounded_distinct_counts(dataset, candidates, 2)
+        cols = [c for c in candidates if counts.get(c) == 2]
         return LabelEncoderModel.from_stats(sorted_levels(dataset, cols))
 
 
@@ -145,8 +151,8 @@ class OneHotByLevelCount(ColumnsEstimator):
     def _fit(self, dataset: DataFrame) -> OneHotEncoderModel:
         lo, hi = self.getOrDefault(self.low), self.getOrDefault(self.high)
         cand = [c for c in dataset.columns if c not in self.getExclude()]
-        cols = [r["column"] for r in column_profile(dataset, cand).where(F.col("n_distinct").between(lo, hi)).collect()]
-        cols = [c for c in dataset.columns if c in cols]
+        counts = bounded_distinct_counts(dataset, cand, hi)
+        cols = [c for c in cand if counts.get(c) is not None and lo <= counts[c] <= hi]
         levels = sorted_levels(dataset, cols, max_levels=hi)
         return OneHotEncoderModel.from_stats({"columns": cols, "levels": levels, "drop_first": True})
 
@@ -184,18 +190,27 @@ APPLICATION_RECIPE = RecipeSpec(key=APPLICATION_KEY, target=APPLICATION_TARGET)
 _NAMED_STAGES = {"passenger_features": PassengerFeatures, "age_features": AgeFeatures}
 
 
-def recipe_stages(spec: RecipeSpec) -> list:
-    """The recipe's stages for ``spec``, unfitted."""
+def head_stages(spec: RecipeSpec) -> list:
+    """The stateless first stages: derive features, keep feature types, drop replaced columns.
+
+    Dropping the replaced text columns before capping gives the same result
+    as dropping them after it (capping reads numeric columns only) and keeps
+    them out of every later fit.
+    """
     fixed = [spec.key, spec.target]
     stages: list = [_NAMED_STAGES[name]() for name in spec.derive]
     stages.append(KeepFeatureTypes(columns=fixed))
-    stages.append(
-        outliers.OutlierCapper(
-            exclude=fixed, minDistinct=spec.cap_min_distinct, relativeError=spec.relative_error
-        )
-    )
     if spec.drop_after_capping:
         stages.append(DropColumns(columns=list(spec.drop_after_capping)))
+    return stages
+
+
+def fitted_stages(spec: RecipeSpec) -> list:
+    """The stages that learn statistics, in order."""
+    fixed = [spec.key, spec.target]
+    stages: list = [
+        outliers.OutlierCapper(exclude=fixed, minDistinct=spec.cap_min_distinct, relativeError=spec.relative_error)
+    ]
     if spec.group_fill:
         value, group = spec.group_fill
         stages.append(missing.GroupMedianImputer(valueCol=value, groupCol=group, relativeError=spec.relative_error))
@@ -212,13 +227,30 @@ def recipe_stages(spec: RecipeSpec) -> list:
     return stages
 
 
+def recipe_stages(spec: RecipeSpec) -> list:
+    """All of the recipe's stages for ``spec``, unfitted."""
+    return head_stages(spec) + fitted_stages(spec)
+
+
 def feature_recipe(spec: RecipeSpec) -> Pipeline:
     return Pipeline(stages=recipe_stages(spec))
 
 
 def fit_recipe(df: DataFrame, spec: RecipeSpec) -> PipelineModel:
-    """Fit the recipe on ``df``; statistics are learned from these rows only."""
-    return feature_recipe(spec).fit(df)
+    """Fit the recipe on ``df``; statistics are learned from these rows only.
+
+    The output of the stateless head is computed once and kept (memory, then
+    local disk) while the later stages fit, so each fit job reads it instead
+    of re-deriving features from the source. Lost blocks are recomputed from
+    the source, so losing an executor costs time, not results.
+    """
+    head = PipelineModel(stages=head_stages(spec))
+    base = head.transform(df).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rest = Pipeline(stages=fitted_stages(spec)).fit(base)
+    finally:
+        base.unpersist()
+    return PipelineModel(stages=list(head.stages) + list(rest.stages))
 
 
 def feature_names(matrix: DataFrame, spec: RecipeSpec) -> list[str]:
