@@ -48,6 +48,10 @@ def forest(label: str, features: str = "features", seed: int = FOREST_SEED, max_
         seed=seed,
         # More node statistics per pass over the data means fewer passes.
         maxMemoryInMB=1024,
+        # Keep each row's current node id with the data (checkpointed every
+        # 10 levels) instead of sending the growing trees to every task.
+        cacheNodeIds=True,
+        checkpointInterval=10,
     )
 
 
