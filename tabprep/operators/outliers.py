@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark import keyword_only
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import DoubleType, FloatType
 
 from tabprep.operators.fitted import ColumnsEstimator, FittedModel
 from tabprep.operators.profile import col, numeric_columns, present_value
@@ -124,10 +125,35 @@ def has_outliers(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
     return outlier_counts(df, fit_fences(df, columns))
 
 
+def outside_filter(df: DataFrame, column: str, fence: tuple[float | None, float | None]) -> Column:
+    """``outside`` as plain comparisons that the Parquet scan can use to skip data.
+
+    Spark orders NaN above every number, +inf included, so ``x <= +inf``
+    excludes NaN without a NaN test. The result is null for a null value,
+    which a filter treats as false.
+    """
+    low, up = fence
+    c = col(column)
+    parts = []
+    if low is not None and not math.isnan(low):
+        parts.append(c < F.lit(low))
+    if up is not None and not math.isnan(up):
+        above_up = c > F.lit(up)
+        if isinstance(df.schema[column].dataType, (DoubleType, FloatType)):
+            above_up = above_up & (c <= F.lit(float("inf")))
+        parts.append(above_up)
+    if not parts:
+        return F.lit(False)
+    expr = parts[0]
+    for p in parts[1:]:
+        expr = expr | p
+    return expr
+
+
 def outlier_rows(df: DataFrame, column: str, fence: tuple[float | None, float | None] | None = None) -> DataFrame:
     """Rows whose value lies strictly outside the column's fences, repeats kept."""
     fence = fence or fit_fences(df, [column])[column]
-    return df.where(outside(df, column, fence))
+    return df.where(outside_filter(df, column, fence))
 
 
 def outlier_keys(df: DataFrame, column: str, key: str) -> DataFrame:
