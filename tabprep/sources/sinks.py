@@ -13,6 +13,9 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
+    # Spark trims values on write by default; ' S' must stay ' S'.
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": TIMESTAMP_PATTERN,
     "timestampNTZFormat": TIMESTAMP_PATTERN,
 }
