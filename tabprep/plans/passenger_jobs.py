@@ -783,6 +783,33 @@ def quantile_bin(spark: SparkSession, folder: str) -> DataFrame:
     return scaling.quantile_bin(df, "fare", 4, output="fare_bin").select(KEY, "fare_bin")
 
 
+def fare_band_survival_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per fare quartile group (0-3, null for a missing fare): rows, labeled rows, survival rate.
+
+    Quartile edges come from all non-null fares, repeats included, as in the
+    fare binning; the profile counts every row.
+    """
+    df = _p(spark, folder).select(PASSENGER_TARGET, "fare")
+    binned = scaling.quantile_bin(df, "fare", 4, output="fare_bin")
+    return binned.groupBy("fare_bin").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count(PASSENGER_TARGET).alias("n_labeled"),
+        F.avg(PASSENGER_TARGET).alias("survival_rate"),
+    )
+
+
+FARE_BAND_SURVIVAL_PROFILE_SQL = """
+WITH f AS (SELECT survived, CASE WHEN isnan(fare) THEN NULL ELSE fare END AS x FROM passenger_manifest),
+e AS (SELECT list_distinct(quantile_cont(x, [0.25, 0.5, 0.75])) AS edges FROM f),
+b AS (SELECT f.survived,
+             CASE WHEN f.x IS NULL THEN NULL ELSE CAST(len(list_filter(e.edges, lambda v: f.x > v)) AS BIGINT) END
+               AS fare_bin
+      FROM f CROSS JOIN e)
+SELECT fare_bin, count(*) AS n, count(survived) AS n_labeled, avg(survived) AS survival_rate
+FROM b GROUP BY fare_bin
+"""
+
+
 QUANTILE_BIN_SQL = """
 WITH f AS (SELECT passenger_id, CASE WHEN isnan(fare) THEN NULL ELSE fare END AS x FROM passenger_manifest),
 e AS (SELECT list_distinct(quantile_cont(x, [0.25, 0.5, 0.75])) AS edges FROM f)
