@@ -46,5 +46,8 @@ def manifest_table_write(spark: SparkSession, folder: str, fmt: str = "parquet")
     return read_table_folder(spark, out, PASSENGER_SCHEMA, fmt)
 
 
+MANIFEST_TABLE_WRITE_SQL = "SELECT * FROM passenger_manifest"
+
+
 def source_path(folder: str, name: str) -> str:
     return table_path(folder, name)

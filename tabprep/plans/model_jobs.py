@@ -68,6 +68,15 @@ def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+ASSEMBLE_FEATURES_SQL = """
+SELECT passenger_id, CAST(survived AS DOUBLE) AS label,
+       [CASE WHEN lower(trim(sex)) IN ('female', 'f') THEN 1.0 ELSE 0.0 END,
+        CAST(pclass AS DOUBLE), coalesce(age, 'NaN'::DOUBLE), CAST(sibsp AS DOUBLE),
+        CAST(parch AS DOUBLE), coalesce(fare, 'NaN'::DOUBLE)] AS features
+FROM passenger_manifest WHERE survived IS NOT NULL
+"""
+
+
 def _forest_input(assembled: DataFrame) -> DataFrame:
     """One row per passenger with a vector whose NaN entries are the sentinel."""
     filled = F.transform("features", lambda x: F.when(F.isnan(x), F.lit(MISSING_SENTINEL)).otherwise(x))

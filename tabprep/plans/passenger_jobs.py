@@ -446,6 +446,61 @@ def fitted_transform_apply(spark: SparkSession, folder: str) -> DataFrame:
     return model.transform(unlabeled).select(KEY, "age", "fare", "embarked")
 
 
+FITTED_TRANSFORM_APPLY_SQL = r"""
+WITH p AS (
+  SELECT passenger_id, survived, embarked,
+         nullif(regexp_extract(name, ' ([A-Za-z]+)\.', 1), '') AS title,
+         CASE WHEN isnan(age) THEN NULL ELSE age END AS a,
+         CASE WHEN isnan(fare) THEN NULL ELSE fare END AS f
+  FROM passenger_manifest),
+fit AS (SELECT * FROM p WHERE survived IS NOT NULL),
+q AS (SELECT quantile_cont(a, 0.25) AS a1, quantile_cont(a, 0.75) AS a3,
+             quantile_cont(f, 0.25) AS f1, quantile_cont(f, 0.75) AS f3 FROM fit),
+fe AS (SELECT a1 - 1.5 * (a3 - a1) AS alow, a3 + 1.5 * (a3 - a1) AS aup,
+              f1 - 1.5 * (f3 - f1) AS flow, f3 + 1.5 * (f3 - f1) AS fup FROM q),
+capped AS (
+  SELECT p.*, CASE WHEN a > aup THEN aup WHEN a < alow THEN alow ELSE a END AS ca,
+         CASE WHEN f > fup THEN fup WHEN f < flow THEN flow ELSE f END AS cf
+  FROM p CROSS JOIN fe),
+med AS (SELECT title, median(ca) AS m FROM capped WHERE survived IS NOT NULL AND title IS NOT NULL GROUP BY title),
+mode AS (SELECT embarked AS v FROM fit WHERE embarked IS NOT NULL GROUP BY embarked ORDER BY count(*) DESC, embarked LIMIT 1)
+SELECT c.passenger_id, coalesce(c.ca, med.m) AS age, c.cf AS fare, coalesce(c.embarked, (SELECT v FROM mode)) AS embarked
+FROM capped c LEFT JOIN med ON c.title = med.title
+WHERE c.survived IS NULL
+"""
+
+
+def numeric_capping_sql(columns: list[str]) -> str:
+    """SQL of the capping report over the named numeric passenger columns."""
+    parts = []
+    for c in columns:
+        v = f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END" if c in ("age", "fare") else c
+        parts.append(
+            f"""SELECT '{c}' AS "column", count(DISTINCT {v}) AS d, quantile_cont({v}, 0.25) AS q1,
+                quantile_cont({v}, 0.75) AS q3 FROM passenger_manifest"""
+        )
+    counts = []
+    for c in columns:
+        v = f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END" if c in ("age", "fare") else c
+        counts.append(
+            f"""SELECT '{c}' AS "column", count(*) FILTER (WHERE {v} < f.low) AS n_below,
+                count(*) FILTER (WHERE {v} > f.up) AS n_above
+                FROM passenger_manifest, f WHERE f."column" = '{c}'"""
+        )
+    return (
+        "WITH s AS (" + "\nUNION ALL\n".join(parts) + "),\n"
+        "f AS (SELECT \"column\", d, q1 - 1.5 * (q3 - q1) AS low, q3 + 1.5 * (q3 - q1) AS up FROM s),\n"
+        "c AS (" + "\nUNION ALL\n".join(counts) + ")\n"
+        "SELECT f.\"column\", CASE WHEN f.d < 10 THEN 'categorical' ELSE 'numeric' END AS role, f.low, f.up,\n"
+        "       CAST(c.n_below AS BIGINT) AS n_below, CAST(c.n_above AS BIGINT) AS n_above,\n"
+        "       f.d >= 10 AND c.n_below + c.n_above > 0 AS capped\n"
+        "FROM f JOIN c ON f.\"column\" = c.\"column\""
+    )
+
+
+NUMERIC_CAPPING_REPORT_SQL = numeric_capping_sql(["survived", "pclass", "age", "sibsp", "parch", "fare"])
+
+
 # ---------------------------------------------------------------------------
 # Reports
 
@@ -783,6 +838,17 @@ def quantile_bin(spark: SparkSession, folder: str) -> DataFrame:
     return scaling.quantile_bin(df, "fare", 4, output="fare_bin").select(KEY, "fare_bin")
 
 
+# The dummies of class and sibling count for the levels the register holds.
+ONE_HOT_ENCODE_SQL = """
+SELECT passenger_id,
+       CAST(coalesce(pclass = 2, false) AS BIGINT) AS pclass_2, CAST(coalesce(pclass = 3, false) AS BIGINT) AS pclass_3,
+       CAST(coalesce(sibsp = 1, false) AS BIGINT) AS sibsp_1, CAST(coalesce(sibsp = 2, false) AS BIGINT) AS sibsp_2,
+       CAST(coalesce(sibsp = 3, false) AS BIGINT) AS sibsp_3, CAST(coalesce(sibsp = 4, false) AS BIGINT) AS sibsp_4,
+       CAST(coalesce(sibsp = 5, false) AS BIGINT) AS sibsp_5, CAST(coalesce(sibsp = 8, false) AS BIGINT) AS sibsp_8
+FROM passenger_manifest
+"""
+
+
 def fare_band_survival_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per fare quartile group (0-3, null for a missing fare): rows, labeled rows, survival rate.
 

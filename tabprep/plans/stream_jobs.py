@@ -23,6 +23,9 @@ def passenger_stream_dedup_ingest(spark: SparkSession, folder: str) -> DataFrame
     return spark.read.schema(PASSENGER_SCHEMA).parquet(f"{run}/table")
 
 
+PASSENGER_STREAM_DEDUP_INGEST_SQL = "SELECT DISTINCT * FROM passenger_manifest"
+
+
 def application_daily_intake_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Per-day application counts kept current from the application stream."""
     run = fresh_work_folder(spark, "daily-intake")
@@ -31,6 +34,15 @@ def application_daily_intake_stream(spark: SparkSession, folder: str) -> DataFra
     return ingest.read_daily_intake(spark, f"{run}/days")
 
 
+APPLICATION_DAILY_INTAKE_STREAM_SQL = """
+WITH a AS (SELECT DISTINCT * FROM loan_applications)
+SELECT CAST(applied_at AS DATE) AS day, count(*) AS n_applications,
+       count(*) FILTER (WHERE ext_score_1 IS NULL OR isnan(ext_score_1)) AS n_missing_ext_score_1,
+       avg(credit_amount) AS mean_credit_amount, count(target) AS n_labeled
+FROM a GROUP BY 1
+"""
+
+
 def application_stream_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Each arriving application scored once with the fitted default model."""
     from tabprep.plans.model_jobs import application_model

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from tabprep.plans import application_jobs, passenger_jobs
+from tabprep.plans import application_jobs, manifest_jobs, model_jobs, passenger_jobs, stream_jobs
 
 from conftest import data_root
 from oracle import assert_matches
@@ -18,7 +18,11 @@ def _pairs(module):
             yield module, name[: -len("_SQL")].lower(), getattr(module, name)
 
 
-CASES = list(_pairs(passenger_jobs)) + list(_pairs(application_jobs))
+CASES = [
+    case
+    for module in (passenger_jobs, application_jobs, model_jobs, manifest_jobs, stream_jobs)
+    for case in _pairs(module)
+]
 FOLDERS = ["sf0.01", "odd"]
 
 
