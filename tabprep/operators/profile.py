@@ -500,3 +500,32 @@ def proportion_ztest(df: DataFrame, target: str, in_group1: Column, in_group2: C
     return counts.select("x1", "n1", "x2", "n2", z.alias("z")).select(
         "x1", "n1", "x2", "n2", "z", two_sided_normal_p(F.col("z")).alias("p_value")
     )
+
+
+def ztest_sql(table: str, target: str, group1: str, group2: str) -> str:
+    """SQL of the pooled two-proportion z-test; the two-sided tail by Simpson's rule.
+
+    2 * integral of the normal density from |z| to |z| + 40 over 200,000
+    steps, accurate to about 1e-10 relative.
+    """
+    return f"""
+WITH c AS (
+  SELECT CAST(coalesce(sum(CASE WHEN {group1} THEN coalesce({target}, 0) ELSE 0 END), 0) AS BIGINT) AS x1,
+         CAST(count(*) FILTER (WHERE {group1}) AS BIGINT) AS n1,
+         CAST(coalesce(sum(CASE WHEN {group2} THEN coalesce({target}, 0) ELSE 0 END), 0) AS BIGINT) AS x2,
+         CAST(count(*) FILTER (WHERE {group2}) AS BIGINT) AS n2
+  FROM {table}),
+p AS (SELECT *, CAST(x1 + x2 AS DOUBLE) / (n1 + n2) AS pool FROM c),
+z AS (SELECT x1, n1, x2, n2,
+             CASE WHEN n1 > 0 AND n2 > 0 AND pool * (1 - pool) * (1.0 / n1 + 1.0 / n2) > 0
+                  THEN (CAST(x1 AS DOUBLE) / n1 - CAST(x2 AS DOUBLE) / n2)
+                       / sqrt(pool * (1 - pool) * (1.0 / n1 + 1.0 / n2)) END AS z
+      FROM p),
+tail AS (
+  SELECT 2 * sum(CASE WHEN i = 0 OR i = 200000 THEN 1 WHEN i % 2 = 1 THEN 4 ELSE 2 END
+                 * exp(-0.5 * pow(abs(z.z) + i * (40.0 / 200000), 2)))
+           * (40.0 / 200000) / 3 / sqrt(2 * pi()) AS pv
+  FROM z, range(0, 200001) r(i) WHERE z.z IS NOT NULL)
+SELECT z.x1, z.n1, z.x2, z.n2, z.z, CASE WHEN z.z IS NULL THEN NULL ELSE (SELECT pv FROM tail) END AS p_value
+FROM z
+"""

@@ -444,6 +444,34 @@ def application_category_target_profile(spark: SparkSession, folder: str) -> Dat
     return profile.level_target_profile(df, cols, TARGET)
 
 
+def _categorical_condition(c: str, t: str) -> str:
+    if c == KEY or t not in ("string", "bigint", "double"):
+        return "false"
+    return f"d.d_{c} <= 20" if t == "string" else f"d.d_{c} < 10"
+
+
+APPLICATION_CATEGORY_TARGET_PROFILE_SQL = (
+    "WITH d AS (SELECT "
+    + ", ".join(f"count(DISTINCT {_v(c)}) AS d_{c}" for c, _ in APPLICATION_COLUMNS)
+    + " FROM loan_applications),\nu AS ("
+    + _union(
+        f"SELECT '{c}' AS \"column\", CAST({_v(c)} AS VARCHAR) AS value, CAST(target AS DOUBLE) AS t "
+        f"FROM loan_applications, d WHERE {_categorical_condition(c, t)} AND {_v(c)} IS NOT NULL"
+        for c, t in APPLICATION_COLUMNS
+    )
+    + "),\n"
+    + """levels AS (SELECT "column", value, count(*) AS n, avg(t) AS target_mean FROM u GROUP BY "column", value),
+k AS (SELECT "column", count(*) AS n_levels FROM levels GROUP BY "column")
+SELECT levels."column", levels.value, k.n_levels, levels.n,
+       CAST(levels.n AS DOUBLE) / (SELECT count(*) FROM loan_applications) AS ratio, levels.target_mean
+FROM levels JOIN k ON levels."column" = k."column"
+"""
+)
+
+
+APPLICATION_PROPORTION_ZTEST_SQL = profile.ztest_sql("loan_applications", "target", "owns_realty = 'Y'", "owns_realty = 'N'")
+
+
 def application_proportion_ztest(spark: SparkSession, folder: str) -> DataFrame:
     """Pooled z-test of default rates: realty owners against non-owners."""
     df = _a(spark, folder)

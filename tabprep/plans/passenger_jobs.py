@@ -704,6 +704,9 @@ def proportion_ztest(spark: SparkSession, folder: str) -> DataFrame:
     return profile.proportion_ztest(df, PASSENGER_TARGET, F.col("cabin").isNotNull(), F.col("cabin").isNull())
 
 
+PROPORTION_ZTEST_SQL = profile.ztest_sql("passenger_manifest", "survived", "cabin IS NOT NULL", "cabin IS NULL")
+
+
 # ---------------------------------------------------------------------------
 # Keys, copies and groups
 
