@@ -135,9 +135,16 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def fit_or_load(spark: SparkSession, path: str, fit: Callable[[], PipelineModel]) -> PipelineModel:
-    """Load the fitted pipeline saved at ``path``, or fit it and save it there."""
+    """Load the fitted pipeline saved at ``path``, or fit it and save it there.
+
+    A folder that does not load (say, left half-written by a stopped run) is
+    fitted again and overwritten.
+    """
     if _exists(spark, path):
-        return PipelineModel.load(path)
+        try:
+            return PipelineModel.load(path)
+        except Exception:  # an unreadable save is replaced below
+            pass
     model = fit()
     model.write().overwrite().save(path)
     return model
