@@ -9,7 +9,6 @@ bound checked at fit time and an ordinary shuffle join beyond it.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
 from pyspark import keyword_only
@@ -279,11 +278,3 @@ class ValueFillerModel(FittedModel):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         values = {c: v for c, v in self.getStats().items() if c in dataset.columns}
         return fill_values(dataset, values)
-
-
-def stats_json(obj) -> str:
-    return json.dumps(obj)
-
-
-def total_rows(df: DataFrame) -> Column:
-    return row_count(df)

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tabprep.operators import encoding, missing, outliers, profile, scaling
-from tabprep.plans.passenger_jobs import drop_columns_checked
 from tabprep.sources.tables import (
     APPLICATION_KEY,
     APPLICATION_MONEY_COLUMNS,
@@ -489,7 +488,3 @@ def approx_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
     return estimate(passengers(spark, folder), "passenger_manifest").unionByName(
         estimate(_a(spark, folder), "loan_applications")
     )
-
-
-def drop_application_columns(df: DataFrame, columns: list[str]) -> DataFrame:
-    return drop_columns_checked(df, columns)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabprep.session import fresh_work_folder, output_folder
 from tabprep.sources import deliveries
 from tabprep.sources.sinks import read_table_folder, write_table
-from tabprep.sources.tables import PASSENGER_SCHEMA, manifest_lines, passengers, table_path
+from tabprep.sources.tables import PASSENGER_SCHEMA, manifest_lines, passengers
 
 
 def manifest_line_validation(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,7 +47,3 @@ def manifest_table_write(spark: SparkSession, folder: str, fmt: str = "parquet")
 
 
 MANIFEST_TABLE_WRITE_SQL = "SELECT * FROM passenger_manifest"
-
-
-def source_path(folder: str, name: str) -> str:
-    return table_path(folder, name)

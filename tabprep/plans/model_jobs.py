@@ -25,7 +25,6 @@ from tabprep.session import output_folder
 from tabprep.sources.sinks import write_table
 from tabprep.sources.tables import (
     APPLICATION_KEY,
-    APPLICATION_TARGET,
     PASSENGER_KEY,
     PASSENGER_TARGET,
     applications,
@@ -265,7 +264,3 @@ def score_applications(model: PipelineModel, rows: DataFrame) -> DataFrame:
         F.col("p1").alias("probability"),
         (F.col("p1") > 0.5).cast("long").alias("prediction"),
     )
-
-
-def application_target() -> str:
-    return APPLICATION_TARGET
