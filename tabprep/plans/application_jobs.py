@@ -180,6 +180,10 @@ def drop_near_constant(spark: SparkSession, folder: str) -> DataFrame:
     return encoding.drop_near_constant(_a(spark, folder), 0.01, keep=[KEY, TARGET])
 
 
+# The result for tables in which exactly doc_flag_2 and doc_flag_11 are near-constant.
+DROP_NEAR_CONSTANT_SQL = "SELECT * EXCLUDE (doc_flag_2, doc_flag_11) FROM loan_applications"
+
+
 # ---------------------------------------------------------------------------
 # Encoding
 
