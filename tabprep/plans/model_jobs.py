@@ -180,21 +180,27 @@ def fit_recipe_forest(train: DataFrame, spec: RecipeSpec) -> PipelineModel:
     return PipelineModel(stages=[prep, head])
 
 
-def _model_report(spark: SparkSession, folder: str, df: DataFrame, spec: RecipeSpec, name: str, with_auc: bool):
+def _split_rows(df: DataFrame, spec: RecipeSpec) -> DataFrame:
     # Every fit step reads these rows; cut the de-duplication shuffle from
     # their lineage once (a reliable checkpoint survives losing executors).
-    rows = modeling.with_split(_labeled_once(df, spec), spec.key).checkpoint()
+    return modeling.with_split(_labeled_once(df, spec), spec.key).checkpoint()
+
+
+def _trained_model(spark: SparkSession, folder: str, rows: DataFrame, spec: RecipeSpec, name: str) -> PipelineModel:
+    """The saved model for ``name`` over ``folder``, fitted on the training rows if absent."""
     train = rows.where(~F.col("is_test")).drop("is_test")
-    test = rows.where(F.col("is_test")).drop("is_test")
-    model = modeling.fit_or_load(
-        spark, modeling.model_path(spark, name, folder), lambda: fit_recipe_forest(train, spec)
-    )
-    scored = model.transform(test)
+    return modeling.fit_or_load(spark, modeling.model_path(spark, name, folder), lambda: fit_recipe_forest(train, spec))
+
+
+def _model_report(spark: SparkSession, folder: str, df: DataFrame, spec: RecipeSpec, name: str, with_auc: bool):
+    rows = _split_rows(df, spec)
+    model = _trained_model(spark, folder, rows, spec, name)
+    scored = model.transform(rows.where(F.col("is_test")).drop("is_test"))
     stats = scored.agg(
         F.count(F.lit(1)).alias("n_test"),
         F.avg((F.col("prediction") == F.col(spec.target).cast("double")).cast("double")).alias("accuracy"),
     ).first()
-    n_train = train.count()
+    n_train = rows.where(~F.col("is_test")).count()
     values = [n_train, stats["n_test"], stats["accuracy"]]
     schema = "n_train bigint, n_test bigint, accuracy double"
     if with_auc:
@@ -211,7 +217,8 @@ def passenger_survival_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def passenger_top_importances(spark: SparkSession, folder: str) -> DataFrame:
     """The ten prepared passenger features the survival forest relies on most."""
-    _, model = _model_report(spark, folder, passengers(spark, folder), PASSENGER_RECIPE, "passenger-survival", False)
+    rows = _split_rows(passengers(spark, folder), PASSENGER_RECIPE)
+    model = _trained_model(spark, folder, rows, PASSENGER_RECIPE, "passenger-survival")
     forest_model = modeling.find_forest(model)
     names = modeling.find_assembler_inputs(model)
     return modeling.top_importances(forest_model, names, spark, 10)
@@ -251,9 +258,8 @@ def passenger_survival_scoring(spark: SparkSession, folder: str) -> DataFrame:
 
 def application_model(spark: SparkSession, folder: str) -> PipelineModel:
     """Preparation and forest of the default model, fitted on its training rows."""
-    df = applications(spark, folder)
-    _, model = _model_report(spark, folder, df, APPLICATION_RECIPE, "application-default", True)
-    return model
+    rows = _split_rows(applications(spark, folder), APPLICATION_RECIPE)
+    return _trained_model(spark, folder, rows, APPLICATION_RECIPE, "application-default")
 
 
 def score_applications(model: PipelineModel, rows: DataFrame) -> DataFrame:
