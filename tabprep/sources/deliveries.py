@@ -19,6 +19,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tabprep.operators.joins import salted_join
+from tabprep.operators.profile import row_count
 from tabprep.sources.csv_text import PASSENGER_CSV_FIELDS, CsvField, parse_csv_lines, strip_line_end
 
 DELIVERY = ("file_name", "delivered_at")
@@ -32,14 +34,18 @@ def _data_line() -> F.Column:
 def latest_delivery_lines(lines: DataFrame) -> DataFrame:
     """Data lines of each file's latest delivery, with that delivery's header.
 
-    One aggregate per file (latest time and its header line) joined back on
-    the file name; the per-file table is small next to the lines.
+    One aggregate per file (latest time, its header line, the line count)
+    joined back on the file name; a file holding a large share of all lines
+    is salted across tasks (``salted_join``).
     """
     files = lines.groupBy("file_name").agg(
         F.max("delivered_at").alias("__latest"),
         F.max(F.when(F.col("line_no") == 1, F.struct("delivered_at", "line"))).alias("__h"),
+        F.count(F.lit(1)).alias("__lines"),
     )
-    joined = lines.join(files, "file_name").where(F.col("delivered_at") == F.col("__latest"))
+    joined = salted_join(
+        lines, files, "file_name", "__lines", row_count(lines), how="inner", salt_by=["line_no", "delivered_at"]
+    ).where(F.col("delivered_at") == F.col("__latest"))
     header = F.when(F.col("__h.delivered_at") == F.col("__latest"), F.col("__h.line"))
     return joined.where(_data_line()).select(
         "file_name", "line_no", "line", "delivered_at", header.alias("header")
@@ -47,9 +53,18 @@ def latest_delivery_lines(lines: DataFrame) -> DataFrame:
 
 
 def delivery_lines(lines: DataFrame) -> DataFrame:
-    """Data lines of every delivery, each with its own delivery's header."""
-    headers = lines.where(F.col("line_no") == 1).select(*DELIVERY, F.col("line").alias("header"))
-    return lines.where(_data_line()).join(headers, list(DELIVERY), "left").select(
+    """Data lines of every delivery, each with its own delivery's header.
+
+    Headers are one row per delivery; a delivery holding a large share of
+    all lines is salted across tasks when they are joined back.
+    """
+    keyed = lines.withColumn("__delivery", F.struct(*DELIVERY))
+    headers = keyed.groupBy("__delivery").agg(
+        F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("header"),
+        F.count(F.lit(1)).alias("__lines"),
+    )
+    data = keyed.where(_data_line())
+    return salted_join(data, headers, "__delivery", "__lines", row_count(lines), salt_by=["line_no"]).select(
         "file_name", "line_no", "line", "delivered_at", "header"
     )
 
