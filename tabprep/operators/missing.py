@@ -188,28 +188,24 @@ def mode_fill_plan(
 
     A column qualifies when its distinct values, null counted as one, number
     at most ``max_levels`` and it has a value. The mode is the most frequent
-    value, ties to the smallest in code-point order. One aggregate job.
+    value, ties to the smallest in code-point order. Level counts, nulls
+    included, come from ``small_level_counts``: a sketch pass and one grouped
+    count over the columns that may qualify.
     """
-    from tabprep.operators.profile import bounded_distinct_counts
+    from tabprep.operators.profile import small_level_counts, typed_level
 
     if not columns:
         return {}
-    counts = bounded_distinct_counts(df, columns, max_levels)
-    small = [c for c in columns if counts.get(c) is not None and 0 < counts[c] <= max_levels]
-    if not small:
-        return {}
-    aggs = []
-    for i, c in enumerate(small):
-        aggs += [
-            F.max(col(c).isNull().cast("int")).alias(f"__n{i}"),
-            F.mode(col(c), deterministic=True).alias(f"__m{i}"),
-        ]
-    row = df.agg(*aggs).first()
     plan = {}
-    for i, c in enumerate(small):
-        levels = counts[c] + (row[f"__n{i}"] or 0)
-        if levels <= max_levels and row[f"__m{i}"] is not None:
-            plan[c] = row[f"__m{i}"]
+    for c, counts in small_level_counts(df, columns, max_levels).items():
+        if not counts:
+            continue
+        present = {v: n for v, n in counts.items() if v is not None}
+        levels = len(present) + (1 if None in counts else 0)
+        if present and levels <= max_levels:
+            dtype = dtype_of(df, c)
+            top = max(present.values())
+            plan[c] = min(typed_level(v, dtype) for v, n in present.items() if n == top)
     return plan
 
 

@@ -173,28 +173,79 @@ def distinct_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return pairs.groupBy("column").agg(F.count(F.lit(1)).cast("long").alias("n_distinct"))
 
 
-def bounded_distinct_counts(df: DataFrame, columns: Sequence[str], limit: int) -> dict[str, int | None]:
-    """{column: exact distinct count} for columns with at most about ``limit`` values.
-
-    Columns that clearly hold more get ``None``. A HyperLogLog sketch per
-    column (one grouped pass) screens them first, so only columns that may
-    be small have their values counted exactly; the distinct values of
-    continuous columns are never shuffled. Decisions against thresholds up
-    to ``limit`` are therefore exact.
+def small_level_counts(df: DataFrame, columns: Sequence[str], limit: int) -> dict[str, dict | None]:
+    """{column: {value text or None: rows}} for columns with at most about ``limit`` values.
+
+    The counts include the null (and NaN) rows under the key None. Columns
+    that clearly hold more values map to None. A HyperLogLog sketch per
+    column (one grouped pass) screens the columns first; the level counts of
+    the ones that may be small come from a second grouped pass and are
+    collected in bounded form. The distinct values of continuous columns are
+    never shuffled or collected, and decisions against thresholds up to
+    ``limit`` are exact.
     """
     columns = [c for c in columns if _is_countable(dtype_of(df, c))]
     if not columns:
         return {}
-    long_form = df.select(*[comparable_text(df, c).alias(c) for c in columns]).unpivot(
-        [], list(columns), "column", "value"
-    )
+    texts = df.select(*[comparable_text(df, c).alias(c) for c in columns])
+    long_form = texts.unpivot([], list(columns), "column", "value")
     estimates = {c: 0 for c in columns}
     for r in long_form.groupBy("column").agg(F.approx_count_distinct("value", 0.05).alias("n")).collect():
         estimates[r["column"]] = r["n"]
     # The sketch's error is far below this margin for small counts.
-    small = [c for c in columns if estimates[c] <= 2 * limit + 16]
-    exact = {r["column"]: r["n_distinct"] for r in distinct_counts(df, small).collect()} if small else {}
-    return {c: (exact.get(c, 0) if c in small else None) for c in columns}
+    cap = 2 * limit + 16
+    small = [c for c in columns if estimates[c] <= cap]
+    out: dict[str, dict | None] = {c: None for c in columns}
+    if not small:
+        return out
+    bound = (cap + 1) * len(small)
+    rows = (
+        texts.select(*small)
+        .unpivot([], small, "column", "value")
+        .groupBy("column", "value")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .limit(bound + 1)
+        .collect()
+    )
+    if len(rows) > bound:
+        # More levels than the sketch suggested: count exactly instead.
+        exact = {r["column"]: r["n_distinct"] for r in distinct_counts(df, small).collect()}
+        small = [c for c in small if exact.get(c, 0) <= cap]
+        return small_level_counts(df, small, limit) | {c: None for c in columns if c not in small}
+    for c in small:
+        out[c] = {}
+    for r in rows:
+        out[r["column"]][r["value"]] = r["n"]
+    for c in small:
+        if sum(1 for v in out[c] if v is not None) > cap:
+            out[c] = None
+    return out
+
+
+def typed_level(value: str | None, dtype: DataType):
+    """A level collected as text, back in its column's type for sorting and literals."""
+    if value is None:
+        return None
+    if isinstance(dtype, IntegralType):
+        return int(value)
+    if isinstance(dtype, BooleanType):
+        return value == "true"
+    if isinstance(dtype, (FractionalType, DecimalType)):
+        return float(value)
+    return value
+
+
+def sorted_typed_levels(df: DataFrame, column: str, counts: dict) -> list:
+    """The non-null levels of ``counts`` in the column's own order (3 before 10)."""
+    dtype = dtype_of(df, column)
+    return sorted(typed_level(v, dtype) for v in counts if v is not None)
+
+
+def bounded_distinct_counts(df: DataFrame, columns: Sequence[str], limit: int) -> dict[str, int | None]:
+    """{column: exact distinct non-null count} for columns with at most about ``limit``
+    values; None for columns that clearly hold more (see ``small_level_counts``)."""
+    levels = small_level_counts(df, columns, limit)
+    return {c: (None if lv is None else sum(1 for v in lv if v is not None)) for c, lv in levels.items()}
 
 
 def role_expr(

@@ -35,7 +35,7 @@ from pyspark.sql.types import BooleanType, NumericType, StringType
 from tabprep.operators import encoding, missing, outliers
 from tabprep.operators.encoding import LabelEncoderModel, OneHotEncoderModel, sorted_levels
 from tabprep.operators.fitted import ColumnsEstimator, HasColumns, StatelessTransformer
-from tabprep.operators.profile import bounded_distinct_counts, col, present_value
+from tabprep.operators.profile import col, present_value, small_level_counts, sorted_typed_levels
 from tabprep.plans.features import AgeFeatures, PassengerFeatures
 from tabprep.sources.tables import APPLICATION_KEY, APPLICATION_TARGET, PASSENGER_KEY, PASSENGER_TARGET
 
@@ -112,9 +112,14 @@ class BinaryTextEncoder(ColumnsEstimator):
             for f in dataset.schema.fields
             if not isinstance(f.dataType, NumericType) and f.name not in self.getExclude()
         ]
-        counts = bounded_distinct_counts(dataset, candidates, 2)
-        cols = [c for c in candidates if counts.get(c) == 2]
-        return LabelEncoderModel.from_stats(sorted_levels(dataset, cols))
+        levels = small_level_counts(dataset, candidates, 2)
+        chosen = {}
+        for c in candidates:
+            if levels.get(c) is not None:
+                values = sorted_typed_levels(dataset, c, levels[c])
+                if len(values) == 2:
+                    chosen[c] = values
+        return LabelEncoderModel.from_stats(chosen)
 
 
 class RemainingTextEncoder(ColumnsEstimator):
@@ -151,9 +156,14 @@ class OneHotByLevelCount(ColumnsEstimator):
     def _fit(self, dataset: DataFrame) -> OneHotEncoderModel:
         lo, hi = self.getOrDefault(self.low), self.getOrDefault(self.high)
         cand = [c for c in dataset.columns if c not in self.getExclude()]
-        counts = bounded_distinct_counts(dataset, cand, hi)
-        cols = [c for c in cand if counts.get(c) is not None and lo <= counts[c] <= hi]
-        levels = sorted_levels(dataset, cols, max_levels=hi)
+        found = small_level_counts(dataset, cand, hi)
+        levels = {}
+        for c in cand:
+            if found.get(c) is not None:
+                values = sorted_typed_levels(dataset, c, found[c])
+                if lo <= len(values) <= hi:
+                    levels[c] = values
+        cols = [c for c in cand if c in levels]
         return OneHotEncoderModel.from_stats({"columns": cols, "levels": levels, "drop_first": True})
 
 
