@@ -195,6 +195,17 @@ def test_split_is_stable_and_partition_free(spark):
     assert 0.25 < share < 0.35
 
 
+def test_small_level_counts(spark):
+    rows = [(i % 3, float(i), None if i % 4 == 0 else f"s{i % 2}", float("nan") if i % 5 == 0 else 1.5) for i in range(200)]
+    df = spark.createDataFrame(rows, "a long, b double, c string, d double")
+    got = profile.small_level_counts(df, ["a", "b", "c", "d"], 10)
+    assert got["a"] == {"0": 67, "1": 67, "2": 66}
+    assert got["b"] is None
+    assert got["c"] == {None: 50, "s0": 50, "s1": 100}
+    assert got["d"] == {None: 40, "1.5": 160}
+    assert profile.bounded_distinct_counts(df, ["a", "b", "c"], 10) == {"a": 3, "b": None, "c": 2}
+
+
 def test_salted_join_equals_plain_join_with_a_hot_key(spark):
     from tabprep.operators.joins import salted_join
 
