@@ -81,6 +81,16 @@ def fit_fences(
     return {r["column"]: (r["low"], r["up"]) for r in rows}
 
 
+def fences_from_quartiles(
+    q1: float | None, q3: float | None, factor: float = IQR_FACTOR
+) -> tuple[float | None, float | None]:
+    """(q1 - factor * iqr, q3 + factor * iqr), the same arithmetic as ``outlier_fences``."""
+    if q1 is None or q3 is None:
+        return (None, None)
+    iqr = float(q3) - float(q1)
+    return (float(q1) - factor * iqr, float(q3) + factor * iqr)
+
+
 def below(v: Column, low: float | None) -> Column:
     """Strictly below the fence; never null, false for a missing value or fence."""
     if low is None:
@@ -261,16 +271,39 @@ class OutlierCapper(ColumnsEstimator):
         self._set(**{k: v for k, v in self._input_kwargs.items() if v is not None})
 
     def _fit(self, dataset: DataFrame) -> "OutlierCapperModel":
-        from tabprep.operators.profile import bounded_distinct_counts
+        """One aggregate gives every candidate's quartiles and a distinct-count
+        sketch; only columns whose sketch is near ``minDistinct`` get an exact
+        level count, in a second pass."""
+        from tabprep.operators.profile import comparable_text, small_level_counts
 
         cols = self.getColumns() or numeric_columns(dataset, exclude=self.getExclude())
+        if not cols:
+            return OutlierCapperModel.from_stats({})
         least = self.getOrDefault(self.minDistinct)
-        if cols and least > 0:
-            counts = bounded_distinct_counts(dataset, cols, least)
-            cols = [c for c in cols if counts[c] is None or counts[c] >= least]
         err = self.getOrDefault(self.relativeError) or None
-        fences = fit_fences(dataset, cols, relative_error=err) if cols else {}
-        return OutlierCapperModel.from_stats({c: list(f) for c, f in fences.items()})
+        aggs = []
+        for i, c in enumerate(cols):
+            v = present_value(dataset, c).cast("double")
+            aggs.append(_quantiles(v, (0.25, 0.75), err).alias(f"__q{i}"))
+            if least > 0:
+                aggs.append(F.approx_count_distinct(comparable_text(dataset, c), 0.05).alias(f"__d{i}"))
+        row = dataset.agg(*aggs).first()
+        if least > 0:
+            estimates = {c: row[f"__d{i}"] for i, c in enumerate(cols)}
+            levels = small_level_counts(dataset, cols, least, estimates=estimates)
+            keep = {
+                c
+                for c in cols
+                if levels[c] is None or sum(1 for v in levels[c] if v is not None) >= least
+            }
+        else:
+            keep = set(cols)
+        fences = {}
+        for i, c in enumerate(cols):
+            q = row[f"__q{i}"]
+            if c in keep:
+                fences[c] = list(fences_from_quartiles(q[0] if q else None, q[1] if q else None))
+        return OutlierCapperModel.from_stats(fences)
 
 
 class OutlierCapperModel(FittedModel):

@@ -173,7 +173,9 @@ def distinct_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return pairs.groupBy("column").agg(F.count(F.lit(1)).cast("long").alias("n_distinct"))
 
 
-def small_level_counts(df: DataFrame, columns: Sequence[str], limit: int) -> dict[str, dict | None]:
+def small_level_counts(
+    df: DataFrame, columns: Sequence[str], limit: int, estimates: dict[str, int] | None = None
+) -> dict[str, dict | None]:
     """{column: {value text or None: rows}} for columns with at most about ``limit`` values.
 
     The counts include the null (and NaN) rows under the key None. Columns
@@ -182,19 +184,21 @@ def small_level_counts(df: DataFrame, columns: Sequence[str], limit: int) -> dic
     the ones that may be small come from a second grouped pass and are
     collected in bounded form. The distinct values of continuous columns are
     never shuffled or collected, and decisions against thresholds up to
-    ``limit`` are exact.
+    ``limit`` are exact. Callers that already hold sketch estimates (from an
+    aggregate they run anyway) pass them as ``estimates`` to skip the screen.
     """
     columns = [c for c in columns if _is_countable(dtype_of(df, c))]
     if not columns:
         return {}
     texts = df.select(*[comparable_text(df, c).alias(c) for c in columns])
-    long_form = texts.unpivot([], list(columns), "column", "value")
-    estimates = {c: 0 for c in columns}
-    for r in long_form.groupBy("column").agg(F.approx_count_distinct("value", 0.05).alias("n")).collect():
-        estimates[r["column"]] = r["n"]
+    if estimates is None:
+        long_form = texts.unpivot([], list(columns), "column", "value")
+        estimates = {c: 0 for c in columns}
+        for r in long_form.groupBy("column").agg(F.approx_count_distinct("value", 0.05).alias("n")).collect():
+            estimates[r["column"]] = r["n"]
     # The sketch's error is far below this margin for small counts.
     cap = 2 * limit + 16
-    small = [c for c in columns if estimates[c] <= cap]
+    small = [c for c in columns if estimates.get(c, 0) <= cap]
     out: dict[str, dict | None] = {c: None for c in columns}
     if not small:
         return out
