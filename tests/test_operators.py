@@ -195,6 +195,20 @@ def test_split_is_stable_and_partition_free(spark):
     assert 0.25 < share < 0.35
 
 
+def test_capper_skips_categorical_numbers_and_round_trips(spark, tmp_path):
+    rows = [(i % 4 + (40 if i == 0 else 0), float(i % 50) + (1000.0 if i == 1 else 0.0)) for i in range(200)]
+    df = spark.createDataFrame(rows, "small long, wide double")
+    model = outliers.OutlierCapper(minDistinct=10).fit(df)
+    assert set(model.fences()) == {"wide"}
+    assert model.fences()["wide"] == outliers.fit_fences(df, ["wide"])["wide"]
+    path = str(tmp_path / "capper")
+    model.write().overwrite().save(path)
+    loaded = outliers.OutlierCapperModel.load(path)
+    assert loaded.transform(df).collect() == model.transform(df).collect()
+    assert max(values(model.transform(df), "wide")) == model.fences()["wide"][1]
+    assert max(values(model.transform(df), "small")) == 43
+
+
 def test_small_level_counts(spark):
     rows = [(i % 3, float(i), None if i % 4 == 0 else f"s{i % 2}", float("nan") if i % 5 == 0 else 1.5) for i in range(200)]
     df = spark.createDataFrame(rows, "a long, b double, c string, d double")
