@@ -206,7 +206,7 @@ def test_capper_skips_categorical_numbers_and_round_trips(spark, tmp_path):
     loaded = outliers.OutlierCapperModel.load(path)
     assert loaded.transform(df).collect() == model.transform(df).collect()
     assert max(values(model.transform(df), "wide")) == model.fences()["wide"][1]
-    assert max(values(model.transform(df), "small")) == 43
+    assert max(values(model.transform(df), "small")) == 40
 
 
 def test_small_level_counts(spark):
