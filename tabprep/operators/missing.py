@@ -80,22 +80,30 @@ def columns_with_gaps(df: DataFrame, columns: Sequence[str] | None = None) -> li
 
 
 def group_medians(
-    df: DataFrame, value: str, group: Column | str, relative_error: float | None = None
+    df: DataFrame,
+    value: str,
+    group: Column | str,
+    relative_error: float | None = None,
+    method: str = "percentile",
 ) -> DataFrame:
-    """(__g, median) per non-null group over non-null, non-NaN values.
+    """(__g, median, __rows) per non-null group over non-null, non-NaN values.
 
     Exact medians interpolate between the two middle values. A group whose
-    values are all missing gets a null median.
+    values are all missing gets a null median. ``method="sort"`` computes
+    the same exact medians by sorting each group's distinct values (bounded
+    memory for groups with very many distinct values).
     """
     g = col(group) if isinstance(group, str) else group
     v = present_value(df, value).cast("double")
+    base = df.select(g.alias("__g"), v.alias("__v")).where(F.col("__g").isNotNull())
+    if method == "sort" and not relative_error:
+        from tabprep.operators.quantiles import sorted_quantiles
+
+        rows = base.groupBy("__g").agg(F.count(F.lit(1)).alias("__rows"))
+        medians = sorted_quantiles(base, "__v", [0.5], ["__g"]).select("__g", F.col("quantile").alias("median"))
+        return rows.join(medians, "__g", "left").select("__g", "median", "__rows")
     med = F.percentile_approx("__v", 0.5, int(1 / relative_error)) if relative_error else F.median("__v")
-    return (
-        df.select(g.alias("__g"), v.alias("__v"))
-        .where(F.col("__g").isNotNull())
-        .groupBy("__g")
-        .agg(med.cast("double").alias("median"), F.count(F.lit(1)).alias("__rows"))
-    )
+    return base.groupBy("__g").agg(med.cast("double").alias("median"), F.count(F.lit(1)).alias("__rows"))
 
 
 def impute_group_median(
@@ -103,6 +111,7 @@ def impute_group_median(
     value: str,
     group: Column | str,
     relative_error: float | None = None,
+    method: str = "percentile",
 ) -> DataFrame:
     """Fill missing ``value`` with its group's median, joined back on the group key.
 
@@ -114,7 +123,7 @@ def impute_group_median(
     from tabprep.operators.joins import salted_join
 
     g = col(group) if isinstance(group, str) else group
-    medians = group_medians(df, value, g, relative_error)
+    medians = group_medians(df, value, g, relative_error, method)
     keyed = df.withColumn("__g", g)
     joined = salted_join(keyed, medians, "__g", "__rows", row_count(df))
     filled = F.coalesce(present_value(df, value).cast("double"), F.col("median"))

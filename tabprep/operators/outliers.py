@@ -38,24 +38,32 @@ def outlier_fences(
     q3: float = 0.75,
     relative_error: float | None = None,
     factor: float = IQR_FACTOR,
+    method: str = "percentile",
 ) -> DataFrame:
-    """(column, n, q1, q3, low, up) for each column, from one aggregate.
+    """(column, n, q1, q3, low, up) for each column.
 
     n counts the non-null, non-NaN values; low = q1 - factor * (q3 - q1) and
     up = q3 + factor * (q3 - q1). All null when a column has no value.
+    ``method="percentile"`` takes exact quantiles from one aggregate (memory
+    grows with distinct values); ``"sort"`` gives the same values by sorting
+    (``operators.quantiles``), bounded in memory; ``relative_error`` switches
+    to sketched quantiles.
     """
     columns = list(columns) if columns is not None else numeric_columns(df)
-    parts = []
-    for i, name in enumerate(columns):
-        v = present_value(df, name).cast("double")
-        parts.append(
-            F.struct(
-                F.lit(name).alias("column"),
-                F.count(v).alias("n"),
-                _quantiles(v, (q1, q3), relative_error).alias("q"),
-            ).alias(f"__f{i}")
-        )
-    stats = df.agg(*parts).select(F.inline(F.array(*[F.col(f"__f{i}") for i in range(len(columns))])))
+    if method == "sort" and not relative_error:
+        stats = _sorted_fence_quantiles(df, columns, q1, q3)
+    else:
+        parts = []
+        for i, name in enumerate(columns):
+            v = present_value(df, name).cast("double")
+            parts.append(
+                F.struct(
+                    F.lit(name).alias("column"),
+                    F.count(v).alias("n"),
+                    _quantiles(v, (q1, q3), relative_error).alias("q"),
+                ).alias(f"__f{i}")
+            )
+        stats = df.agg(*parts).select(F.inline(F.array(*[F.col(f"__f{i}") for i in range(len(columns))])))
     lo_q = F.col("q")[0].cast("double")
     hi_q = F.col("q")[1].cast("double")
     iqr = hi_q - lo_q
@@ -69,15 +77,34 @@ def outlier_fences(
     )
 
 
+def _sorted_fence_quantiles(df: DataFrame, columns: Sequence[str], q1: float, q3: float) -> DataFrame:
+    """(column, n, q) as in the aggregate path, from sort-based quantiles."""
+    from tabprep.operators.quantiles import column_quantiles
+
+    qs = column_quantiles(df, columns, [q1, q3]).groupBy("column").agg(
+        F.max("n").alias("n"),
+        F.max(F.when(F.col("prob") == q1, F.col("quantile"))).alias("__q1"),
+        F.max(F.when(F.col("prob") == q3, F.col("quantile"))).alias("__q3"),
+    )
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column string")
+    return names.join(qs, "column", "left").select(
+        "column",
+        F.coalesce(F.col("n"), F.lit(0)).alias("n"),
+        F.when(F.col("n").isNotNull(), F.array("__q1", "__q3")).alias("q"),
+    )
+
+
 def fit_fences(
     df: DataFrame,
     columns: Sequence[str] | None = None,
     q1: float = 0.25,
     q3: float = 0.75,
     relative_error: float | None = None,
+    method: str = "percentile",
 ) -> dict[str, tuple[float | None, float | None]]:
     """{column: (low, up)}: two numbers per column, collected to the driver."""
-    rows = outlier_fences(df, columns, q1, q3, relative_error).select("column", "low", "up").collect()
+    fences = outlier_fences(df, columns, q1, q3, relative_error, method=method)
+    rows = fences.select("column", "low", "up").collect()
     return {r["column"]: (r["low"], r["up"]) for r in rows}
 
 

@@ -209,6 +209,22 @@ def test_capper_skips_categorical_numbers_and_round_trips(spark, tmp_path):
     assert max(values(model.transform(df), "small")) == 40
 
 
+def test_sorted_quantiles_equal_percentile(spark):
+    import os
+
+    from conftest import data_root
+
+    df = spark.read.parquet(os.path.join(data_root(), "odd", "loan_applications.parquet"))
+    cols = ["income_total", "car_age", "children_count", "ext_score_1"]
+    assert outliers.fit_fences(df, cols, method="sort") == outliers.fit_fences(df, cols)
+    empty = spark.createDataFrame([(None,), (None,)], "x double")
+    assert outliers.fit_fences(empty, ["x"], method="sort") == {"x": (None, None)}
+    p = spark.read.parquet(os.path.join(data_root(), "odd", "passenger_manifest.parquet"))
+    a = {r["__g"]: r["median"] for r in missing.group_medians(p, "fare", "pclass", method="sort").collect()}
+    b = {r["__g"]: r["median"] for r in missing.group_medians(p, "fare", "pclass").collect()}
+    assert a == b
+
+
 def test_small_level_counts(spark):
     rows = [(i % 3, float(i), None if i % 4 == 0 else f"s{i % 2}", float("nan") if i % 5 == 0 else 1.5) for i in range(200)]
     df = spark.createDataFrame(rows, "a long, b double, c string, d double")
