@@ -136,18 +136,34 @@ class GroupMedianImputer(ColumnsEstimator):
     valueCol = Param(Params._dummy(), "valueCol", "column to fill", TypeConverters.toString)
     groupCol = Param(Params._dummy(), "groupCol", "grouping column", TypeConverters.toString)
     relativeError = Param(Params._dummy(), "relativeError", "0 for exact medians", TypeConverters.toFloat)
+    quantileMethod = Param(
+        Params._dummy(), "quantileMethod", "exact medians by 'percentile' or 'sort'", TypeConverters.toString
+    )
 
     @keyword_only
-    def __init__(self, *, valueCol: str | None = None, groupCol: str | None = None, relativeError: float = 0.0):
+    def __init__(
+        self,
+        *,
+        valueCol: str | None = None,
+        groupCol: str | None = None,
+        relativeError: float = 0.0,
+        quantileMethod: str = "percentile",
+    ):
         super().__init__()
         self._init_defaults()
-        self._setDefault(relativeError=0.0)
+        self._setDefault(relativeError=0.0, quantileMethod="percentile")
         self._set(**{k: v for k, v in self._input_kwargs.items() if v is not None})
 
     def _fit(self, dataset: DataFrame) -> "GroupMedianImputerModel":
         value = self.getOrDefault(self.valueCol)
         group = self.getOrDefault(self.groupCol)
-        medians = group_medians(dataset, value, group, self.getOrDefault(self.relativeError) or None)
+        medians = group_medians(
+            dataset,
+            value,
+            group,
+            self.getOrDefault(self.relativeError) or None,
+            self.getOrDefault(self.quantileMethod),
+        )
         rows = medians.limit(MAX_INLINE_GROUPS + 1).collect()
         if len(rows) > MAX_INLINE_GROUPS:
             # Too many groups to carry inline: keep them as a checkpointed table.

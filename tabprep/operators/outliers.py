@@ -282,6 +282,9 @@ class OutlierCapper(ColumnsEstimator):
     minDistinct = Param(
         Params._dummy(), "minDistinct", "cap only columns with at least this many distinct values", TypeConverters.toInt
     )
+    quantileMethod = Param(
+        Params._dummy(), "quantileMethod", "exact quartiles by 'percentile' or 'sort'", TypeConverters.toString
+    )
 
     @keyword_only
     def __init__(
@@ -291,10 +294,11 @@ class OutlierCapper(ColumnsEstimator):
         exclude: list[str] | None = None,
         relativeError: float = 0.0,
         minDistinct: int = 0,
+        quantileMethod: str = "percentile",
     ):
         super().__init__()
         self._init_defaults()
-        self._setDefault(relativeError=0.0, minDistinct=0)
+        self._setDefault(relativeError=0.0, minDistinct=0, quantileMethod="percentile")
         self._set(**{k: v for k, v in self._input_kwargs.items() if v is not None})
 
     def _fit(self, dataset: DataFrame) -> "OutlierCapperModel":
@@ -308,6 +312,12 @@ class OutlierCapper(ColumnsEstimator):
             return OutlierCapperModel.from_stats({})
         least = self.getOrDefault(self.minDistinct)
         err = self.getOrDefault(self.relativeError) or None
+        if self.getOrDefault(self.quantileMethod) == "sort" and not err:
+            if least > 0:
+                levels = small_level_counts(dataset, cols, least)
+                cols = [c for c in cols if levels[c] is None or sum(1 for v in levels[c] if v is not None) >= least]
+            fences = fit_fences(dataset, cols, method="sort") if cols else {}
+            return OutlierCapperModel.from_stats({c: list(f) for c, f in fences.items()})
         aggs = []
         for i, c in enumerate(cols):
             v = present_value(dataset, c).cast("double")

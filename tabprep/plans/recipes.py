@@ -183,6 +183,8 @@ class RecipeSpec:
     mode_max_levels: int = 10
     truncate: bool = True
     relative_error: float = 0.0
+    # "percentile" (one aggregate) or "sort" (bounded memory) for exact quantiles.
+    quantile_method: str = "percentile"
 
 
 PASSENGER_RECIPE = RecipeSpec(
@@ -218,11 +220,23 @@ def fitted_stages(spec: RecipeSpec) -> list:
     """The stages that learn statistics, in order."""
     fixed = [spec.key, spec.target]
     stages: list = [
-        outliers.OutlierCapper(exclude=fixed, minDistinct=spec.cap_min_distinct, relativeError=spec.relative_error)
+        outliers.OutlierCapper(
+            exclude=fixed,
+            minDistinct=spec.cap_min_distinct,
+            relativeError=spec.relative_error,
+            quantileMethod=spec.quantile_method,
+        )
     ]
     if spec.group_fill:
         value, group = spec.group_fill
-        stages.append(missing.GroupMedianImputer(valueCol=value, groupCol=group, relativeError=spec.relative_error))
+        stages.append(
+            missing.GroupMedianImputer(
+                valueCol=value,
+                groupCol=group,
+                relativeError=spec.relative_error,
+                quantileMethod=spec.quantile_method,
+            )
+        )
     stages += [_NAMED_STAGES[name]() for name in spec.refresh]
     stages.append(missing.ModeImputer(exclude=fixed, maxLevels=spec.mode_max_levels))
     stages.append(BinaryTextEncoder(exclude=fixed))

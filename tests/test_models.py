@@ -80,6 +80,15 @@ def test_recipe_saves_loads_and_applies_to_unseen_rows(spark, folder):
     assert a == b
 
 
+def test_sort_quantiles_give_the_same_recipe(spark, folder):
+    from dataclasses import replace
+
+    df = passengers(spark, folder)
+    plain = recipes.fit_recipe(df, recipes.PASSENGER_RECIPE)
+    sorted_model = recipes.fit_recipe(df, replace(recipes.PASSENGER_RECIPE, quantile_method="sort"))
+    assert recipes.stage_summary(plain) == recipes.stage_summary(sorted_model)
+
+
 def test_survival_model_and_scoring_laws(spark, folder):
     report = model_jobs.passenger_survival_model(spark, folder).first()
     rows = passengers(spark, folder).where(F.col("survived").isNotNull()).dropDuplicates(["passenger_id"])
