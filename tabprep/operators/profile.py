@@ -419,20 +419,25 @@ def numeric_summary(
     columns: Sequence[str],
     percentiles: Sequence[float] = SUMMARY_PERCENTILES,
     relative_error: float | None = None,
+    method: str = "percentile",
 ) -> DataFrame:
     """count, mean, sample stddev, min, max and interpolated percentiles per column.
 
     NaN counts as null. With ``relative_error`` the percentiles come from
     ``percentile_approx`` (bounded memory; each is an observed value whose
     rank is within that fraction of the exact one); otherwise they are exact
-    and interpolated like pandas' default.
+    and interpolated like pandas' default, from one aggregate or, with
+    ``method="sort"``, from a spilling sort per column.
     """
     pct = F.array(*[F.lit(float(p)) for p in percentiles])
+    sort = method == "sort" and not relative_error
     aggs = []
     for i, name in enumerate(columns):
         v = present_value(df, name).cast("double")
         if relative_error:
             q = F.percentile_approx(v, pct, int(math.ceil(1.0 / relative_error)))
+        elif sort:
+            q = F.lit(None).cast("array<double>")
         else:
             q = F.percentile(v, pct)
         aggs.append(
@@ -449,6 +454,15 @@ def numeric_summary(
         )
     names = [f"p{int(round(p * 100)):02d}" for p in percentiles]
     stats = df.agg(*aggs).select(F.inline(F.array(*[F.col(f"__s{i}") for i in range(len(columns))])))
+    if sort:
+        from tabprep.operators.quantiles import column_quantiles
+
+        qs = column_quantiles(df, columns, percentiles).groupBy("column").agg(
+            F.array(
+                *[F.max(F.when(F.col("prob") == float(p), F.col("quantile"))) for p in percentiles]
+            ).alias("__q")
+        )
+        stats = stats.drop("q").join(qs, "column", "left").withColumnRenamed("__q", "q")
     return stats.select(
         "column",
         "count",

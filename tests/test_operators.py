@@ -219,6 +219,9 @@ def test_sorted_quantiles_equal_percentile(spark):
     assert outliers.fit_fences(df, cols, method="sort") == outliers.fit_fences(df, cols)
     empty = spark.createDataFrame([(None,), (None,)], "x double")
     assert outliers.fit_fences(empty, ["x"], method="sort") == {"x": (None, None)}
+    a = profile.numeric_summary(df, cols, method="sort").orderBy("column").collect()
+    b = profile.numeric_summary(df, cols).orderBy("column").collect()
+    assert a == b
     p = spark.read.parquet(os.path.join(data_root(), "odd", "passenger_manifest.parquet"))
     a = {r["__g"]: r["median"] for r in missing.group_medians(p, "fare", "pclass", method="sort").collect()}
     b = {r["__g"]: r["median"] for r in missing.group_medians(p, "fare", "pclass").collect()}
