@@ -143,18 +143,17 @@ def start_scoring(
     output: str,
     checkpoint: str,
     key: str = "application_id",
-    event_time: str = "received_at",
-    late_limit: str = "45 days",
     available_now: bool = True,
     wait: bool = True,
 ) -> StreamingQuery:
     """Score each key once, at its first arrival, and append the scores.
 
     The model is fitted beforehand and applied as a fixed transformation.
-    Copies share their arrival time, so the duplicate check is keyed on
-    (key, arrival time) and its state expires with the watermark.
+    The duplicate check keeps every key seen in state, with no watermark:
+    a watermark would drop a first arrival that comes after later-stamped
+    rows, and no application may go unscored. State is sharded by key.
     """
-    once = with_event_time(rows, event_time, late_limit).dropDuplicates([key, "__event_time"])
+    once = rows.dropDuplicates([key])
     scored = model.transform(once)
     p1 = vector_to_array(F.col("probability"))[1]
     out = scored.select(key, p1.alias("probability")).select(

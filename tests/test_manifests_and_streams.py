@@ -126,6 +126,36 @@ def test_dedup_stream_restart_keeps_each_passenger_once(spark):
     assert out.count() == out.select("passenger_id").distinct().count()
 
 
+def test_scoring_stream_restart_scores_each_application_once(spark):
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import RandomForestClassifier
+    from pyspark.ml.feature import VectorAssembler
+
+    folder = os.path.join(data_root(), "sf0.001")
+    table = spark.read.parquet(f"{folder}/loan_applications.parquet")
+    labeled = table.where(F.col("target").isNotNull())
+    model = Pipeline(
+        stages=[
+            VectorAssembler(inputCols=["credit_amount", "days_birth"], outputCol="features"),
+            RandomForestClassifier(labelCol="target", numTrees=5, maxDepth=3, seed=1),
+        ]
+    ).fit(labeled)
+    source = tempfile.mkdtemp(prefix="tabprep-apps-")
+    run = tempfile.mkdtemp(prefix="tabprep-score-")
+    first, second = table.randomSplit([0.5, 0.5], seed=5)
+    first.write.parquet(f"{source}/part=0")
+    rows = spark.readStream.schema(table.schema).parquet(f"{source}/*")
+    ingest.start_scoring(rows, model, f"{run}/scores", f"{run}/ck")
+    second.write.parquet(f"{source}/part=1")
+    table.write.parquet(f"{source}/part=2")  # every application arrives again
+    rows = spark.readStream.schema(table.schema).parquet(f"{source}/*")
+    ingest.start_scoring(rows, model, f"{run}/scores", f"{run}/ck")
+    scores = spark.read.parquet(f"{run}/scores")
+    assert scores.count() == table.select("application_id").distinct().count()
+    assert scores.count() == scores.select("application_id").distinct().count()
+    assert scores.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
+
+
 def test_daily_intake_matches_batch_counts(spark):
     folder = os.path.join(data_root(), "sf0.01")
     got = stream_jobs.application_daily_intake_stream(spark, folder)
@@ -141,6 +171,32 @@ def test_daily_intake_matches_batch_counts(spark):
     assert_rows_match([tuple(r) for r in got.collect()], expected)
 
 
+def test_daily_intake_restart_in_arrival_order(spark):
+    folder = os.path.join(data_root(), "sf0.01")
+    table = spark.read.parquet(f"{folder}/loan_applications.parquet")
+    micros = F.unix_micros(F.col("received_at").cast("timestamp"))
+    cut = table.select(F.percentile(micros, 0.5)).first()[0]
+    early = table.where(micros <= cut)
+    late = table.where(micros > cut)
+    source = tempfile.mkdtemp(prefix="tabprep-intake-src-")
+    run = tempfile.mkdtemp(prefix="tabprep-intake-")
+    early.write.parquet(f"{source}/part=0")
+    ingest.start_daily_intake(spark.readStream.schema(table.schema).parquet(f"{source}/*"), f"{run}/days", f"{run}/ck")
+    late.write.parquet(f"{source}/part=1")
+    ingest.start_daily_intake(spark.readStream.schema(table.schema).parquet(f"{source}/*"), f"{run}/days", f"{run}/ck")
+    got = ingest.read_daily_intake(spark, f"{run}/days")
+    con = duckdb.connect()
+    expected = con.execute(
+        f"""
+        WITH a AS (SELECT DISTINCT * FROM '{folder}/loan_applications.parquet')
+        SELECT CAST(applied_at AS DATE) AS day, count(*) AS n_applications,
+               count(*) FILTER (WHERE ext_score_1 IS NULL OR isnan(ext_score_1)) AS n_missing_ext_score_1,
+               avg(credit_amount) AS mean_credit_amount, count(target) AS n_labeled
+        FROM a GROUP BY 1"""
+    ).fetchall()
+    assert_rows_match([tuple(r) for r in got.collect()], expected)
+
+
 def test_stream_ingest_equals_batch_ingest(spark):
     folder = os.path.join(data_root(), "sf0.1")
     batch = manifest_jobs.manifest_csv_ingest(spark, folder)
