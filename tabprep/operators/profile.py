@@ -505,7 +505,9 @@ def histogram(df: DataFrame, column: str, bins: int = 20) -> DataFrame:
     )
 
 
-def density_curve(df: DataFrame, column: str, points: int = 200, bins: int = 20) -> DataFrame:
+def density_curve(
+    df: DataFrame, column: str, points: int = 200, bins: int = 20, prebin: int | None = None
+) -> DataFrame:
     """Gaussian kernel density at ``points`` evenly spaced points from min to max.
 
     Scott's bandwidth h = s * n^(-1/5) with s the sample standard deviation.
@@ -514,6 +516,12 @@ def density_curve(df: DataFrame, column: str, points: int = 200, bins: int = 20)
     is 0. Values are first collapsed to (value, count), so the cost is the
     number of distinct values times ``points``, not rows times points; each
     grid point's sum is a partial aggregate spread over all tasks.
+
+    For a column with very many distinct values, ``prebin`` moves each value
+    to the centre of one of that many equal bins before the kernel sums,
+    capping the cost at ``prebin * points`` terms; the curve then differs
+    from the exact one by at most the bin width's effect on each kernel.
+    The default is exact.
     """
     v = present_value(df, column).cast("double")
     values = df.select(v.alias("v")).where(F.col("v").isNotNull())
@@ -527,7 +535,13 @@ def density_curve(df: DataFrame, column: str, points: int = 200, bins: int = 20)
     h = stats.select(F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))).scalar()
     lo = stats.select("lo").scalar()
     hi = stats.select("hi").scalar()
-    distinct_values = values.groupBy("v").agg(F.count(F.lit(1)).cast("double").alias("w"))
+    if prebin:
+        width = (hi - lo) / F.lit(float(prebin))
+        slot = F.least(F.floor((F.col("v") - lo) / width), F.lit(prebin - 1))
+        kernel_input = values.select((lo + (slot + 0.5) * width).alias("v"))
+    else:
+        kernel_input = values
+    distinct_values = kernel_input.groupBy("v").agg(F.count(F.lit(1)).cast("double").alias("w"))
     step = (hi - lo) / F.lit(float(points - 1))
     # Each distinct value contributes a kernel term to every grid point; the
     # grid is a fixed-size generator per row, not a join.

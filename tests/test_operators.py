@@ -68,6 +68,14 @@ def test_histogram_constant_column_widens(spark):
     assert sum(r["n"] for r in rows) == 2
 
 
+def test_density_prebin_stays_close(spark):
+    df = spark.createDataFrame([(float(i % 97) + i / 1000.0,) for i in range(2000)], "x double")
+    exact = {r["point"]: r["density"] for r in profile.density_curve(df, "x").collect()}
+    binned = {r["point"]: r["density"] for r in profile.density_curve(df, "x", prebin=2000).collect()}
+    assert len(exact) == 200 and exact.keys() == binned.keys()
+    assert max(abs(exact[k] - binned[k]) for k in exact) < 1e-3 * max(exact.values())
+
+
 def test_ztest_known_value(spark):
     rows = [("g1", 1 if i < 30 else 0) for i in range(50)] + [("g2", 1 if i < 20 else 0) for i in range(50)]
     df = spark.createDataFrame(rows, "g string, t long")
