@@ -168,7 +168,9 @@ class GroupMedianImputer(ColumnsEstimator):
         if len(rows) > MAX_INLINE_GROUPS:
             # Too many groups to carry inline: keep them as a checkpointed table.
             model = GroupMedianImputerModel.from_stats({"value": value, "group": group, "medians": None})
-            model._table = medians.checkpoint()
+            from tabprep.session import reliable_checkpoint
+
+            model._table = reliable_checkpoint(medians)
             return model
         return GroupMedianImputerModel.from_stats(
             {"value": value, "group": group, "medians": [[r["__g"], r["median"]] for r in rows]}

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tabprep.plans import modeling, recipes
 from tabprep.plans.recipes import APPLICATION_RECIPE, PASSENGER_RECIPE, RecipeSpec
-from tabprep.session import output_folder
+from tabprep.session import output_folder, reliable_checkpoint
 from tabprep.sources.sinks import write_table
 from tabprep.sources.tables import (
     APPLICATION_KEY,
@@ -183,7 +183,7 @@ def fit_recipe_forest(train: DataFrame, spec: RecipeSpec) -> PipelineModel:
 def _split_rows(df: DataFrame, spec: RecipeSpec) -> DataFrame:
     # Every fit step reads these rows; cut the de-duplication shuffle from
     # their lineage once (a reliable checkpoint survives losing executors).
-    return modeling.with_split(_labeled_once(df, spec), spec.key).checkpoint()
+    return reliable_checkpoint(modeling.with_split(_labeled_once(df, spec), spec.key))
 
 
 def _trained_model(spark: SparkSession, folder: str, rows: DataFrame, spec: RecipeSpec, name: str) -> PipelineModel:
@@ -243,7 +243,7 @@ def passenger_survival_scoring(spark: SparkSession, folder: str) -> DataFrame:
     model = modeling.fit_or_load(
         spark,
         modeling.model_path(spark, "passenger-scoring", folder),
-        lambda: fit_recipe_forest(_labeled_once(df, spec).checkpoint(), spec),
+        lambda: fit_recipe_forest(reliable_checkpoint(_labeled_once(df, spec)), spec),
     )
     unlabeled = df.where(F.col(spec.target).isNull()).dropDuplicates([spec.key])
     scored = modeling.with_probability(model.transform(unlabeled)).select(

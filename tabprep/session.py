@@ -86,6 +86,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return os.path.dirname(sc.getCheckpointDir().rstrip("/"))
 
 
+def reliable_checkpoint(df):
+    """``df.checkpoint()`` into the session's checkpoint folder, registering it first.
+
+    The rows are written to shared storage and the lineage is cut, so later
+    reads neither repeat the work before it nor depend on executors staying up.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def work_folder(spark: SparkSession, *parts: str) -> str:
     """A path under the shared work root: ``<checkpoint dir>/tabprep/<parts...>``."""
     root = ensure_checkpoint_dir(spark)
