@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from tabprep.operators import outliers, profile
 from tabprep.plans import application_jobs, passenger_jobs
 
 from conftest import data_root
@@ -37,6 +38,35 @@ def test_outlier_filter_reaches_the_scan(spark):
     assert "PushedFilters: [Or(LessThan(age" in plan
 
 
+def _jobs_run(spark, action) -> int:
+    sc = spark.sparkContext
+    group = f"count-{id(action)}"
+    sc.setJobGroup(group, "job count check")
+    try:
+        action()
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    return len(sc.statusTracker().getJobIdsForGroup(group))
+
+
+@pytest.mark.parametrize(
+    "report",
+    [
+        lambda df: profile.column_profile(df).collect(),
+        lambda df: profile.missing_summary(df).collect(),
+        lambda df: outliers.outlier_fences(df).collect(),
+        lambda df: profile.numeric_summary(df, df.columns).collect(),
+    ],
+    ids=["column_profile", "missing_summary", "outlier_fences", "numeric_summary"],
+)
+def test_job_count_does_not_grow_with_columns(spark, report):
+    rows = [tuple(float((i * (c + 3)) % 17) for c in range(40)) for i in range(200)]
+    wide = spark.createDataFrame(rows, ", ".join(f"c{c} double" for c in range(40)))
+    narrow = wide.select(*[f"c{c}" for c in range(4)])
+    many = _jobs_run(spark, lambda: report(wide))
+    assert many > 0 and many == _jobs_run(spark, lambda: report(narrow))
+
+
 def test_two_column_job_reads_two_columns(spark):
     folder = os.path.join(data_root(), "sf0.001")
     plan = _plan(application_jobs.cap_outliers(spark, folder))
