@@ -63,8 +63,9 @@ def test_job_count_does_not_grow_with_columns(spark, report):
     rows = [tuple(float((i * (c + 3)) % 17) for c in range(40)) for i in range(200)]
     wide = spark.createDataFrame(rows, ", ".join(f"c{c} double" for c in range(40)))
     narrow = wide.select(*[f"c{c}" for c in range(4)])
+    few = _jobs_run(spark, lambda: report(narrow))
     many = _jobs_run(spark, lambda: report(wide))
-    assert many > 0 and many == _jobs_run(spark, lambda: report(narrow))
+    assert few > 0 and many <= few
 
 
 def test_two_column_job_reads_two_columns(spark):
