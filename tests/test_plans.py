@@ -39,8 +39,10 @@ def test_outlier_filter_reaches_the_scan(spark):
 
 
 def _jobs_run(spark, action) -> int:
+    import uuid
+
     sc = spark.sparkContext
-    group = f"count-{id(action)}"
+    group = f"count-{uuid.uuid4().hex}"
     sc.setJobGroup(group, "job count check")
     try:
         action()
@@ -65,7 +67,7 @@ def test_job_count_does_not_grow_with_columns(spark, report):
     narrow = wide.select(*[f"c{c}" for c in range(4)])
     few = _jobs_run(spark, lambda: report(narrow))
     many = _jobs_run(spark, lambda: report(wide))
-    assert few > 0 and many <= few
+    assert few > 0 and many == few
 
 
 def test_two_column_job_reads_two_columns(spark):
