@@ -25,7 +25,7 @@ STRICT = re.compile(r'^(?:"(?:[^"]|"")*"|[^,"]*)(?:,(?:"(?:[^"]|"")*"|[^,"]*))*$
 
 
 def _python_parse(folder: str):
-    """Reference reading of the latest deliveries with Python's csv module."""
+    """A plain-Python reading of the latest deliveries with the csv module, to compare against."""
     con = duckdb.connect()
     rows = con.execute(
         f"SELECT file_name, line_no, line, delivered_at FROM '{folder}/manifest_lines.parquet'"
