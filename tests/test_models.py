@@ -80,6 +80,29 @@ def test_recipe_saves_loads_and_applies_to_unseen_rows(spark, folder):
     assert a == b
 
 
+def test_application_model_and_stream_scoring_laws(spark, folder):
+    from tabprep.functions.stats import hash_split_is_test
+    from tabprep.plans import stream_jobs
+    from tabprep.sources.tables import applications
+
+    report = model_jobs.application_default_model(spark, folder).first()
+    once = applications(spark, folder).where(F.col("target").isNotNull()).dropDuplicates(["application_id"])
+    test = once.where(hash_split_is_test(F.col("application_id")))
+    assert report["n_test"] == test.count() and report["n_train"] == once.count() - report["n_test"]
+    assert report["accuracy"] >= _majority_share(test, "target") - 0.005
+    assert report["area_under_roc"] >= 0.6
+    scores = stream_jobs.application_stream_scoring(spark, folder)
+    assert scores.count() == applications(spark, folder).select("application_id").distinct().count()
+    means = {
+        r["target"]: r["m"]
+        for r in scores.join(once.select("application_id", "target"), "application_id")
+        .groupBy("target")
+        .agg(F.avg("probability").alias("m"))
+        .collect()
+    }
+    assert means[1] > means[0]
+
+
 def test_sort_quantiles_give_the_same_recipe(spark, folder):
     from dataclasses import replace
 
