@@ -11,8 +11,9 @@ an ingest store that loads every delivery exactly once:
 
 A batch counts once its ledger part exists. A run that stops before that
 leaves folders no reader looks at, and the next run loads those deliveries
-again into a new batch, so nothing is lost and nothing is counted twice.
-The current table keeps, per file, the rows of its latest committed delivery.
+again under the same batch number, replacing them, so nothing is lost and
+nothing is counted twice. The current table keeps, per file, the rows of its
+latest committed delivery. One ingest run writes to a store at a time.
 """
 
 from __future__ import annotations
