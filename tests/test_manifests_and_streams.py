@@ -107,6 +107,19 @@ def test_rerun_loads_nothing_twice_and_redelivery_replaces(spark):
     assert deliveries.current_quarantine(spark, store).where(F.col("file_name") == one_file).count() <= 1
 
 
+def test_ingest_after_a_stopped_run_counts_rows_once(spark):
+    folder = os.path.join(data_root(), "sf0.001")
+    lines = spark.read.parquet(f"{folder}/manifest_lines.parquet")
+    store = tempfile.mkdtemp(prefix="tabprep-stopped-")
+    parsed = deliveries.classify(deliveries.delivery_lines(lines))
+    # A run that stopped after writing its rows, before its ledger part.
+    deliveries.typed_rows(parsed).write.parquet(f"{store}/typed/batch=0")
+    assert deliveries.ingest(spark, lines, store) == 0
+    table = deliveries.current_table(spark, store)
+    assert table.count() == deliveries.typed_rows(parsed).count()
+    assert table.count() == table.select("file_name", "line_no").distinct().count()
+
+
 def test_dedup_stream_restart_keeps_each_passenger_once(spark):
     folder = os.path.join(data_root(), "sf0.001")
     source = tempfile.mkdtemp(prefix="tabprep-src-")
