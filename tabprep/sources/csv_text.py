@@ -190,6 +190,7 @@ def read_csv(
     path: str,
     schema: StructType | None = None,
     missing_tokens: Sequence[str] = MISSING_TOKENS,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read header-bearing CSV files: doubled quotes, missing tokens as null.
 
@@ -197,11 +198,15 @@ def read_csv(
     result is cast to ``schema`` (matched by header name). Without a schema,
     each column gets the narrowest of long, double and string that every
     present value fits, found in one aggregate.
+
+    ``multi_line`` allows quoted fields to hold line breaks, at the price of
+    reading each file in one task; files known to have none can be split
+    across tasks with ``multi_line=False``.
     """
     text = (
         spark.read.option("header", True)
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("inferSchema", False)
         .csv(path)
     )
