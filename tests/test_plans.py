@@ -11,7 +11,16 @@ from tabprep.plans import application_jobs, passenger_jobs
 
 from conftest import data_root
 
-PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
+# Python evaluation, and joins that pair every row with every row.
+PYTHON_NODES = (
+    "BatchEvalPython",
+    "ArrowEvalPython",
+    "PythonUDF",
+    "MapInPandas",
+    "FlatMapGroupsInPandas",
+    "CartesianProduct",
+    "BroadcastNestedLoopJoin",
+)
 
 
 def _plan(df) -> str:
