@@ -219,17 +219,24 @@ def mode_fill_plan(
     included, come from ``small_level_counts``: a sketch pass and one grouped
     count over the columns that may qualify.
     """
-    from tabprep.operators.profile import small_level_counts, typed_level
+    from tabprep.operators.profile import small_level_counts
 
     if not columns:
         return {}
+    return mode_plan_from_counts(df, small_level_counts(df, columns, max_levels), max_levels)
+
+
+def mode_plan_from_counts(df: DataFrame, counts: dict[str, dict | None], max_levels: int = 10) -> dict:
+    """{column: mode} from level counts that include nulls under None (see ``small_level_counts``)."""
+    from tabprep.operators.profile import typed_level
+
     plan = {}
-    for c, counts in small_level_counts(df, columns, max_levels).items():
-        if not counts:
+    for c, levels in counts.items():
+        if not levels:
             continue
-        present = {v: n for v, n in counts.items() if v is not None}
-        levels = len(present) + (1 if None in counts else 0)
-        if present and levels <= max_levels:
+        present = {v: n for v, n in levels.items() if v is not None}
+        n_levels = len(present) + (1 if None in levels else 0)
+        if present and n_levels <= max_levels:
             dtype = dtype_of(df, c)
             top = max(present.values())
             plan[c] = min(typed_level(v, dtype) for v, n in present.items() if n == top)

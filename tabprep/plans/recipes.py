@@ -97,29 +97,43 @@ class TruncateToLong(StatelessTransformer, HasColumns):
         return dataset.select(*out)
 
 
-class BinaryTextEncoder(ColumnsEstimator):
-    """Label-encodes the non-numeric columns that hold exactly two values."""
+class ModeFillAndBinaryEncoder(ColumnsEstimator):
+    """Fills gaps in small text columns with their mode, then label-encodes the
+    non-numeric columns holding exactly two values.
+
+    Filling a gap with an existing value leaves a column's non-null values
+    unchanged, so both choices come from one set of level counts (a sketch
+    pass and one grouped count) instead of one set each.
+    """
+
+    maxLevels = Param(Params._dummy(), "maxLevels", "most levels for a mode fill, null included", TypeConverters.toInt)
 
     @keyword_only
-    def __init__(self, *, exclude: list[str] | None = None):
+    def __init__(self, *, exclude: list[str] | None = None, maxLevels: int = 10):
         super().__init__()
         self._init_defaults()
+        self._setDefault(maxLevels=10)
         self._set(**{k: v for k, v in self._input_kwargs.items() if v is not None})
 
-    def _fit(self, dataset: DataFrame) -> LabelEncoderModel:
+    def _fit(self, dataset: DataFrame) -> PipelineModel:
+        most = self.getOrDefault(self.maxLevels)
         candidates = [
             f.name
             for f in dataset.schema.fields
             if not isinstance(f.dataType, NumericType) and f.name not in self.getExclude()
         ]
-        levels = small_level_counts(dataset, candidates, 2)
-        chosen = {}
+        levels = small_level_counts(dataset, candidates, max(most, 2))
+        text = {c: levels.get(c) for c in candidates if isinstance(dataset.schema[c].dataType, StringType)}
+        fill = missing.mode_plan_from_counts(dataset, text, most)
+        binary = {}
         for c in candidates:
             if levels.get(c) is not None:
                 values = sorted_typed_levels(dataset, c, levels[c])
                 if len(values) == 2:
-                    chosen[c] = values
-        return LabelEncoderModel.from_stats(chosen)
+                    binary[c] = values
+        return PipelineModel(
+            stages=[missing.ValueFillerModel.from_stats(fill), LabelEncoderModel.from_stats(binary)]
+        )
 
 
 class RemainingTextEncoder(ColumnsEstimator):
@@ -238,8 +252,7 @@ def fitted_stages(spec: RecipeSpec) -> list:
             )
         )
     stages += [_NAMED_STAGES[name]() for name in spec.refresh]
-    stages.append(missing.ModeImputer(exclude=fixed, maxLevels=spec.mode_max_levels))
-    stages.append(BinaryTextEncoder(exclude=fixed))
+    stages.append(ModeFillAndBinaryEncoder(exclude=fixed, maxLevels=spec.mode_max_levels))
     stages.append(encoding.RareEncoder(exclude=fixed, threshold=spec.rare_threshold))
     low, high = spec.one_hot_range
     stages.append(OneHotByLevelCount(exclude=fixed, low=low, high=high))
