@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import DataType, FractionalType, IntegralType, NumericType, StringType
 
 from tabprep.operators.fitted import ColumnsEstimator, FittedModel
-from tabprep.operators.profile import col, column_profile, dtype_of, present_value, row_count
+from tabprep.operators.profile import col, dtype_of, present_value, row_count, small_level_counts
 
 RARE_LABEL = "Rare"
 RARE_THRESHOLD = 0.01
@@ -73,46 +73,56 @@ def sorted_levels(df: DataFrame, columns: Sequence[str], max_levels: int = MAX_L
 # Column selection
 
 
+def _present_levels(counts: dict | None) -> dict:
+    return {v: n for v, n in (counts or {}).items() if v is not None}
+
+
 def binary_columns(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
-    """(column) for non-numeric columns with exactly two distinct non-null values."""
+    """(column) for non-numeric columns with exactly two distinct non-null values.
+
+    Columns are screened with sketches first (``small_level_counts``), so
+    high-cardinality columns are never counted value by value.
+    """
     candidates = [
         f.name
         for f in df.schema.fields
         if not isinstance(f.dataType, NumericType) and f.name not in exclude
     ]
-    if not candidates:
-        return df.sparkSession.createDataFrame([], "column string")
-    return column_profile(df, candidates).where(F.col("n_distinct") == 2).select("column")
+    levels = small_level_counts(df, candidates, 2)
+    found = [(c,) for c in candidates if levels.get(c) is not None and len(_present_levels(levels[c])) == 2]
+    return df.sparkSession.createDataFrame(found, "column string")
 
 
 def one_hot_candidates(df: DataFrame, exclude: Sequence[str] = (), low: int = 3, high: int = 10) -> DataFrame:
     """(column, n_distinct) for columns of any type with ``low``..``high`` distinct values."""
     cols = [c for c in df.columns if c not in exclude]
-    return (
-        column_profile(df, cols)
-        .where(F.col("n_distinct").between(low, high))
-        .select("column", "n_distinct")
-    )
+    levels = small_level_counts(df, cols, high)
+    found = []
+    for c in cols:
+        if levels.get(c) is not None:
+            k = len(_present_levels(levels[c]))
+            if low <= k <= high:
+                found.append((c, k))
+    return df.sparkSession.createDataFrame(found, "column string, n_distinct long")
 
 
 def near_constant_columns(df: DataFrame, threshold: float = RARE_THRESHOLD, exclude: Sequence[str] = ()) -> DataFrame:
     """(column, minority_ratio) for two-valued columns whose rarer value covers < threshold of rows.
 
-    One aggregate finds the two-valued columns; level counts of just those
-    give the minority share.
+    The level counts that find the two-valued columns also hold the rarer
+    value's row count; N is the table's row count, nulls included.
     """
     cols = [c for c in df.columns if c not in exclude]
-    two_valued = [r["column"] for r in column_profile(df, cols).where(F.col("n_distinct") == 2).collect()]
-    if not two_valued:
-        return df.sparkSession.createDataFrame([], "column string, minority_ratio double")
-    total = row_count(df)
-    return (
-        level_counts(df, two_valued)
-        .groupBy("column")
-        .agg(F.min("n").alias("minority"))
-        .select("column", (F.col("minority") / total).alias("minority_ratio"))
-        .where(F.col("minority_ratio") < threshold)
-    )
+    levels = small_level_counts(df, cols, 2)
+    found = []
+    for c in cols:
+        present = _present_levels(levels.get(c))
+        if levels.get(c) is not None and len(present) == 2:
+            total = sum((levels[c] or {}).values())
+            ratio = min(present.values()) / total
+            if ratio < threshold:
+                found.append((c, ratio))
+    return df.sparkSession.createDataFrame(found, "column string, minority_ratio double")
 
 
 def drop_near_constant(df: DataFrame, threshold: float = RARE_THRESHOLD, keep: Sequence[str] = ()) -> DataFrame:

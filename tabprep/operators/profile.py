@@ -322,6 +322,32 @@ def column_roles(
     ).drop("position")
 
 
+def categorical_columns(
+    df: DataFrame,
+    key_cols: Sequence[str] = (),
+    cat_threshold: int = CAT_THRESHOLD,
+    cardinal_threshold: int = CARDINAL_THRESHOLD,
+) -> list[str]:
+    """Columns whose role is categorical, in schema order.
+
+    The role only compares distinct counts with small thresholds, so the
+    counts come from ``small_level_counts``: high-cardinality columns are
+    screened out by sketches without counting their values.
+    """
+    candidates = [
+        f.name
+        for f in df.schema.fields
+        if f.name not in key_cols and (is_text_type(f.dataType) or is_number_type(f.dataType))
+    ]
+    counts = bounded_distinct_counts(df, candidates, max(cat_threshold, cardinal_threshold))
+    return [
+        c
+        for c in candidates
+        if counts.get(c) is not None
+        and role_of(dtype_of(df, c), counts[c], False, cat_threshold, cardinal_threshold) == ROLE_CATEGORICAL
+    ]
+
+
 def profile_report(
     df: DataFrame,
     key_cols: Sequence[str] = (),

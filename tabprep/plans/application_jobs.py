@@ -442,8 +442,7 @@ APPLICATION_PROFILE_REPORT_SQL = (
 def application_category_target_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Count, share and default rate per level of every categorical application column."""
     df = _a(spark, folder)
-    roles = profile.column_roles(df, key_cols=[KEY]).where(F.col("role") == "categorical").select("column")
-    cols = [r["column"] for r in roles.collect()]
+    cols = profile.categorical_columns(df, key_cols=[KEY])
     return profile.level_target_profile(df, cols, TARGET)
 
 

@@ -295,11 +295,13 @@ def numeric_capping_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per numeric column: role, fences, outlier counts and whether the recipe caps it."""
     df = _p(spark, folder)
     cols = profile.numeric_columns(df, exclude=[KEY, "voyage_id"])
-    distinct = {r["column"]: r["n_distinct"] for r in profile.column_profile(df, cols).collect()}
+    # Roles compare distinct counts with 10 only: sketch-screened counts suffice.
+    distinct = profile.bounded_distinct_counts(df, cols, 10)
     fences = outliers.fit_fences(df, cols)
     counts = outliers.outlier_counts(df, fences)
+    small = {c: distinct[c] is not None and distinct[c] < 10 for c in cols}
     roles = F.create_map(
-        *[x for c in cols for x in (F.lit(c), F.lit("categorical" if distinct[c] < 10 else "numeric"))]
+        *[x for c in cols for x in (F.lit(c), F.lit("categorical" if small[c] else "numeric"))]
     )
     lows = F.create_map(*[x for c in cols for x in (F.lit(c), F.lit(fences[c][0]).cast("double"))])
     ups = F.create_map(*[x for c in cols for x in (F.lit(c), F.lit(fences[c][1]).cast("double"))])

@@ -6,8 +6,6 @@ import math
 import os
 import tempfile
 
-from pyspark.sql import functions as F
-
 from tabprep.sources.csv_text import PASSENGER_CSV_FIELDS, parse_csv_lines, read_csv
 from tabprep.sources.sinks import read_table_folder, write_table
 from tabprep.sources.tables import PASSENGER_SCHEMA
