@@ -19,6 +19,14 @@ def data_root() -> str:
     return root
 
 
+def data_folder(name: str) -> str:
+    """A folder under TEST_DATA_DIR (sf0.01, odd, ...); the test is skipped when it is absent."""
+    path = os.path.join(data_root(), name)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {name} folder under TEST_DATA_DIR")
+    return path
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", "tabprep-tests", shuffle_partitions=4)

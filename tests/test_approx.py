@@ -9,7 +9,7 @@ import pytest
 
 from tabprep.plans import application_jobs, passenger_jobs
 
-from conftest import data_root
+from conftest import data_folder, data_root
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -28,7 +28,7 @@ def _con(folder):
 
 @pytest.mark.parametrize("folder_name", FOLDERS)
 def test_approx_fences_within_rank_error(spark, folder_name):
-    folder = os.path.join(data_root(), folder_name)
+    folder = data_folder(folder_name)
     con = _con(folder)
     for r in application_jobs.approx_outlier_fences(spark, folder).collect():
         if r["n"] == 0:
@@ -43,7 +43,7 @@ def test_approx_fences_within_rank_error(spark, folder_name):
 
 @pytest.mark.parametrize("folder_name", FOLDERS)
 def test_approx_summary_within_rank_error(spark, folder_name):
-    folder = os.path.join(data_root(), folder_name)
+    folder = data_folder(folder_name)
     con = _con(folder)
     exact = {r["column"]: r for r in application_jobs.numeric_summary(spark, folder).collect()}
     for r in application_jobs.approx_numeric_summary(spark, folder).collect():
@@ -59,7 +59,7 @@ def test_approx_summary_within_rank_error(spark, folder_name):
 
 @pytest.mark.parametrize("folder_name", FOLDERS)
 def test_approx_distinct_counts(spark, folder_name):
-    folder = os.path.join(data_root(), folder_name)
+    folder = data_folder(folder_name)
     con = _con(folder)
     for r in application_jobs.approx_distinct_counts(spark, folder).collect():
         c = r["column"]

@@ -220,9 +220,9 @@ def test_capper_skips_categorical_numbers_and_round_trips(spark, tmp_path):
 def test_sorted_quantiles_equal_percentile(spark):
     import os
 
-    from conftest import data_root
+    from conftest import data_folder
 
-    df = spark.read.parquet(os.path.join(data_root(), "odd", "loan_applications.parquet"))
+    df = spark.read.parquet(os.path.join(data_folder("odd"), "loan_applications.parquet"))
     cols = ["income_total", "car_age", "children_count", "ext_score_1"]
     assert outliers.fit_fences(df, cols, method="sort") == outliers.fit_fences(df, cols)
     empty = spark.createDataFrame([(None,), (None,)], "x double")
@@ -230,7 +230,7 @@ def test_sorted_quantiles_equal_percentile(spark):
     a = profile.numeric_summary(df, cols, method="sort").orderBy("column").collect()
     b = profile.numeric_summary(df, cols).orderBy("column").collect()
     assert a == b
-    p = spark.read.parquet(os.path.join(data_root(), "odd", "passenger_manifest.parquet"))
+    p = spark.read.parquet(os.path.join(data_folder("odd"), "passenger_manifest.parquet"))
     a = {r["__g"]: r["median"] for r in missing.group_medians(p, "fare", "pclass", method="sort").collect()}
     b = {r["__g"]: r["median"] for r in missing.group_medians(p, "fare", "pclass").collect()}
     assert a == b

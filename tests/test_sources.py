@@ -10,7 +10,7 @@ from tabprep.sources.csv_text import PASSENGER_CSV_FIELDS, parse_csv_lines, read
 from tabprep.sources.sinks import read_table_folder, write_table
 from tabprep.sources.tables import PASSENGER_SCHEMA
 
-from conftest import data_root
+from conftest import data_folder
 
 
 def _same(a, b) -> bool:
@@ -20,7 +20,7 @@ def _same(a, b) -> bool:
 
 
 def test_parquet_round_trip_is_exact_and_overwrites(spark):
-    folder = os.path.join(data_root(), "odd")
+    folder = data_folder("odd")
     df = spark.read.parquet(f"{folder}/passenger_manifest.parquet")
     out = os.path.join(tempfile.mkdtemp(prefix="tabprep-write-"), "t")
     write_table(df.limit(10), out)
@@ -31,7 +31,7 @@ def test_parquet_round_trip_is_exact_and_overwrites(spark):
 
 
 def test_csv_round_trip_keeps_rows(spark):
-    folder = os.path.join(data_root(), "odd")
+    folder = data_folder("odd")
     df = spark.read.parquet(f"{folder}/passenger_manifest.parquet")
     out = os.path.join(tempfile.mkdtemp(prefix="tabprep-csv-"), "t")
     write_table(df, out, "csv")
