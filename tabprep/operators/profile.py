@@ -594,9 +594,9 @@ def proportion_ztest(df: DataFrame, target: str, in_group1: Column, in_group2: C
     """
     t = F.coalesce(col(target), F.lit(0))
     counts = df.agg(
-        F.sum(F.when(in_group1, t).otherwise(F.lit(0))).cast("long").alias("x1"),
+        F.coalesce(F.sum(F.when(in_group1, t).otherwise(F.lit(0))), F.lit(0)).cast("long").alias("x1"),
         F.count_if(in_group1).cast("long").alias("n1"),
-        F.sum(F.when(in_group2, t).otherwise(F.lit(0))).cast("long").alias("x2"),
+        F.coalesce(F.sum(F.when(in_group2, t).otherwise(F.lit(0))), F.lit(0)).cast("long").alias("x2"),
         F.count_if(in_group2).cast("long").alias("n2"),
     )
     x1, n1, x2, n2 = (F.col(c).cast("double") for c in ("x1", "n1", "x2", "n2"))

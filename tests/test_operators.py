@@ -76,6 +76,22 @@ def test_density_prebin_stays_close(spark):
     assert max(abs(exact[k] - binned[k]) for k in exact) < 1e-3 * max(exact.values())
 
 
+def test_reports_on_an_empty_table(spark):
+    df = spark.createDataFrame([], "x double, s string, t long")
+    prof = {r["column"]: (r["n_distinct"], r["n_miss"]) for r in profile.column_profile(df).collect()}
+    assert prof == {"x": (0, 0), "s": (0, 0), "t": (0, 0)}
+    summary = profile.numeric_summary(df, ["x"]).first()
+    assert summary["count"] == 0 and summary["mean"] is None and summary["p50"] is None
+    assert outliers.fit_fences(df, ["x"]) == {"x": (None, None)}
+    assert outliers.has_outliers(df, ["x"]).first()["has_outliers"] is False
+    assert profile.histogram(df, "x").count() == 0
+    assert profile.density_curve(df, "x").count() == 0
+    assert profile.category_summary(df, "s").count() == 0
+    assert profile.missing_summary(df).count() == 0
+    z = profile.proportion_ztest(df, "t", F.col("s") == "a", F.col("s") == "b").first()
+    assert (z["x1"], z["n1"], z["x2"], z["n2"], z["z"], z["p_value"]) == (0, 0, 0, 0, None, None)
+
+
 def test_ztest_known_value(spark):
     rows = [("g1", 1 if i < 30 else 0) for i in range(50)] + [("g2", 1 if i < 20 else 0) for i in range(50)]
     df = spark.createDataFrame(rows, "g string, t long")
