@@ -103,6 +103,17 @@ def test_application_model_and_stream_scoring_laws(spark, folder):
     assert means[1] > means[0]
 
 
+def test_recipe_on_empty_and_all_missing_input(spark):
+    from tabprep.sources.tables import PASSENGER_SCHEMA
+
+    empty = spark.createDataFrame([], PASSENGER_SCHEMA)
+    assert recipes.fit_recipe(empty, recipes.PASSENGER_RECIPE).transform(empty).count() == 0
+    small = passengers(spark, os.path.join(data_root(), "sf0.001"))
+    gaps = small.withColumn("age", F.lit(None).cast("double")).withColumn("embarked", F.lit(None).cast("string"))
+    out = recipes.fit_recipe(gaps, recipes.PASSENGER_RECIPE).transform(gaps)
+    assert out.count() == small.count()
+
+
 def test_sort_quantiles_give_the_same_recipe(spark, folder):
     from dataclasses import replace
 
