@@ -27,7 +27,7 @@ def salted_join(
     stats: DataFrame,
     key: str,
     weight: str,
-    total_rows: Column | int,
+    total_rows: Column | int | None = None,
     how: str = "left",
     salt_by: Sequence[str] | None = None,
     hot_share: float = HOT_SHARE,
@@ -35,12 +35,17 @@ def salted_join(
 ) -> DataFrame:
     """Join ``stats`` (one row per key, ``weight`` = that key's row count) onto ``rows``.
 
-    ``total_rows`` is the count the weights add up to (a Column such as a
-    scalar subquery, or a number). ``salt_by`` names row columns whose hash
-    picks the salt (all row columns by default); a hash, not a random draw,
-    keeps the assignment the same when a task is retried.
+    ``total_rows`` is the count the shares are taken of (a Column such as a
+    scalar subquery, or a number); by default the sum of the weights, read
+    from the small statistics table rather than from the rows. ``salt_by``
+    names row columns whose hash picks the salt (all row columns by
+    default); a hash, not a random draw, keeps the assignment the same when
+    a task is retried.
     """
-    total = total_rows if isinstance(total_rows, Column) else F.lit(total_rows)
+    if total_rows is None:
+        total = stats.select(F.sum(weight)).scalar()
+    else:
+        total = total_rows if isinstance(total_rows, Column) else F.lit(total_rows)
     is_hot = F.col(weight) >= F.lit(float(hot_share)) * total
     hot_keys = stats.where(is_hot).select(key, F.lit(True).alias("__hot"))
     salt_cols = [F.col(f"`{c}`") for c in (salt_by or rows.columns)]

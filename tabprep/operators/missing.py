@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tabprep.functions.stats import is_missing
 from tabprep.operators.fitted import ColumnsEstimator, FittedModel
-from tabprep.operators.profile import col, dtype_of, present_value, row_count
+from tabprep.operators.profile import col, dtype_of, present_value
 
 FLAG_SUFFIX = "_na_flag"
 
@@ -125,7 +125,7 @@ def impute_group_median(
     g = col(group) if isinstance(group, str) else group
     medians = group_medians(df, value, g, relative_error, method)
     keyed = df.withColumn("__g", g)
-    joined = salted_join(keyed, medians, "__g", "__rows", row_count(df))
+    joined = salted_join(keyed, medians, "__g", "__rows")
     filled = F.coalesce(present_value(df, value).cast("double"), F.col("median"))
     return joined.select(*[filled.alias(c) if c == value else col(c) for c in df.columns])
 

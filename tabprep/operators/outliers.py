@@ -238,7 +238,6 @@ def grouped_fences(df: DataFrame, column: str, group: str) -> DataFrame:
     joined back on the group key with hot groups salted across tasks.
     """
     from tabprep.operators.joins import salted_join
-    from tabprep.operators.profile import row_count
 
     v = present_value(df, column).cast("double")
     base = df.select(col(group).alias("__g"), v.alias("__v")).where(F.col("__g").isNotNull())
@@ -257,7 +256,7 @@ def grouped_fences(df: DataFrame, column: str, group: str) -> DataFrame:
         F.col("__v")
     )
     stats = (
-        salted_join(base, fences.select("__g", "n", "low", "up"), "__g", "n", row_count(base), how="inner")
+        salted_join(base, fences.select("__g", "n", "low", "up"), "__g", "n", how="inner")
         .groupBy("__g")
         .agg(
             F.count_if(F.col("__v") < F.col("low")).cast("long").alias("n_below"),

@@ -756,9 +756,7 @@ def ticket_group_size(spark: SparkSession, folder: str) -> DataFrame:
     sizes = people.where(F.col("ticket").isNotNull()).groupBy("ticket").agg(
         F.count(F.lit(1)).alias("ticket_group_size")
     )
-    joined = salted_join(
-        people, sizes, "ticket", "ticket_group_size", profile.row_count(people), salt_by=[KEY]
-    )
+    joined = salted_join(people, sizes, "ticket", "ticket_group_size", salt_by=[KEY])
     size = F.coalesce(F.col("ticket_group_size"), F.lit(1)).cast("long")
     return joined.select(
         KEY, "ticket", size.alias("ticket_group_size"), (nan_to_null("fare") / size).alias("fare_per_person")

@@ -21,7 +21,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tabprep.operators.joins import salted_join
-from tabprep.operators.profile import row_count
 from tabprep.sources.csv_text import PASSENGER_CSV_FIELDS, CsvField, parse_csv_lines, strip_line_end
 
 DELIVERY = ("file_name", "delivered_at")
@@ -45,7 +44,7 @@ def latest_delivery_lines(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("__lines"),
     )
     joined = salted_join(
-        lines, files, "file_name", "__lines", row_count(lines), how="inner", salt_by=["line_no", "delivered_at"]
+        lines, files, "file_name", "__lines", how="inner", salt_by=["line_no", "delivered_at"]
     ).where(F.col("delivered_at") == F.col("__latest"))
     header = F.when(F.col("__h.delivered_at") == F.col("__latest"), F.col("__h.line"))
     return joined.where(_data_line()).select(
@@ -65,7 +64,7 @@ def delivery_lines(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("__lines"),
     )
     data = keyed.where(_data_line())
-    return salted_join(data, headers, "__delivery", "__lines", row_count(lines), salt_by=["line_no"]).select(
+    return salted_join(data, headers, "__delivery", "__lines", salt_by=["line_no"]).select(
         "file_name", "line_no", "line", "delivered_at", "header"
     )
 
