@@ -46,11 +46,14 @@ def outlier_fences(
     up = q3 + factor * (q3 - q1). All null when a column has no value.
     ``method="percentile"`` takes exact quantiles from one aggregate (memory
     grows with distinct values); ``"sort"`` gives the same values by sorting
-    (``operators.quantiles``), bounded in memory; ``relative_error`` switches
-    to sketched quantiles.
+    (``operators.quantiles``), bounded in memory; ``"select"`` gives them by
+    distributed selection, a few sketch and count passes with no task holding
+    a column's values; ``relative_error`` switches to sketched quantiles.
     """
     columns = list(columns) if columns is not None else numeric_columns(df)
-    if method == "sort" and not relative_error:
+    if method == "select" and not relative_error:
+        stats = _selected_fence_quantiles(df, columns, q1, q3)
+    elif method == "sort" and not relative_error:
         stats = _sorted_fence_quantiles(df, columns, q1, q3)
     else:
         parts = []
@@ -77,6 +80,19 @@ def outlier_fences(
     )
 
 
+def _selected_fence_quantiles(df: DataFrame, columns: Sequence[str], q1: float, q3: float) -> DataFrame:
+    """(column, n, q) from distributed selection (``quantiles.selected_quantiles``)."""
+    from tabprep.operators.quantiles import selected_quantiles
+
+    counts = df.agg(*[F.count(present_value(df, c)).alias(f"__n{i}") for i, c in enumerate(columns)]).first()
+    rows = []
+    for i, c in enumerate(columns):
+        qs = selected_quantiles(df, c, [q1, q3])
+        n = counts[f"__n{i}"]
+        rows.append((c, n, None if n == 0 else [qs[q1], qs[q3]]))
+    return df.sparkSession.createDataFrame(rows, "column string, n long, q array<double>")
+
+
 def _sorted_fence_quantiles(df: DataFrame, columns: Sequence[str], q1: float, q3: float) -> DataFrame:
     """(column, n, q) as in the aggregate path, from sort-based quantiles."""
     from tabprep.operators.quantiles import column_quantiles
@@ -311,11 +327,12 @@ class OutlierCapper(ColumnsEstimator):
             return OutlierCapperModel.from_stats({})
         least = self.getOrDefault(self.minDistinct)
         err = self.getOrDefault(self.relativeError) or None
-        if self.getOrDefault(self.quantileMethod) == "sort" and not err:
+        method = self.getOrDefault(self.quantileMethod)
+        if method in ("sort", "select") and not err:
             if least > 0:
                 levels = small_level_counts(dataset, cols, least)
                 cols = [c for c in cols if levels[c] is None or sum(1 for v in levels[c] if v is not None) >= least]
-            fences = fit_fences(dataset, cols, method="sort") if cols else {}
+            fences = fit_fences(dataset, cols, method=method) if cols else {}
             return OutlierCapperModel.from_stats({c: list(f) for c, f in fences.items()})
         aggs = []
         for i, c in enumerate(cols):

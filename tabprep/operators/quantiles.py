@@ -13,6 +13,7 @@ between ranks lower and higher, and the quantile is
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window, functions as F
@@ -72,6 +73,91 @@ def sorted_quantiles(
     )
 
 
+def _value_at_rank(df: DataFrame, value: str, rank: int, n: int, accuracy: int, max_collect: int) -> float:
+    """The exact value at 0-based ``rank`` among the ``n`` non-null values, by selection.
+
+    Each pass asks a ``percentile_approx`` sketch (rank error at most
+    n / accuracy) for two values that bracket the rank with a safety margin,
+    counts exactly how many values lie below the bracket, and narrows the
+    search to the bracket. Once the bracket holds at most ``max_collect``
+    distinct values, their counts are collected and the rank is read off.
+    Every pass is a distributed aggregate; no task or driver holds more than
+    ``max_collect`` values.
+    """
+    v = F.col(value)
+    low, high = None, None
+    below = 0
+    window_n = n
+    local_rank = rank
+    while True:
+        in_window = v.isNotNull()
+        if low is not None:
+            in_window = in_window & (v >= F.lit(low)) & (v <= F.lit(high))
+        part = df.where(in_window)
+        distinct = part.select(value).distinct().limit(max_collect + 1).count()
+        if distinct <= max_collect:
+            counts = sorted((r[0], r[1]) for r in part.groupBy(value).count().collect())
+            seen = 0
+            for val, cnt in counts:
+                if seen + cnt > local_rank:
+                    return float(val)
+                seen += cnt
+            raise AssertionError("rank outside the counted window")
+        margin = 2 * math.ceil(window_n / accuracy) + 1
+        lo_frac = max(0.0, (local_rank - margin) / max(window_n - 1, 1))
+        hi_frac = min(1.0, (local_rank + margin) / max(window_n - 1, 1))
+        bounds = part.agg(F.percentile_approx(v, F.array(F.lit(lo_frac), F.lit(hi_frac)), accuracy)).first()[0]
+        new_low, new_high = float(bounds[0]), float(bounds[1])
+        stats = part.agg(
+            F.count_if(v < F.lit(new_low)).alias("below"),
+            F.count_if((v >= F.lit(new_low)) & (v <= F.lit(new_high))).alias("inside"),
+        ).first()
+        if stats["inside"] >= window_n:
+            # The sketch could not narrow the window (heavy ties): count it out in groups.
+            max_collect = max(max_collect, distinct)
+            continue
+        below += stats["below"]
+        local_rank -= stats["below"]
+        window_n = stats["inside"]
+        low, high = new_low, new_high
+
+
+def selected_quantiles(
+    df: DataFrame,
+    column: str,
+    probs: Sequence[float],
+    accuracy: int = 10_000,
+    max_collect: int = 100_000,
+) -> dict[float, float | None]:
+    """{prob: exact quantile} of one column by distributed selection, interpolated like ``percentile``.
+
+    Costs a few passes over the column instead of one, but no task merges
+    the column's values: the sketch passes are partial aggregates and the
+    final collect is bounded by ``max_collect`` distinct values.
+    """
+    from tabprep.operators.profile import present_value
+
+    vals = df.select(present_value(df, column).cast("double").alias("__v")).where(F.col("__v").isNotNull())
+    n = vals.count()
+    out: dict[float, float | None] = {}
+    if n == 0:
+        return {p: None for p in probs}
+    cache: dict[int, float] = {}
+
+    def at(rank: int) -> float:
+        if rank not in cache:
+            cache[rank] = _value_at_rank(vals, "__v", rank, n, accuracy, max_collect)
+        return cache[rank]
+
+    for p in probs:
+        pos = (n - 1) * float(p)
+        lower, higher = math.floor(pos), math.ceil(pos)
+        lo_v = at(lower)
+        hi_v = lo_v if higher == lower else at(higher)
+        out[p] = lo_v if lo_v == hi_v else (higher - pos) * lo_v + (pos - lower) * hi_v
+    return out
+
+
 def column_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float]) -> DataFrame:
     """(column, prob, quantile) for several columns: one unpivot, one sort per column."""
     from tabprep.operators.profile import present_value

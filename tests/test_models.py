@@ -11,6 +11,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from tabprep.operators import outliers
 from tabprep.plans import model_jobs, recipes
 from tabprep.sources.tables import passengers
 
@@ -121,6 +122,10 @@ def test_sort_quantiles_give_the_same_recipe(spark, folder):
     plain = recipes.fit_recipe(df, recipes.PASSENGER_RECIPE)
     sorted_model = recipes.fit_recipe(df, replace(recipes.PASSENGER_RECIPE, quantile_method="sort"))
     assert recipes.stage_summary(plain) == recipes.stage_summary(sorted_model)
+    capper = outliers.OutlierCapper(exclude=["passenger_id", "survived"], minDistinct=10, quantileMethod="select")
+    assert capper.fit(df).fences() == outliers.OutlierCapper(
+        exclude=["passenger_id", "survived"], minDistinct=10
+    ).fit(df).fences()
 
 
 def test_survival_model_and_scoring_laws(spark, folder):

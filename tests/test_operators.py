@@ -241,6 +241,7 @@ def test_sorted_quantiles_equal_percentile(spark):
     df = spark.read.parquet(os.path.join(data_folder("odd"), "loan_applications.parquet"))
     cols = ["income_total", "car_age", "children_count", "ext_score_1"]
     assert outliers.fit_fences(df, cols, method="sort") == outliers.fit_fences(df, cols)
+    assert outliers.fit_fences(df, cols, method="select") == outliers.fit_fences(df, cols)
     empty = spark.createDataFrame([(None,), (None,)], "x double")
     assert outliers.fit_fences(empty, ["x"], method="sort") == {"x": (None, None)}
     a = profile.numeric_summary(df, cols, method="sort").orderBy("column").collect()
@@ -252,6 +253,19 @@ def test_sorted_quantiles_equal_percentile(spark):
     assert a == b
 
 
+def test_selection_narrows_to_the_exact_quantile(spark):
+    from tabprep.operators.quantiles import selected_quantiles
+
+    # Many ties, a long tail and a gap, with a tiny sketch and collect limit so
+    # that selection has to narrow the window several times.
+    xs = [float(i % 7) for i in range(3000)] + [float(i) ** 1.5 for i in range(2000)] + [None] * 50
+    df = spark.createDataFrame([(x,) for x in xs], "x double")
+    probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 0.999, 1.0]
+    exact = df.agg(F.percentile("x", F.array(*[F.lit(p) for p in probs]))).first()[0]
+    got = selected_quantiles(df, "x", probs, accuracy=50, max_collect=40)
+    assert [got[p] for p in probs] == exact
+
+
 def test_small_level_counts(spark):
     rows = [(i % 3, float(i), None if i % 4 == 0 else f"s{i % 2}", float("nan") if i % 5 == 0 else 1.5) for i in range(200)]
     df = spark.createDataFrame(rows, "a long, b double, c string, d double")
