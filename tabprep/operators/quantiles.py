@@ -73,9 +73,77 @@ def sorted_quantiles(
     )
 
 
-def _value_at_rank(df: DataFrame, value: str, rank: int, n: int, accuracy: int, max_collect: int) -> float:
+def _values_at_ranks(
+    df: DataFrame, value: str, ranks: Sequence[int], n: int, accuracy: int, max_collect: int
+) -> dict[int, float]:
+    """Exact values at several 0-based ranks, the searches sharing their passes.
+
+    Every round runs one sketch aggregate for the brackets of all ranks
+    still open and one aggregate of their counts; a rank whose bracket is
+    small enough is finished from a bounded collect (see ``_value_at_rank``).
+    """
+    v = F.col(value)
+    state = {r: {"low": None, "high": None, "rank": r, "n": n} for r in ranks}
+    done: dict[int, float] = {}
+    while state:
+        # Finish every rank whose window already holds few enough rows.
+        for r, s in list(state.items()):
+            if s["n"] <= max_collect:
+                done[r] = _value_at_rank(df, value, s["rank"], s["n"], accuracy, max_collect, s["low"], s["high"])
+                del state[r]
+        if not state:
+            break
+        items = list(state.items())
+        sketches = []
+        for i, (r, s) in enumerate(items):
+            w = v.isNotNull() if s["low"] is None else (v >= F.lit(s["low"])) & (v <= F.lit(s["high"]))
+            margin = 2 * math.ceil(s["n"] / accuracy) + 1
+            lo_frac = max(0.0, (s["rank"] - margin) / max(s["n"] - 1, 1))
+            hi_frac = min(1.0, (s["rank"] + margin) / max(s["n"] - 1, 1))
+            sketches.append(
+                F.percentile_approx(F.when(w, v), F.array(F.lit(lo_frac), F.lit(hi_frac)), accuracy).alias(f"__b{i}")
+            )
+        bounds = df.agg(*sketches).first()
+        counts = []
+        for i, (r, s) in enumerate(items):
+            lo, hi = float(bounds[f"__b{i}"][0]), float(bounds[f"__b{i}"][1])
+            s["new"] = (lo, hi)
+            counts += [
+                F.count_if(v < F.lit(lo)).alias(f"__below{i}"),
+                F.count_if((v >= F.lit(lo)) & (v <= F.lit(hi))).alias(f"__in{i}"),
+            ]
+        got = df.agg(*counts).first()
+        for i, (r, s) in enumerate(items):
+            below_all = got[f"__below{i}"]
+            inside = got[f"__in{i}"]
+            # Rows below the current window, counted when the window was set.
+            before = s.get("below_all", 0)
+            if inside >= s["n"]:
+                # The sketch could not narrow this window (heavy ties): finish it by counting.
+                done[r] = _value_at_rank(df, value, s["rank"], s["n"], accuracy, max(max_collect, inside), s["low"], s["high"])
+                del state[r]
+                continue
+            s["rank"] = s["rank"] - (below_all - before)
+            s["below_all"] = below_all
+            s["low"], s["high"] = s["new"]
+            s["n"] = inside
+    return done
+
+
+def _value_at_rank(
+    df: DataFrame,
+    value: str,
+    rank: int,
+    n: int,
+    accuracy: int,
+    max_collect: int,
+    low: float | None = None,
+    high: float | None = None,
+) -> float:
     """The exact value at 0-based ``rank`` among the ``n`` non-null values, by selection.
 
+    With ``low`` and ``high`` the search starts inside that window, whose
+    ``n`` values hold the wanted ``rank`` counted from the window's start.
     Each pass asks a ``percentile_approx`` sketch (rank error at most
     n / accuracy) for two values that bracket the rank with a safety margin,
     counts exactly how many values lie below the bracket, and narrows the
@@ -85,8 +153,6 @@ def _value_at_rank(df: DataFrame, value: str, rank: int, n: int, accuracy: int,
     ``max_collect`` values.
     """
     v = F.col(value)
-    low, high = None, None
-    below = 0
     window_n = n
     local_rank = rank
     while True:
@@ -116,7 +182,6 @@ def _value_at_rank(df: DataFrame, value: str, rank: int, n: int, accuracy: int,
             # The sketch could not narrow the window (heavy ties): count it out in groups.
             max_collect = max(max_collect, distinct)
             continue
-        below += stats["below"]
         local_rank -= stats["below"]
         window_n = stats["inside"]
         low, high = new_low, new_high
@@ -142,11 +207,13 @@ def selected_quantiles(
     out: dict[float, float | None] = {}
     if n == 0:
         return {p: None for p in probs}
-    cache: dict[int, float] = {}
+    wanted = set()
+    for p in probs:
+        pos = (n - 1) * float(p)
+        wanted.update({math.floor(pos), math.ceil(pos)})
+    cache = _values_at_ranks(vals, "__v", sorted(wanted), n, accuracy, max_collect)
 
     def at(rank: int) -> float:
-        if rank not in cache:
-            cache[rank] = _value_at_rank(vals, "__v", rank, n, accuracy, max_collect)
         return cache[rank]
 
     for p in probs:
