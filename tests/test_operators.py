@@ -264,6 +264,12 @@ def test_selection_narrows_to_the_exact_quantile(spark):
     exact = df.agg(F.percentile("x", F.array(*[F.lit(p) for p in probs]))).first()[0]
     got = selected_quantiles(df, "x", probs, accuracy=50, max_collect=40)
     assert [got[p] for p in probs] == exact
+    from tabprep.operators.quantiles import _value_at_rank
+
+    present = sorted(x for x in xs if x is not None)
+    values_only = df.where(F.col("x").isNotNull())
+    for rank in (0, 1234, len(present) - 1):
+        assert _value_at_rank(values_only, "x", rank, len(present), 50, 40) == present[rank]
 
 
 def test_small_level_counts(spark):
