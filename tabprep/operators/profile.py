@@ -456,7 +456,7 @@ def numeric_summary(
     ``method="sort"``, from a spilling sort per column.
     """
     pct = F.array(*[F.lit(float(p)) for p in percentiles])
-    sort = method == "sort" and not relative_error
+    sort = method in ("sort", "select") and not relative_error
     aggs = []
     for i, name in enumerate(columns):
         v = present_value(df, name).cast("double")
@@ -480,7 +480,16 @@ def numeric_summary(
         )
     names = [f"p{int(round(p * 100)):02d}" for p in percentiles]
     stats = df.agg(*aggs).select(F.inline(F.array(*[F.col(f"__s{i}") for i in range(len(columns))])))
-    if sort:
+    if sort and method == "select":
+        from tabprep.operators.quantiles import selected_quantiles
+
+        rows = []
+        for c in columns:
+            found = selected_quantiles(df, c, percentiles)
+            rows.append((c, None if found[percentiles[0]] is None else [found[p] for p in percentiles]))
+        qs = df.sparkSession.createDataFrame(rows, "column string, __q array<double>")
+        stats = stats.drop("q").join(qs, "column", "left").withColumnRenamed("__q", "q")
+    elif sort:
         from tabprep.operators.quantiles import column_quantiles
 
         qs = column_quantiles(df, columns, percentiles).groupBy("column").agg(

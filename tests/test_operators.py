@@ -246,7 +246,8 @@ def test_sorted_quantiles_equal_percentile(spark):
     assert outliers.fit_fences(empty, ["x"], method="sort") == {"x": (None, None)}
     a = profile.numeric_summary(df, cols, method="sort").orderBy("column").collect()
     b = profile.numeric_summary(df, cols).orderBy("column").collect()
-    assert a == b
+    c = profile.numeric_summary(df, cols, method="select").orderBy("column").collect()
+    assert a == b == c
     p = spark.read.parquet(os.path.join(data_folder("odd"), "passenger_manifest.parquet"))
     a = {r["__g"]: r["median"] for r in missing.group_medians(p, "fare", "pclass", method="sort").collect()}
     b = {r["__g"]: r["median"] for r in missing.group_medians(p, "fare", "pclass").collect()}
