@@ -453,7 +453,8 @@ def numeric_summary(
     ``percentile_approx`` (bounded memory; each is an observed value whose
     rank is within that fraction of the exact one); otherwise they are exact
     and interpolated like pandas' default, from one aggregate or, with
-    ``method="sort"``, from a spilling sort per column.
+    ``method="sort"``, from a spilling sort per column, or, with
+    ``method="select"``, by distributed selection (``quantiles.selected_quantiles``).
     """
     pct = F.array(*[F.lit(float(p)) for p in percentiles])
     sort = method in ("sort", "select") and not relative_error
