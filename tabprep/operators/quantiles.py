@@ -119,8 +119,8 @@ def _values_at_ranks(
             # Rows below the current window, counted when the window was set.
             before = s.get("below_all", 0)
             if inside >= s["n"]:
-                # The sketch could not narrow this window (heavy ties): finish it by counting.
-                done[r] = _value_at_rank(df, value, s["rank"], s["n"], accuracy, max(max_collect, inside), s["low"], s["high"])
+                # Ties keep the sketch from narrowing this window: finish it by counting.
+                done[r] = _value_at_rank(df, value, s["rank"], s["n"], accuracy, max_collect, s["low"], s["high"])
                 del state[r]
                 continue
             s["rank"] = s["rank"] - (below_all - before)
@@ -147,28 +147,32 @@ def _value_at_rank(
     Each pass asks a ``percentile_approx`` sketch (rank error at most
     n / accuracy) for two values that bracket the rank with a safety margin,
     counts exactly how many values lie below the bracket, and narrows the
-    search to the bracket. Once the bracket holds at most ``max_collect``
-    distinct values, their counts are collected and the rank is read off.
-    Every pass is a distributed aggregate; no task or driver holds more than
-    ``max_collect`` values.
+    search to the bracket. Once the window holds at most ``max_collect``
+    rows, its (value, count) pairs are collected and the rank is read off.
+    If ties keep the sketch from narrowing, the window is mostly one value,
+    and its (value, count) pairs are few. Every pass is a distributed
+    aggregate.
     """
     v = F.col(value)
     window_n = n
     local_rank = rank
+
+    def read_off(part: DataFrame) -> float:
+        counts = sorted((r[0], r[1]) for r in part.groupBy(value).count().collect())
+        seen = 0
+        for val, cnt in counts:
+            if seen + cnt > local_rank:
+                return float(val)
+            seen += cnt
+        raise AssertionError("rank outside the counted window")
+
     while True:
         in_window = v.isNotNull()
         if low is not None:
             in_window = in_window & (v >= F.lit(low)) & (v <= F.lit(high))
         part = df.where(in_window)
-        distinct = part.select(value).distinct().limit(max_collect + 1).count()
-        if distinct <= max_collect:
-            counts = sorted((r[0], r[1]) for r in part.groupBy(value).count().collect())
-            seen = 0
-            for val, cnt in counts:
-                if seen + cnt > local_rank:
-                    return float(val)
-                seen += cnt
-            raise AssertionError("rank outside the counted window")
+        if window_n <= max_collect:
+            return read_off(part)
         margin = 2 * math.ceil(window_n / accuracy) + 1
         lo_frac = max(0.0, (local_rank - margin) / max(window_n - 1, 1))
         hi_frac = min(1.0, (local_rank + margin) / max(window_n - 1, 1))
@@ -179,9 +183,8 @@ def _value_at_rank(
             F.count_if((v >= F.lit(new_low)) & (v <= F.lit(new_high))).alias("inside"),
         ).first()
         if stats["inside"] >= window_n:
-            # The sketch could not narrow the window (heavy ties): count it out in groups.
-            max_collect = max(max_collect, distinct)
-            continue
+            # Ties keep the sketch from narrowing: count the window out by value.
+            return read_off(part)
         local_rank -= stats["below"]
         window_n = stats["inside"]
         low, high = new_low, new_high
