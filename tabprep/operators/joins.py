@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import MapType
 
 # Keys holding at least this share of all rows are spread over salt buckets.
 HOT_SHARE = 0.001
@@ -48,7 +49,8 @@ def salted_join(
         total = total_rows if isinstance(total_rows, Column) else F.lit(total_rows)
     is_hot = F.col(weight) >= F.lit(float(hot_share)) * total
     hot_keys = stats.where(is_hot).select(key, F.lit(True).alias("__hot"))
-    salt_cols = [F.col(f"`{c}`") for c in (salt_by or rows.columns)]
+    hashable = [f.name for f in rows.schema.fields if not isinstance(f.dataType, MapType)]
+    salt_cols = [F.col(f"`{c}`") for c in (salt_by or hashable)]
     tagged = rows.join(F.broadcast(hot_keys), key, "left").withColumn(
         "__salt",
         F.when(F.col("__hot"), F.pmod(F.xxhash64(*salt_cols), F.lit(salt_buckets))).otherwise(F.lit(0)).cast("int"),

@@ -298,6 +298,9 @@ def test_salted_join_equals_plain_join_with_a_hot_key(spark):
     assert sorted(map(tuple, got.select("id", "k", "n").collect()), key=lambda r: r[0]) == sorted(
         map(tuple, plain.select("id", "k", "n").collect()), key=lambda r: r[0]
     )
+    # A map column cannot be hashed; the default salt leaves it out.
+    with_map = rows.withColumn("m", F.create_map(F.lit("a"), F.col("id")))
+    assert salted_join(with_map, stats, "k", "n", hot_share=0.1).count() == rows.count()
 
 
 @pytest.mark.parametrize("parts", [1, 5])
