@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
-from pyspark.sql.types import MapType
+from pyspark.sql.types import AtomicType, MapType
 
 # Keys holding at least this share of all rows are spread over salt buckets.
 HOT_SHARE = 0.001
@@ -48,17 +48,30 @@ def salted_join(
     else:
         total = total_rows if isinstance(total_rows, Column) else F.lit(total_rows)
     is_hot = F.col(weight) >= F.lit(float(hot_share)) * total
-    hot_keys = stats.where(is_hot).select(key, F.lit(True).alias("__hot"))
     hashable = [f.name for f in rows.schema.fields if not isinstance(f.dataType, MapType)]
     salt_cols = [F.col(f"`{c}`") for c in (salt_by or hashable)]
-    tagged = rows.join(F.broadcast(hot_keys), key, "left").withColumn(
-        "__salt",
-        F.when(F.col("__hot"), F.pmod(F.xxhash64(*salt_cols), F.lit(salt_buckets))).otherwise(F.lit(0)).cast("int"),
-    )
+    salt = F.pmod(F.xxhash64(*salt_cols), F.lit(salt_buckets)).cast("int")
+    if isinstance(stats.schema[key].dataType, AtomicType):
+        # The hot keys are few (at most 1 / hot_share): collect them once and
+        # tag rows with a literal set, so the statistics are read twice in all
+        # and the rows once.
+        bound = int(1 / hot_share) + 1
+        hot = [r[0] for r in stats.where(is_hot).select(key).limit(bound).collect()]
+        if not hot:
+            return rows.join(stats, key, how)
+        row_is_hot = F.col(f"`{key}`").isin(*hot)
+        tagged = rows.withColumn("__salt", F.when(row_is_hot, salt).otherwise(F.lit(0)))
+        stat_is_hot = F.col(f"`{key}`").isin(*hot)
+    else:
+        hot_keys = stats.where(is_hot).select(key, F.lit(True).alias("__hot"))
+        tagged = rows.join(F.broadcast(hot_keys), key, "left").withColumn(
+            "__salt", F.when(F.col("__hot"), salt).otherwise(F.lit(0))
+        ).drop("__hot")
+        stat_is_hot = is_hot
     spread = stats.withColumn(
         "__salt",
         F.explode(
-            F.when(is_hot, F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
+            F.when(stat_is_hot, F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
         ),
     )
-    return tagged.join(spread, [key, "__salt"], how).drop("__salt", "__hot")
+    return tagged.join(spread, [key, "__salt"], how).drop("__salt")

@@ -747,14 +747,15 @@ def distinct_passengers(df: DataFrame) -> DataFrame:
 def ticket_group_size(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct passengers per ticket and the fare per person.
 
-    Sizes come from a grouped count (partial counts per task, so a ticket
-    shared by a third of the register costs one row per task) and are
-    joined back on the ticket; tickets holding a large share of passengers
-    are joined by broadcast so no single task receives all their rows.
+    Sizes are distinct passenger ids per ticket, counted from the raw rows
+    over two columns (copies of a passenger share its ticket), and joined
+    back on the ticket; tickets holding a large share of passengers are
+    salted so no single task receives all their rows.
     """
-    people = distinct_passengers(_p(spark, folder).select(KEY, "ticket", "fare"))
-    sizes = people.where(F.col("ticket").isNotNull()).groupBy("ticket").agg(
-        F.count(F.lit(1)).alias("ticket_group_size")
+    raw = _p(spark, folder)
+    people = distinct_passengers(raw.select(KEY, "ticket", "fare"))
+    sizes = raw.where(F.col("ticket").isNotNull()).groupBy("ticket").agg(
+        F.count_distinct(KEY).alias("ticket_group_size")
     )
     joined = salted_join(people, sizes, "ticket", "ticket_group_size", salt_by=[KEY])
     size = F.coalesce(F.col("ticket_group_size"), F.lit(1)).cast("long")
