@@ -157,7 +157,9 @@ class LabelEncoder(ColumnsEstimator):
     maxLevels = Param(Params._dummy(), "maxLevels", "most levels per column", TypeConverters.toInt)
 
     @keyword_only
-    def __init__(self, *, columns: list[str] | None = None, exclude: list[str] | None = None, maxLevels: int = MAX_LEVELS):
+    def __init__(
+        self, *, columns: list[str] | None = None, exclude: list[str] | None = None, maxLevels: int = MAX_LEVELS
+    ):
         super().__init__()
         self._init_defaults()
         self._setDefault(maxLevels=MAX_LEVELS)
@@ -224,7 +226,9 @@ class RareEncoder(ColumnsEstimator):
     threshold = Param(Params._dummy(), "threshold", "least share of rows to keep a label", TypeConverters.toFloat)
 
     @keyword_only
-    def __init__(self, *, columns: list[str] | None = None, exclude: list[str] | None = None, threshold: float = RARE_THRESHOLD):
+    def __init__(
+        self, *, columns: list[str] | None = None, exclude: list[str] | None = None, threshold: float = RARE_THRESHOLD
+    ):
         super().__init__()
         self._init_defaults()
         self._setDefault(threshold=RARE_THRESHOLD)

@@ -237,7 +237,9 @@ def employer_rare_profile(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"), F.avg(TARGET).alias("target_mean"))
     )
     levels = stats.select(F.count(F.lit(1))).scalar()
-    return stats.select("employer_type", "n", (F.col("n") / total).alias("ratio"), "target_mean", levels.alias("n_levels"))
+    return stats.select(
+        "employer_type", "n", (F.col("n") / total).alias("ratio"), "target_mean", levels.alias("n_levels")
+    )
 
 
 EMPLOYER_RARE_PROFILE_SQL = """
@@ -375,7 +377,8 @@ def missing_target_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Default rate and labeled count with and without a gap, per column with gaps."""
     df = _a(spark, folder)
     cols = missing.columns_with_gaps(df, [c for c in df.columns if c != TARGET])
-    return missing.missing_target_profile(df, cols, TARGET).select("column", "is_missing", "target_mean", F.col("n_target").alias("n"))
+    report = missing.missing_target_profile(df, cols, TARGET)
+    return report.select("column", "is_missing", "target_mean", F.col("n_target").alias("n"))
 
 
 MISSING_TARGET_PROFILE_SQL = (

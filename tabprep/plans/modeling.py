@@ -110,7 +110,9 @@ def top_importances(
 
 def area_under_roc(scored: DataFrame, label: str) -> float | None:
     labeled = scored.select(F.col(label).cast("double").alias(label), "rawPrediction")
-    evaluator = BinaryClassificationEvaluator(labelCol=label, rawPredictionCol="rawPrediction", metricName="areaUnderROC")
+    evaluator = BinaryClassificationEvaluator(
+        labelCol=label, rawPredictionCol="rawPrediction", metricName="areaUnderROC"
+    )
     return float(evaluator.evaluate(labeled))
 
 
