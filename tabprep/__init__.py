@@ -16,4 +16,6 @@ Layout:
 * ``tabprep.streaming`` - incremental versions of the ingest and scoring jobs.
 """
 
-__version__ = "0.1.0"
+# Saved models and written outputs are keyed by this version, so a change
+# to fitted stages should come with a new version.
+__version__ = "0.1.1"
