@@ -9,7 +9,6 @@ are at most ``1 / threshold`` per column whatever the column's cardinality.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from typing import Any
 
@@ -254,26 +253,22 @@ class RareEncoderModel(FittedModel):
 
 
 def dummy_name(column: str, value: Any) -> str:
-    """``<column>_<value>``; whole floats print as integers, and characters a
-    column reference cannot hold unquoted (dots, spaces, quotes) become ``_``."""
+    """``<column>_<value>``; whole floats print as integers."""
     if isinstance(value, float) and value.is_integer():
         value = int(value)
-    return f"{column}_{re.sub(r'[^0-9A-Za-z_]', '_', str(value))}"
-
-
-def dummy_names(column: str, levels: Sequence[Any]) -> list[str]:
-    """Dummy names for ``levels``, numbered when two levels print alike."""
-    seen: dict[str, int] = {}
-    out = []
-    for level in levels:
-        name = dummy_name(column, level)
-        if name in seen:
-            seen[name] += 1
-            name = f"{name}_{seen[name]}"
-        else:
-            seen[name] = 1
-        out.append(name)
-    return out
+    return f"{column}_{value}"
+
+
+def check_names(names: Sequence[tuple[str, str]]) -> None:
+    """Raise when two columns, given as (name, origin), would share a name.
+
+    Names that differ only in case count as equal, as in column references.
+    """
+    seen: dict[str, str] = {}
+    for name, origin in names:
+        if name.lower() in seen:
+            raise ValueError(f"{seen[name.lower()]} and {origin} would both be named {name!r}")
+        seen[name.lower()] = origin
 
 
 def one_hot_encode(
@@ -285,19 +280,22 @@ def one_hot_encode(
     """One 0/1 column ``<column>_<level>`` per sorted level, less the first.
 
     Untouched columns come first, then the dummies, all in one projection.
-    A missing or unseen value gives zeros in every dummy.
+    A missing or unseen value gives zeros in every dummy. Two columns that would
+    get the same name are an error that names both.
     """
     levels = levels if levels is not None else sorted_levels(df, columns)
     kept = [col(c) for c in df.columns if c not in levels]
+    named = [(c, f"column {c!r}") for c in df.columns if c not in levels]
     dummies = []
     for c in columns:
         if c not in levels:
             continue
         v = present_value(df, c)
-        names = dummy_names(c, levels[c])
-        start = 1 if drop_first else 0
-        for level, name in list(zip(levels[c], names))[start:]:
+        for level in levels[c][1 if drop_first else 0 :]:
+            name = dummy_name(c, level)
+            named.append((name, f"value {level!r} of column {c!r}"))
             dummies.append(F.coalesce(v == F.lit(level), F.lit(False)).cast("long").alias(name))
+    check_names(named)
     return df.select(*kept, *dummies)
 
 
@@ -336,8 +334,14 @@ class OneHotEncoderModel(FittedModel):
 
 
 def truncate_to_long(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Cast columns to bigint, dropping the fraction toward zero; NaN becomes null."""
+    """Cast columns to bigint, dropping the fraction toward zero; NaN becomes null.
+
+    A column of text is an error that names it: it has no whole numbers to keep.
+    """
     columns = list(columns) if columns is not None else list(df.columns)
+    text = [c for c in columns if isinstance(dtype_of(df, c), StringType)]
+    if text:
+        raise ValueError(f"cannot truncate text to whole numbers: {', '.join(text)}")
     return df.select(
         *[present_value(df, c).try_cast("long").alias(c) if c in columns else col(c) for c in df.columns]
     )

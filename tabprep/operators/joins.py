@@ -8,7 +8,8 @@ already carry: rows of keys holding at least ``hot_share`` of all rows get a
 salt from a hash of the row, spreading them over ``salt_buckets`` tasks, and
 the statistics of those keys are copied once per salt value. Hot keys are at
 most ``1 / hot_share``, so the list broadcast to tag them is bounded whatever
-the data. The row side is read once.
+the data. Rows without a key match nothing and are salted in any case. The row
+side is read once.
 """
 
 from __future__ import annotations
@@ -57,15 +58,13 @@ def salted_join(
         # and the rows once.
         bound = int(1 / hot_share) + 1
         hot = [r[0] for r in stats.where(is_hot).select(key).limit(bound).collect()]
-        if not hot:
-            return rows.join(stats, key, how)
-        row_is_hot = F.col(f"`{key}`").isin(*hot)
-        tagged = rows.withColumn("__salt", F.when(row_is_hot, salt).otherwise(F.lit(0)))
-        stat_is_hot = F.col(f"`{key}`").isin(*hot)
+        stat_is_hot = F.col(f"`{key}`").isin(*hot) if hot else F.lit(False)
+        spread_row = F.col(f"`{key}`").isNull() | stat_is_hot
+        tagged = rows.withColumn("__salt", F.when(spread_row, salt).otherwise(F.lit(0)))
     else:
         hot_keys = stats.where(is_hot).select(key, F.lit(True).alias("__hot"))
         tagged = rows.join(F.broadcast(hot_keys), key, "left").withColumn(
-            "__salt", F.when(F.col("__hot"), salt).otherwise(F.lit(0))
+            "__salt", F.when(F.col(f"`{key}`").isNull() | F.col("__hot"), salt).otherwise(F.lit(0))
         ).drop("__hot")
         stat_is_hot = is_hot
     spread = stats.withColumn(

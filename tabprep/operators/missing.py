@@ -2,9 +2,9 @@
 
 Imputers are Estimator/Model pairs. Column modes and overall medians are one
 value per column and travel as literals. Group medians (say, age per name
-title) are one row per group: the fit keeps them as a small table that is
-joined back on the group key, broadcast when the group count is under a
-bound checked at fit time and an ordinary shuffle join beyond it.
+title) are one row per group: the fit writes them as a table to the shared work
+folder, and the model joins that table back on the group key, however many
+groups there are.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 from pyspark import keyword_only
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from tabprep.functions.stats import is_missing
 from tabprep.operators.fitted import ColumnsEstimator, FittedModel
@@ -21,9 +21,6 @@ from tabprep.operators.profile import col, dtype_of, present_value
 
 FLAG_SUFFIX = "_na_flag"
 
-# Group-median tables up to this many groups are kept inline and broadcast.
-MAX_INLINE_GROUPS = 100_000
-
 
 def missing_flag(df: DataFrame, column: str) -> Column:
     """1 when the value is null (or NaN for floating point), else 0."""
@@ -164,40 +161,27 @@ class GroupMedianImputer(ColumnsEstimator):
             self.getOrDefault(self.relativeError) or None,
             self.getOrDefault(self.quantileMethod),
         )
-        rows = medians.limit(MAX_INLINE_GROUPS + 1).collect()
-        if len(rows) > MAX_INLINE_GROUPS:
-            # Too many groups to carry inline: keep them as a checkpointed table.
-            model = GroupMedianImputerModel.from_stats({"value": value, "group": group, "medians": None})
-            from tabprep.session import reliable_checkpoint
-
-            model._table = reliable_checkpoint(medians)
-            return model
-        return GroupMedianImputerModel.from_stats(
-            {"value": value, "group": group, "medians": [[r["__g"], r["median"]] for r in rows]}
-        )
+        from tabprep.session import fresh_work_folder
 
+        path = fresh_work_folder(dataset.sparkSession, "group-medians")
+        medians.withColumn("__g", F.col("__g").cast("string")).write.parquet(path)
+        return GroupMedianImputerModel.from_stats({"value": value, "group": group, "table": path})
 
-class GroupMedianImputerModel(FittedModel):
-    """Fills missing values from the fitted group medians; unseen groups stay missing."""
 
-    _table: DataFrame | None = None
+class GroupMedianImputerModel(FittedModel):
+    """Fills missing values from the fitted group medians; unseen groups stay missing.
 
-    def medians_table(self, spark: SparkSession) -> DataFrame:
-        stats = self.getStats()
-        if stats["medians"] is None:
-            if self._table is None:
-                raise ValueError("group medians were not kept inline and the fitted table is gone")
-            return self._table
-        return spark.createDataFrame(stats["medians"], "__g string, median double")
+    The medians are a table in the shared work folder, which the saved model names.
+    """
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
+        from tabprep.operators.joins import salted_join
+
         stats = self.getStats()
         value, group = stats["value"], stats["group"]
-        table = self.medians_table(dataset.sparkSession)
-        if stats["medians"] is not None:
-            table = F.broadcast(table)
+        medians = dataset.sparkSession.read.schema("__g string, median double, __rows long").parquet(stats["table"])
         keyed = dataset.withColumn("__g", col(group).cast("string"))
-        joined = keyed.join(table, "__g", "left")
+        joined = salted_join(keyed, medians, "__g", "__rows")
         filled = F.coalesce(present_value(dataset, value).cast("double"), F.col("median"))
         return joined.select(*[filled.alias(c) if c == value else col(c) for c in dataset.columns])
 
@@ -282,7 +266,10 @@ class ModeImputer(ColumnsEstimator):
 
 
 class MedianImputer(ColumnsEstimator):
-    """Learns each numeric column's median, to fill the gaps other steps leave."""
+    """Learns each numeric column's median, to fill the gaps other steps leave.
+
+    Columns without gaps when fitting get one too: new rows may have them.
+    """
 
     @keyword_only
     def __init__(self, *, columns: list[str] | None = None, exclude: list[str] | None = None):
@@ -294,8 +281,6 @@ class MedianImputer(ColumnsEstimator):
         from tabprep.operators.profile import numeric_columns
 
         cols = self.getColumns() or numeric_columns(dataset, exclude=self.getExclude())
-        # Medians only for columns that have gaps: a cheap count first.
-        cols = columns_with_gaps(dataset, cols) if cols else []
         if not cols:
             return ValueFillerModel.from_stats({})
         row = dataset.agg(*[F.median(present_value(dataset, c).cast("double")).alias(c) for c in cols]).first()

@@ -12,6 +12,7 @@ Two model families:
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark import StorageLevel
@@ -29,6 +30,7 @@ from tabprep.sources.tables import (
     PASSENGER_TARGET,
     applications,
     passengers,
+    table_path,
 )
 
 # Columns of the six-feature passenger vector, in order.
@@ -98,7 +100,7 @@ def six_feature_forest(spark: SparkSession, folder: str) -> PipelineModel:
         finally:
             train.unpersist()
 
-    return modeling.fit_or_load(spark, modeling.model_path(spark, "six-feature-forest", folder), fit)
+    return modeling.fit_or_load(spark, modeling.model_path(spark, "six-feature-forest", table_path(folder, "passenger_manifest")), fit)
 
 
 def fit_forest(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,7 +151,9 @@ def feature_matrix_fit_apply(spark: SparkSession, folder: str) -> DataFrame:
     unlabeled = df.where(F.col(PASSENGER_TARGET).isNull())
     model = modeling.fit_or_load(
         spark,
-        modeling.model_path(spark, "passenger-recipe-labeled", folder),
+        modeling.model_path(
+            spark, "passenger-recipe-labeled", table_path(folder, "passenger_manifest"), PASSENGER_RECIPE
+        ),
         lambda: recipes.fit_recipe(labeled, PASSENGER_RECIPE),
     )
     return model.transform(unlabeled)
@@ -186,15 +190,21 @@ def _split_rows(df: DataFrame, spec: RecipeSpec) -> DataFrame:
     return reliable_checkpoint(modeling.with_split(_labeled_once(df, spec), spec.key))
 
 
-def _trained_model(spark: SparkSession, folder: str, rows: DataFrame, spec: RecipeSpec, name: str) -> PipelineModel:
-    """The saved model for ``name`` over ``folder``, fitted on the training rows if absent."""
-    train = rows.where(~F.col("is_test")).drop("is_test")
-    return modeling.fit_or_load(spark, modeling.model_path(spark, name, folder), lambda: fit_recipe_forest(train, spec))
+def _trained_model(
+    spark: SparkSession, folder: str, split_rows: Callable[[], DataFrame], spec: RecipeSpec, name: str
+) -> PipelineModel:
+    """The saved model for ``name`` over ``folder``; only if absent are the rows split and it is fitted."""
+
+    def fit() -> PipelineModel:
+        return fit_recipe_forest(split_rows().where(~F.col("is_test")).drop("is_test"), spec)
+
+    path = modeling.model_path(spark, name, table_path(folder, spec.table), spec)
+    return modeling.fit_or_load(spark, path, fit)
 
 
 def _model_report(spark: SparkSession, folder: str, df: DataFrame, spec: RecipeSpec, name: str, with_auc: bool):
     rows = _split_rows(df, spec)
-    model = _trained_model(spark, folder, rows, spec, name)
+    model = _trained_model(spark, folder, lambda: rows, spec, name)
     scored = model.transform(rows.where(F.col("is_test")).drop("is_test"))
     stats = scored.agg(
         F.count(F.lit(1)).alias("n_test"),
@@ -217,8 +227,13 @@ def passenger_survival_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def passenger_top_importances(spark: SparkSession, folder: str) -> DataFrame:
     """The ten prepared passenger features the survival forest relies on most."""
-    rows = _split_rows(passengers(spark, folder), PASSENGER_RECIPE)
-    model = _trained_model(spark, folder, rows, PASSENGER_RECIPE, "passenger-survival")
+    model = _trained_model(
+        spark,
+        folder,
+        lambda: _split_rows(passengers(spark, folder), PASSENGER_RECIPE),
+        PASSENGER_RECIPE,
+        "passenger-survival",
+    )
     forest_model = modeling.find_forest(model)
     names = modeling.find_assembler_inputs(model)
     return modeling.top_importances(forest_model, names, spark, 10)
@@ -242,7 +257,7 @@ def passenger_survival_scoring(spark: SparkSession, folder: str) -> DataFrame:
     spec = PASSENGER_RECIPE
     model = modeling.fit_or_load(
         spark,
-        modeling.model_path(spark, "passenger-scoring", folder),
+        modeling.model_path(spark, "passenger-scoring", table_path(folder, spec.table), spec),
         lambda: fit_recipe_forest(reliable_checkpoint(_labeled_once(df, spec)), spec),
     )
     unlabeled = df.where(F.col(spec.target).isNull()).dropDuplicates([spec.key])
@@ -258,8 +273,13 @@ def passenger_survival_scoring(spark: SparkSession, folder: str) -> DataFrame:
 
 def application_model(spark: SparkSession, folder: str) -> PipelineModel:
     """Preparation and forest of the default model, fitted on its training rows."""
-    rows = _split_rows(applications(spark, folder), APPLICATION_RECIPE)
-    return _trained_model(spark, folder, rows, APPLICATION_RECIPE, "application-default")
+    return _trained_model(
+        spark,
+        folder,
+        lambda: _split_rows(applications(spark, folder), APPLICATION_RECIPE),
+        APPLICATION_RECIPE,
+        "application-default",
+    )
 
 
 def score_applications(model: PipelineModel, rows: DataFrame) -> DataFrame:

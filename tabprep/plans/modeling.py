@@ -9,7 +9,6 @@ work folder and reused by later scoring runs over the same input.
 from __future__ import annotations
 
 import hashlib
-import os
 from collections.abc import Callable
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -120,12 +119,27 @@ def area_under_roc(scored: DataFrame, label: str) -> float | None:
 # Saved models
 
 
-def model_path(spark: SparkSession, name: str, source: str) -> str:
-    """Where a model fitted on ``source`` is kept: keyed by the source path and
-    the library version, so a model saved by another version is never reused."""
+def files_mark(spark: SparkSession, path: str) -> str:
+    """A mark of the files under ``path``: it changes when one is added, removed or replaced.
+
+    Spark lists the files with their sizes and times; their contents are not read.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    row = files.agg(
+        F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
+    ).first()
+    return f"{row[0]}:{row[1]}"
+
+
+def model_path(spark: SparkSession, name: str, source: str, settings: object = None) -> str:
+    """Where a model fitted on the table at ``source`` is kept.
+
+    Keyed by the table's files, the settings it is fitted with and the library
+    version: a model of other data, settings or code is never reused.
+    """
     from tabprep import __version__
 
-    tag = hashlib.md5(f"{__version__}:{os.path.abspath(source)}".encode()).hexdigest()[:12]
+    tag = hashlib.md5(f"{__version__}:{files_mark(spark, source)}:{settings!r}".encode()).hexdigest()[:12]
     return work_folder(spark, "models", f"{name}-{tag}")
 
 

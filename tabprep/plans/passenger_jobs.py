@@ -15,7 +15,7 @@ from tabprep.functions.stats import hash_split_is_test, nan_to_null
 from tabprep.operators import encoding, missing, outliers, profile, scaling
 from tabprep.operators.joins import salted_join
 from tabprep.plans.features import DERIVED_FEATURES, derive_passenger_features
-from tabprep.sources.tables import PASSENGER_KEY, PASSENGER_TARGET, passengers, voyages
+from tabprep.sources.tables import PASSENGER_KEY, PASSENGER_TARGET, passengers, table_path, voyages
 
 KEY = PASSENGER_KEY
 
@@ -443,7 +443,9 @@ def fitted_transform_apply(spark: SparkSession, folder: str) -> DataFrame:
     unlabeled = df.where(F.col(PASSENGER_TARGET).isNull())
     # The fitted statistics are saved, so other tables can be cleaned alike.
     model = fit_or_load(
-        spark, model_path(spark, "passenger-cleaning", folder), lambda: fit_passenger_cleaning(labeled)
+        spark,
+        model_path(spark, "passenger-cleaning", table_path(folder, "passenger_manifest")),
+        lambda: fit_passenger_cleaning(labeled),
     )
     return model.transform(unlabeled).select(KEY, "age", "fare", "embarked")
 

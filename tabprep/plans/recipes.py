@@ -85,6 +85,9 @@ class TruncateToLong(StatelessTransformer, HasColumns):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         skip = set(self.getColumns())
+        text = [f.name for f in dataset.schema.fields if f.name not in skip and isinstance(f.dataType, StringType)]
+        if text:
+            raise ValueError(f"cannot truncate text to whole numbers: {', '.join(text)}")
         out = []
         for f in dataset.schema.fields:
             if f.name in skip:
@@ -185,8 +188,11 @@ class OneHotByLevelCount(ColumnsEstimator):
 class RecipeSpec:
     """What the recipe needs to know about a table."""
 
+    table: str
     key: str
     target: str
+    # Numeric columns that name things: features, but not measures to cap.
+    identifiers: tuple = ()
     derive: tuple = ()
     drop_after_capping: tuple = ()
     group_fill: tuple | None = None
@@ -202,15 +208,17 @@ class RecipeSpec:
 
 
 PASSENGER_RECIPE = RecipeSpec(
+    table="passenger_manifest",
     key=PASSENGER_KEY,
     target=PASSENGER_TARGET,
+    identifiers=("voyage_id",),
     derive=("passenger_features",),
     drop_after_capping=("cabin", "ticket", "name"),
     group_fill=("age", "new_name_title"),
     refresh=("age_features",),
 )
 
-APPLICATION_RECIPE = RecipeSpec(key=APPLICATION_KEY, target=APPLICATION_TARGET)
+APPLICATION_RECIPE = RecipeSpec(table="loan_applications", key=APPLICATION_KEY, target=APPLICATION_TARGET)
 
 _NAMED_STAGES = {"passenger_features": PassengerFeatures, "age_features": AgeFeatures}
 
@@ -235,7 +243,7 @@ def fitted_stages(spec: RecipeSpec) -> list:
     fixed = [spec.key, spec.target]
     stages: list = [
         outliers.OutlierCapper(
-            exclude=fixed,
+            exclude=[*fixed, *spec.identifiers],
             minDistinct=spec.cap_min_distinct,
             relativeError=spec.relative_error,
             quantileMethod=spec.quantile_method,
@@ -259,7 +267,7 @@ def fitted_stages(spec: RecipeSpec) -> list:
     stages.append(RemainingTextEncoder(exclude=fixed))
     stages.append(missing.MedianImputer(exclude=fixed))
     if spec.truncate:
-        stages.append(TruncateToLong(columns=[spec.target]))
+        stages.append(TruncateToLong(columns=fixed))
     return stages
 
 

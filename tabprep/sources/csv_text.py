@@ -41,11 +41,8 @@ MISSING_TOKENS = (
     "null",
 )
 
-# A line whose every quoted field closes: fields are either "..." with inner
-# quotes doubled, or text without commas and quotes.
-QUOTES_CLOSED = '^(?:"(?:[^"]|"")*+"|[^,"]*+)(?:,(?:"(?:[^"]|"")*+"|[^,"]*+))*+$'
-# A comma outside quotes: an even number of quotes follows it.
-FIELD_SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Stands for a comma between fields; a noncharacter that text never holds.
+FIELD_END = "\uffff"
 INTEGER_TEXT = "^\\s*[+-]?[0-9]+\\s*$"
 DECIMAL_TEXT = "^\\s*[+-]?(?:[0-9]+\\.?[0-9]*|\\.[0-9]+)(?:[eE][+-]?[0-9]+)?\\s*$"
 BYTE_ORDER_MARK = "\ufeff"
@@ -89,7 +86,36 @@ def strip_line_end(c: Column) -> Column:
 def header_names(header: Column) -> Column:
     """Field names of a header line, without a byte-order mark or line end."""
     cleaned = F.regexp_replace(strip_line_end(header), "^" + BYTE_ORDER_MARK, "")
-    return F.split(cleaned, ",", -1)
+    return F.transform(_fields(F.split(cleaned, '"', -1)), _unquote)
+
+
+# Lines are cut at their quotes: the pieces at even places stand outside quotes,
+# those at odd places inside. Both checks below go through the pieces once, so
+# the time grows with the line's length whatever it holds.
+
+
+def _quotes_closed(pieces: Column) -> Column:
+    """Whether every field is either free of quotes or quoted as a whole, inner quotes doubled.
+
+    Text outside quotes must then start at a comma or the line's start and end at
+    a comma or the line's end; an empty piece between two quotes is a doubled one.
+    """
+    last = F.size(pieces) - 1
+    bad = F.filter(
+        pieces,
+        lambda x, i: (i % 2 == 0)
+        & (x != "")
+        & (((i > 0) & ~x.startswith(",")) | ((i < last) & ~x.endswith(","))),
+    )
+    return (last % 2 == 0) & (F.size(bad) == 0)
+
+
+def _fields(pieces: Column) -> Column:
+    """The line's fields, quotes kept: it is cut at the commas outside quotes."""
+    marked = F.transform(
+        pieces, lambda x, i: F.when(i % 2 == 0, F.replace(x, F.lit(","), F.lit(FIELD_END))).otherwise(x)
+    )
+    return F.split(F.array_join(marked, '"'), FIELD_END, -1)
 
 
 def _unquote(v: Column) -> Column:
@@ -122,12 +148,13 @@ def parse_csv_lines(
     """
     # Each step is its own projection so that the split arrays are computed
     # once per line, not once per field that reads them.
-    line = strip_line_end(F.col(line_col))
-    step1 = lines.select(
+    pieces = F.split(strip_line_end(F.col(line_col)), '"', -1)
+    step0 = lines.select(*keep, pieces.alias("__pieces"), header_names(F.col(header_col)).alias("__names"))
+    step1 = step0.select(
         *keep,
-        line.rlike(QUOTES_CLOSED).alias("__closed"),
-        header_names(F.col(header_col)).alias("__names"),
-        F.split(line, FIELD_SEPARATOR, -1).alias("__raw"),
+        _quotes_closed(F.col("__pieces")).alias("__closed"),
+        "__names",
+        _fields(F.col("__pieces")).alias("__raw"),
     )
     step2 = step1.select(
         *keep,
@@ -190,18 +217,18 @@ def read_csv(
     path: str,
     schema: StructType | None = None,
     missing_tokens: Sequence[str] = MISSING_TOKENS,
-    multi_line: bool = True,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read header-bearing CSV files: doubled quotes, missing tokens as null.
 
     Fields are read as text, tokens in ``missing_tokens`` become null, and the
-    result is cast to ``schema`` (matched by header name). Without a schema,
-    each column gets the narrowest of long, double and string that every
-    present value fits, found in one aggregate.
+    result is cast to ``schema`` (matched by header name); a value that does not
+    fit its column's type is an error. Without a schema, each column gets the
+    narrowest of long, double and string that keeps every present value, found
+    in one aggregate: whole numbers beyond 64 bits stay text.
 
-    ``multi_line`` allows quoted fields to hold line breaks, at the price of
-    reading each file in one task; files known to have none can be split
-    across tasks with ``multi_line=False``.
+    Files are split across tasks. Set ``multi_line`` when quoted fields may hold
+    line breaks; each file is then read by one task.
     """
     text = (
         spark.read.option("header", True)
@@ -221,21 +248,33 @@ def read_csv(
     for c in cleaned.columns:
         field = by_name.get(c, StructField(c, StringType()))
         col = F.col(f"`{c}`")
-        out.append((col if isinstance(field.dataType, StringType) else col.try_cast(field.dataType)).alias(c))
+        if not isinstance(field.dataType, StringType):
+            typed = F.trim(col).try_cast(field.dataType)
+            problem = F.concat(F.lit(f"column {c} cannot hold: "), col)
+            col = F.when(col.isNotNull() & typed.isNull(), F.raise_error(problem)).otherwise(typed)
+        out.append(col.alias(c))
     return cleaned.select(*out)
 
 
 def infer_schema(text: DataFrame) -> StructType:
-    """Narrowest type per text column: long if every value is an integer, then double, else string."""
+    """Narrowest type per text column that keeps every value.
+
+    Long if all are integers of at most 64 bits, string if some integer is
+    larger, double if all are numbers, else string.
+    """
     aggs = []
     for c in text.columns:
         col = F.col(f"`{c}`")
         aggs.append(F.bool_and(col.isNull() | col.rlike(INTEGER_TEXT)).alias(f"{c}__long"))
+        fits = F.trim(col).try_cast("long").isNotNull()
+        aggs.append(F.bool_and(col.isNull() | ~col.rlike(INTEGER_TEXT) | fits).alias(f"{c}__fits"))
         aggs.append(F.bool_and(col.isNull() | col.rlike(DECIMAL_TEXT)).alias(f"{c}__double"))
     row = text.agg(*aggs).first()
     fields = []
     for c in text.columns:
-        if row[f"{c}__long"]:
+        if not row[f"{c}__fits"]:
+            kind = "string"
+        elif row[f"{c}__long"]:
             kind = "long"
         elif row[f"{c}__double"]:
             kind = "double"

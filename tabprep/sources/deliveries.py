@@ -104,16 +104,18 @@ def committed_deliveries(spark: SparkSession, store: str) -> DataFrame | None:
     return spark.read.parquet(path)
 
 
-def write_batch(parsed: DataFrame, store: str, batch: int) -> None:
-    """Write one batch of parsed lines; re-writing a batch replaces it.
+def write_batch(lines: DataFrame, store: str, batch: int) -> None:
+    """Parse and write one batch of delivered lines; re-writing a batch replaces it.
 
-    The ledger part is written last: it is what makes the batch count.
+    The ledger part is written last: it is what makes the batch count. It names
+    every delivery with any line, so one that holds only a header counts and
+    replaces the file's earlier rows by none.
     """
-    parsed = parsed.persist()
+    parsed = classify(delivery_lines(lines)).persist()
     try:
         typed_rows(parsed).write.mode("overwrite").parquet(f"{store}/typed/batch={batch}")
         quarantine_rows(parsed).write.mode("overwrite").parquet(f"{store}/quarantine/batch={batch}")
-        parsed.select(*DELIVERY).distinct().write.mode("overwrite").parquet(f"{store}/ledger/batch={batch}")
+        lines.select(*DELIVERY).distinct().write.mode("overwrite").parquet(f"{store}/ledger/batch={batch}")
     finally:
         parsed.unpersist()
 
@@ -131,7 +133,7 @@ def ingest(spark: SparkSession, lines: DataFrame, store: str) -> int | None:
         batch = 0 if top is None else int(top) + 1
     if lines.limit(1).count() == 0:
         return None
-    write_batch(classify(delivery_lines(lines)), store, batch)
+    write_batch(lines, store, batch)
     return batch
 
 

@@ -183,8 +183,7 @@ def start_manifest_ingest(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = deliveries.classify(deliveries.delivery_lines(batch))
-        deliveries.write_batch(parsed, store, batch_id)
+        deliveries.write_batch(batch, store, batch_id)
 
     writer = lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
