@@ -276,12 +276,14 @@ def one_hot_encode(
     columns: Sequence[str],
     levels: dict[str, list] | None = None,
     drop_first: bool = True,
+    dot: str = ".",
 ) -> DataFrame:
     """One 0/1 column ``<column>_<level>`` per sorted level, less the first.
 
     Untouched columns come first, then the dummies, all in one projection.
     A missing or unseen value gives zeros in every dummy. Two columns that would
-    get the same name are an error that names both.
+    get the same name are an error that names both. ``dot`` stands for dots in
+    the names, which some ``pyspark.ml`` stages cannot read.
     """
     levels = levels if levels is not None else sorted_levels(df, columns)
     kept = [col(c) for c in df.columns if c not in levels]
@@ -292,7 +294,7 @@ def one_hot_encode(
             continue
         v = present_value(df, c)
         for level in levels[c][1 if drop_first else 0 :]:
-            name = dummy_name(c, level)
+            name = dummy_name(c, level).replace(".", dot)
             named.append((name, f"value {level!r} of column {c!r}"))
             dummies.append(F.coalesce(v == F.lit(level), F.lit(False)).cast("long").alias(name))
     check_names(named)
@@ -330,7 +332,7 @@ class OneHotEncoderModel(FittedModel):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         s = self.getStats()
         cols = [c for c in s["columns"] if c in dataset.columns]
-        return one_hot_encode(dataset, cols, {c: s["levels"][c] for c in cols}, s["drop_first"])
+        return one_hot_encode(dataset, cols, {c: s["levels"][c] for c in cols}, s["drop_first"], s.get("dot", "."))
 
 
 def truncate_to_long(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

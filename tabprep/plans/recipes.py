@@ -181,7 +181,7 @@ class OneHotByLevelCount(ColumnsEstimator):
                 if lo <= len(values) <= hi:
                     levels[c] = values
         cols = [c for c in cand if c in levels]
-        return OneHotEncoderModel.from_stats({"columns": cols, "levels": levels, "drop_first": True})
+        return OneHotEncoderModel.from_stats({"columns": cols, "levels": levels, "drop_first": True, "dot": "_"})
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tabprep.operators import encoding, missing
+from tabprep.operators import encoding, missing, outliers, profile
 from tabprep.operators.joins import salted_join
 from tabprep.plans import passenger_jobs
 from tabprep.plans.recipes import PASSENGER_RECIPE, fit_recipe
@@ -119,3 +119,9 @@ def test_csv_values_are_kept_or_refused(spark, tmp_path):
     wrong = read_csv(spark, str(tmp_path / "ids.csv"), schema=read.select(F.col("id").cast("long")).schema)
     with pytest.raises(Exception, match="column id cannot hold"):
         wrong.collect()
+
+
+def test_preview_and_outlier_keys(spark):
+    df = spark.createDataFrame([(i, float(i % 5)) for i in range(20, 0, -1)] + [(99, 1000.0)], "k long, x double")
+    assert [r.k for r in profile.preview(df, ["k"], 3).collect()] == [1, 2, 3]
+    assert [tuple(r) for r in outliers.outlier_keys(df, "x", "k").collect()] == [(99,)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 import tempfile
@@ -121,7 +122,18 @@ def test_sort_quantiles_give_the_same_recipe(spark, folder):
     df = passengers(spark, folder)
     plain = recipes.fit_recipe(df, recipes.PASSENGER_RECIPE)
     sorted_model = recipes.fit_recipe(df, replace(recipes.PASSENGER_RECIPE, quantile_method="sort"))
-    assert recipes.stage_summary(plain) == recipes.stage_summary(sorted_model)
+
+    def summary(model):
+        # Group medians are a table of their own: compare its rows, not its place.
+        out = []
+        for name, stats in recipes.stage_summary(model):
+            found = json.loads(stats or "null")
+            if isinstance(found, dict) and "table" in found:
+                found["table"] = sorted(map(tuple, spark.read.parquet(found["table"]).collect()))
+            out.append((name, found))
+        return out
+
+    assert summary(plain) == summary(sorted_model)
     capper = outliers.OutlierCapper(exclude=["passenger_id", "survived"], minDistinct=10, quantileMethod="select")
     assert capper.fit(df).fences() == outliers.OutlierCapper(
         exclude=["passenger_id", "survived"], minDistinct=10
@@ -132,7 +144,8 @@ def test_survival_model_and_scoring_laws(spark, folder):
     report = model_jobs.passenger_survival_model(spark, folder).first()
     rows = passengers(spark, folder).where(F.col("survived").isNotNull()).dropDuplicates(["passenger_id"])
     assert report["n_train"] + report["n_test"] == rows.count()
-    assert report["accuracy"] >= 0.55
+    survived = rows.agg(F.avg("survived")).first()[0]
+    assert report["accuracy"] >= max(survived, 1 - survived) + 0.05
     top = model_jobs.passenger_top_importances(spark, folder).orderBy("rank").collect()
     assert len(top) == 10
     assert any(r["feature"].startswith("sex") for r in top[:3])
