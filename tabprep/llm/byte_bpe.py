@@ -29,7 +29,7 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 
-COMPATIBLE_REMEMBERED = 1_000_000
+COMPATIBLE_REMEMBERED = 500_000
 
 
 class ByteBpe:

@@ -2,8 +2,10 @@
 
 Byte-level tokenizers split text before merging, and such a split always falls
 between a non-blank character and a blank followed by a non-blank one, and
-around a line break that stands alone. Text cut at those places can therefore
-be encoded piece by piece, and equal pieces give equal results.
+around a line break that stands alone, and between a letter or digit and the
+marks that end its word. Text cut at those places can therefore be encoded piece
+by piece, and equal pieces give equal results. Special tokens must not contain
+blanks or end in one of ``END_MARKS``.
 """
 
 from __future__ import annotations
@@ -12,11 +14,16 @@ import re
 from collections import Counter
 from collections.abc import Callable
 
-# Distinct pieces remembered per kind; beyond it the memory starts afresh.
-REMEMBERED = 400_000
+# Distinct pieces remembered per kind. Beyond half of them the older half is
+# dropped, except for the pieces that are seen again meanwhile.
+REMEMBERED = 800_000
 # Longer pieces are rarely seen twice and are not kept.
 LONGEST_KEPT = 64
 
+# Marks that a tokenizer never joins to the letter or digit before them. The
+# apostrophe is none: it starts endings such as 's.
+END_MARKS = ".,;:!?#$%&*"
+
 _BOUNDARY = re.compile(r"(?<=\S)(?= \S)")
 
 
@@ -28,26 +35,39 @@ class _Memo(dict):
     def __init__(self, measure: Callable, prefix: str, strict: bool):
         super().__init__()
         self.measure, self.prefix, self.strict = measure, prefix, strict
+        self.older: dict = {}
 
     def __missing__(self, piece: str):
-        if self.strict and (not piece or piece[0].isspace() or piece[-1].isspace()):
-            raise _UnevenBlanks
-        value = self.measure(self.prefix + piece)
+        value = self.older.get(piece)
+        if value is None:
+            if self.strict and (not piece or piece[0].isspace() or piece[-1].isspace()):
+                raise _UnevenBlanks
+            word = piece.rstrip(END_MARKS)
+            if word != piece and word and word[-1].isalnum():
+                value = self[word] + self.marks[piece[len(word) :]]
+            else:
+                value = self.measure(self.prefix + piece)
         if len(piece) <= LONGEST_KEPT:
-            if len(self) >= REMEMBERED:
+            if len(self) >= REMEMBERED // 2:
+                self.older = dict(self)
                 self.clear()
             self[piece] = value
         return value
 
 
 class Pieces:
-    """``measure`` of the pieces of texts, computed once per distinct piece."""
+    """``measure`` of the pieces of texts, computed once per distinct piece.
+
+    Measures of joined pieces must be the sum (or joined bytes) of the pieces'.
+    """
 
     def __init__(self, measure: Callable):
         self.head = _Memo(measure, "", True)
         self.tail = _Memo(measure, " ", True)
         self.whole = _Memo(measure, "", False)
         self.line_break = measure("\n")
+        for memo in (self.head, self.tail, self.whole):
+            memo.marks = self.head
 
     def values(self, text: str) -> list:
         """The measures of the text's pieces, in order."""

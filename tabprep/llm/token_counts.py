@@ -18,7 +18,7 @@ SCHEMA = "doc_id long, n_bytes long, n_tokens long, over_limit boolean"
 @functools.lru_cache(maxsize=1)
 def _piece_counts(content: bytes) -> Pieces:
     tokenizer = load_tokenizer(content)
-    return Pieces(lambda piece: len(tokenizer.encode(piece, add_special_tokens=False)))
+    return Pieces(lambda piece: len(tokenizer.encode_batch_fast([piece], add_special_tokens=False)[0]))
 
 
 def token_counts(

@@ -35,7 +35,7 @@ def _piece_ids(content: bytes) -> Pieces:
     tokenizer = load_tokenizer(content)
     return Pieces(
         lambda piece: np.array(
-            tokenizer.encode(piece, add_special_tokens=False).ids, "<i4"
+            tokenizer.encode_batch_fast([piece], add_special_tokens=False)[0].ids, "<i4"
         ).tobytes()
     )
 
