@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from tabprep.functions.stats import is_missing
 from tabprep.operators.fitted import ColumnsEstimator, FittedModel
 from tabprep.operators.profile import col, dtype_of, present_value
+from tabprep.operators.quantiles import column_quantiles, group_quantiles
 
 FLAG_SUFFIX = "_na_flag"
 
@@ -81,26 +82,21 @@ def group_medians(
     value: str,
     group: Column | str,
     relative_error: float | None = None,
-    method: str = "percentile",
 ) -> DataFrame:
     """(__g, median, __rows) per non-null group over non-null, non-NaN values.
 
-    Exact medians interpolate between the two middle values. A group whose
-    values are all missing gets a null median. ``method="sort"`` computes
-    the same exact medians by sorting each group's distinct values (bounded
-    memory for groups with very many distinct values).
+    Exact medians interpolate between the two middle values and come from one
+    distributed sort. A group whose values are all missing gets a null median.
     """
     g = col(group) if isinstance(group, str) else group
     v = present_value(df, value).cast("double")
     base = df.select(g.alias("__g"), v.alias("__v")).where(F.col("__g").isNotNull())
-    if method == "sort" and not relative_error:
-        from tabprep.operators.quantiles import sorted_quantiles
-
-        rows = base.groupBy("__g").agg(F.count(F.lit(1)).alias("__rows"))
-        medians = sorted_quantiles(base, "__v", [0.5], ["__g"]).select("__g", F.col("quantile").alias("median"))
-        return rows.join(medians, "__g", "left").select("__g", "median", "__rows")
-    med = F.percentile_approx("__v", 0.5, int(1 / relative_error)) if relative_error else F.median("__v")
-    return base.groupBy("__g").agg(med.cast("double").alias("median"), F.count(F.lit(1)).alias("__rows"))
+    if relative_error:
+        median = F.percentile_approx("__v", 0.5, int(1 / relative_error)).cast("double")
+        return base.groupBy("__g").agg(median.alias("median"), F.count(F.lit(1)).alias("__rows"))
+    return group_quantiles(base, "__v", [0.5], "__g").select(
+        "__g", F.col("q")[0].alias("median"), F.col("n_rows").alias("__rows")
+    )
 
 
 def impute_group_median(
@@ -108,7 +104,6 @@ def impute_group_median(
     value: str,
     group: Column | str,
     relative_error: float | None = None,
-    method: str = "percentile",
 ) -> DataFrame:
     """Fill missing ``value`` with its group's median, joined back on the group key.
 
@@ -120,7 +115,7 @@ def impute_group_median(
     from tabprep.operators.joins import salted_join
 
     g = col(group) if isinstance(group, str) else group
-    medians = group_medians(df, value, g, relative_error, method)
+    medians = group_medians(df, value, g, relative_error)
     keyed = df.withColumn("__g", g)
     joined = salted_join(keyed, medians, "__g", "__rows")
     filled = F.coalesce(present_value(df, value).cast("double"), F.col("median"))
@@ -133,9 +128,6 @@ class GroupMedianImputer(ColumnsEstimator):
     valueCol = Param(Params._dummy(), "valueCol", "column to fill", TypeConverters.toString)
     groupCol = Param(Params._dummy(), "groupCol", "grouping column", TypeConverters.toString)
     relativeError = Param(Params._dummy(), "relativeError", "0 for exact medians", TypeConverters.toFloat)
-    quantileMethod = Param(
-        Params._dummy(), "quantileMethod", "exact medians by 'percentile' or 'sort'", TypeConverters.toString
-    )
 
     @keyword_only
     def __init__(
@@ -144,11 +136,10 @@ class GroupMedianImputer(ColumnsEstimator):
         valueCol: str | None = None,
         groupCol: str | None = None,
         relativeError: float = 0.0,
-        quantileMethod: str = "percentile",
     ):
         super().__init__()
         self._init_defaults()
-        self._setDefault(relativeError=0.0, quantileMethod="percentile")
+        self._setDefault(relativeError=0.0)
         self._set(**{k: v for k, v in self._input_kwargs.items() if v is not None})
 
     def _fit(self, dataset: DataFrame) -> "GroupMedianImputerModel":
@@ -159,7 +150,6 @@ class GroupMedianImputer(ColumnsEstimator):
             value,
             group,
             self.getOrDefault(self.relativeError) or None,
-            self.getOrDefault(self.quantileMethod),
         )
         from tabprep.session import fresh_work_folder
 
@@ -283,8 +273,8 @@ class MedianImputer(ColumnsEstimator):
         cols = self.getColumns() or numeric_columns(dataset, exclude=self.getExclude())
         if not cols:
             return ValueFillerModel.from_stats({})
-        row = dataset.agg(*[F.median(present_value(dataset, c).cast("double")).alias(c) for c in cols]).first()
-        return ValueFillerModel.from_stats({c: row[c] for c in cols if row[c] is not None})
+        rows = column_quantiles(dataset, cols, [0.5]).where("n > 0").collect()
+        return ValueFillerModel.from_stats({r["column"]: r["q"][0] for r in rows})
 
 
 class ValueFillerModel(FittedModel):

@@ -1,11 +1,10 @@
 """Interquartile outlier fences: find, count, select, remove and cap.
 
-Fences for every column come from one aggregate. Exact quantiles
-(``percentile``) are interpolated like pandas' default; with
-``relative_error`` they come from ``percentile_approx``, whose memory is
-bounded whatever the number of distinct values. Fitted fences are two numbers
-per column, so they are collected and applied as literals: filters on them
-reach the Parquet scan.
+Exact quartiles are interpolated like pandas' default and come from one
+distributed sort of all columns' distinct values (``operators.quantiles``); with
+``relative_error`` they come from ``percentile_approx`` sketches in one
+aggregate. Fitted fences are two numbers per column, so they are collected and
+applied as literals: filters on them reach the Parquet scan.
 """
 
 from __future__ import annotations
@@ -19,18 +18,12 @@ from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from tabprep.operators.fitted import ColumnsEstimator, FittedModel
-from tabprep.operators.profile import col, numeric_columns, present_value
+from tabprep.operators.profile import col, numeric_columns, present_value, small_level_counts
+from tabprep.operators.quantiles import column_quantiles, group_quantiles
 
 IQR_FACTOR = 1.5
 
 
-def _quantiles(v: Column, probs: Sequence[float], relative_error: float | None) -> Column:
-    arr = F.array(*[F.lit(float(p)) for p in probs])
-    if relative_error:
-        return F.percentile_approx(v, arr, int(math.ceil(1.0 / relative_error)))
-    return F.percentile(v, arr)
-
-
 def outlier_fences(
     df: DataFrame,
     columns: Sequence[str] | None = None,
@@ -38,35 +31,18 @@ def outlier_fences(
     q3: float = 0.75,
     relative_error: float | None = None,
     factor: float = IQR_FACTOR,
-    method: str = "percentile",
 ) -> DataFrame:
     """(column, n, q1, q3, low, up) for each column.
 
     n counts the non-null, non-NaN values; low = q1 - factor * (q3 - q1) and
     up = q3 + factor * (q3 - q1). All null when a column has no value.
-    ``method="percentile"`` takes exact quantiles from one aggregate (memory
-    grows with distinct values); ``"sort"`` gives the same values by sorting
-    (``operators.quantiles``), bounded in memory; ``"select"`` gives them by
-    distributed selection, a few sketch and count passes with no task holding
-    a column's values; ``relative_error`` switches to sketched quantiles.
+    ``relative_error`` switches from exact to sketched quantiles.
     """
     columns = list(columns) if columns is not None else numeric_columns(df)
-    if method == "select" and not relative_error:
-        stats = _selected_fence_quantiles(df, columns, q1, q3)
-    elif method == "sort" and not relative_error:
-        stats = _sorted_fence_quantiles(df, columns, q1, q3)
+    if relative_error:
+        stats = _sketched_quantiles(df, columns, (q1, q3), relative_error)
     else:
-        parts = []
-        for i, name in enumerate(columns):
-            v = present_value(df, name).cast("double")
-            parts.append(
-                F.struct(
-                    F.lit(name).alias("column"),
-                    F.count(v).alias("n"),
-                    _quantiles(v, (q1, q3), relative_error).alias("q"),
-                ).alias(f"__f{i}")
-            )
-        stats = df.agg(*parts).select(F.inline(F.array(*[F.col(f"__f{i}") for i in range(len(columns))])))
+        stats = column_quantiles(df, columns, (q1, q3))
     lo_q = F.col("q")[0].cast("double")
     hi_q = F.col("q")[1].cast("double")
     iqr = hi_q - lo_q
@@ -80,34 +56,22 @@ def outlier_fences(
     )
 
 
-def _selected_fence_quantiles(df: DataFrame, columns: Sequence[str], q1: float, q3: float) -> DataFrame:
-    """(column, n, q) from distributed selection (``quantiles.selected_quantiles``)."""
-    from tabprep.operators.quantiles import selected_quantiles
-
-    counts = df.agg(*[F.count(present_value(df, c)).alias(f"__n{i}") for i, c in enumerate(columns)]).first()
-    rows = []
-    for i, c in enumerate(columns):
-        qs = selected_quantiles(df, c, [q1, q3])
-        n = counts[f"__n{i}"]
-        rows.append((c, n, None if n == 0 else [qs[q1], qs[q3]]))
-    return df.sparkSession.createDataFrame(rows, "column string, n long, q array<double>")
-
-
-def _sorted_fence_quantiles(df: DataFrame, columns: Sequence[str], q1: float, q3: float) -> DataFrame:
-    """(column, n, q) as in the aggregate path, from sort-based quantiles."""
-    from tabprep.operators.quantiles import column_quantiles
-
-    qs = column_quantiles(df, columns, [q1, q3]).groupBy("column").agg(
-        F.max("n").alias("n"),
-        F.max(F.when(F.col("prob") == q1, F.col("quantile"))).alias("__q1"),
-        F.max(F.when(F.col("prob") == q3, F.col("quantile"))).alias("__q3"),
-    )
-    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column string")
-    return names.join(qs, "column", "left").select(
-        "column",
-        F.coalesce(F.col("n"), F.lit(0)).alias("n"),
-        F.when(F.col("n").isNotNull(), F.array("__q1", "__q3")).alias("q"),
-    )
+def _sketched_quantiles(
+    df: DataFrame, columns: Sequence[str], probs: Sequence[float], relative_error: float
+) -> DataFrame:
+    """(column, n, q) for each column from one aggregate of bounded memory."""
+    fractions = F.array(*[F.lit(float(p)) for p in probs])
+    parts = []
+    for i, name in enumerate(columns):
+        v = present_value(df, name).cast("double")
+        parts.append(
+            F.struct(
+                F.lit(name).alias("column"),
+                F.count(v).alias("n"),
+                F.percentile_approx(v, fractions, int(math.ceil(1.0 / relative_error))).alias("q"),
+            ).alias(f"__f{i}")
+        )
+    return df.agg(*parts).select(F.inline(F.array(*[F.col(f"__f{i}") for i in range(len(columns))])))
 
 
 def fit_fences(
@@ -116,24 +80,12 @@ def fit_fences(
     q1: float = 0.25,
     q3: float = 0.75,
     relative_error: float | None = None,
-    method: str = "percentile",
 ) -> dict[str, tuple[float | None, float | None]]:
     """{column: (low, up)}: two numbers per column, collected to the driver."""
-    fences = outlier_fences(df, columns, q1, q3, relative_error, method=method)
-    rows = fences.select("column", "low", "up").collect()
+    rows = outlier_fences(df, columns, q1, q3, relative_error).select("column", "low", "up").collect()
     return {r["column"]: (r["low"], r["up"]) for r in rows}
 
 
-def fences_from_quartiles(
-    q1: float | None, q3: float | None, factor: float = IQR_FACTOR
-) -> tuple[float | None, float | None]:
-    """(q1 - factor * iqr, q3 + factor * iqr), the same arithmetic as ``outlier_fences``."""
-    if q1 is None or q3 is None:
-        return (None, None)
-    iqr = float(q3) - float(q1)
-    return (float(q1) - factor * iqr, float(q3) + factor * iqr)
-
-
 def below(v: Column, low: float | None) -> Column:
     """Strictly below the fence; never null, false for a missing value or fence."""
     if low is None:
@@ -249,22 +201,18 @@ def cap_outliers(
 def grouped_fences(df: DataFrame, column: str, group: str) -> DataFrame:
     """Per non-null group: n rows, fences, outlier counts and the mean capped value.
 
-    Fences come from a grouped aggregate (partial quantile buffers merge per
-    group, so a hot group does not gather its rows in one task) and are
-    joined back on the group key with hot groups salted across tasks.
+    Quartiles come from one distributed sort, so no task holds a hot group, and
+    are joined back on the group key with hot groups salted across tasks.
     """
     from tabprep.operators.joins import salted_join
 
     v = present_value(df, column).cast("double")
     base = df.select(col(group).alias("__g"), v.alias("__v")).where(F.col("__g").isNotNull())
-    q = base.groupBy("__g").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile("__v", F.array(F.lit(0.25), F.lit(0.75))).alias("q"),
-    )
+    q = group_quantiles(base, "__v", (0.25, 0.75), "__g").withColumnRenamed("n_rows", "__rows")
     iqr = F.col("q")[1] - F.col("q")[0]
     fences = q.select(
         "__g",
-        "n",
+        F.col("__rows").alias("n"),
         (F.col("q")[0] - IQR_FACTOR * iqr).alias("low"),
         (F.col("q")[1] + IQR_FACTOR * iqr).alias("up"),
     )
@@ -297,9 +245,6 @@ class OutlierCapper(ColumnsEstimator):
     minDistinct = Param(
         Params._dummy(), "minDistinct", "cap only columns with at least this many distinct values", TypeConverters.toInt
     )
-    quantileMethod = Param(
-        Params._dummy(), "quantileMethod", "exact quartiles by 'percentile' or 'sort'", TypeConverters.toString
-    )
 
     @keyword_only
     def __init__(
@@ -309,54 +254,22 @@ class OutlierCapper(ColumnsEstimator):
         exclude: list[str] | None = None,
         relativeError: float = 0.0,
         minDistinct: int = 0,
-        quantileMethod: str = "percentile",
     ):
         super().__init__()
         self._init_defaults()
-        self._setDefault(relativeError=0.0, minDistinct=0, quantileMethod="percentile")
+        self._setDefault(relativeError=0.0, minDistinct=0)
         self._set(**{k: v for k, v in self._input_kwargs.items() if v is not None})
 
     def _fit(self, dataset: DataFrame) -> "OutlierCapperModel":
-        """One aggregate gives every candidate's quartiles and a distinct-count
-        sketch; only columns whose sketch is near ``minDistinct`` get an exact
-        level count, in a second pass."""
-        from tabprep.operators.profile import comparable_text, small_level_counts
-
         cols = self.getColumns() or numeric_columns(dataset, exclude=self.getExclude())
+        least = self.getOrDefault(self.minDistinct)
+        if cols and least > 0:
+            levels = small_level_counts(dataset, cols, least)
+            cols = [c for c in cols if levels[c] is None or sum(1 for v in levels[c] if v is not None) >= least]
         if not cols:
             return OutlierCapperModel.from_stats({})
-        least = self.getOrDefault(self.minDistinct)
-        err = self.getOrDefault(self.relativeError) or None
-        method = self.getOrDefault(self.quantileMethod)
-        if method in ("sort", "select") and not err:
-            if least > 0:
-                levels = small_level_counts(dataset, cols, least)
-                cols = [c for c in cols if levels[c] is None or sum(1 for v in levels[c] if v is not None) >= least]
-            fences = fit_fences(dataset, cols, method=method) if cols else {}
-            return OutlierCapperModel.from_stats({c: list(f) for c, f in fences.items()})
-        aggs = []
-        for i, c in enumerate(cols):
-            v = present_value(dataset, c).cast("double")
-            aggs.append(_quantiles(v, (0.25, 0.75), err).alias(f"__q{i}"))
-            if least > 0:
-                aggs.append(F.approx_count_distinct(comparable_text(dataset, c), 0.05).alias(f"__d{i}"))
-        row = dataset.agg(*aggs).first()
-        if least > 0:
-            estimates = {c: row[f"__d{i}"] for i, c in enumerate(cols)}
-            levels = small_level_counts(dataset, cols, least, estimates=estimates)
-            keep = {
-                c
-                for c in cols
-                if levels[c] is None or sum(1 for v in levels[c] if v is not None) >= least
-            }
-        else:
-            keep = set(cols)
-        fences = {}
-        for i, c in enumerate(cols):
-            q = row[f"__q{i}"]
-            if c in keep:
-                fences[c] = list(fences_from_quartiles(q[0] if q else None, q[1] if q else None))
-        return OutlierCapperModel.from_stats(fences)
+        fences = fit_fences(dataset, cols, relative_error=self.getOrDefault(self.relativeError) or None)
+        return OutlierCapperModel.from_stats({c: list(fences[c]) for c in cols})
 
 
 class OutlierCapperModel(FittedModel):

@@ -26,6 +26,7 @@ from pyspark.sql.types import (
 )
 
 from tabprep.functions.stats import is_float_type, is_missing, nan_to_null, round_half_even, two_sided_normal_p
+from tabprep.operators.quantiles import column_quantiles
 
 # Role thresholds: a number with fewer than CAT_THRESHOLD distinct values is
 # categorical; a string with more than CARDINAL_THRESHOLD is high-cardinality.
@@ -445,28 +446,22 @@ def numeric_summary(
     columns: Sequence[str],
     percentiles: Sequence[float] = SUMMARY_PERCENTILES,
     relative_error: float | None = None,
-    method: str = "percentile",
 ) -> DataFrame:
     """count, mean, sample stddev, min, max and interpolated percentiles per column.
 
     NaN counts as null. With ``relative_error`` the percentiles come from
     ``percentile_approx`` (bounded memory; each is an observed value whose
-    rank is within that fraction of the exact one); otherwise they are exact
-    and interpolated like pandas' default, from one aggregate or, with
-    ``method="sort"``, from a spilling sort per column, or, with
-    ``method="select"``, by distributed selection (``quantiles.selected_quantiles``).
+    rank is within that fraction of the exact one); otherwise they are exact,
+    interpolated like pandas' default, from one distributed sort.
     """
     pct = F.array(*[F.lit(float(p)) for p in percentiles])
-    sort = method in ("sort", "select") and not relative_error
     aggs = []
     for i, name in enumerate(columns):
         v = present_value(df, name).cast("double")
         if relative_error:
             q = F.percentile_approx(v, pct, int(math.ceil(1.0 / relative_error)))
-        elif sort:
-            q = F.lit(None).cast("array<double>")
         else:
-            q = F.percentile(v, pct)
+            q = F.lit(None).cast("array<double>")
         aggs.append(
             F.struct(
                 F.lit(i).alias("position"),
@@ -481,24 +476,8 @@ def numeric_summary(
         )
     names = [f"p{int(round(p * 100)):02d}" for p in percentiles]
     stats = df.agg(*aggs).select(F.inline(F.array(*[F.col(f"__s{i}") for i in range(len(columns))])))
-    if sort and method == "select":
-        from tabprep.operators.quantiles import selected_quantiles
-
-        rows = []
-        for c in columns:
-            found = selected_quantiles(df, c, percentiles)
-            rows.append((c, None if found[percentiles[0]] is None else [found[p] for p in percentiles]))
-        qs = df.sparkSession.createDataFrame(rows, "column string, __q array<double>")
-        stats = stats.drop("q").join(qs, "column", "left").withColumnRenamed("__q", "q")
-    elif sort:
-        from tabprep.operators.quantiles import column_quantiles
-
-        qs = column_quantiles(df, columns, percentiles).groupBy("column").agg(
-            F.array(
-                *[F.max(F.when(F.col("prob") == float(p), F.col("quantile"))) for p in percentiles]
-            ).alias("__q")
-        )
-        stats = stats.drop("q").join(qs, "column", "left").withColumnRenamed("__q", "q")
+    if not relative_error:
+        stats = stats.drop("q").join(column_quantiles(df, columns, percentiles).drop("n"), "column")
     return stats.select(
         "column",
         "count",

@@ -1,238 +1,97 @@
-"""Exact quantiles by sorting, for columns with too many distinct values to hold.
+"""Exact quantiles of any number of columns or groups, from one distributed sort.
 
 ``percentile`` keeps a (value, count) map per column or group and merges the
-maps in one task, so its memory grows with the number of distinct values.
-Here values are first counted per (group, value) with partial aggregation,
-then each group's distinct values are sorted with a running count in a
-window, which spills to disk rather than holding them in memory; the two
-values around each requested rank are picked out and interpolated exactly as
-``percentile`` does: for n values and fraction p, position (n - 1) * p lies
-between ranks lower and higher, and the quantile is
+maps in one task, so its memory grows with the number of distinct values. Here
+values are counted per (group, value) and sorted over all tasks, which cuts them
+into blocks. Block totals say which block holds a wanted rank, and only those
+blocks are counted through. No task holds more than a block, however large a
+group is, and the number of jobs does not depend on the number of columns.
+
+Quantiles interpolate as ``percentile`` does: for n values and fraction p,
+position (n - 1) * p lies between ranks lower and higher, and the quantile is
 (higher - position) * v[lower] + (position - lower) * v[higher].
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from tabprep.session import reliable_checkpoint
 
-def sorted_quantiles(
-    df: DataFrame, value: str, probs: Sequence[float], group_cols: Sequence[str] = ()
-) -> DataFrame:
-    """(group columns..., prob, n, quantile) over non-null values of ``value``.
 
-    ``df`` holds ``value`` (already NaN-free) and the group columns; ``n`` is
-    the group's number of values. Groups without a value give no row.
+def group_quantiles(df: DataFrame, value: str, probs: Sequence[float], group: str) -> DataFrame:
+    """(group, n_rows, n, q): q holds the quantiles of ``value`` in the order of ``probs``.
+
+    ``n_rows`` counts the group's rows and ``n`` those with a value; q is null
+    where there is none. ``value`` must be free of NaN. Rows without a group are
+    left out.
     """
-    groups = list(group_cols)
     counts = (
-        df.where(F.col(value).isNotNull())
-        .groupBy(*groups, F.col(value).cast("double").alias("__v"))
-        .agg(F.count(F.lit(1)).alias("__c"))
+        df.where(F.col(group).isNotNull())
+        .groupBy(F.col(group).alias("__g"), F.col(value).cast("double").alias("__v"))
+        .agg(F.count(F.lit(1)).alias("__rows"))
     )
-    by_value = Window.partitionBy(*groups).orderBy("__v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*groups)
-    ranked = counts.select(
-        *groups,
-        "__v",
-        (F.sum("__c").over(by_value) - F.col("__c")).alias("__first"),
-        F.sum("__c").over(by_value).alias("__end"),
-        F.sum("__c").over(whole).alias("__n"),
+    # Written once, so that every later step sees the same blocks.
+    blocks = reliable_checkpoint(
+        counts.repartitionByRange("__g", "__v").select(
+            "*",
+            F.when(F.col("__v").isNotNull(), F.col("__rows")).otherwise(F.lit(0)).alias("__c"),
+            F.spark_partition_id().alias("__block"),
+        )
     )
-    pos = (F.col("__n") - 1).cast("double") * F.col("__p")
-    lower = F.floor(pos).cast("long")
-    higher = F.ceil(pos).cast("long")
-    wanted = ranked.select(
-        *groups, "__v", "__first", "__end", "__n", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("__p")
-    ).select(
-        *groups, "__v", "__first", "__end", "__n", "__p", pos.alias("__pos"), lower.alias("__lo"), higher.alias("__hi")
+    in_order = Window.partitionBy("__g").orderBy("__block")
+    sizes = blocks.groupBy("__g", "__block").agg(F.sum("__c").alias("__size")).select(
+        "__g",
+        "__block",
+        (F.sum("__size").over(in_order) - F.col("__size")).alias("__before"),
+        F.sum("__size").over(in_order).alias("__after"),
+        F.sum("__size").over(Window.partitionBy("__g")).alias("__n"),
     )
+    positions = [(F.col("__n") - 1).cast("double") * F.lit(float(p)) for p in probs]
+    lower = [F.floor(p).cast("long") for p in positions]
+    higher = [F.ceil(p).cast("long") for p in positions]
+
+    def holds(rank: Column, first: str, end: str) -> Column:
+        return (F.col(first) <= rank) & (rank < F.col(end))
 
-    def holds(rank):
-        """The distinct value's copies cover this rank."""
-        return (F.col("__first") <= rank) & (rank < F.col("__end"))
-
-    picked = wanted.where(holds(F.col("__lo")) | holds(F.col("__hi"))).groupBy(*groups, "__p").agg(
-        F.max(F.when(holds(F.col("__lo")), F.col("__v"))).alias("__vlo"),
-        F.max(F.when(holds(F.col("__hi")), F.col("__v"))).alias("__vhi"),
-        F.first("__pos").alias("__pos"),
-        F.first("__lo").alias("__lo"),
-        F.first("__hi").alias("__hi"),
-        F.first("__n").alias("__n"),
+    wanted = sizes.where(reduce(or_, [holds(r, "__before", "__after") for r in (*lower, *higher)]))
+    running = Window.partitionBy("__g", "__block").orderBy("__v").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
-    interpolated = F.when(
-        (F.col("__lo") == F.col("__hi")) | (F.col("__vlo") == F.col("__vhi")), F.col("__vlo")
-    ).otherwise(
-        (F.col("__hi") - F.col("__pos")) * F.col("__vlo") + (F.col("__pos") - F.col("__lo")) * F.col("__vhi")
+    ranked = (
+        blocks.where("__c > 0")
+        .join(wanted, ["__g", "__block"])
+        .withColumn("__end", F.col("__before") + F.sum("__c").over(running))
+        .withColumn("__first", F.col("__end") - F.col("__c"))
     )
-    return picked.select(
-        *groups, F.col("__p").alias("prob"), F.col("__n").cast("long").alias("n"), interpolated.alias("quantile")
+    found = ranked.groupBy("__g", "__n").agg(
+        *[F.max(F.when(holds(r, "__first", "__end"), F.col("__v"))).alias(f"__lo{i}") for i, r in enumerate(lower)],
+        *[F.max(F.when(holds(r, "__first", "__end"), F.col("__v"))).alias(f"__hi{i}") for i, r in enumerate(higher)],
     )
 
+    def between(i: int) -> Column:
+        lo, hi = F.col(f"__lo{i}"), F.col(f"__hi{i}")
+        return F.when(lo == hi, lo).otherwise((higher[i] - positions[i]) * lo + (positions[i] - lower[i]) * hi)
 
-def _values_at_ranks(
-    df: DataFrame, value: str, ranks: Sequence[int], n: int, accuracy: int, max_collect: int
-) -> dict[int, float]:
-    """Exact values at several 0-based ranks, the searches sharing their passes.
-
-    Every round runs one sketch aggregate for the brackets of all ranks
-    still open and one aggregate of their counts; a rank whose bracket is
-    small enough is finished from a bounded collect (see ``_value_at_rank``).
-    """
-    v = F.col(value)
-    state = {r: {"low": None, "high": None, "rank": r, "n": n} for r in ranks}
-    done: dict[int, float] = {}
-    while state:
-        # Finish every rank whose window already holds few enough rows.
-        for r, s in list(state.items()):
-            if s["n"] <= max_collect:
-                done[r] = _value_at_rank(df, value, s["rank"], s["n"], accuracy, max_collect, s["low"], s["high"])
-                del state[r]
-        if not state:
-            break
-        items = list(state.items())
-        sketches = []
-        for i, (r, s) in enumerate(items):
-            w = v.isNotNull() if s["low"] is None else (v >= F.lit(s["low"])) & (v <= F.lit(s["high"]))
-            margin = 2 * math.ceil(s["n"] / accuracy) + 1
-            lo_frac = max(0.0, (s["rank"] - margin) / max(s["n"] - 1, 1))
-            hi_frac = min(1.0, (s["rank"] + margin) / max(s["n"] - 1, 1))
-            sketches.append(
-                F.percentile_approx(F.when(w, v), F.array(F.lit(lo_frac), F.lit(hi_frac)), accuracy).alias(f"__b{i}")
-            )
-        bounds = df.agg(*sketches).first()
-        counts = []
-        for i, (r, s) in enumerate(items):
-            lo, hi = float(bounds[f"__b{i}"][0]), float(bounds[f"__b{i}"][1])
-            s["new"] = (lo, hi)
-            counts += [
-                F.count_if(v < F.lit(lo)).alias(f"__below{i}"),
-                F.count_if((v >= F.lit(lo)) & (v <= F.lit(hi))).alias(f"__in{i}"),
-            ]
-        got = df.agg(*counts).first()
-        for i, (r, s) in enumerate(items):
-            below_all = got[f"__below{i}"]
-            inside = got[f"__in{i}"]
-            # Rows below the current window, counted when the window was set.
-            before = s.get("below_all", 0)
-            if inside >= s["n"]:
-                # Ties keep the sketch from narrowing this window: finish it by counting.
-                done[r] = _value_at_rank(df, value, s["rank"], s["n"], accuracy, max_collect, s["low"], s["high"])
-                del state[r]
-                continue
-            s["rank"] = s["rank"] - (below_all - before)
-            s["below_all"] = below_all
-            s["low"], s["high"] = s["new"]
-            s["n"] = inside
-    return done
-
-
-def _value_at_rank(
-    df: DataFrame,
-    value: str,
-    rank: int,
-    n: int,
-    accuracy: int,
-    max_collect: int,
-    low: float | None = None,
-    high: float | None = None,
-) -> float:
-    """The exact value at 0-based ``rank`` among the ``n`` non-null values, by selection.
-
-    With ``low`` and ``high`` the search starts inside that window, whose
-    ``n`` values hold the wanted ``rank`` counted from the window's start.
-    Each pass asks a ``percentile_approx`` sketch (rank error at most
-    n / accuracy) for two values that bracket the rank with a safety margin,
-    counts exactly how many values lie below the bracket, and narrows the
-    search to the bracket. Once the window holds at most ``max_collect``
-    rows, its (value, count) pairs are collected and the rank is read off.
-    If ties keep the sketch from narrowing, the window is mostly one value,
-    and its (value, count) pairs are few. Every pass is a distributed
-    aggregate.
-    """
-    v = F.col(value)
-    window_n = n
-    local_rank = rank
-
-    def read_off(part: DataFrame) -> float:
-        counts = sorted((r[0], r[1]) for r in part.groupBy(value).count().collect())
-        seen = 0
-        for val, cnt in counts:
-            if seen + cnt > local_rank:
-                return float(val)
-            seen += cnt
-        raise AssertionError("rank outside the counted window")
-
-    while True:
-        in_window = v.isNotNull()
-        if low is not None:
-            in_window = in_window & (v >= F.lit(low)) & (v <= F.lit(high))
-        part = df.where(in_window)
-        if window_n <= max_collect:
-            return read_off(part)
-        margin = 2 * math.ceil(window_n / accuracy) + 1
-        lo_frac = max(0.0, (local_rank - margin) / max(window_n - 1, 1))
-        hi_frac = min(1.0, (local_rank + margin) / max(window_n - 1, 1))
-        bounds = part.agg(F.percentile_approx(v, F.array(F.lit(lo_frac), F.lit(hi_frac)), accuracy)).first()[0]
-        new_low, new_high = float(bounds[0]), float(bounds[1])
-        stats = part.agg(
-            F.count_if(v < F.lit(new_low)).alias("below"),
-            F.count_if((v >= F.lit(new_low)) & (v <= F.lit(new_high))).alias("inside"),
-        ).first()
-        if stats["inside"] >= window_n:
-            # Ties keep the sketch from narrowing: count the window out by value.
-            return read_off(part)
-        local_rank -= stats["below"]
-        window_n = stats["inside"]
-        low, high = new_low, new_high
-
-
-def selected_quantiles(
-    df: DataFrame,
-    column: str,
-    probs: Sequence[float],
-    accuracy: int = 10_000,
-    max_collect: int = 100_000,
-) -> dict[float, float | None]:
-    """{prob: exact quantile} of one column by distributed selection, interpolated like ``percentile``.
-
-    Costs a few passes over the column instead of one, but no task merges
-    the column's values: the sketch passes are partial aggregates and the
-    final collect is bounded by ``max_collect`` distinct values.
-    """
-    from tabprep.operators.profile import present_value
-
-    vals = df.select(present_value(df, column).cast("double").alias("__v")).where(F.col("__v").isNotNull())
-    n = vals.count()
-    out: dict[float, float | None] = {}
-    if n == 0:
-        return {p: None for p in probs}
-    wanted = set()
-    for p in probs:
-        pos = (n - 1) * float(p)
-        wanted.update({math.floor(pos), math.ceil(pos)})
-    cache = _values_at_ranks(vals, "__v", sorted(wanted), n, accuracy, max_collect)
-
-    def at(rank: int) -> float:
-        return cache[rank]
-
-    for p in probs:
-        pos = (n - 1) * float(p)
-        lower, higher = math.floor(pos), math.ceil(pos)
-        lo_v = at(lower)
-        hi_v = lo_v if higher == lower else at(higher)
-        out[p] = lo_v if lo_v == hi_v else (higher - pos) * lo_v + (pos - lower) * hi_v
-    return out
+    quantiles = found.select("__g", "__n", F.array(*[between(i) for i in range(len(positions))]).alias("q"))
+    rows = blocks.groupBy("__g").agg(F.sum("__rows").alias("n_rows"))
+    return rows.join(quantiles, "__g", "left").select(
+        F.col("__g").alias(group), "n_rows", F.coalesce("__n", F.lit(0)).cast("long").alias("n"), "q"
+    )
 
 
 def column_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float]) -> DataFrame:
-    """(column, prob, quantile) for several columns: one unpivot, one sort per column."""
+    """(column, n, q) for every column, as ``group_quantiles``; NaN counts as missing."""
     from tabprep.operators.profile import present_value
 
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column string")
     long_form = df.select(*[present_value(df, c).cast("double").alias(c) for c in columns]).unpivot(
-        [], list(columns), "column", "value"
+        [], [F.col(f"`{c}`") for c in columns], "column", "value"
+    )
+    return names.join(group_quantiles(long_form, "value", probs, "column"), "column", "left").select(
+        "column", F.coalesce("n", F.lit(0)).alias("n"), "q"
     )
-    return sorted_quantiles(long_form, "value", probs, ["column"])

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from tabprep.operators.fitted import ColumnsEstimator, FittedModel
 from tabprep.operators.profile import col, present_value
+from tabprep.operators.quantiles import column_quantiles
 
 
 def fit_moments(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float | None, float | None]]:
@@ -65,10 +66,13 @@ def fit_quantile_edges(
     df: DataFrame, column: str, k: int = 4, relative_error: float | None = None
 ) -> list[float]:
     """The distinct inner edges of ``k`` quantile bins (equal edges merged)."""
-    probs = F.array(*[F.lit(i / k) for i in range(1, k)])
-    v = present_value(df, column).cast("double")
-    q = F.percentile_approx(v, probs, int(1 / relative_error)) if relative_error else F.percentile(v, probs)
-    edges = df.agg(q.alias("q")).first()["q"]
+    probs = [i / k for i in range(1, k)]
+    if relative_error:
+        v = present_value(df, column).cast("double")
+        fractions = F.array(*[F.lit(p) for p in probs])
+        edges = df.agg(F.percentile_approx(v, fractions, int(1 / relative_error))).first()[0]
+    else:
+        edges = column_quantiles(df, [column], probs).first()["q"]
     return sorted(set(float(e) for e in edges)) if edges else []
 
 

@@ -14,6 +14,7 @@ from tabprep.functions import scalars as S
 from tabprep.functions.stats import hash_split_is_test, nan_to_null
 from tabprep.operators import encoding, missing, outliers, profile, scaling
 from tabprep.operators.joins import salted_join
+from tabprep.operators.quantiles import group_quantiles
 from tabprep.plans.features import DERIVED_FEATURES, derive_passenger_features
 from tabprep.sources.tables import PASSENGER_KEY, PASSENGER_TARGET, passengers, table_path, voyages
 
@@ -407,14 +408,11 @@ def title_age_medians(spark: SparkSession, folder: str) -> DataFrame:
     df = _titled(_p(spark, folder))
     fence = outliers.fit_fences(df, ["age"])["age"]
     age = outliers.capped(nan_to_null("age"), *fence)
-    return (
-        df.where(F.col("title").isNotNull())
-        .groupBy("title")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.count_if(nan_to_null("age").isNull()).cast("long").alias("n_missing_age"),
-            F.median(age).alias("median_capped_age"),
-        )
+    return group_quantiles(df.select("title", age.alias("age")), "age", [0.5], "title").select(
+        "title",
+        F.col("n_rows").alias("n"),
+        (F.col("n_rows") - F.col("n")).alias("n_missing_age"),
+        F.col("q")[0].alias("median_capped_age"),
     )
 
 
@@ -782,8 +780,9 @@ def voyage_survival_profile(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_passengers"),
         F.count(PASSENGER_TARGET).alias("n_labeled"),
         F.avg(PASSENGER_TARGET).alias("survival_rate"),
-        F.median(nan_to_null("fare")).alias("median_fare"),
     )
+    fares = group_quantiles(people.select("voyage_id", nan_to_null("fare").alias("fare")), "fare", [0.5], "voyage_id")
+    stats = stats.join(fares.select("voyage_id", F.col("q")[0].alias("median_fare")), "voyage_id", "left")
     ships = voyages(spark, folder).select("voyage_id", "ship_name")
     return ships.join(stats, "voyage_id", "left").select(
         "voyage_id",

@@ -18,8 +18,8 @@ The recipe follows the classic order of tabular preparation:
 It is a ``pyspark.ml.Pipeline``: each stage is fitted on the output of the
 ones before it, the fitted ``PipelineModel`` saves and loads as a whole, and
 it applies unchanged to new rows (unseen labels become ``Rare``, unseen
-titles keep a gap that the median fill closes). Every fit is one aggregate
-job over the table; only bounded statistics reach the driver.
+titles keep a gap that the median fill closes). Only bounded statistics reach
+the driver.
 """
 
 from __future__ import annotations
@@ -203,8 +203,6 @@ class RecipeSpec:
     mode_max_levels: int = 10
     truncate: bool = True
     relative_error: float = 0.0
-    # "percentile" (one aggregate) or "sort" (bounded memory) for exact quantiles.
-    quantile_method: str = "percentile"
 
 
 PASSENGER_RECIPE = RecipeSpec(
@@ -246,7 +244,6 @@ def fitted_stages(spec: RecipeSpec) -> list:
             exclude=[*fixed, *spec.identifiers],
             minDistinct=spec.cap_min_distinct,
             relativeError=spec.relative_error,
-            quantileMethod=spec.quantile_method,
         )
     ]
     if spec.group_fill:
@@ -256,7 +253,6 @@ def fitted_stages(spec: RecipeSpec) -> list:
                 valueCol=value,
                 groupCol=group,
                 relativeError=spec.relative_error,
-                quantileMethod=spec.quantile_method,
             )
         )
     stages += [_NAMED_STAGES[name]() for name in spec.refresh]

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import math
 import os
 import tempfile
@@ -12,7 +11,6 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from tabprep.operators import outliers
 from tabprep.plans import model_jobs, recipes
 from tabprep.sources.tables import passengers
 
@@ -116,30 +114,6 @@ def test_recipe_on_empty_and_all_missing_input(spark):
     assert out.count() == small.count()
 
 
-def test_sort_quantiles_give_the_same_recipe(spark, folder):
-    from dataclasses import replace
-
-    df = passengers(spark, folder)
-    plain = recipes.fit_recipe(df, recipes.PASSENGER_RECIPE)
-    sorted_model = recipes.fit_recipe(df, replace(recipes.PASSENGER_RECIPE, quantile_method="sort"))
-
-    def summary(model):
-        # Group medians are a table of their own: compare its rows, not its place.
-        out = []
-        for name, stats in recipes.stage_summary(model):
-            found = json.loads(stats or "null")
-            if isinstance(found, dict) and "table" in found:
-                found["table"] = sorted(map(tuple, spark.read.parquet(found["table"]).collect()))
-            out.append((name, found))
-        return out
-
-    assert summary(plain) == summary(sorted_model)
-    capper = outliers.OutlierCapper(exclude=["passenger_id", "survived"], minDistinct=10, quantileMethod="select")
-    assert capper.fit(df).fences() == outliers.OutlierCapper(
-        exclude=["passenger_id", "survived"], minDistinct=10
-    ).fit(df).fences()
-
-
 def test_survival_model_and_scoring_laws(spark, folder):
     report = model_jobs.passenger_survival_model(spark, folder).first()
     rows = passengers(spark, folder).where(F.col("survived").isNotNull()).dropDuplicates(["passenger_id"])

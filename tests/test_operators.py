@@ -233,44 +233,44 @@ def test_capper_skips_categorical_numbers_and_round_trips(spark, tmp_path):
     assert max(values(model.transform(df), "small")) == 40
 
 
-def test_sorted_quantiles_equal_percentile(spark):
+def test_quantiles_equal_percentile(spark):
     import os
 
     from conftest import data_folder
+    from tabprep.operators.quantiles import column_quantiles
 
     df = spark.read.parquet(os.path.join(data_folder("odd"), "loan_applications.parquet"))
     cols = ["income_total", "car_age", "children_count", "ext_score_1"]
-    assert outliers.fit_fences(df, cols, method="sort") == outliers.fit_fences(df, cols)
-    assert outliers.fit_fences(df, cols, method="select") == outliers.fit_fences(df, cols)
+    probs = [0.0, 0.01, 0.25, 0.5, 0.75, 0.99, 1.0]
+    fractions = F.array(*[F.lit(p) for p in probs])
+    expected = df.agg(*[F.percentile(profile.present_value(df, c).cast("double"), fractions).alias(c) for c in cols])
+    got = {r["column"]: r["q"] for r in column_quantiles(df, cols, probs).collect()}
+    assert got == expected.first().asDict()
     empty = spark.createDataFrame([(None,), (None,)], "x double")
-    assert outliers.fit_fences(empty, ["x"], method="sort") == {"x": (None, None)}
-    a = profile.numeric_summary(df, cols, method="sort").orderBy("column").collect()
-    b = profile.numeric_summary(df, cols).orderBy("column").collect()
-    c = profile.numeric_summary(df, cols, method="select").orderBy("column").collect()
-    assert a == b == c
+    assert outliers.fit_fences(empty, ["x"]) == {"x": (None, None)}
+    assert outliers.fit_fences(empty.limit(0), ["x"]) == {"x": (None, None)}
     p = spark.read.parquet(os.path.join(data_folder("odd"), "passenger_manifest.parquet"))
-    a = {r["__g"]: r["median"] for r in missing.group_medians(p, "fare", "pclass", method="sort").collect()}
-    b = {r["__g"]: r["median"] for r in missing.group_medians(p, "fare", "pclass").collect()}
-    assert a == b
+    fare = F.when(~F.isnan("fare"), F.col("fare"))
+    expected = {r[0]: r[1:] for r in p.where("pclass IS NOT NULL").groupBy("pclass").agg(F.median(fare), F.count("*")).collect()}
+    assert {r["__g"]: (r["median"], r["__rows"]) for r in missing.group_medians(p, "fare", "pclass").collect()} == expected
 
 
-def test_selection_narrows_to_the_exact_quantile(spark):
-    from tabprep.operators.quantiles import selected_quantiles
+def test_quantiles_across_many_blocks(spark):
+    from tabprep.operators.quantiles import group_quantiles
 
-    # Many ties, a long tail and a gap, with a tiny sketch and collect limit so
-    # that selection has to narrow the window several times.
+    # Many ties, a long tail and a gap. Without coalescing, the sort cuts each group into several blocks.
     xs = [float(i % 7) for i in range(3000)] + [float(i) ** 1.5 for i in range(2000)] + [None] * 50
-    df = spark.createDataFrame([(x,) for x in xs], "x double")
+    df = spark.createDataFrame([(g, x) for g in "ab" for x in xs] + [("c", None), (None, 1.0)], "g string, x double")
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 0.999, 1.0]
-    exact = df.agg(F.percentile("x", F.array(*[F.lit(p) for p in probs]))).first()[0]
-    got = selected_quantiles(df, "x", probs, accuracy=50, max_collect=40)
-    assert [got[p] for p in probs] == exact
-    from tabprep.operators.quantiles import _value_at_rank
-
-    present = sorted(x for x in xs if x is not None)
-    values_only = df.where(F.col("x").isNotNull())
-    for rank in (0, 1234, len(present) - 1):
-        assert _value_at_rank(values_only, "x", rank, len(present), 50, 40) == present[rank]
+    exact = df.where("g = 'a'").agg(F.percentile("x", F.array(*[F.lit(p) for p in probs]))).first()[0]
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        got = {r["g"]: (r["n_rows"], r["n"], r["q"]) for r in group_quantiles(df, "x", probs, "g").collect()}
+    finally:
+        spark.conf.set(setting, before)
+    assert got == {"a": (5050, 5000, exact), "b": (5050, 5000, exact), "c": (1, 0, None)}
 
 
 def test_small_level_counts(spark):
