@@ -39,7 +39,7 @@ SWITCH = re.compile(r"(?<=[0-9])(?=[A-Za-z])|(?<=[A-Za-z])(?=[0-9])|(?<=[a-z])(?
 N_SHAPE = 14
 ROLES = (-2, -1, 0, 1)  # a word's shape speaks for itself and for the words around it
 N_FILE = 3
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, int, int]]:
@@ -98,9 +98,6 @@ class _Shapes(dict):
         return np.array(list(self.numbers), np.float64).reshape(-1, N_SHAPE)
 
 
-_SHAPES = _Shapes()
-
-
 def _file_features(shapes: np.ndarray) -> np.ndarray:
     """What a text is like as a whole: shares of words that assign, and that mix digits and letters."""
     return np.array([1.0, shapes[:, 11].mean(), shapes[:, 3].mean()])
@@ -222,6 +219,8 @@ class Tagger:
     model: ChainModel
 
     def __post_init__(self):
+        # Every task unpickles a tagger of its own, so this is let go with the task.
+        self.shapes = _Shapes()
         moves, first = self.model.moves, self.model.first
         stay = moves[OUTSIDE, OUTSIDE]
         # The most that leaving "outside" for one word can gain through moves.
@@ -236,11 +235,11 @@ class Tagger:
         words = [t.split() for t in texts]
         lengths = np.array([len(w) for w in words])
         numbers = np.fromiter(
-            (n for w in words for n in map(_SHAPES.__getitem__, w)), np.int64, int(lengths.sum())
+            (n for w in words for n in map(self.shapes.__getitem__, w)), np.int64, int(lengths.sum())
         )
         if not len(numbers):
             return {}
-        table = _SHAPES.table()
+        table = self.shapes.table()
         weights = self.model.weights
         # Room of two words before and one after each text keeps texts apart.
         text_of = np.repeat(np.arange(len(texts)), lengths)

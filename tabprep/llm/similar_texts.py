@@ -43,12 +43,12 @@ BINS = 64
 SURE = 0.2  # documents go on to the exact comparison from this far below the threshold
 
 WORD = re.compile(r"\w+")
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 U = np.uint64
 
 
 class _Words(dict):
-    """Hashes of words, kept between batches."""
+    """Hashes of words, kept between the batches of a task."""
 
     def __missing__(self, word: str) -> int:
         if len(self) >= REMEMBERED:
@@ -57,9 +57,6 @@ class _Words(dict):
         return value
 
 
-_WORDS = _Words()
-
-
 def mix(x: np.ndarray) -> np.ndarray:
     """Scrambles 64-bit values so that every bit depends on all others."""
     x = (x ^ (x >> U(30))) * U(0xBF58476D1CE4E5B9)
@@ -67,19 +64,22 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> U(31))
 
 
-def shingles(texts: list[str], n: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
+def shingles(
+    texts: list[str], n: int = WORDS, hashes_of: _Words | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the distinct n-grams of every text, ascending per text, and their number per text.
 
     Words are runs of letters, digits and underscores in lower case. A text with
     fewer than n words has one n-gram of all its words; one without words has none.
     """
+    hashes_of = _Words() if hashes_of is None else hashes_of
     words = [WORD.findall(t.lower()) for t in texts]
     for w in words:
         if 0 < len(w) < n:
             w += [""] * (n - len(w))
     lengths = np.array([len(w) for w in words])
     hashes = np.fromiter(
-        (h for w in words for h in map(_WORDS.__getitem__, w)), np.uint64, int(lengths.sum())
+        (h for w in words for h in map(hashes_of.__getitem__, w)), np.uint64, int(lengths.sum())
     )
     owners = np.repeat(np.arange(len(texts)), lengths)
     count = max(0, len(hashes) - n + 1)
@@ -143,8 +143,9 @@ def _chosen(values: np.ndarray, sizes: np.ndarray, threshold: float) -> np.ndarr
 
 
 def _first_paths(texts_and_ids, threshold: float, runs: int):
+    hashes_of = _Words()
     for batch, texts in texts_and_ids:
-        grams, counts = shingles(texts)
+        grams, counts = shingles(texts, hashes_of=hashes_of)
         owners = np.repeat(np.arange(len(texts)), counts)
         paths, path_owners = [], []
         for run in range(runs):
@@ -286,8 +287,9 @@ def _grams_of(members: DataFrame) -> DataFrame:
     """The n-gram sets, as bytes, of the members' texts; ``set_a`` names the set that is meant."""
 
     def read(batches):
+        hashes_of = _Words()
         for batch, texts in text_slices(batches):
-            grams, counts = shingles(texts)
+            grams, counts = shingles(texts, hashes_of=hashes_of)
             meant = set_names(grams, counts)[0] == batch.column("set_a").to_numpy()
             sets = [g.tobytes() for g in np.split(grams, np.cumsum(counts)[:-1])]
             kept = [batch.column(n) for n in ("rough", "size", "doc_id", "copies")]
