@@ -9,7 +9,6 @@ that failed are never tried again, which keeps the walk linear in the length.
 
 from __future__ import annotations
 
-import functools
 import hashlib
 from itertools import pairwise
 
@@ -148,12 +147,6 @@ class ByteBpe:
         return b"".join(map(self.bytes_of.__getitem__, ids))
 
 
-@functools.lru_cache(maxsize=1)
-def _coder(content: bytes, split_pattern: str) -> tuple[ByteBpe, Pieces]:
-    bpe = ByteBpe(load_ranks(content), split_pattern)
-    return bpe, Pieces(lambda piece: np.array(bpe.encode(piece), "<i4").tobytes())
-
-
 def encode_documents(
     documents: DataFrame,
     ranks: str,
@@ -169,7 +162,10 @@ def encode_documents(
     content = read_bytes(ranks)
 
     def encode(batches):
-        _, pieces = _coder(content, split_pattern)
+        # Python workers outlive their tasks, so what is remembered of the texts
+        # belongs to the task and goes with it.
+        bpe = ByteBpe(load_ranks(content), split_pattern)
+        pieces = Pieces(lambda piece: np.array(bpe.encode(piece), "<i4").tobytes())
         for batch, texts in text_slices(batches):
             ids = [b"".join(pieces.values(t)) for t in texts]
             edges = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids])]).astype(np.int32)
@@ -190,7 +186,7 @@ def round_trip_digests(encoded: DataFrame, ranks: str) -> DataFrame:
     content = read_bytes(ranks)
 
     def digest(batches):
-        bytes_of = _coder(content, SPLIT_PATTERN)[0].bytes_of.__getitem__
+        bytes_of = {rank: token for token, rank in load_ranks(content).items()}.__getitem__
         for batch in batches:
             column = batch.column("ids")
             flat = column.values.to_numpy().astype("<i4", copy=False)

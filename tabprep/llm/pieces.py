@@ -32,9 +32,14 @@ class _UnevenBlanks(Exception):
 
 
 class _Memo(dict):
-    def __init__(self, measure: Callable, prefix: str, strict: bool):
+    """Measures by piece; those of end marks come from ``marks``, or from itself.
+
+    It holds no reference to itself, so its memory is free as soon as it is let go.
+    """
+
+    def __init__(self, measure: Callable, prefix: str, strict: bool, marks: _Memo | None = None):
         super().__init__()
-        self.measure, self.prefix, self.strict = measure, prefix, strict
+        self.measure, self.prefix, self.strict, self.marks = measure, prefix, strict, marks
         self.older: dict = {}
 
     def __missing__(self, piece: str):
@@ -44,7 +49,8 @@ class _Memo(dict):
                 raise _UnevenBlanks
             word = piece.rstrip(END_MARKS)
             if word != piece and word and word[-1].isalnum():
-                value = self[word] + self.marks[piece[len(word) :]]
+                marks = self if self.marks is None else self.marks
+                value = self[word] + marks[piece[len(word) :]]
             else:
                 value = self.measure(self.prefix + piece)
         if len(piece) <= LONGEST_KEPT:
@@ -63,11 +69,9 @@ class Pieces:
 
     def __init__(self, measure: Callable):
         self.head = _Memo(measure, "", True)
-        self.tail = _Memo(measure, " ", True)
-        self.whole = _Memo(measure, "", False)
+        self.tail = _Memo(measure, " ", True, self.head)
+        self.whole = _Memo(measure, "", False, self.head)
         self.line_break = measure("\n")
-        for memo in (self.head, self.tail, self.whole):
-            memo.marks = self.head
 
     def values(self, text: str) -> list:
         """The measures of the text's pieces, in order."""
