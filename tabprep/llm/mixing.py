@@ -3,15 +3,16 @@
 Each source's documents form blocks of about equal text volume. Block i of a
 source with weight w may run from floor(i / w) and must run before
 ceil((i + 1) / w); serving the released block with the earliest deadline keeps
-every source less than one block away from its target share at any time. With
-weights in whole parts of a period the schedule repeats, so only one period is
-worked out and every block's slot follows from it.
+every source less than one block away from its target share at any time. Both
+limits come from the exact weights, over all blocks, so no error adds up.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Mapping
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -22,42 +23,39 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from tabprep.llm.batches import stored
 
-PERIOD = 1000
 BLOCK_CHARS = 100_000
+PLAN_BLOCKS = 1000  # slots in one row of the plan that goes to the tasks
 
 
-def whole_shares(weights: Mapping[str | None, float], period: int = PERIOD) -> dict[str | None, int]:
-    """Weights as whole parts of ``period``, at least one each, by largest remainder.
+def block_slots(
+    weights: Mapping[str | None, float], blocks: Mapping[str | None, int]
+) -> dict[str | None, np.ndarray]:
+    """The slot of every block of each source, earliest deadline first.
 
-    A period too short for the number of sources is lengthened to ten slots a source.
+    Slots count all blocks from 0. A source without blocks left is passed over,
+    and the others keep their releases and deadlines.
     """
-    period = max(period, 10 * len(weights))
-    total = sum(weights.values())
-    exact = {s: 1 + (period - len(weights)) * w / total for s, w in weights.items()}
-    shares = {s: int(x) for s, x in exact.items()}
-    by_rest = sorted(exact, key=lambda s: (shares[s] - exact[s], str(s)))
-    for s in by_rest[: period - sum(shares.values())]:
-        shares[s] += 1
-    return shares
-
-
-def period_slots(shares: Mapping[str | None, int]) -> dict[str | None, list[int]]:
-    """The slots of each source's blocks within one period: earliest deadline first."""
-    period = sum(shares.values())
-    names = sorted(shares, key=str)
-    slots: dict[str | None, list[int]] = {s: [] for s in names}
-    releases = [(0, k, 0) for k in range(len(names))]
-    heapq.heapify(releases)
+    names = sorted(blocks, key=str)
+    exact = [Fraction(weights[s]) for s in names]
+    scale = math.lcm(*(w.denominator for w in exact))
+    parts = [int(w * scale) for w in exact]
+    whole = sum(parts)
+    slots = [np.empty(blocks[s], np.int64) for s in names]
+    releases = [(0, k, 0) for k, s in enumerate(names) if blocks[s]]
     ready: list[tuple[int, int, int]] = []
-    for slot in range(period):
-        while releases and releases[0][0] <= slot:
+    now = 0
+    for slot in range(sum(blocks.values())):
+        if not ready:
+            now = max(now, releases[0][0])
+        while releases and releases[0][0] <= now:
             _, k, i = heapq.heappop(releases)
-            heapq.heappush(ready, (-(-(i + 1) * period // shares[names[k]]), k, i))
+            heapq.heappush(ready, (-(-(i + 1) * whole // parts[k]), k, i))
         _, k, i = heapq.heappop(ready)
-        slots[names[k]].append(slot)
-        if i + 1 < shares[names[k]]:
-            heapq.heappush(releases, ((i + 1) * period // shares[names[k]], k, i + 1))
-    return slots
+        slots[k][i] = slot
+        now += 1
+        if i + 1 < len(slots[k]):
+            heapq.heappush(releases, ((i + 1) * whole // parts[k], k, i + 1))
+    return dict(zip(names, slots))
 
 
 def _with_offsets(rows: DataFrame) -> DataFrame:
@@ -113,7 +111,6 @@ def mix_sources(
     key: str = "doc_id",
     size: str = "n_chars",
     block_size: int = BLOCK_CHARS,
-    period: int = PERIOD,
 ) -> DataFrame:
     """Every row with its place in a mix of the sources at their target weights.
 
@@ -128,7 +125,8 @@ def mix_sources(
     ``exponent``, scaled to the others. Volume is the sum of ``size``; a null,
     zero or negative size counts as 1. A null source is a source of its own,
     null keys and repeated rows are rows like others, and an empty table gives
-    an empty result. One row per source reaches the driver.
+    an empty result. One row per source reaches the driver, which works out one
+    number per block.
     """
     rows = documents.select(
         F.struct(*documents.columns).alias("document"),
@@ -145,30 +143,37 @@ def mix_sources(
     by_volume = {s: v**exponent for s, v in volumes.items()}
     given = {s: w for s, w in (weights or {}).items() if s in volumes}
     scale = sum(given.values()) / sum(by_volume[s] for s in given) if given else 1.0
-    shares = whole_shares({s: given.get(s, by_volume[s] * scale) for s in volumes}, period)
-    slots, length = period_slots(shares), sum(shares.values())
-
-    def slot_of(s, block: int) -> int:
-        return block // shares[s] * length + slots[s][block % shares[s]]
-
-    last_balanced = min(slot_of(s, (v - 1) // block_size) for s, v in volumes.items())
+    slots = block_slots(
+        {s: given.get(s, by_volume[s] * scale) for s in volumes},
+        {s: (v - 1) // block_size + 1 for s, v in volumes.items()},
+    )
+    last_balanced = min(int(own[-1]) for own in slots.values())
+    chunks = [(s, c) for s, own in slots.items() for c in range(0, len(own), PLAN_BLOCKS)]
     plan = documents.sparkSession.createDataFrame(
-        [(s, shares[s], slots[s]) for s in shares], "s string, share long, slots array<long>"
+        pa.table(
+            {
+                "s": pa.array([s for s, _ in chunks], pa.string()),
+                "chunk": pa.array([c // PLAN_BLOCKS for _, c in chunks], pa.int64()),
+                "slots": pa.array([slots[s][c : c + PLAN_BLOCKS] for s, c in chunks], pa.list_(pa.int64())),
+            }
+        )
     )
-    block = F.floor(F.col("offset") / F.lit(block_size)).cast("long")
     return (
         _with_offsets(rows)
-        .join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("s")))
-        .withColumn("block", block)
-        .withColumn(
-            "slot",
-            F.expr("block div share") * F.lit(length) + F.expr("slots[cast(block % share as int)]"),
+        .withColumn("block", F.floor(F.col("offset") / F.lit(block_size)).cast("long"))
+        .join(
+            F.broadcast(plan),
+            F.col("source").eqNullSafe(F.col("s")) & (F.expr(f"block div {PLAN_BLOCKS}") == F.col("chunk")),
         )
+        .withColumn("slot", F.expr(f"slots[cast(block % {PLAN_BLOCKS} as int)]"))
         .select("document", "source", "block", "slot", (F.col("slot") <= last_balanced).alias("in_balance"))
     )
 
 
-def in_mixed_order(mixed: DataFrame) -> DataFrame:
-    """The documents alone, partitioned and sorted by slot, so files written from them follow the mix."""
+def in_mixed_order(mixed: DataFrame, *places: str) -> DataFrame:
+    """The documents, partitioned and sorted by slot, so files written from them follow the mix.
+
+    ``places`` names columns of the mix that stay beside those of the documents.
+    """
     order = [F.col("slot"), F.xxhash64("document")]
-    return mixed.repartitionByRange(*order).sortWithinPartitions(*order).select("document.*")
+    return mixed.repartitionByRange(*order).sortWithinPartitions(*order).select("document.*", *places)
