@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tabprep.llm.batches import stored
 from tabprep.llm.byte_bpe import encode_documents
 from tabprep.llm.jobs import GOOD_SCORE, RANK_VOCABULARY
-from tabprep.llm.mixing import in_mixed_order, mix_sources
+from tabprep.llm.mixing import in_mixed_order, mix_sources, with_positions
 from tabprep.llm.quality import fit_quality, keep_good
 from tabprep.llm.secret_tags import fit_tagger, redact_secrets
 from tabprep.llm.similar_texts import similar_documents
@@ -45,10 +45,10 @@ def order_by_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents' token ids, in the order of the mix."""
-    return encode_documents(docs, tokenizer_path(RANK_VOCABULARY)).withColumn(
-        "n_tokens", F.size("ids").cast("long")
-    )
+    """The documents' token ids, each with its ``position`` in the mix, whose files ``docs`` reads."""
+    return encode_documents(
+        with_positions(docs), tokenizer_path(RANK_VOCABULARY), position="position"
+    ).withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 STAGES = [
@@ -61,7 +61,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages applied to the folder's documents: ``doc_id``, ``ids`` and ``n_tokens``."""
+    """All stages applied to the folder's documents: ``doc_id``, ``position``, ``ids`` and ``n_tokens``."""
     docs = read_table(spark, folder, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))

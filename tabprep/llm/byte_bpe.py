@@ -153,11 +153,13 @@ def encode_documents(
     doc_id: str = "doc_id",
     text: str = "text",
     split_pattern: str = SPLIT_PATTERN,
+    position: str | None = None,
 ) -> DataFrame:
     """``doc_id`` and the token ``ids`` (array<int>) of every whole text.
 
     ``ranks`` is the path of a rank file. A null text is empty and has no ids; a
-    null id stays null; repeated rows are encoded each; other columns are ignored.
+    null id stays null; repeated rows are encoded each. ``position`` names a
+    column of whole numbers that is returned too; other columns are ignored.
     """
     content = read_bytes(ranks)
 
@@ -171,14 +173,16 @@ def encode_documents(
             edges = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids])]).astype(np.int32)
             flat = pa.array(np.frombuffer(b"".join(ids), "<i4"))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(edges), flat)],
-                ["doc_id", "ids"],
+                [*(batch.column(n) for n in kept), pa.ListArray.from_arrays(pa.array(edges), flat)],
+                [*kept, "ids"],
             )
 
+    places = [F.col(position).cast("long").alias("position")] if position else []
+    kept = ["doc_id", *(["position"] if position else [])]
     rows = documents.select(
-        F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text")
+        F.col(doc_id).cast("long").alias("doc_id"), *places, F.col(text).cast("string").alias("text")
     )
-    return rows.mapInArrow(encode, "doc_id long, ids array<int>")
+    return rows.mapInArrow(encode, ", ".join([*(f"{n} long" for n in kept), "ids array<int>"]))
 
 
 def round_trip_digests(encoded: DataFrame, ranks: str) -> DataFrame:

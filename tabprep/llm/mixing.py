@@ -177,3 +177,21 @@ def in_mixed_order(mixed: DataFrame, *places: str) -> DataFrame:
     """
     order = [F.col("slot"), F.xxhash64("document")]
     return mixed.repartitionByRange(*order).sortWithinPartitions(*order).select("document.*", *places)
+
+
+def with_positions(written: DataFrame, name: str = "position") -> DataFrame:
+    """Rows read from Parquet files, each with its place, from 0, in the order they were written.
+
+    Spark packs files into tasks by size, so the order of the rows read says
+    nothing. Part files are numbered in the order of the partitions written. One
+    row per file reaches the driver.
+    """
+    placed = written.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    counts = {r["_file"]: r["count"] for r in placed.groupBy("_file").count().collect()}
+    # Part numbers have at least five digits, so longer names come later.
+    files = sorted(counts, key=lambda f: (len(f), f))
+    starts = np.cumsum([0, *(counts[f] for f in files)]).tolist()
+    before = written.sparkSession.createDataFrame(list(zip(files, starts)), "_file string, _start long")
+    return placed.join(F.broadcast(before), "_file").select(
+        *written.columns, (F.col("_start") + F.col("_row")).alias(name)
+    )
