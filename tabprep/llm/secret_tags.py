@@ -296,14 +296,44 @@ class Tagger:
         return spans
 
 
+def uncovered(
+    text: str, start: int, end: int, base: list[tuple[int, int, int, int]]
+) -> list[tuple[int, int]]:
+    """The parts of a tagged span that no pattern span covers.
+
+    Within a word that a pattern matches, fewer than ``ASSIGNED_LENGTH``
+    characters are no secret of their own, and what leads up to a keyword is
+    part of a name.
+    """
+    touching = [(s, e, kind) for s, kind, e, _ in base if s < end and start < e]
+    if not touching:
+        return [(start, end)]
+    parts, at = [], start
+    for s, e, kind in [*touching, (end, end, None)]:
+        pieces = [(m.start(), m.end()) for m in WORD.finditer(text, at, max(at, s))]
+        if pieces and kind is not None and text[s - 1 : s].strip():
+            a, b = pieces[-1]
+            if KINDS[kind] == "assign" or (b - a < ASSIGNED_LENGTH):
+                pieces.pop()
+        if pieces and at > start and text[at : at + 1].strip():
+            a, b = pieces[0]
+            if b - a < ASSIGNED_LENGTH:
+                pieces.pop(0)
+        values = [
+            (v.start(), v.end()) for a, b in pieces for v in VALUE.finditer(text, a, b)
+        ]
+        if values:
+            parts.append((values[0][0], values[-1][1]))
+        at = max(at, e)
+    return parts
+
+
 def _all_spans(texts: list[str], tagger: Tagger) -> list[list[tuple[int, int, int, int]]]:
-    """Pattern spans of every text, and tagged ones that touch none of them."""
+    """Pattern spans of every text, and the parts of tagged ones that these do not cover."""
     found = [pattern_spans(t) for t in texts]
     for k, tagged in tagger.tagged(texts).items():
         base = found[k]
-        new = [
-            (s, 3, e, s) for s, e in tagged if not any(s < end and start < e for start, _, end, _ in base)
-        ]
+        new = [(a, 3, b, a) for s, e in tagged for a, b in uncovered(texts[k], s, e, base)]
         found[k] = sorted(base + new)
     return found
 
