@@ -1,8 +1,9 @@
 """The main text of web pages by two passes of rules over their blocks.
 
-The first pass decides each block from its stop-word density, length and link
-density and from the page's own markup. The second gives every block that is
-too short to tell the label of its nearest decided neighbour.
+The first pass decides blocks by length, link density and stop-word density,
+and drops page furniture. The second gives the undecided ones the label of what
+stands around them: in an article that of its other blocks, elsewhere that of
+the nearest decided block.
 """
 
 from __future__ import annotations
@@ -50,9 +51,12 @@ FURNITURE_NAMES = re.compile(
     re.IGNORECASE,
 )
 
-SHORT = 70  # characters; shorter blocks outside marked content are left to their neighbours
+SHORT = 70  # characters; shorter blocks are left to what stands around them
 LINKS_HIGH = 0.5
-STOPS_LOW = 0.2
+STOPS_HIGH = 0.2  # running text
+STOPS_LOW = 0.05  # lists of names, numbers or keywords
+TELLING = 40  # words; a shorter paragraph may lack stop words by chance
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
 @dataclass
@@ -60,7 +64,8 @@ class Block:
     parts: list[str] = field(default_factory=list)
     link_chars: int = 0
     furniture: bool = False
-    content: bool = False
+    content: int = 0  # number of the innermost article or main element, 0 outside
+    heading: bool = False
     text: str = ""
     good: bool | None = None
 
@@ -71,7 +76,8 @@ class _Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, bool, bool]] = []  # tag, furniture, content
+        self.open: list[tuple[str, bool, int]] = []  # tag, furniture, content
+        self.contents = 0
         self.skipped: list[str] = []
         self.links = 0
         self.current = Block()
@@ -79,8 +85,8 @@ class _Blocks(HTMLParser):
     def cut(self):
         if self.current.parts:
             self.blocks.append(self.current)
-        _, furniture, content = self.open[-1] if self.open else ("", False, False)
-        self.current = Block(furniture=furniture, content=content)
+        tag, furniture, content = self.open[-1] if self.open else ("", False, 0)
+        self.current = Block(furniture=furniture, content=content, heading=tag in HEADINGS)
 
     def handle_starttag(self, tag, attrs):
         if tag == "body":
@@ -99,7 +105,7 @@ class _Blocks(HTMLParser):
         if tag not in BLOCKS:
             return
         if tag not in VOID and tag != "p":
-            _, furniture, content = self.open[-1] if self.open else ("", False, False)
+            _, furniture, content = self.open[-1] if self.open else ("", False, 0)
             names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
             furniture = (
                 furniture
@@ -108,7 +114,10 @@ class _Blocks(HTMLParser):
                 or any(k == "hidden" for k, _ in attrs)
                 or (tag not in ("html", "body", *CONTENT) and bool(FURNITURE_NAMES.search(names)))
             )
-            self.open.append((tag, furniture, content or tag in CONTENT))
+            if tag in CONTENT:
+                self.contents += 1
+                content = self.contents
+            self.open.append((tag, furniture, content))
         self.cut()
 
     def handle_endtag(self, tag):
@@ -134,36 +143,52 @@ class _Blocks(HTMLParser):
 
 
 def _first_pass(blocks: list[Block]) -> None:
-    marked = any(b.content and not b.furniture for b in blocks)
+    long, stops, words = [], [], []
     for b in blocks:
-        if b.furniture or (marked and not b.content):
-            b.good = False
-            continue
-        links = b.link_chars / len(b.text)
-        if links > LINKS_HIGH and not b.content:
+        if b.furniture or b.link_chars > LINKS_HIGH * len(b.text):
             b.good = False
         elif len(b.text) >= SHORT:
-            words = b.text.lower().split()
-            stops = sum(w in STOP_WORDS for w in words) / len(words)
-            if stops >= STOPS_LOW and links <= LINKS_HIGH:
-                b.good = True
-            elif not b.content:
-                b.good = False
+            found = b.text.lower().split()
+            long.append(b)
+            stops.append(sum(w in STOP_WORDS for w in found))
+            words.append(len(found))
+    # Stop words say nothing about a page in a language that has none listed.
+    listed = sum(stops) >= STOPS_HIGH * sum(words)
+    for b, n_stops, n_words in zip(long, stops, words):
+        if not listed or n_stops >= STOPS_HIGH * n_words:
+            b.good = True
+        elif n_words >= TELLING and n_stops < STOPS_LOW * n_words:
+            b.good = False
 
 
 def _second_pass(blocks: list[Block]) -> None:
-    """Undecided blocks take the label of the nearest decided block; furniture has no say."""
-    decided = [i for i, b in enumerate(blocks) if b.good is not None and not b.furniture]
+    """Undecided blocks take the label of what stands around them; furniture has no say."""
+    open_blocks = [b for b in blocks if not b.furniture]
+    first_good: dict[int, int] = {}
+    for i, b in enumerate(blocks):
+        if b.good:
+            first_good.setdefault(b.content, i)
+    if not first_good:
+        # Short blocks are all the text there is.
+        for b in open_blocks:
+            b.good = b.good is None
+        return
+    settled = {b.content for b in open_blocks if b.good is not None}
+    marked = {b.content for b in open_blocks if b.content}
+    # Where the text stands outside of several marked elements, these are teasers.
+    marks_count = len(marked) == 1 or any(first_good.keys() & marked)
+    decided = [i for i, b in enumerate(blocks) if b.good is not None and not b.furniture and not b.content]
     labels = [blocks[i].good for i in decided]
     after = 0
     for i, b in enumerate(blocks):
         while after < len(decided) and decided[after] < i:
             after += 1
+        if b.content and b.heading and not b.furniture and i < first_good.get(b.content, 0):
+            b.good = True  # the title of an article often links to it
         if b.good is not None:
             continue
         if b.content:
-            # Everything decided inside the page's marked content was found good.
-            b.good = True
+            b.good = b.content in first_good or (b.content not in settled and marks_count)
             continue
         near = []
         if after:
