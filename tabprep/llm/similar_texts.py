@@ -127,12 +127,15 @@ def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return same / np.maximum(BINS - empty.astype(np.float64), 1)
 
 
-def runs_needed(threshold: float, recall: float, levels: int) -> int:
-    """Runs until a pair at the threshold, of equal sizes, meets at the last level with this chance."""
-    shared = 2 * threshold / (1 + threshold) / threshold  # n-grams chosen by both, on average
+def runs_needed(recall: float, levels: int) -> int:
+    """Runs until any pair at the threshold meets at the last level with this chance.
+
+    Such a pair chooses one n-gram in common at each level on average, or more.
+    It is just one where a text is contained in the other, and in sketch bins.
+    """
     lost = 0.0
     for _ in range(levels):
-        lost = math.exp(-shared * (1 - lost))
+        lost = math.exp(lost - 1)
     return math.ceil(math.log(1 - recall) / math.log(lost))
 
 
@@ -325,7 +328,7 @@ def similar_documents(
     rows = documents.where(F.col(doc_id).isNotNull()).select(
         F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text")
     )
-    runs = runs_needed(threshold, recall, 1 + SPLITS)
+    runs = runs_needed(recall, 1 + SPLITS)
     described = stored(
         rows.mapInArrow(
             lambda batches: _first_paths(text_slices(batches), threshold, runs),

@@ -70,6 +70,19 @@ def test_similar_documents(spark, monkeypatch):
     assert similar_texts.similar_documents(docs.limit(0)).count() == 0
 
 
+def test_runs_reach_the_recall_for_contained_texts():
+    # Pairs that share one choice on average at each of three levels.
+    rnd = np.random.default_rng(4)
+    runs, pairs = similar_texts.runs_needed(0.99, 3), 100_000
+    met = np.zeros(pairs, bool)
+    for _ in range(runs):
+        paths = np.ones(pairs, np.int64)
+        for _ in range(3):
+            paths = rnd.poisson(paths)
+        met |= paths > 0
+    assert met.mean() >= 0.99
+
+
 def made_vectors():
     rng = np.random.default_rng(4)
     vectors = rng.standard_normal((300, 16))
