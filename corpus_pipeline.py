@@ -29,9 +29,28 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of every class of near copies; null ids stay."""
-    copies = similar_documents(docs).where("doc_id <> class_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of every class of near copies: that with the smallest id, null ids last.
+
+    Rows are told apart by a key of their own, as ids may repeat or be null. Rows
+    without near copies, such as those without words, go only if both their id
+    and their text repeat.
+    """
+    # Written once, so that a row has the same key wherever it is read.
+    keyed = stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+    classes = similar_documents(keyed, doc_id="row_key").withColumnRenamed("doc_id", "row_key")
+    alone = F.col("n_links") == 0
+    kept = (
+        keyed.select("row_key", "doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"))
+        .join(classes, "row_key")
+        .groupBy(
+            F.when(~alone, F.col("class_id")).alias("class"),
+            F.when(alone, F.col("doc_id")).alias("id"),
+            F.when(alone, F.col("digest")).alias("digest"),
+        )
+        .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first"))
+        .select("first.row_key")
+    )
+    return keyed.join(kept, "row_key", "left_semi").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

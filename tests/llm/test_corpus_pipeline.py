@@ -9,6 +9,7 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspa
 
 import corpus_pipeline
 
+from tabprep.llm import jobs
 from tabprep.llm.batches import stored
 
 
@@ -22,3 +23,28 @@ def test_positions_of_the_encoded_documents_follow_the_mix(spark):
     assert [r.position for r in encoded] == list(range(600))
     slots = [slot_of[r.doc_id] for r in encoded]
     assert slots == sorted(slots) and len(set(slots)) > 50
+
+
+def test_mixed_documents_are_laid_out(spark, sf_small):
+    found = jobs.mixed_documents(spark, sf_small).orderBy("position").collect()
+    assert [r.position for r in found] == list(range(len(found)))
+    assert [r.slot for r in found] == sorted(r.slot for r in found)
+    ids = [r.doc_id for r in spark.read.parquet(f"{sf_small}/documents.parquet").select("doc_id").collect()]
+    assert sorted(r.doc_id for r in found) == sorted(ids)
+
+
+def test_one_row_of_each_class_stays(spark):
+    one, two, three = (" ".join(f"{w}{i}" for i in range(30)) for w in ("river", "stone", "cloud"))
+    rows = [
+        (7, one), (7, one), (3, one + " more"),  # a row delivered twice and a near copy
+        (5, two), (5, one), (5, three),  # one id, three texts
+        (None, two), (None, "null ids " + three[::-1]), (None, "null ids " + three[::-1]),
+        (8, ""), (8, ""), (9, ""), (10, None),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.keep_one_of_each_class(spark, docs, "")
+    assert kept.columns == docs.columns
+    expected = [
+        (3, one + " more"), (5, two), (5, three), (None, "null ids " + three[::-1]), (8, ""), (9, ""), (10, None)
+    ]
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, expected))
