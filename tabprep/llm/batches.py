@@ -23,7 +23,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     work before this point.
     """
     path = fresh_work_folder(df.sparkSession, "llm", name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabprep.llm.batches import stored
 from tabprep.llm.byte_bpe import encode_documents, round_trip_digests
 from tabprep.llm.main_text import extract_main_text
-from tabprep.llm.mixing import mix_sources
+from tabprep.llm.mixing import in_mixed_order, mix_sources, with_positions
 from tabprep.llm.near_vectors import near_duplicates
 from tabprep.llm.quality import fit_quality, score_quality
 from tabprep.llm.secret_tags import find_secrets, fit_tagger
@@ -109,11 +110,14 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's place in a mix that weighs sources by the square root of their volume."""
-    documents = read_table(spark, folder, "documents").select("doc_id", "source", "n_chars")
-    return mix_sources(documents).select(
-        "document.doc_id", "source", "document.n_chars", "block", "slot", "in_balance"
-    )
+    """Lay all documents out in a mix that weighs sources by the square root of their volume.
+
+    Returns every document's place, read from the files written.
+    """
+    mixed = mix_sources(read_table(spark, folder, "documents"))
+    places = ["block", "slot", "in_balance"]
+    laid_out = with_positions(stored(in_mixed_order(mixed, *places), "mixed-documents"))
+    return laid_out.select("doc_id", "source", "n_chars", *places, "position")
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
