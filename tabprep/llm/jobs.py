@@ -12,16 +12,19 @@ from pyspark.sql import functions as F
 
 from tabprep.llm.batches import stored
 from tabprep.llm.byte_bpe import encode_documents, round_trip_digests
+from tabprep.llm.fill_middle import move_middle_last, original_text
 from tabprep.llm.main_text import extract_main_text
 from tabprep.llm.mixing import in_mixed_order, mix_sources, with_positions
 from tabprep.llm.near_vectors import near_duplicates
 from tabprep.llm.quality import fit_quality, score_quality
+from tabprep.llm.quality_rules import fit_rules, measure_texts, passes_base
 from tabprep.llm.secret_tags import find_secrets, fit_tagger
 from tabprep.llm.similar_texts import similar_documents
 from tabprep.llm.token_counts import token_counts
 from tabprep.llm.token_files import id_checksums, read_token_files, write_token_files
 from tabprep.llm.tokenizer_files import tokenizer_path
 from tabprep.llm.top_scores import top_scores
+from tabprep.llm.vector_codes import codebook_digest, compress_vectors, with_label_errors
 from tabprep.session import fresh_work_folder
 from tabprep.sources.tables import read_table
 
@@ -124,3 +127,41 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document with byte-level BPE, decode it again and return digests of both."""
     ranks = tokenizer_path(RANK_VOCABULARY)
     return round_trip_digests(encode_documents(read_table(spark, folder, "documents"), ranks), ranks)
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's 16-byte code, its error, that of all vectors of its label, and the codebooks' digest."""
+    coded, codebooks = compress_vectors(read_table(spark, folder, "embeddings"))
+    return with_label_errors(coded).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebook_digest(codebooks)).alias("codebooks_sha256"),
+    )
+
+
+def documents_by_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's statistics, and whether fixed and learnt quality rules keep it.
+
+    The rules are learnt from the labels that are not held out.
+    """
+    documents = read_table(spark, folder, "documents")
+    rules = fit_rules(documents, read_table(spark, folder, "labels").where(~held_out()))
+    return measure_texts(documents).select(
+        "*", (~passes_base()).alias("base_failed"), (passes_base() & rules.keeps()).alias("kept")
+    )
+
+
+def fill_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Turn every document into a fill-in-the-middle text and back; returns digests of both texts."""
+    moved = move_middle_last(read_table(spark, folder, "documents"))
+    return moved.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(original_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
