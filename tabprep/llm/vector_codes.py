@@ -181,7 +181,7 @@ def whole_parts(column: pa.Array, parts: int, width: int) -> np.ndarray:
     matrix, _ = vectors(column)
     whole = np.zeros((len(matrix), parts * width))
     whole[:, : matrix.shape[1]] = np.clip(np.floor(256.0 * matrix), -LARGEST, LARGEST)
-    return whole.astype(np.int64).reshape(-1, parts, width).transpose(1, 0, 2)
+    return whole.astype(np.int64).reshape(len(matrix), parts, width).transpose(1, 0, 2)
 
 
 def _chunks(batches, rows: int) -> Iterator[pa.Table]:
@@ -240,7 +240,7 @@ def compress_vectors(
         F.col(embedding).cast("array<double>").alias("vector"),
     ).where(_usable(F.col("vector")))
     longest = rows.agg(F.max(F.size("vector"))).first()[0] or 0
-    width = -(-longest // parts)
+    width = max(1, -(-longest // parts))
     first = rows.orderBy(F.asc_nulls_last("vec_id"), "vector").limit(entries).select("vector").collect()
     codebooks = whole_parts(pa.array([r.vector for r in first], pa.list_(pa.float64())), parts, width)
 
@@ -264,7 +264,7 @@ def compress_vectors(
                 row = {name: batch.column(name)[i] for name in batch.schema.names}
                 yield row, Blocks.from_cells(row["n"].as_py(), parts, *[row[a].as_buffer() for a in arrays])
 
-    for _ in range(rounds if len(first) and width else 0):
+    for _ in range(rounds if first else 0):
         now = codebooks
 
         def sum_up(batches):
