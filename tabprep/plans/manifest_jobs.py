@@ -8,11 +8,14 @@ returns what it wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabprep.session import fresh_work_folder, output_folder
 from tabprep.sources import deliveries
-from tabprep.sources.sinks import read_table_folder, write_table
-from tabprep.sources.tables import PASSENGER_SCHEMA, manifest_lines, passengers
+from tabprep.sources.csv_records import csv_records
+from tabprep.sources.csv_text import PASSENGER_CSV_FIELDS, parse_csv_lines
+from tabprep.sources.sinks import read_table_folder, write_files, write_table
+from tabprep.sources.tables import PASSENGER_SCHEMA, manifest_lines, passengers, read_table
 
 
 def manifest_line_validation(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,3 +50,46 @@ def manifest_table_write(spark: SparkSession, folder: str, fmt: str = "parquet")
 
 
 MANIFEST_TABLE_WRITE_SQL = "SELECT * FROM passenger_manifest"
+
+
+def unpack_manifest_files(files: DataFrame, folder: str) -> list[str]:
+    """Lay out delivered files as they came, below ``folder`` by encoding and id; returns the encodings."""
+    encodings = [r[0] for r in files.select("encoding").distinct().orderBy("encoding").collect()]
+    write_files(files, "content", F.concat_ws("/", "encoding", "file_id", "file_name"), folder)
+    return encodings
+
+
+def read_manifest_files(spark: SparkSession, folder: str, encodings: list[str]) -> DataFrame:
+    """Every record of unpacked manifest files: its file, whether it is valid, why not, and its typed fields."""
+    records = csv_records(spark, {f"{folder}/{e}": e for e in encodings})
+    parsed = parse_csv_lines(records, line_col="record", keep=("file", "record"))
+    return parsed.select(
+        F.regexp_extract("file", "/([0-9]+)/[^/]+$", 1).cast("long").alias("file_id"),
+        F.regexp_extract("file", "([^/]+)$", 1).alias("file_name"),
+        *[c for c in parsed.columns if c != "file"],
+    )
+
+
+def csv_file_read(spark: SparkSession, folder: str) -> DataFrame:
+    """Unpack the delivered manifest files and read them all into one typed passenger table.
+
+    The table is written together with the invalid records, which keep their text
+    and a reason (``valid=false`` beside ``valid=true`` in the output folder).
+    """
+    files = read_table(spark, folder, "manifest_files")
+    laid_out = fresh_work_folder(spark, "manifest-files")
+    encodings = unpack_manifest_files(files, laid_out)
+    columns = ["file_id", "file_name", *[f.column for f in PASSENGER_CSV_FIELDS]]
+    if not encodings:
+        return spark.createDataFrame([], MANIFEST_FILE_SCHEMA)
+    out = fresh_work_folder(spark, "manifest-file-rows")
+    parsed = read_manifest_files(spark, laid_out, encodings)
+    # Valid rows do not need their text any more.
+    parsed = parsed.withColumn("record", F.when(~F.col("valid"), F.col("record")))
+    parsed.write.partitionBy("valid").parquet(out)
+    return spark.read.schema(parsed.schema).parquet(out).where("valid").select(*columns)
+
+
+MANIFEST_FILE_SCHEMA = "file_id long, file_name string, " + ", ".join(
+    f"{f.column} {f.kind}" for f in PASSENGER_CSV_FIELDS
+)

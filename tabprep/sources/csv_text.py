@@ -17,6 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
+from tabprep.sources.csv_records import csv_records
+
 # Text that means "missing" in a field, as in pandas' default reader; the empty
 # field is missing too. Quoting a token does not make it a value.
 MISSING_TOKENS = (
@@ -217,7 +219,8 @@ def read_csv(
     path: str,
     schema: StructType | None = None,
     missing_tokens: Sequence[str] = MISSING_TOKENS,
-    multi_line: bool = False,
+    line_breaks: bool = True,
+    encoding: str = "UTF-8",
 ) -> DataFrame:
     """Read header-bearing CSV files: doubled quotes, missing tokens as null.
 
@@ -227,16 +230,23 @@ def read_csv(
     narrowest of long, double and string that keeps every present value, found
     in one aggregate: whole numbers beyond 64 bits stay text.
 
-    Files are split across tasks. Set ``multi_line`` when quoted fields may hold
-    line breaks; each file is then read by one task.
+    Quoted fields may hold line breaks, and large files are still split across
+    tasks (see ``csv_records``). Each file's fields are matched by its own header;
+    a field that a file lacks is null there. A record with an unclosed quote or
+    with more or fewer fields than its header is an error. If no quoted field holds
+    a line break, ``line_breaks=False`` reads faster with Spark's own reader,
+    which takes the names from one header and fills short records with nulls.
     """
-    text = (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("multiLine", multi_line)
-        .option("inferSchema", False)
-        .csv(path)
-    )
+    if line_breaks:
+        text = _text_columns(csv_records(spark, {path: encoding}))
+    else:
+        text = (
+            spark.read.option("header", True)
+            .option("escape", '"')
+            .option("encoding", encoding)
+            .option("inferSchema", False)
+            .csv(path)
+        )
     tokens = list(missing_tokens)
     cleaned = text.select(
         *[F.when(~F.col(f"`{c}`").isin(*tokens), F.col(f"`{c}`")).alias(c) for c in text.columns]
@@ -256,6 +266,23 @@ def read_csv(
     return cleaned.select(*out)
 
 
+def _text_columns(records: DataFrame) -> DataFrame:
+    """One text column per header name, in the order in which sorted headers first give them."""
+    # Files of one kind share a few headers, however many files there are.
+    headers = records.select(header_names(F.col("header")).alias("names")).distinct().collect()
+    names = list(dict.fromkeys(n for row in sorted(headers) for n in row.names))
+    pieces = F.split(strip_line_end(F.col("record")), '"', -1)
+    split = records.select("record", header_names(F.col("header")).alias("names"), pieces.alias("pieces")).select(
+        "record", "names", _quotes_closed(F.col("pieces")).alias("closed"), _fields(F.col("pieces")).alias("fields")
+    )
+    fits = F.col("closed") & (F.size("fields") == F.size("names"))
+    problem = F.concat(F.lit("record does not match its header: "), F.substring("record", 1, 200))
+    checked = split.select(
+        F.when(fits, F.map_from_arrays("names", F.transform("fields", _unquote))).otherwise(F.raise_error(problem)).alias("values")
+    )
+    return checked.select(*[F.col("values")[n].alias(n) for n in names])
+
+
 def infer_schema(text: DataFrame) -> StructType:
     """Narrowest type per text column that keeps every value.
 
