@@ -1,10 +1,9 @@
 """Category encoding and column selection.
 
-Level lists are learned with one ``unpivot`` + ``groupBy`` over the chosen
-columns and collected only in bounded form: label and one-hot levels are
-limited by ``maxLevels`` (they feed a projection with one expression per
-level), and the rare encoder keeps only the frequent labels, of which there
-are at most ``1 / threshold`` per column whatever the column's cardinality.
+Only short level lists reach the driver: those of at most ``maxLevels``, which
+feed a projection with one expression per level, and the frequent labels of the
+rare encoder, of which there are at most ``1 / threshold`` per column. The levels
+of larger columns stay in a table (``tabprep.operators.dictionary``).
 """
 
 from __future__ import annotations
@@ -13,59 +12,34 @@ from collections.abc import Sequence
 from typing import Any
 
 from pyspark import keyword_only
+from pyspark.ml import Model, PipelineModel
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.sql import Column, DataFrame, functions as F
-from pyspark.sql.types import DataType, FractionalType, IntegralType, NumericType, StringType
+from pyspark.sql.types import NumericType, StringType
 
-from tabprep.operators.fitted import ColumnsEstimator, FittedModel
-from tabprep.operators.profile import col, dtype_of, present_value, row_count, small_level_counts
+from tabprep.operators.dictionary import LabelTableModel, LevelVectorModel, level_counts
+from tabprep.operators.fitted import ColumnsEstimator, DropColumns, FittedModel
+from tabprep.operators.profile import col, dtype_of, present_value, row_count, small_level_counts, sorted_typed_levels
 
 RARE_LABEL = "Rare"
 RARE_THRESHOLD = 0.01
 MAX_LEVELS = 1000
+# Marks columns that are never missing, so that later steps need not look for gaps.
+NO_GAPS = {"no_gaps": True}
 
 
-def level_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """(column, value, n) per column and non-null value; values as text, compared exactly."""
-    if not columns:
-        raise ValueError("level_counts needs at least one column")
-    long_form = df.select(*[present_value(df, c).cast("string").alias(c) for c in columns]).unpivot(
-        [], list(columns), "column", "value"
-    )
-    return long_form.where(F.col("value").isNotNull()).groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
-
-
-def _typed(value: str | None, dtype: DataType) -> Any:
-    """A level collected as text, back in the column's type for sorting and literals."""
-    if value is None:
-        return None
-    if isinstance(dtype, IntegralType):
-        return int(value)
-    if isinstance(dtype, (FractionalType, NumericType)):
-        return float(value)
-    return value
+def sorted_levels(
+    df: DataFrame, columns: Sequence[str], max_levels: int = MAX_LEVELS
+) -> tuple[dict[str, list], list[str]]:
+    """{column: distinct non-null values, sorted} of the columns with at most ``max_levels``, and the other columns.
 
-
-def sorted_levels(df: DataFrame, columns: Sequence[str], max_levels: int = MAX_LEVELS) -> dict[str, list]:
-    """{column: distinct non-null values sorted in the column's own type}.
-
-    Numbers sort numerically (3 before 10), text by code point. Raises when a
-    column has more than ``max_levels`` values: such a column is not a
-    category to spell out value by value.
+    Values sort in the column's own type: numbers numerically (3 before 10), text by
+    code point. Columns with many values are recognised by sketches and not counted.
     """
-    if not columns:
-        return {}
-    bound = max_levels * len(columns)
-    rows = level_counts(df, columns).select("column", "value").limit(bound + 1).collect()
-    out: dict[str, list] = {c: [] for c in columns}
-    for r in rows:
-        out[r["column"]].append(r["value"])
-    for c, values in out.items():
-        if len(values) > max_levels or len(rows) > bound:
-            raise ValueError(f"column {c!r} has more than {max_levels} levels")
-        dtype = dtype_of(df, c)
-        out[c] = sorted(_typed(v, dtype) for v in values)
-    return out
+    counts = small_level_counts(df, list(columns), max_levels) if columns else {}
+    small = {c: sorted_typed_levels(df, c, counts[c]) for c in columns if counts.get(c) is not None}
+    small = {c: levels for c, levels in small.items() if len(levels) <= max_levels}
+    return small, [c for c in columns if c not in small]
 
 
 # ---------------------------------------------------------------------------
@@ -130,6 +104,23 @@ def drop_near_constant(df: DataFrame, threshold: float = RARE_THRESHOLD, keep: S
     return df.select(*[col(c) for c in df.columns if c not in found])
 
 
+class NearConstantDropper(ColumnsEstimator):
+    """Learns which two-valued columns are near-constant; the model drops them."""
+
+    threshold = Param(Params._dummy(), "threshold", "least share of rows of the rarer value", TypeConverters.toFloat)
+
+    @keyword_only
+    def __init__(self, *, exclude: list[str] | None = None, threshold: float = RARE_THRESHOLD):
+        super().__init__()
+        self._init_defaults()
+        self._setDefault(threshold=RARE_THRESHOLD)
+        self._set(**{k: v for k, v in self._input_kwargs.items() if v is not None})
+
+    def _fit(self, dataset: DataFrame) -> DropColumns:
+        found = near_constant_columns(dataset, self.getOrDefault(self.threshold), self.getExclude())
+        return DropColumns(columns=[r["column"] for r in found.collect()])
+
+
 # ---------------------------------------------------------------------------
 # Label encoding
 
@@ -143,17 +134,26 @@ def label_code(c: Column, levels: Sequence[Any]) -> Column:
 
 
 def label_encode(df: DataFrame, columns: Sequence[str], levels: dict[str, list] | None = None) -> DataFrame:
-    """Replace each column by the rank of its value in sorted order, null last."""
-    levels = levels if levels is not None else sorted_levels(df, columns)
-    return df.select(
+    """Replace each column by the rank of its value in sorted order, null last.
+
+    The levels of a column with more than ``MAX_LEVELS`` of them are numbered by a
+    distributed sort and joined back, so any number can be encoded.
+    """
+    large: list[str] = []
+    if levels is None:
+        levels, large = sorted_levels(df, columns)
+    encoded = df.select(
         *[label_code(present_value(df, c), levels[c]).alias(c) if c in levels else col(c) for c in df.columns]
     )
+    return LabelTableModel.learn(df, large).transform(encoded) if large else encoded
 
 
 class LabelEncoder(ColumnsEstimator):
     """Learns sorted levels per column; the model maps values to their rank."""
 
-    maxLevels = Param(Params._dummy(), "maxLevels", "most levels per column", TypeConverters.toInt)
+    maxLevels = Param(
+        Params._dummy(), "maxLevels", "most levels kept in the plan; a column with more gets a table", TypeConverters.toInt
+    )
 
     @keyword_only
     def __init__(
@@ -164,9 +164,10 @@ class LabelEncoder(ColumnsEstimator):
         self._setDefault(maxLevels=MAX_LEVELS)
         self._set(**{k: v for k, v in self._input_kwargs.items() if v is not None})
 
-    def _fit(self, dataset: DataFrame) -> "LabelEncoderModel":
-        cols = self.getColumns()
-        return LabelEncoderModel.from_stats(sorted_levels(dataset, cols, self.getOrDefault(self.maxLevels)))
+    def _fit(self, dataset: DataFrame) -> Model:
+        small, large = sorted_levels(dataset, self.getColumns(), self.getOrDefault(self.maxLevels))
+        model = LabelEncoderModel.from_stats(small)
+        return PipelineModel(stages=[model, LabelTableModel.learn(dataset, large)]) if large else model
 
 
 class LabelEncoderModel(FittedModel):
@@ -284,8 +285,14 @@ def one_hot_encode(
     A missing or unseen value gives zeros in every dummy. Two columns that would
     get the same name are an error that names both. ``dot`` stands for dots in
     the names, which some ``pyspark.ml`` stages cannot read.
+
+    No table holds a column for each of millions of levels: a column with more than
+    ``MAX_LEVELS`` becomes one sparse vector with the same entries in the same order,
+    under the column's own name.
     """
-    levels = levels if levels is not None else sorted_levels(df, columns)
+    large: list[str] = []
+    if levels is None:
+        levels, large = sorted_levels(df, columns)
     kept = [col(c) for c in df.columns if c not in levels]
     named = [(c, f"column {c!r}") for c in df.columns if c not in levels]
     dummies = []
@@ -296,16 +303,19 @@ def one_hot_encode(
         for level in levels[c][1 if drop_first else 0 :]:
             name = dummy_name(c, level).replace(".", dot)
             named.append((name, f"value {level!r} of column {c!r}"))
-            dummies.append(F.coalesce(v == F.lit(level), F.lit(False)).cast("long").alias(name))
+            dummies.append(F.coalesce(v == F.lit(level), F.lit(False)).cast("long").alias(name, metadata=NO_GAPS))
     check_names(named)
-    return df.select(*kept, *dummies)
+    encoded = df.select(*kept, *dummies)
+    return LevelVectorModel.learn(df, large, drop_first=drop_first).transform(encoded) if large else encoded
 
 
 class OneHotEncoder(ColumnsEstimator):
     """Learns sorted levels; the model writes named dummy columns, dropping the first level."""
 
     dropFirst = Param(Params._dummy(), "dropFirst", "leave out the first level", TypeConverters.toBoolean)
-    maxLevels = Param(Params._dummy(), "maxLevels", "most levels per column", TypeConverters.toInt)
+    maxLevels = Param(
+        Params._dummy(), "maxLevels", "most levels spelled out; a column with more gets a vector", TypeConverters.toInt
+    )
 
     @keyword_only
     def __init__(
@@ -321,11 +331,14 @@ class OneHotEncoder(ColumnsEstimator):
         self._setDefault(dropFirst=True, maxLevels=MAX_LEVELS)
         self._set(**{k: v for k, v in self._input_kwargs.items() if v is not None})
 
-    def _fit(self, dataset: DataFrame) -> "OneHotEncoderModel":
-        levels = sorted_levels(dataset, self.getColumns(), self.getOrDefault(self.maxLevels))
-        return OneHotEncoderModel.from_stats(
-            {"columns": self.getColumns(), "levels": levels, "drop_first": self.getOrDefault(self.dropFirst)}
-        )
+    def _fit(self, dataset: DataFrame) -> Model:
+        small, large = sorted_levels(dataset, self.getColumns(), self.getOrDefault(self.maxLevels))
+        drop_first = self.getOrDefault(self.dropFirst)
+        columns = [c for c in self.getColumns() if c in small]
+        model = OneHotEncoderModel.from_stats({"columns": columns, "levels": small, "drop_first": drop_first})
+        if not large:
+            return model
+        return PipelineModel(stages=[model, LevelVectorModel.learn(dataset, large, drop_first=drop_first)])
 
 
 class OneHotEncoderModel(FittedModel):

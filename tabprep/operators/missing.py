@@ -16,9 +16,10 @@ from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tabprep.functions.stats import is_missing
-from tabprep.operators.fitted import ColumnsEstimator, FittedModel
+from tabprep.operators.fitted import ColumnsEstimator, FittedModel, TableModel
 from tabprep.operators.profile import col, dtype_of, present_value
 from tabprep.operators.quantiles import column_quantiles, group_quantiles
+from tabprep.session import reliable_checkpoint
 
 FLAG_SUFFIX = "_na_flag"
 
@@ -73,6 +74,53 @@ def columns_with_gaps(df: DataFrame, columns: Sequence[str] | None = None) -> li
     return [c for i, c in enumerate(columns) if row[f"__m{i}"]]
 
 
+def missing_correlation(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """How the gaps of each pair of columns go together.
+
+    Returns ``column_a``, ``column_b`` (in code-point order), ``n_both`` and ``n_either``
+    (rows missing both, or at least one) and ``correlation`` of the two 0/1 missing flags,
+    for all columns with both missing and present values. The rows are read once and
+    counted by the set of columns they miss; all pairs follow from those counts.
+    """
+    columns = sorted(columns or df.columns)
+    gaps = F.filter(
+        F.array(*[F.when(missing_flag(df, c) == 1, F.lit(i)) for i, c in enumerate(columns)]), lambda x: x.isNotNull()
+    )
+    patterns = reliable_checkpoint(df.groupBy(gaps.alias("gaps")).agg(F.count(F.lit(1)).alias("rows")))
+    total = patterns.agg(F.sum("rows")).first()[0] or 0
+    singles = patterns.select(F.explode("gaps").alias("a"), "rows").groupBy("a").agg(F.sum("rows").alias("n"))
+    # One count per column.
+    missing = {r.a: r.n for r in singles.collect() if r.n < total}
+    some = sorted(missing)
+    pairs = df.sparkSession.createDataFrame(
+        [(i, j, columns[i], columns[j], missing[i], missing[j]) for k, i in enumerate(some) for j in some[k + 1 :]],
+        "a int, b int, column_a string, column_b string, n_a long, n_b long",
+    )
+    together = (
+        patterns.select(F.explode("gaps").alias("a"), "gaps", "rows")
+        .select("a", F.explode("gaps").alias("b"), "rows")
+        .where("a < b")
+        .groupBy("a", "b")
+        .agg(F.sum("rows").alias("n_both"))
+    )
+    n_both = F.coalesce("n_both", F.lit(0))
+
+    def whole(c: Column) -> Column:
+        return c.cast("decimal(19,0)")
+
+    # Exact up to here: products of row counts may exceed 64 bits.
+    above = (whole(F.lit(total)) * whole(n_both) - whole(F.col("n_a")) * whole(F.col("n_b"))).cast("double")
+    spread = [F.sqrt(F.col(n).cast("double") * (total - F.col(n))) for n in ("n_a", "n_b")]
+    correlation = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), above / (spread[0] * spread[1])))
+    return pairs.join(together, ["a", "b"], "left").select(
+        "column_a",
+        "column_b",
+        n_both.alias("n_both"),
+        (F.col("n_a") + F.col("n_b") - n_both).alias("n_either"),
+        correlation.alias("correlation"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Group median imputation
 
@@ -151,25 +199,20 @@ class GroupMedianImputer(ColumnsEstimator):
             group,
             self.getOrDefault(self.relativeError) or None,
         )
-        from tabprep.session import fresh_work_folder
-
-        path = fresh_work_folder(dataset.sparkSession, "group-medians")
-        medians.withColumn("__g", F.col("__g").cast("string")).write.parquet(path)
-        return GroupMedianImputerModel.from_stats({"value": value, "group": group, "table": path})
-
+        return GroupMedianImputerModel.from_table(
+            {"value": value, "group": group}, medians.withColumn("__g", F.col("__g").cast("string"))
+        )
 
-class GroupMedianImputerModel(FittedModel):
-    """Fills missing values from the fitted group medians; unseen groups stay missing.
 
-    The medians are a table in the shared work folder, which the saved model names.
-    """
+class GroupMedianImputerModel(TableModel):
+    """Fills missing values from the fitted group medians; unseen groups stay missing."""
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         from tabprep.operators.joins import salted_join
 
         stats = self.getStats()
         value, group = stats["value"], stats["group"]
-        medians = dataset.sparkSession.read.schema("__g string, median double, __rows long").parquet(stats["table"])
+        medians = self.table(dataset.sparkSession)
         keyed = dataset.withColumn("__g", col(group).cast("string"))
         joined = salted_join(keyed, medians, "__g", "__rows")
         filled = F.coalesce(present_value(dataset, value).cast("double"), F.col("median"))
@@ -258,7 +301,8 @@ class ModeImputer(ColumnsEstimator):
 class MedianImputer(ColumnsEstimator):
     """Learns each numeric column's median, to fill the gaps other steps leave.
 
-    Columns without gaps when fitting get one too: new rows may have them.
+    Columns without gaps when fitting get one too: new rows may have them. Only
+    columns marked as never missing, such as one-hot columns, do without.
     """
 
     @keyword_only
@@ -270,7 +314,8 @@ class MedianImputer(ColumnsEstimator):
     def _fit(self, dataset: DataFrame) -> "ValueFillerModel":
         from tabprep.operators.profile import numeric_columns
 
-        cols = self.getColumns() or numeric_columns(dataset, exclude=self.getExclude())
+        found = numeric_columns(dataset, exclude=self.getExclude())
+        cols = self.getColumns() or [c for c in found if not dataset.schema[c].metadata.get("no_gaps")]
         if not cols:
             return ValueFillerModel.from_stats({})
         rows = column_quantiles(dataset, cols, [0.5]).where("n > 0").collect()

@@ -14,6 +14,8 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -31,6 +33,8 @@ from tabprep.operators.quantiles import column_quantiles
 # Role thresholds: a number with fewer than CAT_THRESHOLD distinct values is
 # categorical; a string with more than CARDINAL_THRESHOLD is high-cardinality.
 CAT_THRESHOLD = 10
+# Values whose kernels a task adds up at once in a density curve.
+KERNEL_VALUES = 4096
 CARDINAL_THRESHOLD = 20
 
 ROLE_KEY = "key"
@@ -528,9 +532,9 @@ def density_curve(
     Scott's bandwidth h = s * n^(-1/5) with s the sample standard deviation.
     ``scaled`` multiplies the density by n and the width of one of ``bins``
     histogram bins, so it overlays histogram counts. No rows when n < 2 or h
-    is 0. Values are first collapsed to (value, count), so the cost is the
-    number of distinct values times ``points``, not rows times points; each
-    grid point's sum is a partial aggregate spread over all tasks.
+    is 0. Values are first collapsed to (value, count). Each task then adds up the
+    kernels of its values, some thousands at a time, and hands on one row per
+    grid point, so that no row is repeated for the points.
 
     For a column with very many distinct values, ``prebin`` moves each value
     to the centre of one of that many equal bins before the kernel sums,
@@ -540,37 +544,34 @@ def density_curve(
     """
     v = present_value(df, column).cast("double")
     values = df.select(v.alias("v")).where(F.col("v").isNotNull())
-    stats = values.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.stddev_samp("v").alias("s"),
-        F.min("v").alias("lo"),
-        F.max("v").alias("hi"),
-    ).where((F.col("n") >= 2) & (F.col("s") > 0))
-    n = stats.select(F.col("n").cast("double")).scalar()
-    h = stats.select(F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))).scalar()
-    lo = stats.select("lo").scalar()
-    hi = stats.select("hi").scalar()
+    n, s, lo, hi = values.agg(F.count(F.lit(1)), F.stddev_samp("v"), F.min("v"), F.max("v")).first()
+    if n < 2 or not s:
+        return df.sparkSession.createDataFrame([], "point long, x double, density double, scaled double")
+    h = s * n**-0.2
     if prebin:
-        width = (hi - lo) / F.lit(float(prebin))
+        width = (hi - lo) / prebin
         slot = F.least(F.floor((F.col("v") - lo) / width), F.lit(prebin - 1))
-        kernel_input = values.select((lo + (slot + 0.5) * width).alias("v"))
-    else:
-        kernel_input = values
-    distinct_values = kernel_input.groupBy("v").agg(F.count(F.lit(1)).cast("double").alias("w"))
-    step = (hi - lo) / F.lit(float(points - 1))
-    # Each distinct value contributes a kernel term to every grid point; the
-    # grid is a fixed-size generator per row, not a join.
-    terms = distinct_values.where(n.isNotNull()).select(
-        "w", "v", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("j")
-    ).select("w", "v", F.col("j").cast("long").alias("point"), (lo + F.col("j").cast("double") * step).alias("x"))
-    kernel = F.exp(-0.5 * F.pow((F.col("x") - F.col("v")) / h, 2)) / F.lit(math.sqrt(2.0 * math.pi))
-    sums = terms.groupBy("point", "x").agg(F.sum(F.col("w") * kernel).alias("k"))
-    density = F.col("k") / (n * h)
+        values = values.select((lo + (slot + 0.5) * width).alias("v"))
+    grid = lo + np.arange(points) * ((hi - lo) / (points - 1))
+
+    def add_kernels(batches):
+        sums = np.zeros(points)
+        for batch in batches:
+            v, weight = batch.column("v").to_numpy(), batch.column("w").to_numpy()
+            for start in range(0, len(v), KERNEL_VALUES):
+                near = slice(start, start + KERNEL_VALUES)
+                distance = (grid - v[near, None]) / h
+                sums += weight[near] @ np.exp(-0.5 * distance * distance)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(points)), pa.array(sums)], ["point", "k"])
+
+    distinct_values = values.groupBy("v").agg(F.count(F.lit(1)).cast("double").alias("w"))
+    sums = distinct_values.mapInArrow(add_kernels, "point long, k double").groupBy("point").agg(F.sum("k").alias("k"))
+    density = F.col("k") / F.lit(n * h * math.sqrt(2.0 * math.pi))
     return sums.select(
         "point",
-        "x",
+        F.lit(grid.tolist())[F.col("point").cast("int")].alias("x"),
         density.alias("density"),
-        (density * n * (hi - lo) / F.lit(float(bins))).alias("scaled"),
+        (density * F.lit(n * (hi - lo) / bins)).alias("scaled"),
     ).orderBy("point")
 
 

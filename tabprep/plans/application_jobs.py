@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tabprep.operators import encoding, missing, outliers, profile, scaling
+from tabprep.operators import drift, encoding, missing, outliers, profile, scaling
 from tabprep.sources.tables import (
     APPLICATION_KEY,
     APPLICATION_MONEY_COLUMNS,
@@ -494,3 +494,58 @@ def approx_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
     return estimate(passengers(spark, folder), "passenger_manifest").unionByName(
         estimate(_a(spark, folder), "loan_applications")
     )
+
+
+def application_missing_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Which columns of applications tend to be missing together."""
+    return missing.missing_correlation(_a(spark, folder))
+
+
+APPLICATION_MISSING_CORRELATION_SQL = (
+    "WITH r AS (SELECT row_number() OVER () AS id, * FROM loan_applications),\nf AS ("
+    + _union(f"SELECT id, '{c}' AS c, CAST({_miss(c)} AS INT) AS m FROM r" for c in _ALL)
+    + """),
+g AS (SELECT c FROM f GROUP BY c HAVING min(m) = 0 AND max(m) = 1),
+h AS (SELECT f.* FROM f JOIN g ON f.c = g.c)
+SELECT a.c AS column_a, b.c AS column_b, CAST(sum(a.m * b.m) AS BIGINT) AS n_both,
+       CAST(sum(greatest(a.m, b.m)) AS BIGINT) AS n_either, corr(a.m, b.m) AS correlation
+FROM h AS a JOIN h AS b ON a.id = b.id AND a.c < b.c GROUP BY a.c, b.c
+"""
+)
+
+NOT_COMPARED = (KEY, TARGET, "applied_at", "received_at")
+
+
+def application_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether applications without a known outcome look like the labeled ones, per column."""
+    return drift.drift_report(
+        _a(spark, folder), F.col(TARGET).isNull(), exclude=NOT_COMPARED, key_cols=[KEY]
+    )
+
+
+def _drift_classes(c: str, t: str) -> str:
+    """Rows of column ``c`` as (column, class, is new), the class as text."""
+    value = f"CAST({_v(c)} AS VARCHAR)"
+    if t in ("bigint", "double"):
+        edges = ", ".join(f"quantile_cont({_v(c)}, {i / 8})" for i in range(1, 8))
+        binned = f"CAST(len(list_filter(e.edges, lambda x: x < {_v(c)})) AS VARCHAR)"
+        return (
+            f"SELECT '{c}' AS c, CASE WHEN {_v(c)} IS NULL THEN NULL WHEN e.n >= {profile.CAT_THRESHOLD} THEN {binned} "
+            f"ELSE {value} END AS k, target IS NULL AS is_new FROM loan_applications, "
+            f"(SELECT (SELECT count(DISTINCT {_v(c)}) FROM loan_applications) AS n, list_distinct([{edges}]) AS edges "
+            "FROM loan_applications WHERE target IS NOT NULL) AS e"
+        )
+    return f"SELECT '{c}' AS c, {value} AS k, target IS NULL AS is_new FROM loan_applications"
+
+
+APPLICATION_DRIFT_REPORT_SQL = (
+    "WITH v AS ("
+    + _union(_drift_classes(c, t) for c, t in APPLICATION_COLUMNS if c not in NOT_COMPARED)
+    + f"""),
+k AS (SELECT c, k, count(*) FILTER (WHERE is_new) AS a, count(*) FILTER (WHERE NOT is_new) AS e FROM v GROUP BY c, k),
+s AS (SELECT *, greatest(a / sum(a) OVER (PARTITION BY c), {drift.LEAST_SHARE}) AS pa,
+             greatest(e / sum(e) OVER (PARTITION BY c), {drift.LEAST_SHARE}) AS pe FROM k)
+SELECT c AS "column", count(*) AS n_classes, CAST(coalesce(sum(a) FILTER (WHERE e = 0), 0) AS BIGINT) AS n_unseen,
+       sum((pa - pe) * ln(pa / pe)) AS psi FROM s GROUP BY c
+"""
+)

@@ -74,3 +74,10 @@ class AgeFeatures(StatelessTransformer):
         present = [c for c in AGE_FEATURES if c in dataset.columns]
         cols = age_feature_columns()
         return dataset.withColumns({k: cols[k] for k in present})
+
+
+class DeckFeature(StatelessTransformer):
+    """Adds ``deck``: the capital letter that the cabin code starts with, or ``none``."""
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.withColumn("deck", F.coalesce(F.upper(S.leading_code("cabin")), F.lit("none")))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabprep.operators.dictionary import extend_dictionary, learn_dictionary, with_codes
 from tabprep.session import fresh_work_folder, output_folder
 from tabprep.sources import deliveries
 from tabprep.sources.csv_records import csv_records
@@ -93,3 +94,28 @@ def csv_file_read(spark: SparkSession, folder: str) -> DataFrame:
 MANIFEST_FILE_SCHEMA = "file_id long, file_name string, " + ", ".join(
     f"{f.column} {f.kind}" for f in PASSENGER_CSV_FIELDS
 )
+
+
+TEXT_LABEL_COLUMNS = ["name", "ticket", "cabin"]
+
+
+def text_label_dictionary(spark: SparkSession, folder: str) -> DataFrame:
+    """Codes for all names, tickets and cabins, learned on the register and extended by the deliveries.
+
+    Writes the register's dictionary, the extended one, and both tables with codes in
+    place of text, each to a folder of its own below one output folder.
+    """
+    out = fresh_work_folder(spark, "text-labels")
+    register, delivered = passengers(spark, folder), manifest_csv_ingest(spark, folder)
+
+    def saved(table: DataFrame, name: str) -> DataFrame:
+        write_table(table, f"{out}/{name}")
+        return spark.read.parquet(f"{out}/{name}")
+
+    known = saved(learn_dictionary(register, TEXT_LABEL_COLUMNS), "register-dictionary")
+    extended = saved(extend_dictionary(known, delivered, TEXT_LABEL_COLUMNS), "dictionary")
+    saved(with_codes(register, known, TEXT_LABEL_COLUMNS), "register")
+    saved(with_codes(delivered, extended, TEXT_LABEL_COLUMNS), "delivered")
+    return extended.join(known.select("column", "label", F.col("n_rows").alias("n_register")), ["column", "label"], "left").select(
+        "column", "label", "code", F.coalesce("n_register", F.lit(0)).alias("n_register"), F.col("n_rows").alias("n_delivered")
+    )

@@ -18,14 +18,18 @@ from dataclasses import replace
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from tabprep.operators.numbering import equal_groups, numbered
 from tabprep.plans import modeling, recipes
+from tabprep.plans.manifest_jobs import manifest_csv_ingest
 from tabprep.plans.recipes import APPLICATION_RECIPE, PASSENGER_RECIPE, RecipeSpec
 from tabprep.session import output_folder, reliable_checkpoint
+from tabprep.sources.csv_text import PASSENGER_CSV_FIELDS
 from tabprep.sources.sinks import write_table
 from tabprep.sources.tables import (
     APPLICATION_KEY,
+    APPLICATION_TARGET,
     PASSENGER_KEY,
     PASSENGER_TARGET,
     applications,
@@ -159,6 +163,43 @@ def feature_matrix_fit_apply(spark: SparkSession, folder: str) -> DataFrame:
     return model.transform(unlabeled)
 
 
+def training_matrix(prepared: DataFrame, spec: RecipeSpec) -> DataFrame:
+    """Key, split, label and the ordered features of prepared rows.
+
+    The features' names travel with the ``features`` column, also through Parquet
+    files, as its metadata ``feature_names``.
+    """
+    names = recipes.feature_names(prepared, spec)
+    features = F.array(*[F.col(f"`{c}`").cast("double") for c in names])
+    split = F.when(F.col(spec.target).isNull(), "score").otherwise(F.when(F.col("is_test"), "test").otherwise("train"))
+    return modeling.with_split(prepared, spec.key).select(
+        spec.key,
+        split.alias("split"),
+        F.col(spec.target).alias("label"),
+        features.alias("features", metadata={"feature_names": names}),
+    )
+
+
+def passenger_training_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """A model-ready matrix of all passengers, prepared by what the training passengers teach.
+
+    Deck and fare group are among the features, near-constant columns are dropped and
+    continuous ones scaled. The fitted preparation is saved for new passengers.
+    """
+    spec = recipes.PASSENGER_MODEL_RECIPE
+    rows = reliable_checkpoint(passengers(spark, folder).dropDuplicates([spec.key]))
+
+    def fit() -> PipelineModel:
+        labeled = modeling.with_split(rows.where(F.col(spec.target).isNotNull()), spec.key)
+        return recipes.fit_recipe(labeled.where(~F.col("is_test")).drop("is_test"), spec)
+
+    path = modeling.model_path(spark, "passenger-matrix", table_path(folder, spec.table), spec)
+    prepared = modeling.fit_or_load(spark, path, fit).transform(rows)
+    out = output_folder(spark, "passenger_training_matrix", folder)
+    write_table(training_matrix(prepared, spec), out)
+    return spark.read.parquet(out)
+
+
 # ---------------------------------------------------------------------------
 # Recipe plus forest
 
@@ -271,6 +312,34 @@ def passenger_survival_scoring(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def manifest_survival_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Survival predictions for every passenger of the delivered manifests.
+
+    The forest is fitted on the register's labeled passengers, by the fields that
+    manifests carry too, and saved: later deliveries are scored without a new fit.
+    Malformed lines stay in the ingest store's quarantine with their reason.
+    """
+    delivered = manifest_csv_ingest(spark, folder)
+    fields = [f.column for f in PASSENGER_CSV_FIELDS]
+    spec = replace(recipes.PASSENGER_MODEL_RECIPE, identifiers=())
+    model = modeling.fit_or_load(
+        spark,
+        modeling.model_path(spark, "manifest-scoring", table_path(folder, spec.table), spec),
+        lambda: fit_recipe_forest(reliable_checkpoint(_labeled_once(passengers(spark, folder).select(fields), spec)), spec),
+    )
+    scored = modeling.with_probability(model.transform(delivered)).select(
+        "file_name",
+        "line_no",
+        spec.key,
+        spec.target,
+        F.col("p1").alias("probability"),
+        (F.col("p1") > 0.5).cast("long").alias("prediction"),
+    )
+    out = output_folder(spark, "manifest_survival_scores", folder)
+    write_table(scored, out)
+    return spark.read.parquet(out)
+
+
 def application_model(spark: SparkSession, folder: str) -> PipelineModel:
     """Preparation and forest of the default model, fitted on its training rows."""
     return _trained_model(
@@ -282,6 +351,44 @@ def application_model(spark: SparkSession, folder: str) -> PipelineModel:
     )
 
 
+def risk_gains(scored: DataFrame, key: str, target: str, probability: str, groups: int = 10) -> DataFrame:
+    """The defaults caught in each of ``groups`` equal groups of rows, riskiest first.
+
+    Rows are ranked by falling probability, ties by rising key, with a distributed sort.
+    """
+    ranked = numbered(scored.select(key, target, probability), [F.desc(probability), key], number="place")
+    total = scored.count()
+    per_group = ranked.groupBy(equal_groups(F.col("place"), F.lit(total), groups).alias("risk_group")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col(target) == 1).alias("n_default"),
+        F.min(probability).alias("min_probability"),
+        F.max(probability).alias("max_probability"),
+    )
+    # At most one row per group is left here.
+    so_far = Window.partitionBy(F.lit(0)).orderBy("risk_group").rowsBetween(Window.unboundedPreceding, 0)
+    every = Window.partitionBy(F.lit(0))
+    share = F.try_divide(F.sum("n_default").over(so_far), F.sum("n_default").over(every))
+    return per_group.select(
+        "risk_group",
+        "n",
+        "n_default",
+        (F.col("n_default") / F.col("n")).alias("default_rate"),
+        share.alias("cumulative_share"),
+        "min_probability",
+        "max_probability",
+    )
+
+
+def application_default_gains(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of the held-out defaults each tenth of applications holds, ranked by predicted risk."""
+    rows = _split_rows(applications(spark, folder), APPLICATION_RECIPE)
+    model = _trained_model(spark, folder, lambda: rows, APPLICATION_RECIPE, "application-default")
+    scored = modeling.with_probability(model.transform(rows.where(F.col("is_test")).drop("is_test")))
+    # Written once: both the row count and the ranking read the scores.
+    scores = reliable_checkpoint(scored.select(APPLICATION_KEY, APPLICATION_TARGET, F.col("p1").alias("probability")))
+    return risk_gains(scores, APPLICATION_KEY, APPLICATION_TARGET, "probability")
+
+
 def score_applications(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """(application_id, probability, prediction) for each row."""
     scored = modeling.with_probability(model.transform(rows))

@@ -15,6 +15,9 @@ The recipe follows the classic order of tabular preparation:
 10. label-encode any text column still left, fill remaining numeric gaps
     with the column median, and truncate everything to bigint.
 
+A recipe for models can add quantile groups before the first fit, and drop
+near-constant columns and scale the continuous ones instead of truncating.
+
 It is a ``pyspark.ml.Pipeline``: each stage is fitted on the output of the
 ones before it, the fitted ``PipelineModel`` saves and loads as a whole, and
 it applies unchanged to new rows (unseen labels become ``Rare``, unseen
@@ -24,36 +27,29 @@ the driver.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark import StorageLevel, keyword_only
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Model, Pipeline, PipelineModel
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType
 
-from tabprep.operators import encoding, missing, outliers
-from tabprep.operators.encoding import LabelEncoderModel, OneHotEncoderModel, sorted_levels
-from tabprep.operators.fitted import ColumnsEstimator, HasColumns, StatelessTransformer
-from tabprep.operators.profile import col, present_value, small_level_counts, sorted_typed_levels
-from tabprep.plans.features import AgeFeatures, PassengerFeatures
+from tabprep.operators import encoding, missing, outliers, scaling
+from tabprep.operators.encoding import LabelEncoder, LabelEncoderModel, OneHotEncoderModel
+from tabprep.operators.fitted import ColumnsEstimator, DropColumns, HasColumns, StatelessTransformer
+from tabprep.operators.profile import (
+    bounded_distinct_counts,
+    col,
+    numeric_columns,
+    present_value,
+    small_level_counts,
+    sorted_typed_levels,
+)
+from tabprep.plans.features import AgeFeatures, DeckFeature, PassengerFeatures
 from tabprep.sources.tables import APPLICATION_KEY, APPLICATION_TARGET, PASSENGER_KEY, PASSENGER_TARGET
 
 
-class DropColumns(StatelessTransformer, HasColumns):
-    """Drops the named columns that are present."""
-
-    @keyword_only
-    def __init__(self, *, columns: list[str] | None = None):
-        super().__init__()
-        self._setDefault(columns=[])
-        self._set(**{k: v for k, v in self._input_kwargs.items() if v is not None})
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        gone = set(self.getColumns())
-        return dataset.select(*[col(c) for c in dataset.columns if c not in gone])
-
-
 class KeepFeatureTypes(StatelessTransformer, HasColumns):
     """Keeps numeric, boolean and text columns plus the named ones; drops the rest."""
 
@@ -148,13 +144,13 @@ class RemainingTextEncoder(ColumnsEstimator):
         self._init_defaults()
         self._set(**{k: v for k, v in self._input_kwargs.items() if v is not None})
 
-    def _fit(self, dataset: DataFrame) -> LabelEncoderModel:
+    def _fit(self, dataset: DataFrame) -> Model:
         cols = [
             f.name
             for f in dataset.schema.fields
             if isinstance(f.dataType, StringType) and f.name not in self.getExclude()
         ]
-        return LabelEncoderModel.from_stats(sorted_levels(dataset, cols))
+        return LabelEncoder(columns=cols).fit(dataset)
 
 
 class OneHotByLevelCount(ColumnsEstimator):
@@ -184,6 +180,26 @@ class OneHotByLevelCount(ColumnsEstimator):
         return OneHotEncoderModel.from_stats({"columns": cols, "levels": levels, "drop_first": True, "dot": "_"})
 
 
+class ContinuousScaler(ColumnsEstimator):
+    """Scales the numeric columns with at least ``minDistinct`` values to mean 0 and deviation 1."""
+
+    minDistinct = Param(Params._dummy(), "minDistinct", "fewest values of a scaled column", TypeConverters.toInt)
+
+    @keyword_only
+    def __init__(self, *, exclude: list[str] | None = None, minDistinct: int = 10):
+        super().__init__()
+        self._init_defaults()
+        self._setDefault(minDistinct=10)
+        self._set(**{k: v for k, v in self._input_kwargs.items() if v is not None})
+
+    def _fit(self, dataset: DataFrame) -> scaling.StandardScalerModel:
+        least = self.getOrDefault(self.minDistinct)
+        columns = numeric_columns(dataset, exclude=self.getExclude())
+        counts = bounded_distinct_counts(dataset, columns, least)
+        continuous = [c for c in columns if counts[c] is None or counts[c] >= least]
+        return scaling.StandardScaler(columns=continuous).fit(dataset)
+
+
 @dataclass(frozen=True)
 class RecipeSpec:
     """What the recipe needs to know about a table."""
@@ -203,6 +219,10 @@ class RecipeSpec:
     mode_max_levels: int = 10
     truncate: bool = True
     relative_error: float = 0.0
+    # Columns that get a quantile group as a further feature, and two last steps for models.
+    quantile_groups: tuple = ()
+    drop_near_constant: bool = False
+    scale: bool = False
 
 
 PASSENGER_RECIPE = RecipeSpec(
@@ -218,7 +238,17 @@ PASSENGER_RECIPE = RecipeSpec(
 
 APPLICATION_RECIPE = RecipeSpec(table="loan_applications", key=APPLICATION_KEY, target=APPLICATION_TARGET)
 
-_NAMED_STAGES = {"passenger_features": PassengerFeatures, "age_features": AgeFeatures}
+# For models: the deck and the fare group are features too, rare flags go, measures are scaled.
+PASSENGER_MODEL_RECIPE = replace(
+    PASSENGER_RECIPE,
+    derive=("passenger_features", "deck_feature"),
+    quantile_groups=("fare",),
+    drop_near_constant=True,
+    scale=True,
+    truncate=False,
+)
+
+_NAMED_STAGES = {"passenger_features": PassengerFeatures, "age_features": AgeFeatures, "deck_feature": DeckFeature}
 
 
 def head_stages(spec: RecipeSpec) -> list:
@@ -239,7 +269,8 @@ def head_stages(spec: RecipeSpec) -> list:
 def fitted_stages(spec: RecipeSpec) -> list:
     """The stages that learn statistics, in order."""
     fixed = [spec.key, spec.target]
-    stages: list = [
+    stages: list = [scaling.QuantileBinner(columns=list(spec.quantile_groups))] if spec.quantile_groups else []
+    stages += [
         outliers.OutlierCapper(
             exclude=[*fixed, *spec.identifiers],
             minDistinct=spec.cap_min_distinct,
@@ -262,6 +293,10 @@ def fitted_stages(spec: RecipeSpec) -> list:
     stages.append(OneHotByLevelCount(exclude=fixed, low=low, high=high))
     stages.append(RemainingTextEncoder(exclude=fixed))
     stages.append(missing.MedianImputer(exclude=fixed))
+    if spec.drop_near_constant:
+        stages.append(encoding.NearConstantDropper(exclude=fixed, threshold=spec.rare_threshold))
+    if spec.scale:
+        stages.append(ContinuousScaler(exclude=fixed))
     if spec.truncate:
         stages.append(TruncateToLong(columns=fixed))
     return stages

@@ -6,12 +6,13 @@ import math
 import os
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from tabprep.plans import model_jobs, recipes
+from tabprep.plans import manifest_jobs, model_jobs, recipes
 from tabprep.sources.tables import passengers
 
 from conftest import data_root
@@ -133,3 +134,35 @@ def test_survival_model_and_scoring_laws(spark, folder):
         .collect()
     }
     assert rates["female"] - rates["male"] >= 0.3
+
+
+def test_training_matrix_keeps_its_laws(spark, sf_small):
+    matrix = model_jobs.passenger_training_matrix(spark, sf_small)
+    names = matrix.schema["features"].metadata["feature_names"]
+    rows = matrix.collect()
+    assert any(n.startswith("deck_") for n in names) and any(n.startswith("fare_bin_") for n in names)
+    assert not {"passenger_id", "survived"} & set(names)
+    assert {len(r.features) for r in rows} == {len(names)}
+    assert not np.isnan(np.array([r.features for r in rows], float)).any()
+    assert {r.split for r in rows} == {"train", "test", "score"}
+    assert all((r.label is None) == (r.split == "score") for r in rows)
+    train = np.array([r.features for r in rows if r.split == "train"])
+    for values in train.T:
+        found, counts = np.unique(values, return_counts=True)
+        assert len(found) != 2 or counts.min() >= 0.01 * len(train)
+        assert len(found) < 10 or (abs(values.mean()) < 1e-6 and abs(values.std() - 1) < 1e-6)
+
+
+def test_manifest_scores_depend_on_the_fields_alone(spark, sf_small):
+    scores = model_jobs.manifest_survival_scoring(spark, sf_small)
+    delivered = manifest_jobs.parse_latest_deliveries(spark, sf_small).drop("survived", "passenger_id")
+    rows = scores.join(delivered, ["file_name", "line_no"]).collect()
+    assert len(rows) == scores.count() == delivered.count()
+    seen = {}
+    for r in rows:
+        fields = tuple(v for k, v in r.asDict().items() if k not in ("file_name", "line_no", "passenger_id", "survived", "probability", "prediction"))
+        assert seen.setdefault(fields, r.probability) == r.probability
+        assert 0 <= r.probability <= 1 and r.prediction == (r.probability > 0.5)
+    labeled = [r for r in rows if r.survived is not None]
+    share = np.mean([r.survived for r in labeled])
+    assert np.mean([r.survived == r.prediction for r in labeled]) > max(share, 1 - share)

@@ -53,9 +53,12 @@ def _jobs_run(spark, action) -> int:
     sc = spark.sparkContext
     group = f"count-{uuid.uuid4().hex}"
     sc.setJobGroup(group, "job count check")
+    # Adaptive execution submits stages as jobs of their own, more or fewer by their timing.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         action()
     finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
         sc.setLocalProperty("spark.jobGroup.id", None)
     return len(sc.statusTracker().getJobIdsForGroup(group))
 
