@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tabprep.llm.batches import sorted_groups, vectors
 
-LEAF_ROWS = 64
+LEAF_ROWS = 1024
 CENTRES = 16
 BLOCK_ROWS = 4096
 
@@ -86,11 +86,24 @@ class Search:
     def compare(self, queries: np.ndarray, rows: np.ndarray) -> None:
         scores = self.queries[queries] @ self.points[rows].T
         scores[self.query_ids[queries][:, None] == self.ids[rows][None, :]] = -np.inf
-        scores = np.hstack([self.scores[queries], scores])
-        places = np.hstack([self.places[queries], np.broadcast_to(rows, (len(queries), len(rows)))])
-        best = np.lexsort((places, -scores), axis=1)[:, : self.k]
-        self.scores[queries] = np.take_along_axis(scores, best, axis=1)
-        self.places[queries] = np.take_along_axis(places, best, axis=1)
+        # Only scores that reach the kth best so far, or among these rows, can enter.
+        least = self.scores[queries, -1]
+        if len(rows) > self.k:
+            new = np.isneginf(least)
+            least[new] = np.partition(scores[new], -self.k, axis=1)[:, -self.k]
+        at, column = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
+        if not len(at):
+            return
+        changed = np.unique(at)
+        own = queries[changed]
+        query = np.concatenate([np.repeat(changed, self.k), at])
+        score = np.concatenate([self.scores[own].ravel(), scores[at, column]])
+        place = np.concatenate([self.places[own].ravel(), rows[column]])
+        order = np.lexsort((place, -score, query))
+        # Each changed query has at least k entries here; the first k are its best.
+        first = np.searchsorted(query[order], changed)
+        best = order[first[:, None] + np.arange(self.k)]
+        self.scores[own], self.places[own] = score[best], place[best]
 
 
 def whole_components(matrix: np.ndarray) -> np.ndarray:
