@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabprep.llm.batches import stored
+from tabprep.llm.batches import free_name, stored
 from tabprep.llm.byte_bpe import encode_documents, round_trip_digests
 from tabprep.llm.fill_middle import move_middle_last, original_text
 from tabprep.llm.main_text import extract_main_text
@@ -117,10 +117,16 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
     Returns every document's place, read from the files written.
     """
-    mixed = mix_sources(read_table(spark, folder, "documents"))
-    places = ["block", "slot", "in_balance"]
-    laid_out = with_positions(stored(in_mixed_order(mixed, *places), "mixed-documents"))
-    return laid_out.select("doc_id", "source", "n_chars", *places, "position")
+    documents = read_table(spark, folder, "documents")
+    place, position = free_name(documents, "place"), free_name(documents, "position")
+    laid_out = with_positions(stored(in_mixed_order(mix_sources(documents), place), "mixed-documents"), position)
+    return laid_out.select(
+        "doc_id",
+        "source",
+        "n_chars",
+        *[F.col(f"{place}.{c}") for c in ("block", "slot", "in_balance")],
+        F.col(position).alias("position"),
+    )
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:

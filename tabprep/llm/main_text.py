@@ -1,14 +1,16 @@
 """The main text of web pages by two passes of rules over their blocks.
 
 The first pass decides blocks by length, link density and stop-word density,
-and drops page furniture. The second gives the undecided ones the label of what
-stands around them: in an article that of its other blocks, elsewhere that of
-the nearest decided block.
+and drops page furniture. Names such as ``sidebar`` and forms are only evidence of
+furniture: around nearly all of a page's running text they say nothing. The second
+pass gives the undecided blocks the label of what stands around them: in an article
+that of its other blocks, elsewhere that of the nearest decided block.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -36,12 +38,14 @@ SKIPPED = frozenset(
     "script style noscript template svg math iframe object head title select option button textarea".split()
 )
 FORMS = frozenset(["form", "fieldset"])
-FURNITURE = frozenset("nav footer aside menu dialog".split()) | FORMS
+FURNITURE = frozenset("nav footer aside menu dialog".split())
+# What a head may hold; anything else opens the body.
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
 CONTENT = frozenset(["article", "main"])
 BLOCKS = frozenset(
     """address blockquote body center dd details div dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr html
     legend li ol p pre section summary table tbody td tfoot th thead tr ul""".split()
-) | FURNITURE | CONTENT | {"header"}
+) | FURNITURE | FORMS | CONTENT | {"header"}
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Words of class, id and role attributes that mark page furniture.
 FURNITURE_NAMES = re.compile(
@@ -51,6 +55,10 @@ FURNITURE_NAMES = re.compile(
     re.IGNORECASE,
 )
 
+# Those that also mark a few words inside a paragraph.
+ADVERT_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|promo\w*|sponsor\w*)(?=$|[\s_-])", re.IGNORECASE)
+
+NEARLY_ALL = 0.9  # of a page's running text
 SHORT = 70  # characters; shorter blocks are left to what stands around them
 LINKS_HIGH = 0.5
 STOPS_HIGH = 0.2  # running text
@@ -64,6 +72,7 @@ class Block:
     parts: list[str] = field(default_factory=list)
     link_chars: int = 0
     furniture: bool = False
+    marks: tuple[int, ...] = ()  # numbers of the elements around it whose name or form hints at furniture
     content: int = 0  # number of the innermost article or main element, 0 outside
     heading: bool = False
     text: str = ""
@@ -76,8 +85,9 @@ class _Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, bool, int]] = []  # tag, furniture, content
-        self.contents = 0
+        self.open: list[tuple[str, bool, tuple[int, ...], int]] = []  # tag, furniture, marks, content
+        self.contents = self.marks = 0
+        self.advert: list[str] = []  # open tags of an advert inside a block
         self.skipped: list[str] = []
         self.links = 0
         self.current = Block()
@@ -85,11 +95,11 @@ class _Blocks(HTMLParser):
     def cut(self):
         if self.current.parts:
             self.blocks.append(self.current)
-        tag, furniture, content = self.open[-1] if self.open else ("", False, 0)
-        self.current = Block(furniture=furniture, content=content, heading=tag in HEADINGS)
+        tag, furniture, marks, content = self.open[-1] if self.open else ("", False, (), 0)
+        self.current = Block(furniture=furniture, marks=marks, content=content, heading=tag in HEADINGS)
 
     def handle_starttag(self, tag, attrs):
-        if tag == "body":
+        if tag == "body" or (self.skipped == ["head"] and tag not in IN_HEAD):
             self.skipped.clear()  # an unclosed head ends here
         if self.skipped:
             if tag in SKIPPED:
@@ -102,23 +112,31 @@ class _Blocks(HTMLParser):
             self.links += 1
         elif tag == "br":
             self.current.parts.append(" ")
+        names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         if tag not in BLOCKS:
+            if tag not in VOID and (self.advert or (names and ADVERT_NAMES.search(names))):
+                self.advert.append(tag)
             return
+        named = tag not in ("html", "body", *CONTENT) and (tag in FORMS or bool(FURNITURE_NAMES.search(names)))
+        if named:
+            self.marks += 1
         if tag not in VOID and tag != "p":
-            _, furniture, content = self.open[-1] if self.open else ("", False, 0)
-            names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
+            _, furniture, marks, content = self.open[-1] if self.open else ("", False, (), 0)
             furniture = (
                 furniture
                 or tag in FURNITURE
                 or (tag == "header" and not content)
                 or any(k == "hidden" for k, _ in attrs)
-                or (tag not in ("html", "body", *CONTENT) and bool(FURNITURE_NAMES.search(names)))
             )
+            if named:
+                marks = (*marks, self.marks)
             if tag in CONTENT:
                 self.contents += 1
                 content = self.contents
-            self.open.append((tag, furniture, content))
+            self.open.append((tag, furniture, marks, content))
         self.cut()
+        if named and tag == "p":  # a paragraph ends with its block
+            self.current.marks = (*self.current.marks, self.marks)
 
     def handle_endtag(self, tag):
         if self.skipped:
@@ -128,20 +146,56 @@ class _Blocks(HTMLParser):
             return
         if tag == "a":
             self.links = max(0, self.links - 1)
+        if tag in self.advert:
+            while self.advert.pop() != tag:
+                pass
         if tag not in BLOCKS:
             return
-        if any(t == tag for t, _, _ in self.open):
+        self.advert.clear()
+        if any(t == tag for t, *_ in self.open):
             while self.open.pop()[0] != tag:
                 pass
         self.cut()
 
     def handle_data(self, data):
-        if not self.skipped:
+        if not self.skipped and not self.advert:
             self.current.parts.append(data)
             if self.links:
                 self.current.link_chars += len(data)
 
 
+def _settle_marks(blocks: list[Block]) -> None:
+    """Marked blocks are furniture, unless the marked element holds nearly all running text."""
+    unlinked = [b for b in blocks if not b.furniture and b.link_chars <= LINKS_HIGH * len(b.text)]
+    running = [b for b in unlinked if len(b.text) >= SHORT] or unlinked
+    inside: Counter = Counter()
+    for b in running:
+        inside.update(dict.fromkeys(b.marks, len(b.text)))
+    whole = sum(len(b.text) for b in running)
+    wrappers = {m for m, n in inside.items() if n >= NEARLY_ALL * whole}
+    # Beside an article, even a short one, long comments are comments.
+    for b in unlinked:
+        if b.content:
+            wrappers &= set(b.marks)
+    for b in blocks:
+        b.furniture |= not wrappers.issuperset(b.marks)
+
+
+def _settle_link_lists(blocks: list[Block]) -> None:
+    """In an article, links under a heading belong to it; if it names furniture, both go."""
+    under = None
+    for b in blocks:
+        if b.heading:
+            under = b if b.content and not b.furniture else None
+        elif b.link_chars <= LINKS_HIGH * len(b.text):
+            under = None
+        elif under is not None and b.content == under.content and not b.furniture:
+            if FURNITURE_NAMES.search(under.text):
+                under.good = False
+            else:
+                b.good = None
+
+
 def _first_pass(blocks: list[Block]) -> None:
     long, stops, words = [], [], []
     for b in blocks:
@@ -209,7 +263,9 @@ def main_text(html: str) -> str:
         b.text = " ".join("".join(b.parts).split())
         if b.text:
             blocks.append(b)
+    _settle_marks(blocks)
     _first_pass(blocks)
+    _settle_link_lists(blocks)
     _second_pass(blocks)
     return "\n".join(b.text for b in blocks if b.good)
 

@@ -24,6 +24,8 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 from tabprep.llm.batches import stored
 
 BLOCK_CHARS = 100_000
+# A larger corpus has larger blocks, so that the plan of all blocks stays small.
+MOST_BLOCKS = 1_000_000
 PLAN_BLOCKS = 1000  # slots in one row of the plan that goes to the tasks
 
 
@@ -110,7 +112,7 @@ def mix_sources(
     source: str = "source",
     key: str = "doc_id",
     size: str = "n_chars",
-    block_size: int = BLOCK_CHARS,
+    block_size: int | None = None,
 ) -> DataFrame:
     """Every row with its place in a mix of the sources at their target weights.
 
@@ -126,7 +128,8 @@ def mix_sources(
     zero or negative size counts as 1. A null source is a source of its own,
     null keys and repeated rows are rows like others, and an empty table gives
     an empty result. One row per source reaches the driver, which works out one
-    number per block.
+    number per block. Blocks hold ``block_size`` of the volume, by default
+    ``BLOCK_CHARS`` or a ``MOST_BLOCKS``-th of all, whichever is more.
     """
     rows = documents.select(
         F.struct(*documents.columns).alias("document"),
@@ -140,6 +143,7 @@ def mix_sources(
             "document", "source", F.lit(0).cast("long").alias("block"), F.lit(0).cast("long").alias("slot"),
             F.lit(True).alias("in_balance"),
         )
+    block_size = block_size or max(BLOCK_CHARS, -(-sum(volumes.values()) // MOST_BLOCKS))
     by_volume = {s: v**exponent for s, v in volumes.items()}
     given = {s: w for s, w in (weights or {}).items() if s in volumes}
     scale = sum(given.values()) / sum(by_volume[s] for s in given) if given else 1.0
@@ -170,13 +174,14 @@ def mix_sources(
     )
 
 
-def in_mixed_order(mixed: DataFrame, *places: str) -> DataFrame:
+def in_mixed_order(mixed: DataFrame, place: str | None = None) -> DataFrame:
     """The documents, partitioned and sorted by slot, so files written from them follow the mix.
 
-    ``places`` names columns of the mix that stay beside those of the documents.
+    ``place`` names a column to add that holds ``source``, ``block``, ``slot`` and ``in_balance``.
     """
     order = [F.col("slot"), F.xxhash64("document")]
-    return mixed.repartitionByRange(*order).sortWithinPartitions(*order).select("document.*", *places)
+    added = [F.struct("source", "block", "slot", "in_balance").alias(place)] if place else []
+    return mixed.repartitionByRange(*order).sortWithinPartitions(*order).select("document.*", *added)
 
 
 def with_positions(written: DataFrame, name: str = "position") -> DataFrame:
@@ -186,12 +191,12 @@ def with_positions(written: DataFrame, name: str = "position") -> DataFrame:
     nothing. Part files are numbered in the order of the partitions written. One
     row per file reaches the driver.
     """
-    placed = written.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    counts = {r["_file"]: r["count"] for r in placed.groupBy("_file").count().collect()}
+    placed = written.select("*", F.col("_metadata.file_name").alias("__file"), F.col("_metadata.row_index").alias("__row"))
+    counts = {r["__file"]: r["count"] for r in placed.groupBy("__file").count().collect()}
     # Part numbers have at least five digits, so longer names come later.
     files = sorted(counts, key=lambda f: (len(f), f))
     starts = np.cumsum([0, *(counts[f] for f in files)]).tolist()
-    before = written.sparkSession.createDataFrame(list(zip(files, starts)), "_file string, _start long")
-    return placed.join(F.broadcast(before), "_file").select(
-        *written.columns, (F.col("_start") + F.col("_row")).alias(name)
+    before = written.sparkSession.createDataFrame(list(zip(files, starts)), "__file string, __start long")
+    return placed.join(F.broadcast(before), "__file").select(
+        *written.columns, (F.col("__start") + F.col("__row")).alias(name)
     )

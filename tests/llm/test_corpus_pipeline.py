@@ -48,3 +48,15 @@ def test_one_row_of_each_class_stays(spark):
         (3, one + " more"), (5, two), (5, three), (None, "null ids " + three[::-1]), (8, ""), (9, ""), (10, None)
     ]
     assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, expected))
+
+
+def test_columns_with_the_stages_own_names_pass_unchanged(spark):
+    names = ["row_key", "position", "slot", "block", "in_balance", "place", "rank", "size", "class_id", "n_links"]
+    rows = [(i, f"a text of its own, number {i} {i * 7}", "ab"[i % 2], 30, *[i * 10 + k for k in range(len(names))]) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long, " + ", ".join(f"{n} long" for n in names))
+    kept = stored(corpus_pipeline.keep_one_of_each_class(spark, docs, ""), "kept")
+    masked = stored(corpus_pipeline.mask_secrets(spark, kept, ""), "masked")
+    mixed = stored(corpus_pipeline.order_by_mix(spark, masked, ""), "mixed")
+    assert mixed.columns == docs.columns and sorted(map(tuple, mixed.collect())) == sorted(rows)
+    encoded = corpus_pipeline.encode(spark, mixed, "").collect()
+    assert sorted(r.position for r in encoded) == list(range(40))

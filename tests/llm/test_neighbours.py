@@ -125,3 +125,11 @@ def test_top_scores(spark):
             expected.add((q, rank, int(i), int(scores[i])))
     assert {tuple(r) for r in got} == expected and len(got) == len(expected)
     assert top_scores.top_scores(df.limit(0), "true").count() == 0
+
+
+def test_components_with_a_crowded_node(spark):
+    star = [(0, i) for i in range(1, 4000)] + [(10_000 + i, 10_001 + i) for i in range(50)] + [(7, 5000), (5000, 5000)]
+    links = spark.createDataFrame([(b, a) if a % 3 else (a, b) for a, b in star], "a long, b long")
+    found = {r.id: r.component for r in components(links).collect()}
+    assert found == {i: 0 for i in [*range(1, 4000), 5000]} | {i: 10_000 for i in range(10_001, 10_051)}
+    assert components(links.limit(0)).count() == 0
