@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabprep.llm.batches import stored
+from tabprep.llm.batches import free_name, stored
 from tabprep.llm.byte_bpe import encode_documents
 from tabprep.llm.jobs import GOOD_SCORE, RANK_VOCABULARY
 from tabprep.llm.mixing import in_mixed_order, mix_sources, with_positions
@@ -36,21 +36,22 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) ->
     and their text repeat.
     """
     # Written once, so that a row has the same key wherever it is read.
-    keyed = stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
-    classes = similar_documents(keyed, doc_id="row_key").withColumnRenamed("doc_id", "row_key")
+    row_key = free_name(docs, "row_key")
+    keyed = stored(docs.withColumn(row_key, F.monotonically_increasing_id()), "keyed-documents")
+    classes = similar_documents(keyed, doc_id=row_key).withColumnRenamed("doc_id", row_key)
     alone = F.col("n_links") == 0
     kept = (
-        keyed.select("row_key", "doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"))
-        .join(classes, "row_key")
+        keyed.select(row_key, "doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"))
+        .join(classes, row_key)
         .groupBy(
             F.when(~alone, F.col("class_id")).alias("class"),
             F.when(alone, F.col("doc_id")).alias("id"),
             F.when(alone, F.col("digest")).alias("digest"),
         )
-        .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first"))
-        .select("first.row_key")
+        .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row_key)).alias("first"))
+        .select(f"first.{row_key}")
     )
-    return keyed.join(kept, "row_key", "left_semi").select(*docs.columns)
+    return keyed.join(kept, row_key, "left_semi").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -65,9 +66,9 @@ def order_by_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents' token ids, each with its ``position`` in the mix, whose files ``docs`` reads."""
-    return encode_documents(
-        with_positions(docs), tokenizer_path(RANK_VOCABULARY), position="position"
-    ).withColumn("n_tokens", F.size("ids").cast("long"))
+    position = free_name(docs, "position")
+    encoded = encode_documents(with_positions(docs, position), tokenizer_path(RANK_VOCABULARY), position=position)
+    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 STAGES = [
