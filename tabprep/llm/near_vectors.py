@@ -26,6 +26,8 @@ from tabprep.llm.components import components
 
 STEP = 2.0
 RECALL = 0.9999
+# Unrelated vectors that a vector may expect to meet, over all rows, in one table.
+STRANGERS = 0.1
 BLOCK_ROWS = 1024
 SEED = 20240229
 
@@ -40,13 +42,13 @@ def _agreement(distance: float, step: float) -> float:
 def table_plan(rows: int, cosine: float, recall: float = RECALL, step: float = STEP) -> tuple[int, int]:
     """Projections per table, and tables.
 
-    Enough projections that two unrelated vectors out of ``rows`` share a bucket
-    about once, and enough tables that a pair at exactly ``cosine`` is missed
+    Enough projections that a vector shares a bucket with about ``STRANGERS``
+    unrelated ones out of ``rows``, as each such meeting moves its values, and enough tables that a pair at exactly ``cosine`` is missed
     with a chance of at most 1 - ``recall``.
     """
     near = _agreement(math.sqrt(2 - 2 * cosine), step)
     far = _agreement(math.sqrt(2), step)
-    projections = max(1, math.ceil(math.log(max(rows, 2)) / -math.log(far)))
+    projections = max(1, math.ceil(math.log(max(rows, 2) / STRANGERS) / -math.log(far)))
     return projections, math.ceil(math.log(1 - recall) / math.log(1 - near**projections))
 
 
