@@ -54,6 +54,17 @@ def two_sided_normal_p(z: Column | str) -> Column:
     return erfc(F.abs(_col(z)) / F.lit(2.0**0.5))
 
 
+def _hash_bucket(key: Column | str, seed: int) -> Column:
+    """The first 8 hex digits of md5('<seed>:<key>') as an unsigned 32-bit number."""
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), _col(key).cast("string")))
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long")
+
+
+def hash_fold(key: Column | str, folds: int, seed: int = 17) -> Column:
+    """The fold, from 0, of a key: the same for all copies of it, whatever the row order."""
+    return _hash_bucket(key, seed) % folds
+
+
 def hash_split_is_test(key: Column | str, seed: int = 17, test_size: float = 0.3) -> Column:
     """Seeded, partition-independent split on a key.
 
@@ -61,9 +72,7 @@ def hash_split_is_test(key: Column | str, seed: int = 17, test_size: float = 0.3
     read as an unsigned 32-bit number, are below ``test_size * 2**32``. Copies of
     a key always land together, whatever the row order or partitioning.
     """
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), _col(key).cast("string")))
-    bucket = F.conv(F.substring(digest, 1, 8), 16, 10).cast("long")
-    return bucket.cast("double") < F.lit(float(test_size) * 2.0**32)
+    return _hash_bucket(key, seed).cast("double") < F.lit(float(test_size) * 2.0**32)
 
 
 def value_text(c: Column | str) -> Column:

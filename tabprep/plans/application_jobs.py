@@ -9,7 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tabprep.functions.stats import hash_fold
 from tabprep.operators import drift, encoding, missing, outliers, profile, scaling
+from tabprep.operators.rank_correlation import rank_correlation
+from tabprep.operators.target_encoding import level_targets, with_target_rates
+from tabprep.session import fresh_work_folder, reliable_checkpoint
 from tabprep.sources.tables import (
     APPLICATION_KEY,
     APPLICATION_MONEY_COLUMNS,
@@ -549,3 +553,75 @@ SELECT c AS "column", count(*) AS n_classes, CAST(coalesce(sum(a) FILTER (WHERE
        sum((pa - pe) * ln(pa / pe)) AS psi FROM s GROUP BY c
 """
 )
+
+
+def application_rank_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Which numeric application columns order applications alike, and so carry the same information."""
+    df = _a(spark, folder)
+    roles = profile.column_roles(df, key_cols=[KEY]).where(F.col("role") == profile.ROLE_NUMERIC)
+    return rank_correlation(df, [r["column"] for r in roles.collect()])
+
+
+def _rank_pair_sql(a: str, b: str) -> str:
+    """Rank correlation of two columns over the rows where both have a value, if both are numeric."""
+    ranks = ", ".join(
+        f"rank() OVER (ORDER BY {c}) + (count(*) OVER (PARTITION BY {c}) - 1) / 2.0 AS r{c}" for c in "xy"
+    )
+    return (
+        f"SELECT '{a}' AS column_a, '{b}' AS column_b, count(*) AS n, "
+        "CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(rx, ry) END AS correlation "
+        f"FROM (SELECT x, y, {ranks} FROM (SELECT {_v(a)} AS x, {_v(b)} AS y FROM loan_applications) "
+        "WHERE x IS NOT NULL AND y IS NOT NULL) "
+        f"HAVING (SELECT d_{a} >= {profile.CAT_THRESHOLD} AND d_{b} >= {profile.CAT_THRESHOLD} FROM d)"
+    )
+
+
+_RANKED = sorted(c for c in _NUMERIC if c != KEY)
+APPLICATION_RANK_CORRELATION_SQL = (
+    "WITH d AS (SELECT " + ", ".join(f"count(DISTINCT {_v(c)}) AS d_{c}" for c in _RANKED) + " FROM loan_applications)\n"
+    + _union(_rank_pair_sql(a, b) for i, a in enumerate(_RANKED) for b in _RANKED[i + 1 :])
+)
+
+# Too many levels for a column each.
+RATED_COLUMNS = ("employer_type", "occupation")
+RATE_FOLDS = 5
+
+
+def application_target_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    """Employer type and occupation as default rates that never include the row's own label.
+
+    The rates per level are saved below one new folder, for applications still to come.
+    """
+    out = fresh_work_folder(spark, "target-rates")
+    rated = reliable_checkpoint(
+        _a(spark, folder).dropDuplicates([KEY]).select(KEY, hash_fold(KEY, RATE_FOLDS).alias("fold"), TARGET, *RATED_COLUMNS)
+    )
+    for c in RATED_COLUMNS:
+        level_targets(rated, c, TARGET, "fold", RATE_FOLDS).write.parquet(f"{out}/{c}")
+        rated = with_target_rates(rated, spark.read.parquet(f"{out}/{c}"), c, TARGET, "fold")
+    return rated.drop(*RATED_COLUMNS)
+
+
+def _rates_sql(c: str) -> str:
+    """Rates by level and left-out fold ``x``, where fold 5 leaves none out."""
+    return (
+        f"l_{c} AS (SELECT {c} AS v, x, avg(target) AS r FROM a JOIN range(6) AS f(x) ON fold <> x "
+        "WHERE target IS NOT NULL GROUP BY ALL)"
+    )
+
+
+APPLICATION_TARGET_ENCODING_SQL = (
+    """WITH a AS (
+  SELECT DISTINCT ON (application_id) application_id, target, employer_type, occupation,
+         CAST(CAST(('0x' || substr(md5('17:' || application_id), 1, 8)) AS UBIGINT) % 5 AS BIGINT) AS fold
+  FROM loan_applications),
+m AS (SELECT x, avg(target) AS r FROM a JOIN range(6) AS f(x) ON fold <> x GROUP BY x),
+"""
+    + ",\n".join(_rates_sql(c) for c in RATED_COLUMNS)
+    + """
+SELECT application_id, fold, target, coalesce(e.r, m.r) AS employer_type_rate, coalesce(o.r, m.r) AS occupation_rate
+FROM a LEFT JOIN m ON m.x = if(target IS NULL, 5, fold)
+LEFT JOIN l_employer_type AS e ON e.x = if(target IS NULL, 5, fold) AND e.v IS NOT DISTINCT FROM employer_type
+LEFT JOIN l_occupation AS o ON o.x = if(target IS NULL, 5, fold) AND o.v IS NOT DISTINCT FROM occupation
+"""
+)
