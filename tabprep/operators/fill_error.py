@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tabprep.operators.joins import salted_join
-from tabprep.operators.outliers import fit_fences
+from tabprep.operators.outliers import capped, fit_fences
 from tabprep.operators.profile import present_value
 from tabprep.operators.quantiles import group_quantiles
 from tabprep.session import reliable_checkpoint
@@ -29,10 +29,8 @@ def fill_errors(df: DataFrame, value: str, hidden: Column, groupings: Mapping[st
         hidden.alias("hidden"),
         *[groupings[g].cast("string").alias(f"group{i}") for i, g in enumerate(names)],
     ).where(F.col("value").isNotNull())
-    low, up = fit_fences(rows.where("not hidden"), ["value"])["value"]
-    if low is not None:
-        rows = rows.withColumn("value", F.greatest(F.lit(low), F.least(F.lit(up), "value")))
-    rows = reliable_checkpoint(rows)
+    fence = fit_fences(rows.where("not hidden"), ["value"])["value"]
+    rows = reliable_checkpoint(rows.withColumn("value", capped(F.col("value"), *fence)))
 
     # The medians of all groupings come from one sort.
     keys = [F.concat(F.lit(f"{i}:"), F.col(f"group{i}")) for i in range(len(names))]

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabprep.functions.stats import nan_to_null
 from tabprep.operators.dictionary import extend_dictionary, learn_dictionary, with_codes
-from tabprep.session import fresh_work_folder, output_folder
+from tabprep.session import fresh_work_folder, output_folder, reliable_checkpoint
 from tabprep.sources import deliveries
 from tabprep.sources.csv_records import csv_records
 from tabprep.sources.csv_text import PASSENGER_CSV_FIELDS, parse_csv_lines
@@ -71,24 +72,29 @@ def read_manifest_files(spark: SparkSession, folder: str, encodings: list[str])
     )
 
 
-def csv_file_read(spark: SparkSession, folder: str) -> DataFrame:
-    """Unpack the delivered manifest files and read them all into one typed passenger table.
+def load_manifest_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Unpack the delivered manifest files, read them all and write every record to a new output folder.
 
-    The table is written together with the invalid records, which keep their text
-    and a reason (``valid=false`` beside ``valid=true`` in the output folder).
+    ``valid=true`` there holds the typed rows, ``valid=false`` the invalid records with
+    their text and a reason. Returns both.
     """
     files = read_table(spark, folder, "manifest_files")
     laid_out = fresh_work_folder(spark, "manifest-files")
     encodings = unpack_manifest_files(files, laid_out)
-    columns = ["file_id", "file_name", *[f.column for f in PASSENGER_CSV_FIELDS]]
     if not encodings:
-        return spark.createDataFrame([], MANIFEST_FILE_SCHEMA)
+        return spark.createDataFrame([], f"{MANIFEST_FILE_SCHEMA}, record string, reason string, valid boolean")
     out = fresh_work_folder(spark, "manifest-file-rows")
     parsed = read_manifest_files(spark, laid_out, encodings)
     # Valid rows do not need their text any more.
     parsed = parsed.withColumn("record", F.when(~F.col("valid"), F.col("record")))
     parsed.write.partitionBy("valid").parquet(out)
-    return spark.read.schema(parsed.schema).parquet(out).where("valid").select(*columns)
+    return spark.read.schema(parsed.schema).parquet(out)
+
+
+def csv_file_read(spark: SparkSession, folder: str) -> DataFrame:
+    """All passengers of the delivered manifest files in one typed table."""
+    columns = ["file_id", "file_name", *[f.column for f in PASSENGER_CSV_FIELDS]]
+    return load_manifest_files(spark, folder).where("valid").select(*columns)
 
 
 MANIFEST_FILE_SCHEMA = "file_id long, file_name string, " + ", ".join(
@@ -119,3 +125,51 @@ def text_label_dictionary(spark: SparkSession, folder: str) -> DataFrame:
     return extended.join(known.select("column", "label", F.col("n_rows").alias("n_register")), ["column", "label"], "left").select(
         "column", "label", "code", F.coalesce("n_register", F.lit(0)).alias("n_register"), F.col("n_rows").alias("n_delivered")
     )
+
+
+# How each port and sex is written in the combined table, by its lower-case spelling without outer spaces.
+SEX_SPELLINGS = {"female": "female", "f": "female", "male": "male", "m": "male"}
+PORT_SPELLINGS = {"s": "S", "c": "C", "q": "Q"}
+
+
+def clean_passengers(df: DataFrame) -> DataFrame:
+    """The fields of a passenger file, cleaned: one spelling per sex and port, one kind of missing.
+
+    Known spellings are told apart without regard to case and outer spaces; any other
+    text stays as it is. Empty text and NaN become null. Repeated rows are kept once.
+    """
+
+    def respelled(c: str, spellings: dict[str, str]):
+        known = F.create_map(*[F.lit(x) for pair in spellings.items() for x in pair])
+        return F.coalesce(F.try_element_at(known, F.lower(F.trim(c))), F.col(c))
+
+    cleaned = df.withColumns({"sex": respelled("sex", SEX_SPELLINGS), "embarked": respelled("embarked", PORT_SPELLINGS)})
+
+    def present(c: str, kind: str):
+        if kind == "string":
+            return F.nullif(F.col(c), F.lit(""))
+        return nan_to_null(c) if kind == "double" else F.col(c)
+
+    return cleaned.select(*[present(f.column, f.kind).alias(f.column) for f in PASSENGER_CSV_FIELDS]).distinct()
+
+
+def passenger_source_union(spark: SparkSession, folder: str) -> DataFrame:
+    """Register, delivered lines and exported files as one clean passenger table.
+
+    Writes it below a new output folder, by source, beside the lines and records that
+    could not be read, with their source, file, text and reason.
+    """
+    out = fresh_work_folder(spark, "passenger-sources")
+    latest = deliveries.latest_delivery_lines(manifest_lines(spark, folder))
+    delivered = {
+        "lines": reliable_checkpoint(deliveries.classify(latest)).withColumnRenamed("line", "record"),
+        "files": load_manifest_files(spark, folder),
+    }
+    for source, rows in delivered.items():
+        unread = rows.where("not valid").select("file_name", "record", "reason")
+        unread.write.parquet(f"{out}/unread/source={source}")
+    for source, rows in {"register": passengers(spark, folder), **delivered}.items():
+        read = rows.where("valid") if source in delivered else rows
+        clean_passengers(read).write.parquet(f"{out}/passengers/source={source}")
+    fields = [f.column for f in PASSENGER_CSV_FIELDS]
+    return spark.read.parquet(f"{out}/passengers").select("source", *fields)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tabprep.functions import scalars as S
 from tabprep.functions.stats import hash_split_is_test, nan_to_null
 from tabprep.operators import encoding, missing, outliers, profile, scaling
+from tabprep.operators.fill_error import fill_errors
 from tabprep.operators.joins import salted_join
 from tabprep.operators.quantiles import group_quantiles
 from tabprep.plans.features import DERIVED_FEATURES, derive_passenger_features
@@ -930,3 +931,40 @@ SELECT DISTINCT passenger_id,
          < 0.3 * 4294967296 AS is_test
 FROM passenger_manifest WHERE survived IS NOT NULL
 """
+
+
+def age_fill_error(spark: SparkSession, folder: str) -> DataFrame:
+    """How far medians by title miss known ages, against one median for all and finer groups."""
+    title = S.extract_title("name")
+    return fill_errors(
+        distinct_passengers(_p(spark, folder)),
+        "age",
+        hash_split_is_test(F.col(KEY), 17, 0.3),
+        {
+            "all": F.lit("all"),
+            "title": title,
+            "title_pclass": F.concat(title, F.lit("/"), F.coalesce(F.col("pclass").cast("string"), F.lit(""))),
+        },
+    )
+
+
+AGE_FILL_ERROR_SQL = r"""
+WITH p AS (
+  SELECT DISTINCT ON (passenger_id) age, pclass, nullif(regexp_extract(name, ' ([A-Za-z]+)\.', 1), '') AS title,
+         CAST(('0x' || substr(md5('17:' || passenger_id), 1, 8)) AS UBIGINT) < 0.3 * 4294967296 AS hidden
+  FROM passenger_manifest WHERE age IS NOT NULL AND NOT isnan(age)),
+q AS (SELECT quantile_cont(age, 0.25) AS q1, quantile_cont(age, 0.75) AS q3 FROM p WHERE NOT hidden),
+c AS (SELECT greatest(q1 - 1.5 * (q3 - q1), least(q3 + 1.5 * (q3 - q1), age)) AS age, pclass, title, hidden FROM p, q),
+a AS (SELECT median(age) AS m FROM c WHERE NOT hidden),
+t AS (SELECT title, median(age) AS m FROM c WHERE NOT hidden AND title IS NOT NULL GROUP BY title),
+k AS (SELECT title, pclass, median(age) AS m FROM c WHERE NOT hidden AND title IS NOT NULL GROUP BY title, pclass),
+g AS (SELECT c.age, a.m AS ma, t.m AS mt, k.m AS mk
+      FROM c CROSS JOIN a LEFT JOIN t ON t.title = c.title
+      LEFT JOIN k ON k.title = c.title AND k.pclass IS NOT DISTINCT FROM c.pclass WHERE hidden),
+e AS (SELECT 'all' AS grouping, false AS fallback, abs(age - ma) AS error FROM g
+      UNION ALL SELECT 'title', mt IS NULL, abs(age - coalesce(mt, ma)) FROM g
+      UNION ALL SELECT 'title_pclass', mk IS NULL, abs(age - coalesce(mk, mt, ma)) FROM g)
+SELECT grouping, count(*) AS n_hidden, count(*) FILTER (WHERE fallback) AS n_fallback,
+       avg(error) AS mean_abs_error, median(error) AS median_abs_error
+FROM e GROUP BY grouping
+"""
