@@ -17,9 +17,11 @@ from dataclasses import replace
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import Imputer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from tabprep.operators.encoding import LabelEncoder
 from tabprep.operators.numbering import equal_groups, numbered
 from tabprep.plans import modeling, recipes
 from tabprep.plans.manifest_jobs import manifest_csv_ingest
@@ -397,3 +399,77 @@ def score_applications(model: PipelineModel, rows: DataFrame) -> DataFrame:
         F.col("p1").alias("probability"),
         (F.col("p1") > 0.5).cast("long").alias("prediction"),
     )
+
+
+def tested_on(model: PipelineModel, rows: DataFrame, target: str) -> dict[str, float | int | None]:
+    """How a model does on rows that it has not seen: ``n_test``, ``accuracy``, ``target_rate``,
+    ``mean_probability`` and ``area_under_roc``, which is None unless both classes occur."""
+    # Written once: two reports read the scores.
+    scored = reliable_checkpoint(
+        modeling.with_probability(model.transform(rows)).select(target, "prediction", "rawPrediction", "p1")
+    )
+    report = scored.agg(
+        F.count(F.lit(1)).alias("n_test"),
+        F.avg((F.col("prediction") == F.col(target)).cast("double")).alias("accuracy"),
+        F.avg(target).alias("target_rate"),
+        F.avg("p1").alias("mean_probability"),
+    ).first().asDict()
+    both = report["n_test"] and 0 < report["target_rate"] < 1
+    return report | {"area_under_roc": modeling.area_under_roc(scored, target) if both else None}
+
+
+def application_default_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """The default model refitted before every calendar quarter and tested on the applications in it.
+
+    Preparation and forest learn from earlier applications only, as they would in use.
+    """
+    spec = APPLICATION_RECIPE
+    quarter = F.date_trunc("quarter", "applied_at").cast("date")
+    rows = reliable_checkpoint(_labeled_once(applications(spark, folder), spec).withColumn("__quarter", quarter))
+    sizes = {r["__quarter"]: r["count"] for r in rows.groupBy("__quarter").count().collect()}
+    reports, n_train = [], 0
+    for earlier, start in zip(sorted(sizes), sorted(sizes)[1:]):
+        n_train += sizes[earlier]
+        model = fit_recipe_forest(rows.where(F.col("__quarter") < F.lit(start)).drop("__quarter"), spec)
+        r = tested_on(model, rows.where(F.col("__quarter") == F.lit(start)).drop("__quarter"), spec.target)
+        reports.append((start, n_train, r["n_test"], r["target_rate"], r["mean_probability"], r["area_under_roc"]))
+    return spark.createDataFrame(
+        reports,
+        "quarter_start date, n_train long, n_test long, default_rate double, mean_probability double, area_under_roc double",
+    )
+
+
+RAW_NUMBERS = ["pclass", "age", "sibsp", "parch", "fare"]
+RAW_TEXT = ["sex", "embarked"]
+
+
+def fit_raw_forest(train: DataFrame, target: str) -> PipelineModel:
+    """A forest on the passenger columns as recorded, with gaps filled by medians and text as codes."""
+    columns = [*RAW_NUMBERS, *RAW_TEXT]
+    filled = [f"{c}_filled" for c in columns]
+    stages = [
+        LabelEncoder(columns=RAW_TEXT),
+        Imputer(strategy="median", inputCols=columns, outputCols=filled),
+        modeling.forest_on_columns(filled, target),
+    ]
+    return Pipeline(stages=stages).fit(train)
+
+
+def passenger_feature_gain(spark: SparkSession, folder: str) -> DataFrame:
+    """What the engineered passenger features add to a forest's held-out accuracy."""
+    spec = recipes.PASSENGER_MODEL_RECIPE
+    rows = _split_rows(passengers(spark, folder), spec)
+    train, test = (rows.where(part).drop("is_test") for part in (~F.col("is_test"), F.col("is_test")))
+    n_train = train.count()
+    reports = {
+        "raw": tested_on(fit_raw_forest(train, spec.target), test, spec.target),
+        "engineered": tested_on(fit_recipe_forest(train, spec), test, spec.target),
+    }
+    raw = reports["raw"]["accuracy"]
+    return spark.createDataFrame(
+        [
+            (name, n_train, r["n_test"], r["accuracy"], r["area_under_roc"], None if raw is None else r["accuracy"] - raw)
+            for name, r in reports.items()
+        ],
+        "feature_set string, n_train long, n_test long, accuracy double, area_under_roc double, accuracy_gain double",
+    )

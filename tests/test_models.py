@@ -166,3 +166,25 @@ def test_manifest_scores_depend_on_the_fields_alone(spark, sf_small):
     labeled = [r for r in rows if r.survived is not None]
     share = np.mean([r.survived for r in labeled])
     assert np.mean([r.survived == r.prediction for r in labeled]) > max(share, 1 - share)
+
+
+def test_backtest_learns_from_earlier_quarters_only(spark, folder):
+    got = model_jobs.application_default_backtest(spark, folder).orderBy("quarter_start").collect()
+    assert len(got) >= 2
+    for r, later in zip(got, got[1:]):
+        assert r.n_train + r.n_test == later.n_train
+    for r in got:
+        assert (r.quarter_start.month % 3, r.quarter_start.day) == (1, 1)
+        if min(r.n_train, r.n_test) >= 1000:
+            assert r.area_under_roc >= 0.6 and abs(r.mean_probability - r.default_rate) <= 0.05
+
+
+def test_both_feature_sets_beat_the_majority(spark, folder):
+    got = {r.feature_set: r for r in model_jobs.passenger_feature_gain(spark, folder).collect()}
+    rows = model_jobs._split_rows(passengers(spark, folder), recipes.PASSENGER_MODEL_RECIPE)
+    test = rows.where("is_test")
+    assert set(got) == {"raw", "engineered"} and got["raw"].accuracy_gain == 0
+    for r in got.values():
+        assert (r.n_train, r.n_test) == (rows.where("not is_test").count(), test.count())
+        assert r.accuracy >= _majority_share(test, "survived") + 0.05
+        assert r.accuracy_gain == pytest.approx(r.accuracy - got["raw"].accuracy)
