@@ -221,7 +221,7 @@ def fit_recipe_forest(train: DataFrame, spec: RecipeSpec) -> PipelineModel:
     matrix = prep.transform(train).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         names = recipes.feature_names(matrix, spec)
-        head = modeling.forest_on_columns(names, spec.target).fit(matrix)
+        head = modeling.forest_on_columns(names, spec.target).fit(modeling.spread(matrix, spec.key))
     finally:
         matrix.unpersist()
     return PipelineModel(stages=[prep, head])

@@ -9,6 +9,7 @@ work folder and reused by later scoring runs over the same input.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Callable
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -27,6 +28,8 @@ MAX_DEPTH = 10
 FOREST_SEED = 46
 SPLIT_SEED = 17
 TEST_SIZE = 0.3
+# Most rows that one task holds while a forest grows: each takes about 2.5 KB, and every level reads them all.
+ROWS_PER_TASK = 100_000
 
 
 def with_split(df: DataFrame, key: str, seed: int = SPLIT_SEED, test_size: float = TEST_SIZE) -> DataFrame:
@@ -54,6 +57,18 @@ def forest(label: str, features: str = "features", seed: int = FOREST_SEED, max_
     )
 
 
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` in partitions of about ``ROWS_PER_TASK`` at most, so that no forest task grows with the table.
+
+    Rows that already lie in partitions of that size stay where they are. Keys should differ.
+    """
+    sizes = rows.groupBy(F.spark_partition_id().alias("part")).agg(F.count(F.lit(1)).alias("n"))
+    total, largest = sizes.agg(F.sum("n"), F.max("n")).first()
+    if (largest or 0) <= ROWS_PER_TASK:
+        return rows
+    return rows.repartition(math.ceil(total / ROWS_PER_TASK), F.col(f"`{key}`"))
+
+
 def forest_on_columns(feature_cols: list[str], label: str) -> Pipeline:
     """Assembler plus forest over named numeric columns."""
     assembler = VectorAssembler(inputCols=feature_cols, outputCol="features", handleInvalid="keep")

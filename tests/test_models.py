@@ -12,8 +12,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from tabprep.plans import manifest_jobs, model_jobs, recipes
-from tabprep.sources.tables import passengers
+from tabprep.plans import manifest_jobs, model_jobs, modeling, recipes
+from tabprep.sources.tables import applications, passengers
 
 from conftest import data_root
 
@@ -188,3 +188,27 @@ def test_both_feature_sets_beat_the_majority(spark, folder):
         assert (r.n_train, r.n_test) == (rows.where("not is_test").count(), test.count())
         assert r.accuracy >= _majority_share(test, "survived") + 0.05
         assert r.accuracy_gain == pytest.approx(r.accuracy - got["raw"].accuracy)
+
+
+def test_forest_tasks_do_not_grow_with_the_table(spark, folder, monkeypatch):
+    sizes = []
+    head = modeling.forest_on_columns
+
+    class Watched:
+        def __init__(self, pipeline):
+            self.pipeline = pipeline
+
+        def fit(self, rows):
+            counted = rows.groupBy(F.spark_partition_id()).count().collect()
+            sizes.append([r["count"] for r in counted])
+            return self.pipeline.fit(rows)
+
+    monkeypatch.setattr(modeling, "ROWS_PER_TASK", 500, raising=False)
+    monkeypatch.setattr(modeling, "forest_on_columns", lambda *a: Watched(head(*a)))
+    spec = recipes.APPLICATION_RECIPE
+    # One row per key; 4,000 rows would otherwise lie in as many partitions as there are cores.
+    train = applications(spark, folder).where("target is not null").dropDuplicates([spec.key])
+    n = train.count()
+    model_jobs.fit_recipe_forest(train, spec)
+    assert sum(sizes[0]) == n
+    assert max(sizes[0]) <= 650
