@@ -443,16 +443,14 @@ RAW_NUMBERS = ["pclass", "age", "sibsp", "parch", "fare"]
 RAW_TEXT = ["sex", "embarked"]
 
 
-def fit_raw_forest(train: DataFrame, target: str) -> PipelineModel:
+def fit_raw_forest(train: DataFrame, key: str, target: str) -> PipelineModel:
     """A forest on the passenger columns as recorded, with gaps filled by medians and text as codes."""
     columns = [*RAW_NUMBERS, *RAW_TEXT]
     filled = [f"{c}_filled" for c in columns]
-    stages = [
-        LabelEncoder(columns=RAW_TEXT),
-        Imputer(strategy="median", inputCols=columns, outputCols=filled),
-        modeling.forest_on_columns(filled, target),
-    ]
-    return Pipeline(stages=stages).fit(train)
+    imputer = Imputer(strategy="median", inputCols=columns, outputCols=filled)
+    prep = Pipeline(stages=[LabelEncoder(columns=RAW_TEXT), imputer]).fit(train)
+    head = modeling.forest_on_columns(filled, target).fit(modeling.spread(prep.transform(train), key))
+    return PipelineModel(stages=[prep, head])
 
 
 def passenger_feature_gain(spark: SparkSession, folder: str) -> DataFrame:
@@ -462,7 +460,7 @@ def passenger_feature_gain(spark: SparkSession, folder: str) -> DataFrame:
     train, test = (rows.where(part).drop("is_test") for part in (~F.col("is_test"), F.col("is_test")))
     n_train = train.count()
     reports = {
-        "raw": tested_on(fit_raw_forest(train, spec.target), test, spec.target),
+        "raw": tested_on(fit_raw_forest(train, spec.key, spec.target), test, spec.target),
         "engineered": tested_on(fit_recipe_forest(train, spec), test, spec.target),
     }
     raw = reports["raw"]["accuracy"]
