@@ -102,7 +102,7 @@ def six_feature_forest(spark: SparkSession, folder: str) -> PipelineModel:
     def fit() -> PipelineModel:
         train = _six_feature_split(spark, folder).where(~F.col("is_test")).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            return Pipeline(stages=[modeling.forest("label")]).fit(train)
+            return Pipeline(stages=[modeling.forest("label")]).fit(modeling.spread(train, PASSENGER_KEY))
         finally:
             train.unpersist()
 
