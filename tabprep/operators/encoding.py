@@ -24,8 +24,8 @@ from tabprep.operators.profile import col, dtype_of, present_value, row_count, s
 RARE_LABEL = "Rare"
 RARE_THRESHOLD = 0.01
 MAX_LEVELS = 1000
-# Marks columns that are never missing, so that later steps need not look for gaps.
-NO_GAPS = {"no_gaps": True}
+# Marks one-hot columns, so that later steps need not look for gaps or other values.
+DUMMY = {"no_gaps": True, "zero_or_one": True}
 
 
 def sorted_levels(
@@ -303,7 +303,7 @@ def one_hot_encode(
         for level in levels[c][1 if drop_first else 0 :]:
             name = dummy_name(c, level).replace(".", dot)
             named.append((name, f"value {level!r} of column {c!r}"))
-            dummies.append(F.coalesce(v == F.lit(level), F.lit(False)).cast("long").alias(name, metadata=NO_GAPS))
+            dummies.append(F.coalesce(v == F.lit(level), F.lit(False)).cast("long").alias(name, metadata=DUMMY))
     check_names(named)
     encoded = df.select(*kept, *dummies)
     return LevelVectorModel.learn(df, large, drop_first=drop_first).transform(encoded) if large else encoded

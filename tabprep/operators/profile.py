@@ -178,6 +178,12 @@ def distinct_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return pairs.groupBy("column").agg(F.count(F.lit(1)).cast("long").alias("n_distinct"))
 
 
+def _flag_counts(df: DataFrame, columns: Sequence[str]) -> dict[str, dict]:
+    """{column: {"0": rows, "1": rows}} of columns that hold only 0 and 1, from one aggregate."""
+    n, *ones = df.agg(F.count(F.lit(1)), *[F.count_if(col(c) == 1) for c in columns]).first()
+    return {c: {v: k for v, k in (("0", n - one), ("1", one)) if k} for c, one in zip(columns, ones)}
+
+
 def small_level_counts(
     df: DataFrame, columns: Sequence[str], limit: int, estimates: dict[str, int] | None = None
 ) -> dict[str, dict | None]:
@@ -189,10 +195,15 @@ def small_level_counts(
     the ones that may be small come from a second grouped pass and are
     collected in bounded form. The distinct values of continuous columns are
     never shuffled or collected, and decisions against thresholds up to
-    ``limit`` are exact. Callers that already hold sketch estimates (from an
+    ``limit`` are exact. One-hot columns need no screen and no long form: their
+    ones are summed. Callers that already hold sketch estimates (from an
     aggregate they run anyway) pass them as ``estimates`` to skip the screen.
     """
     columns = [c for c in columns if _is_countable(dtype_of(df, c))]
+    flags = [c for c in columns if df.schema[c].metadata.get("zero_or_one")]
+    if flags:
+        others = [c for c in columns if c not in flags]
+        return _flag_counts(df, flags) | small_level_counts(df, others, limit, estimates)
     if not columns:
         return {}
     texts = df.select(*[comparable_text(df, c).alias(c) for c in columns])

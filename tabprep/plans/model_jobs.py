@@ -26,7 +26,7 @@ from tabprep.operators.numbering import equal_groups, numbered
 from tabprep.plans import modeling, recipes
 from tabprep.plans.manifest_jobs import manifest_csv_ingest
 from tabprep.plans.recipes import APPLICATION_RECIPE, PASSENGER_RECIPE, RecipeSpec
-from tabprep.session import output_folder, reliable_checkpoint
+from tabprep.session import output_folder, reliable_checkpoint, wide_rows
 from tabprep.sources.csv_text import PASSENGER_CSV_FIELDS
 from tabprep.sources.sinks import write_table
 from tabprep.sources.tables import (
@@ -138,18 +138,21 @@ def top_importances(spark: SparkSession, folder: str) -> DataFrame:
 # Feature matrices
 
 
+@wide_rows
 def passenger_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The passenger table as an all-integer feature matrix (recipe fitted on all rows)."""
     df = passengers(spark, folder)
     return recipes.fit_recipe(df, PASSENGER_RECIPE).transform(df)
 
 
+@wide_rows
 def application_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The application table as an all-integer feature matrix (recipe fitted on all rows)."""
     df = applications(spark, folder)
     return recipes.fit_recipe(df, APPLICATION_RECIPE).transform(df)
 
 
+@wide_rows
 def feature_matrix_fit_apply(spark: SparkSession, folder: str) -> DataFrame:
     """The recipe fitted on labeled passengers and applied unchanged to unlabeled ones."""
     df = passengers(spark, folder)
@@ -182,6 +185,7 @@ def training_matrix(prepared: DataFrame, spec: RecipeSpec) -> DataFrame:
     )
 
 
+@wide_rows
 def passenger_training_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """A model-ready matrix of all passengers, prepared by what the training passengers teach.
 
@@ -262,12 +266,14 @@ def _model_report(spark: SparkSession, folder: str, df: DataFrame, spec: RecipeS
     return spark.createDataFrame([tuple(values)], schema), model
 
 
+@wide_rows
 def passenger_survival_model(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out accuracy of recipe plus forest, fitted on the training passengers."""
     report, _ = _model_report(spark, folder, passengers(spark, folder), PASSENGER_RECIPE, "passenger-survival", False)
     return report
 
 
+@wide_rows
 def passenger_top_importances(spark: SparkSession, folder: str) -> DataFrame:
     """The ten prepared passenger features the survival forest relies on most."""
     model = _trained_model(
@@ -282,6 +288,7 @@ def passenger_top_importances(spark: SparkSession, folder: str) -> DataFrame:
     return modeling.top_importances(forest_model, names, spark, 10)
 
 
+@wide_rows
 def application_default_model(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out accuracy and ROC area of recipe plus forest for loan default."""
     report, _ = _model_report(
@@ -290,6 +297,7 @@ def application_default_model(spark: SparkSession, folder: str) -> DataFrame:
     return report
 
 
+@wide_rows
 def passenger_survival_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Survival probability and prediction for every unlabeled passenger.
 
@@ -314,6 +322,7 @@ def passenger_survival_scoring(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+@wide_rows
 def manifest_survival_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Survival predictions for every passenger of the delivered manifests.
 
@@ -381,6 +390,7 @@ def risk_gains(scored: DataFrame, key: str, target: str, probability: str, group
     )
 
 
+@wide_rows
 def application_default_gains(spark: SparkSession, folder: str) -> DataFrame:
     """How many of the held-out defaults each tenth of applications holds, ranked by predicted risk."""
     rows = _split_rows(applications(spark, folder), APPLICATION_RECIPE)
@@ -418,6 +428,7 @@ def tested_on(model: PipelineModel, rows: DataFrame, target: str) -> dict[str, f
     return report | {"area_under_roc": modeling.area_under_roc(scored, target) if both else None}
 
 
+@wide_rows
 def application_default_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """The default model refitted before every calendar quarter and tested on the applications in it.
 
@@ -453,6 +464,7 @@ def fit_raw_forest(train: DataFrame, key: str, target: str) -> PipelineModel:
     return PipelineModel(stages=[prep, head])
 
 
+@wide_rows
 def passenger_feature_gain(spark: SparkSession, folder: str) -> DataFrame:
     """What the engineered passenger features add to a forest's held-out accuracy."""
     spec = recipes.PASSENGER_MODEL_RECIPE

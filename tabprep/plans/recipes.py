@@ -30,7 +30,7 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 from pyspark import StorageLevel, keyword_only
-from pyspark.ml import Model, Pipeline, PipelineModel
+from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType
@@ -251,6 +251,10 @@ PASSENGER_MODEL_RECIPE = replace(
 _NAMED_STAGES = {"passenger_features": PassengerFeatures, "age_features": AgeFeatures, "deck_feature": DeckFeature}
 
 
+# Costly for every later fit to repeat: the first joins a table, the second multiplies the columns.
+KEPT_AFTER = (missing.GroupMedianImputer, OneHotByLevelCount)
+
+
 def head_stages(spec: RecipeSpec) -> list:
     """The stateless first stages: derive features, keep feature types, drop replaced columns.
 
@@ -314,18 +318,28 @@ def feature_recipe(spec: RecipeSpec) -> Pipeline:
 def fit_recipe(df: DataFrame, spec: RecipeSpec) -> PipelineModel:
     """Fit the recipe on ``df``; statistics are learned from these rows only.
 
-    The output of the stateless head is computed once and kept (memory, then
-    local disk) while the later stages fit, so each fit job reads it instead
-    of re-deriving features from the source. Lost blocks are recomputed from
-    the source, so losing an executor costs time, not results.
+    The output of the stateless head, and of the stages in ``KEPT_AFTER``, is
+    computed once and kept (memory, then local disk) while the next stages
+    fit, so no fit repeats the stages before it. Lost blocks are recomputed
+    from the source, so losing an executor costs time, not results.
     """
-    head = PipelineModel(stages=head_stages(spec))
-    base = head.transform(df).persist(StorageLevel.MEMORY_AND_DISK)
+    head = head_stages(spec)
+    rows = kept = PipelineModel(stages=head).transform(df).persist(StorageLevel.MEMORY_AND_DISK)
+    done: DataFrame | None = None
+    fitted = []
     try:
-        rest = Pipeline(stages=fitted_stages(spec)).fit(base)
+        for stage in fitted_stages(spec):
+            fitted.append(stage.fit(rows) if isinstance(stage, Estimator) else stage)
+            rows = fitted[-1].transform(rows)
+            if isinstance(stage, KEPT_AFTER):
+                if done is not None:
+                    done.unpersist()
+                done, kept = kept, rows.persist(StorageLevel.MEMORY_AND_DISK)
     finally:
-        base.unpersist()
-    return PipelineModel(stages=list(head.stages) + list(rest.stages))
+        kept.unpersist()
+        if done is not None:
+            done.unpersist()
+    return PipelineModel(stages=[*head, *fitted])
 
 
 def feature_names(matrix: DataFrame, spec: RecipeSpec) -> list[str]:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabprep.session import fresh_work_folder
+from tabprep.session import fresh_work_folder, wide_rows
 from tabprep.sources import deliveries
 from tabprep.sources.tables import PASSENGER_KEY, PASSENGER_SCHEMA
 from tabprep.streaming import ingest
@@ -43,6 +43,7 @@ FROM a GROUP BY 1
 """
 
 
+@wide_rows
 def application_stream_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Each arriving application scored once with the fitted default model."""
     from tabprep.plans.model_jobs import application_model

@@ -8,12 +8,14 @@ session that has none configured.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings for a local session: adaptive execution re-plans joins and
 # partition counts at run time; the web UI stays off.
@@ -96,6 +98,30 @@ def reliable_checkpoint(df):
     return df.checkpoint()
 
 
+# The JVM compiles no method above 8,000 bytes. Spark writes one method for all columns of a
+# step; up to this limit it does so, and beyond it, it writes several smaller ones.
+METHOD_LIMIT = ("spark.sql.codegen.hugeMethodLimit", "8000")
+
+
+def wide_rows(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Runs a job ``(spark, folder)`` so that steps over many columns stay compiled code.
+
+    The session's own setting is back in place when the job returns.
+    """
+
+    @functools.wraps(job)
+    def run(spark: SparkSession, folder: str) -> DataFrame:
+        name, limit = METHOD_LIMIT
+        before = spark.conf.get(name)
+        spark.conf.set(name, limit)
+        try:
+            return job(spark, folder)
+        finally:
+            spark.conf.set(name, before)
+
+    return run
+
+
 def work_folder(spark: SparkSession, *parts: str) -> str:
     """A path under the shared work root: ``<checkpoint dir>/tabprep/<parts...>``."""
     root = ensure_checkpoint_dir(spark)

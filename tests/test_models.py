@@ -212,3 +212,38 @@ def test_forest_tasks_do_not_grow_with_the_table(spark, folder, monkeypatch):
     model_jobs.fit_recipe_forest(train, spec)
     assert sum(sizes[0]) == n
     assert max(sizes[0]) <= 650
+
+
+def test_late_fits_do_not_repeat_the_stages_before_them(spark, sf_small, monkeypatch):
+    plans = []
+    fit = recipes.ContinuousScaler._fit
+
+    def watched(self, dataset):
+        plans.append(dataset._jdf.queryExecution().withCachedData().toString())
+        return fit(self, dataset)
+
+    monkeypatch.setattr(recipes.ContinuousScaler, "_fit", watched)
+    recipes.fit_recipe(passengers(spark, sf_small).where("survived is not null"), recipes.PASSENGER_MODEL_RECIPE)
+    above_cache = plans[0].split("InMemoryRelation")[0]
+    # The join of title medians and the one-hot columns were computed once and kept.
+    assert "InMemoryRelation" in plans[0] and "Join" not in above_cache and "Rare" not in above_cache
+
+
+def test_one_hot_levels_are_counted_as_any_other_column(spark):
+    from tabprep.operators.encoding import one_hot_encode
+    from tabprep.operators.profile import small_level_counts
+
+    rows = spark.createDataFrame([("a",), ("b",), ("b",), (None,), ("c",)], "v string")
+    dummies = one_hot_encode(rows, ["v"]).withColumn("v_z", F.lit(0).cast("long").alias("v_z", metadata={"zero_or_one": True}))
+    plain = dummies.select(*[F.col(c).alias(c, metadata={}) for c in dummies.columns])
+    assert small_level_counts(dummies, dummies.columns, 2) == small_level_counts(plain, plain.columns, 2)
+    assert small_level_counts(dummies, ["v_b"], 2) == {"v_b": {"0": 3, "1": 2}}
+
+
+def test_wide_jobs_keep_methods_small_and_restore_the_setting(spark, sf_small):
+    from tabprep.session import wide_rows
+
+    name = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(name)
+    seen = wide_rows(lambda session, folder: session.conf.get(name))(spark, sf_small)
+    assert int(seen) <= 8000 and spark.conf.get(name) == before
