@@ -98,8 +98,8 @@ def reliable_checkpoint(df):
     return df.checkpoint()
 
 
-# The JVM compiles no method above 8,000 bytes. Spark writes one method for all columns of a
-# step; up to this limit it does so, and beyond it, it writes several smaller ones.
+# HotSpot compiles no method above 8,000 bytes, and runs larger ones several times slower.
+# Steps whose single generated method would exceed this limit run as several smaller ones.
 METHOD_LIMIT = ("spark.sql.codegen.hugeMethodLimit", "8000")
 
 
