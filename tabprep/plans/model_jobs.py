@@ -18,7 +18,7 @@ from dataclasses import replace
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Imputer
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tabprep.operators.encoding import LabelEncoder
@@ -100,11 +100,12 @@ def six_feature_forest(spark: SparkSession, folder: str) -> PipelineModel:
     """The six-feature forest fitted on training passengers (saved and reused)."""
 
     def fit() -> PipelineModel:
-        train = _six_feature_split(spark, folder).where(~F.col("is_test")).persist(StorageLevel.MEMORY_AND_DISK)
+        train = reliable_checkpoint(_six_feature_split(spark, folder).where(~F.col("is_test")))
+        rows = modeling.spread(train, PASSENGER_KEY, [vector_to_array("features")]).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            return Pipeline(stages=[modeling.forest("label")]).fit(modeling.spread(train, PASSENGER_KEY))
+            return Pipeline(stages=[modeling.forest("label")]).fit(rows)
         finally:
-            train.unpersist()
+            rows.unpersist()
 
     return modeling.fit_or_load(spark, modeling.model_path(spark, "six-feature-forest", table_path(folder, "passenger_manifest")), fit)
 
@@ -221,13 +222,16 @@ def fit_recipe_forest(train: DataFrame, spec: RecipeSpec) -> PipelineModel:
     The final truncation to whole numbers is left out: it would flatten
     measures such as scores in [0, 1] that the trees can split on.
     """
-    prep = recipes.fit_recipe(train, replace(spec, truncate=False))
-    matrix = prep.transform(train).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with recipes.recipe_fitted_on(train, replace(spec, truncate=False)) as (prep, matrix):
         names = recipes.feature_names(matrix, spec)
-        head = modeling.forest_on_columns(names, spec.target).fit(modeling.spread(matrix, spec.key))
+        # One-hot columns come last and part the rows best.
+        rows = modeling.spread(matrix, spec.key, names[::-1]).persist(StorageLevel.MEMORY_AND_DISK)
+        # Read here, so that the forest has the memory of what the preparation kept.
+        rows.count()
+    try:
+        head = modeling.forest_on_columns(names, spec.target).fit(rows)
     finally:
-        matrix.unpersist()
+        rows.unpersist()
     return PipelineModel(stages=[prep, head])
 
 
@@ -460,7 +464,11 @@ def fit_raw_forest(train: DataFrame, key: str, target: str) -> PipelineModel:
     filled = [f"{c}_filled" for c in columns]
     imputer = Imputer(strategy="median", inputCols=columns, outputCols=filled)
     prep = Pipeline(stages=[LabelEncoder(columns=RAW_TEXT), imputer]).fit(train)
-    head = modeling.forest_on_columns(filled, target).fit(modeling.spread(prep.transform(train), key))
+    rows = modeling.spread(prep.transform(train), key, filled).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        head = modeling.forest_on_columns(filled, target).fit(rows)
+    finally:
+        rows.unpersist()
     return PipelineModel(stages=[prep, head])
 
 

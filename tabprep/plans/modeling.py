@@ -17,7 +17,7 @@ from pyspark.ml.classification import RandomForestClassificationModel, RandomFor
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tabprep.functions.stats import hash_split_is_test
 from tabprep.session import work_folder
@@ -57,16 +57,21 @@ def forest(label: str, features: str = "features", seed: int = FOREST_SEED, max_
     )
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """``rows`` in partitions of about ``ROWS_PER_TASK`` at most, so that no forest task grows with the table.
+def spread(rows: DataFrame, key: str, features: list[str | Column]) -> DataFrame:
+    """``rows`` dealt and ordered so that growing a forest on them stays cheap however many there are.
 
-    Rows that already lie in partitions of that size stay where they are. Keys should differ.
+    Partitions hold about ``ROWS_PER_TASK`` rows at most, so no task grows with the
+    table. Within them rows alike in ``features`` are neighbours: they reach the same
+    tree nodes, whose counts then stay in the processor's cache. The rows of a table
+    that fits one task are left as they are. Keys should differ.
     """
     sizes = rows.groupBy(F.spark_partition_id().alias("part")).agg(F.count(F.lit(1)).alias("n"))
     total, largest = sizes.agg(F.sum("n"), F.max("n")).first()
-    if (largest or 0) <= ROWS_PER_TASK:
+    if (total or 0) <= ROWS_PER_TASK:
         return rows
-    return rows.repartition(math.ceil(total / ROWS_PER_TASK), F.col(f"`{key}`"))
+    if largest > ROWS_PER_TASK:
+        rows = rows.repartition(math.ceil(total / ROWS_PER_TASK), F.col(f"`{key}`"))
+    return rows.sortWithinPartitions(*[F.col(f"`{c}`") if isinstance(c, str) else c for c in features])
 
 
 def forest_on_columns(feature_cols: list[str], label: str) -> Pipeline:

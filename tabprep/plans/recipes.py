@@ -27,6 +27,8 @@ the driver.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark import StorageLevel, keyword_only
@@ -315,13 +317,16 @@ def feature_recipe(spec: RecipeSpec) -> Pipeline:
     return Pipeline(stages=recipe_stages(spec))
 
 
-def fit_recipe(df: DataFrame, spec: RecipeSpec) -> PipelineModel:
-    """Fit the recipe on ``df``; statistics are learned from these rows only.
+@contextmanager
+def recipe_fitted_on(df: DataFrame, spec: RecipeSpec) -> Iterator[tuple[PipelineModel, DataFrame]]:
+    """The recipe fitted on ``df``, and the rows of ``df`` as it prepares them.
 
-    The output of the stateless head, and of the stages in ``KEPT_AFTER``, is
-    computed once and kept (memory, then local disk) while the next stages
-    fit, so no fit repeats the stages before it. Lost blocks are recomputed
-    from the source, so losing an executor costs time, not results.
+    Statistics are learned from these rows only. The output of the stateless head,
+    and of the stages in ``KEPT_AFTER``, is computed once and kept (memory, then
+    local disk), so neither a later fit nor the prepared rows repeat the stages
+    before it. It is released at the end of the block: read the rows inside.
+    Lost blocks are recomputed from the source, so losing an executor costs time,
+    not results.
     """
     head = head_stages(spec)
     rows = kept = PipelineModel(stages=head).transform(df).persist(StorageLevel.MEMORY_AND_DISK)
@@ -335,11 +340,17 @@ def fit_recipe(df: DataFrame, spec: RecipeSpec) -> PipelineModel:
                 if done is not None:
                     done.unpersist()
                 done, kept = kept, rows.persist(StorageLevel.MEMORY_AND_DISK)
+        yield PipelineModel(stages=[*head, *fitted]), rows
     finally:
         kept.unpersist()
         if done is not None:
             done.unpersist()
-    return PipelineModel(stages=[*head, *fitted])
+
+
+def fit_recipe(df: DataFrame, spec: RecipeSpec) -> PipelineModel:
+    """Fit the recipe on ``df``; statistics are learned from these rows only."""
+    with recipe_fitted_on(df, spec) as (model, _):
+        return model
 
 
 def feature_names(matrix: DataFrame, spec: RecipeSpec) -> list[str]:

@@ -247,3 +247,21 @@ def test_wide_jobs_keep_methods_small_and_restore_the_setting(spark, sf_small):
     before = spark.conf.get(name)
     seen = wide_rows(lambda session, folder: session.conf.get(name))(spark, sf_small)
     assert int(seen) <= 8000 and spark.conf.get(name) == before
+
+
+def test_forest_rows_lie_beside_rows_alike(spark, monkeypatch):
+    monkeypatch.setattr(modeling, "ROWS_PER_TASK", 500)
+    rows = spark.range(4000).select("id", (F.hash("id") % 3).alias("a"), F.hash("id").alias("b"))
+    dealt = modeling.spread(rows, "id", ["a", "b"])
+    parts = dealt.withColumn("part", F.spark_partition_id()).collect()
+    assert sorted(r.id for r in parts) == list(range(4000))
+    for part in {r.part for r in parts}:
+        values = [(r.a, r.b) for r in parts if r.part == part]
+        assert len(values) <= 650 and values == sorted(values)
+
+
+def test_rows_prepared_while_fitting_are_those_of_the_fitted_recipe(spark, sf_small):
+    labeled = passengers(spark, sf_small).where("survived is not null")
+    with recipes.recipe_fitted_on(labeled, recipes.PASSENGER_MODEL_RECIPE) as (model, rows):
+        prepared = rows.collect()
+    assert sorted(prepared) == sorted(model.transform(labeled).collect())
