@@ -14,6 +14,9 @@ from tabprep.sources import deliveries
 from tabprep.sources.tables import PASSENGER_KEY, PASSENGER_SCHEMA
 from tabprep.streaming import ingest
 
+# Size of the files that one batch scores: a long backlog takes more batches, not larger tasks.
+SCORING_BATCH_BYTES = 256 * 1024 * 1024
+
 
 def passenger_stream_dedup_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Register rows streamed in, first copy of each passenger kept, restart-safe."""
@@ -50,7 +53,7 @@ def application_stream_scoring(spark: SparkSession, folder: str) -> DataFrame:
 
     model = application_model(spark, folder)
     run = fresh_work_folder(spark, "application-scoring")
-    rows = ingest.stream_table(spark, folder, "loan_applications")
+    rows = ingest.stream_table(spark, folder, "loan_applications", max_bytes_per_trigger=SCORING_BATCH_BYTES)
     ingest.start_scoring(rows, model, f"{run}/scores", f"{run}/checkpoint")
     return spark.read.parquet(f"{run}/scores").select("application_id", "probability", "prediction")
 

@@ -22,11 +22,19 @@ from tabprep.sources import deliveries
 from tabprep.sources.tables import table_path
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_table(
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
+) -> DataFrame:
     """The Parquet table ``<folder>/<name>.parquet`` as a streaming source.
 
     New files matching the path are picked up as they appear. The schema is
     taken from the files present now, as a streaming source needs it fixed.
+    A batch takes all new files unless one of the two limits is given; it always
+    takes whole files, and at least one.
     """
     path = table_path(folder, name)
     schema = spark.read.parquet(path).schema
@@ -35,6 +43,8 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.parquet(pattern)
 
 

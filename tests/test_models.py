@@ -265,3 +265,22 @@ def test_rows_prepared_while_fitting_are_those_of_the_fitted_recipe(spark, sf_sm
     with recipes.recipe_fitted_on(labeled, recipes.PASSENGER_MODEL_RECIPE) as (model, rows):
         prepared = rows.collect()
     assert sorted(prepared) == sorted(model.transform(labeled).collect())
+
+
+def test_a_backlog_is_scored_in_batches_of_bounded_size(spark, tmp_path, monkeypatch):
+    from tabprep.plans import stream_jobs
+
+    started = []
+
+    def score(rows, model, output, checkpoint):
+        scores = rows.select("application_id", F.lit(0.5).alias("probability"), F.lit(0).alias("prediction"))
+        writer = scores.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint)
+        started.append(writer.trigger(availableNow=True).start())
+        started[-1].awaitTermination()
+
+    spark.range(400).toDF("application_id").repartition(4).write.parquet(str(tmp_path / "loan_applications.parquet"))
+    monkeypatch.setattr(stream_jobs, "SCORING_BATCH_BYTES", 1, raising=False)
+    monkeypatch.setattr(stream_jobs.ingest, "start_scoring", score)
+    monkeypatch.setattr(model_jobs, "application_model", lambda *a: None)
+    assert stream_jobs.application_stream_scoring(spark, str(tmp_path)).count() == 400
+    assert len([p for p in started[0].recentProgress if p["numInputRows"]]) == 4
