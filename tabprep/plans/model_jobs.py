@@ -100,12 +100,12 @@ def six_feature_forest(spark: SparkSession, folder: str) -> PipelineModel:
     """The six-feature forest fitted on training passengers (saved and reused)."""
 
     def fit() -> PipelineModel:
-        train = reliable_checkpoint(_six_feature_split(spark, folder).where(~F.col("is_test")))
-        rows = modeling.spread(train, PASSENGER_KEY, [vector_to_array("features")]).persist(StorageLevel.MEMORY_AND_DISK)
+        train = _six_feature_split(spark, folder).where(~F.col("is_test")).persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            rows = modeling.spread(train, PASSENGER_KEY, [vector_to_array("features")])
             return Pipeline(stages=[modeling.forest("label")]).fit(rows)
         finally:
-            rows.unpersist()
+            train.unpersist()
 
     return modeling.fit_or_load(spark, modeling.model_path(spark, "six-feature-forest", table_path(folder, "passenger_manifest")), fit)
 
