@@ -18,4 +18,4 @@ Layout:
 
 # Saved models and written outputs are keyed by this version, so a change
 # to fitted stages should come with a new version.
-__version__ = "0.3.0"
+__version__ = "0.3.1"

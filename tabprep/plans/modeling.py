@@ -1,6 +1,6 @@
 """Random-forest models on prepared tables: split, fit, score, explain.
 
-Training is MLlib's distributed random forest: executors aggregate split
+Training is a distributed random forest: executors aggregate split
 statistics for their rows and the driver grows the trees, so the data never
 has to fit on one machine. Fitted pipelines are saved under the session's
 work folder and reused by later scoring runs over the same input.
@@ -13,13 +13,14 @@ import math
 from collections.abc import Callable
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tabprep.functions.stats import hash_split_is_test
+from tabprep.operators.forest import LongTableForest
 from tabprep.session import work_folder
 
 # Forest settings: 100 bootstrapped trees, Gini impurity, sqrt(p) features per split.
@@ -28,7 +29,7 @@ MAX_DEPTH = 10
 FOREST_SEED = 46
 SPLIT_SEED = 17
 TEST_SIZE = 0.3
-# Most rows that one task holds while a forest grows: each takes about 2.5 KB, and every level reads them all.
+# Most rows in one partition of the table that a forest is grown on.
 ROWS_PER_TASK = 100_000
 
 
@@ -38,7 +39,7 @@ def with_split(df: DataFrame, key: str, seed: int = SPLIT_SEED, test_size: float
 
 
 def forest(label: str, features: str = "features", seed: int = FOREST_SEED, max_depth: int = MAX_DEPTH):
-    return RandomForestClassifier(
+    return LongTableForest(
         labelCol=label,
         featuresCol=features,
         numTrees=NUM_TREES,
